@@ -1,0 +1,34 @@
+"""The Spark session that the command line and the tests use."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# Results do not depend on these settings, so the library also runs in a session of your own.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session; without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("tillhouse")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a step that sets its own partitioning should be spread over."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -1,0 +1,46 @@
+"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
+
+import tempfile
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A new path under `spark.checkpoint.dir` that nothing else uses.
+
+    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Compute `rows` once into a scratch table and read them back.
+
+    This cuts the lineage, and it gives later joins the true size of the rows to plan with.
+    """
+    spark = rows.sparkSession
+    path = scratch_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(
+    rows: DataFrame, measures: Mapping[str, Column], purpose: str = "rows"
+) -> tuple[DataFrame, Row]:
+    """`materialize`, together with some aggregates over the stored rows."""
+    stored = materialize(rows, purpose)
+    return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`: file sizes for a scan, far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,0 +1,20 @@
+"""The ready-made queries: functions of a session and a feed folder that return a DataFrame."""
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+PACKAGES = ("plans", "ingest", "model", "exports", "quality", "reports", "streaming")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of each package's `queries` module, by name."""
+    modules = [importlib.import_module(f"tillhouse.{package}.queries") for package in PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

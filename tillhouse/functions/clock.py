@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, column
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600_000_000
-TIME_UNITS = ("second", "minute", "hour", "day", "week", "month", "quarter", "year")
+SECONDS_IN = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
 def instant(moment: datetime) -> Column:
@@ -21,7 +22,7 @@ def instant(moment: datetime) -> Column:
 
 def utc_date(moment: ColumnOrName) -> Column:
     """The UTC calendar date of an instant."""
-    days = F.floor(F.unix_seconds(column(moment)) / SECONDS_PER_DAY)
+    days = F.floor(F.unix_seconds(column(moment)) / SECONDS_IN["day"])
     return F.date_from_unix_date(days.cast("int"))
 
 
@@ -37,10 +38,31 @@ def utc_text(moment: ColumnOrName) -> Column:
 
 def add_time(moment: ColumnOrName, amount: Column | int, unit: str) -> Column:
     """An instant moved by `amount` units of the UTC calendar, where every day has 24 hours."""
-    if unit not in TIME_UNITS:
-        raise ValueError(f"unit must be one of {', '.join(TIME_UNITS)}, not {unit!r}")
-    moved = F.timestamp_add(unit, F.lit(amount), utc_clock(moment))
-    return F.timestamp_micros(F.timestamp_diff("microsecond", _epoch_clock(), moved))
+    check_unit(unit)
+    amount = F.lit(amount).cast("bigint")
+    if unit in SECONDS_IN:
+        step = SECONDS_IN[unit] * MICROS_PER_SECOND
+        return F.timestamp_micros(F.unix_micros(column(moment)) + amount * step)
+    since_epoch = F.timestamp_add(unit, amount, utc_clock(moment)) - _epoch_clock()
+    return F.timestamp_seconds(since_epoch.cast("decimal(20,6)"))
+
+
+def whole_units_between(start: ColumnOrName, end: ColumnOrName, unit: str) -> Column:
+    """The most units that `add_time` can add to `start` without passing `end`, a later instant."""
+    check_unit(unit)
+    if unit in SECONDS_IN:
+        step = SECONDS_IN[unit] * MICROS_PER_SECOND
+        return F.call_function("div", _micros_between(start, end), F.lit(step))
+    months = month_number(utc_date(end)) - month_number(utc_date(start))
+    units = F.floor(months / MONTHS_IN[unit])
+    return F.when(add_time(start, units, unit) > column(end), units - 1).otherwise(units)
+
+
+def check_unit(unit: str) -> None:
+    """Refuse a word that is not a unit of time."""
+    units = [*SECONDS_IN, *MONTHS_IN]
+    if unit not in units:
+        raise ValueError(f"unit must be one of {', '.join(units)}, not {unit!r}")
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -60,6 +82,11 @@ def date_number(day: ColumnOrName) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """A number for a date's month that rises by one from each month to the next."""
+    return F.year(column(day)) * 12 + F.month(column(day))
+
+
 def year_month(day: ColumnOrName) -> Column:
     """A date's month, written like `2024-03`."""
     return F.substring(column(day).cast("string"), 1, 7)

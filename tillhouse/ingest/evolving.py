@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import for_each
 from tillhouse.functions import kinds
-from tillhouse.functions.columns import column, quoted
+from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.functions.text import slug_name
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.union import stack, stack_named
 from tillhouse.sources.feed import latest_deliveries
 from tillhouse.sources.inline import inline_table
-from tillhouse.sources.payloads import with_object
+from tillhouse.sources.payloads import select_once, with_object
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
@@ -75,26 +75,19 @@ def describe_flat_tables(warehouse: Warehouse) -> DataFrame:
     """One row per inferred column, with how many stored rows fill it and how many were rescued."""
     columns = _known_columns(warehouse)
     declared = inline_table(warehouse.spark, map(astuple, columns), _COLUMN_SCHEMA)
-    cells = [declared.selectExpr("entity", "field_path", "false AS filled", "false AS rescued")]
-    for entity in {spec.entity for spec in columns}:
-        paths = [
-            F.when(column(spec.column_name).isNotNull(), spec.field_path)
+    usage = "entity string, field_path string, filled_rows bigint, rescued_rows bigint"
+    counts = [inline_table(warehouse.spark, [], usage)]
+    for entity in sorted({spec.entity for spec in columns}):
+        per_column = [
+            f"struct({sql_text(entity)} AS entity, {sql_text(spec.field_path)} AS field_path, "
+            f"count({quoted(spec.column_name)}) AS filled_rows, "
+            f"count({_entry('_rescued', spec)}) AS rescued_rows)"
             for spec in columns
             if spec.entity == entity
         ]
         rows = flat_table(warehouse, entity).read()
-        for state, found in (("filled", F.array(*paths)), ("rescued", F.map_keys("_rescued"))):
-            cells.append(
-                rows.select(F.explode(found).alias("field_path")).withColumns(
-                    {"entity": F.lit(entity), state: F.lit(True)}
-                )
-            )
-    counts = (
-        stack(cells)
-        .groupBy("entity", "field_path")
-        .agg(F.count_if("filled").alias("filled_rows"), F.count_if("rescued").alias("rescued_rows"))
-    )
-    return declared.join(counts, ["entity", "field_path"])
+        counts.append(rows.selectExpr(f"inline(array({', '.join(per_column)}))"))
+    return declared.join(stack(counts), ["entity", "field_path"])
 
 
 def _catalog(warehouse: Warehouse) -> Table:
@@ -108,19 +101,20 @@ def _known_columns(warehouse: Warehouse) -> list[FlatColumn]:
 
 
 def _flatten(deliveries: DataFrame) -> DataFrame:
-    """Each key's latest payload as the map `_fields` from paths to the text of non-null values."""
+    """Each key's latest payload as the map `_fields` from paths to the text of their values."""
     parsed = with_object(latest_deliveries(deliveries), "raw_data", "map<string, string>", "_top")
-    entries = F.map_entries(F.coalesce("_top", F.create_map(F.lit("_unparsed"), "raw_data")))
+    entries = F.map_entries("_top")
     for _ in range(MAX_DEPTH - 1):
         entries = F.flatten(F.transform(entries, _open_object))
-    # A path can occur twice, which a map does not allow. The last value wins, as in JSON.
-    unique = """filter(_entries, (entry, i) ->
-        entry.value IS NOT NULL AND array_position(_paths, entry.key) = i + 1)"""
-    return (
-        parsed.withColumn("_entries", F.reverse(entries))
-        .withColumn("_paths", F.explode(F.array("_entries.key")))
-        .selectExpr("pk AS _pk", "_extracted_at", f"map_from_entries({unique}) AS _fields")
+    is_flat = F.expr(
+        """NOT contains(array_join(map_values(_top), ''), '{')
+           AND size(array_distinct(map_keys(_top))) = size(_top)"""
     )
+    # A path can occur twice, which a map does not allow. The last value wins, as in JSON.
+    unique = "filter(_entries, (entry, i) -> array_position(_entries.key, entry.key) = i + 1)"
+    fields = f"coalesce(map_from_entries({unique}), _top, map('_unparsed', raw_data)) AS _fields"
+    opened = parsed.withColumn("_entries", F.when(~is_flat, F.reverse(entries)))
+    return opened.selectExpr("pk AS _pk", "_extracted_at", fields)
 
 
 def _open_object(entry: Column) -> Column:
@@ -138,10 +132,13 @@ def _infer_columns(fields: DataFrame, known: list[FlatColumn], load: str) -> lis
     """Columns for the fields that have none, the most common first, from all of their values."""
     # Bounded by MAX_COLUMNS per entity.
     settled = F.broadcast(inline_table(fields.sparkSession, map(astuple, known), _COLUMN_SCHEMA))
-    readable = [F.count(kind.read("text")).alias(kind.name) for kind in INFERRED_KINDS]
+    # Most values are plain text, which the first character gives away without trying every kind.
+    may_be_typed = F.expr("contains('-0123456789tf', left(text, 1))")
+    readable = [F.count(F.when(may_be_typed, k.read("text"))).alias(k.name) for k in INFERRED_KINDS]
     commonest = Window.partitionBy("entity").orderBy(F.desc("filled"), "field_path")
     profiles = (
         fields.select("entity", F.explode("_fields").alias("field_path", "text"))
+        .where("text IS NOT NULL")
         .join(settled, ["entity", "field_path"], "left_anti")
         .groupBy("entity", "field_path")
         .agg(F.count("*").alias("filled"), *readable)
@@ -162,23 +159,22 @@ def _infer_columns(fields: DataFrame, known: list[FlatColumn], load: str) -> lis
 
 def _column_name(field_path: str, taken: set[str]) -> str:
     name = slug_name(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field_path)) or "unnamed"
-    while name in taken or name in (*_ENVELOPE, "_rescued", "_fields", "_texts"):
+    while name in taken or name in (*_ENVELOPE, "_rescued", "_fields", "_read"):
         name += "_"
     return name
 
 
+def _entry(fields: str, spec: FlatColumn) -> str:
+    return f"try_element_at({fields}, {sql_text(spec.field_path)})"
+
+
 def _typed(fields: DataFrame, columns: list[FlatColumn]) -> DataFrame:
-    paths = F.lit([spec.field_path for spec in columns]).cast("array<string>")
-    names = [quoted(spec.column_name) for spec in columns]
-    values = [
-        f"{_KIND_BY_NAME[spec.kind].sql(f'_texts[{i}]')} AS {name}"
-        for i, (spec, name) in enumerate(zip(columns, names))
-    ]
-    texts = F.transform(paths, lambda path: F.try_element_at("_fields", path))
-    typed = fields.withColumn("_texts", texts).selectExpr(*_ENVELOPE, *values, "_fields")
-    # Position 0 stands for the paths that have no column.
-    is_missing = F.expr(f"array({', '.join(['true', *(f'{name} IS NULL' for name in names)])})")
-    rescued = F.map_filter(
-        "_fields", lambda path, _: is_missing[F.array_position(paths, path).cast("int")]
-    )
-    return typed.withColumn("_rescued", rescued).drop("_fields")
+    values, paths_read = [], []
+    for spec in columns:
+        name = quoted(spec.column_name)
+        values.append(f"{_KIND_BY_NAME[spec.kind].sql(_entry('_fields', spec))} AS {name}")
+        paths_read.append(f"if({name} IS NULL, NULL, {sql_text(spec.field_path)})")
+    read = f"CAST(array({', '.join(paths_read)}) AS array<string>) AS _read"
+    unread = "(_path, _text) -> _text IS NOT NULL AND array_contains(_read, _path) IS NOT TRUE"
+    typed = select_once(fields.selectExpr(*_ENVELOPE, *values, "_fields"), ["*"], [read])
+    return typed.selectExpr("* EXCEPT (_fields, _read)", f"map_filter(_fields, {unread}) AS _rescued")

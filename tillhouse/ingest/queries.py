@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingest import csv_load, evolving, lake, load, page_audit, watermarks
 from tillhouse.model.warehouse import Warehouse
-from tillhouse.operators.union import stack_named
 from tillhouse.sources.feed import Feed, latest_deliveries
+from tillhouse.storage.table import read_together
 
 # Incremental jobs take the deliveries before this time as a first load and the rest as a second.
 SECOND_LOAD_FROM = datetime(2025, 1, 1, tzinfo=UTC)
@@ -50,8 +50,8 @@ def lake_to_warehouse_load(
     }
     load.load_by_cursor(warehouse, first_load)
     load.load_by_cursor(warehouse, {e: latest_deliveries(feed.deliveries(e)) for e in feed.entities})
-    copies = {entity: load.raw_copy(warehouse, entity).read() for entity in feed.entities}
-    return stack_named(copies, "entity").withColumnRenamed("_extracted_at", "extracted_at")
+    copies = {entity: load.raw_copy(warehouse, entity) for entity in feed.entities}
+    return read_together(copies, "entity").withColumnRenamed("_extracted_at", "extracted_at")
 
 
 def warehouse_load_evolving_schema(

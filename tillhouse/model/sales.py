@@ -21,11 +21,15 @@ def live_orders(records: Records, *columns: str) -> DataFrame:
     return orders.where("NOT is_deleted").drop("is_deleted")
 
 
+def lines_of(records: Records, orders: DataFrame, *columns: str) -> DataFrame:
+    """`orders` with one row per current line: its id, `revenue` and `columns`."""
+    items = records.current("order_items", "order_id", "line_total", *columns)
+    return lookup(items, orders, "order_id", "inner").withColumnRenamed("line_total", "revenue")
+
+
 def sales_lines(records: Records, item: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
-    """The lines of live orders: their ids, `revenue` and the named item and order columns."""
-    items = records.current("order_items", "order_id", "line_total", *item)
-    lines = lookup(items, live_orders(records, *order), "order_id", "inner")
-    return lines.withColumnRenamed("line_total", "revenue")
+    """The lines of live orders, with the named item and order columns."""
+    return lines_of(records, live_orders(records, *order), *item)
 
 
 def order_sales(records: Records, *columns: str) -> DataFrame:

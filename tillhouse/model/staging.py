@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.json_text import seal, sealed_key, sealed_scalar_sql, unseal
 from tillhouse.functions.kinds import TEXT
@@ -24,6 +25,11 @@ def publish_view(records: Records, entity: str) -> DataFrame:
     return staged
 
 
+def publish_views(records: Records) -> dict[str, DataFrame]:
+    """Publish the staging view of every entity."""
+    return for_each(records.spark, records.entities, lambda entity: publish_view(records, entity))
+
+
 def cast_rejects(deliveries: DataFrame, entity: Entity) -> DataFrame:
     """One row per value that was sent for a staged column but cannot be read as its kind.
 

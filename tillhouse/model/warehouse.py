@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.storage.scratch import scratch_dir
 from tillhouse.storage.table import Table
@@ -17,9 +18,11 @@ class Warehouse:
         history/<entity>    versions of customers and products
         marts/<name>        dimensions and facts
         quarantine/<name>   pages, lines and values that could not be read
+        live/<name>         tables that streams keep current, with their checkpoints/<name>
         state/<name>        watermarks, cursors, finished runs and check results
 
-    Without `root` it is a new, empty warehouse in the cluster's scratch space.
+    Without `root` it is a new, empty warehouse in the cluster's scratch space. With a
+    `catalog_schema`, published marts are also registered there for other sessions and tools.
     """
 
     def __init__(
@@ -27,10 +30,12 @@ class Warehouse:
         spark: SparkSession,
         root: str | None = None,
         entities: Mapping[str, Entity] = ENTITIES,
+        catalog_schema: str | None = None,
     ):
         self.spark = spark
         self.root = (root or scratch_dir(spark, "warehouse")).rstrip("/")
         self.entities = entities
+        self.catalog_schema = catalog_schema
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
@@ -74,9 +79,18 @@ class Warehouse:
         return self.history(entity).read().select(key, *columns, "valid_from", "valid_to")
 
     def publish(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
-        """Replace a mart, and once it is complete point the session's view `name` at it."""
+        """Replace a mart, and point its views at the new content only once that is complete."""
+        self.mart(name).replace(rows, label)
+        return self.open_mart(name)
+
+    def open_mart(self, name: str) -> DataFrame:
+        """A mart as last published, which from now on is also the session's view `name`."""
         table = self.mart(name)
-        table.replace(rows, label)
         published = table.read()
         published.createOrReplaceTempView(name)
+        if self.catalog_schema:
+            schema, files = quoted(self.catalog_schema), quoted(table.commits()[-1].path)
+            location = sql_text(f"{self.root}/catalog")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.{files}")
         return published

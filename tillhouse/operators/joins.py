@@ -24,9 +24,8 @@ def lookup(
     key's hash as well gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    fact_hash = F.hash(*(column(k).try_cast(dimension.schema[k].dataType) for k in keys))
-    hashed_dimension = dimension.withColumn("_hash", F.hash(*map(column, keys)))
-    joined = facts.withColumn("_hash", fact_hash).join(hashed_dimension, [*keys, "_hash"], how)
+    key_types = {name: sql_type for name, sql_type in dimension.dtypes if name in keys}
+    joined = _hashed(facts, key_types).join(_hashed(dimension, key_types), [*keys, "_hash"], how)
     return joined.drop("_hash")
 
 
@@ -77,6 +76,16 @@ def asof_join(
     return placed.join(candidates, matches, how).drop("_period", "_version_period", "_version_key")
 
 
+def _hashed(rows: DataFrame, key_types: dict[str, str]) -> DataFrame:
+    """Add the key's `_hash`. Equal values of different types hash differently, hence the cast."""
+    own_types = dict(rows.dtypes)
+    values = [
+        column(name) if own_types[name] == sql_type else column(name).try_cast(sql_type)
+        for name, sql_type in key_types.items()
+    ]
+    return rows.withColumn("_hash", F.hash(*values))
+
+
 def _index_long_histories(versions: DataFrame, key: str) -> DataFrame:
     """The time span and period width of the keys with the most versions.
 

@@ -2,25 +2,14 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
-from tillhouse.functions.clock import add_time, instant, utc_clock
+from tillhouse.functions.clock import MONTHS_IN, SECONDS_IN, add_time, instant, whole_units_between
 from tillhouse.functions.columns import column
 from tillhouse.operators.union import stack_named
 
-_SHORTEST_PERIOD = {
-    "second": timedelta(seconds=1),
-    "minute": timedelta(minutes=1),
-    "hour": timedelta(hours=1),
-    "day": timedelta(days=1),
-    "week": timedelta(weeks=1),
-    "month": timedelta(days=28),
-    "quarter": timedelta(days=89),
-    "year": timedelta(days=365),
-}
-
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """The column `generated_number`, from 1 to `upper_bound`."""
@@ -36,7 +25,8 @@ def date_spine(spark: SparkSession, grain: str, start: datetime, end: datetime)
     """
     period_start = add_time(instant(start), F.col("generated_number") - 1, grain)
     span = end.replace(tzinfo=end.tzinfo or UTC) - start.replace(tzinfo=start.tzinfo or UTC)
-    enough = max(span // _SHORTEST_PERIOD[grain], 0) + 1
+    shortest = timedelta(days=28 * MONTHS_IN.get(grain, 0), seconds=SECONDS_IN.get(grain, 0))
+    enough = max(span // shortest, 0) + 1
     return (
         generate_series(spark, enough)
         .select(
@@ -54,12 +44,16 @@ def count_per_period(
 
     The rows are read once and counted before they meet the spines.
     """
-    periods = F.create_map(
-        *(part for grain in grains for part in (F.lit(grain), _period_no(at, grain, start)))
-    )
+    periods = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            (whole_units_between(instant(start), at, grain) + 1).alias("period_no"),
+        )
+        for grain in grains
+    ]
     counts = (
         rows.where((column(at) >= instant(start)) & (column(at) < instant(end)))
-        .select(F.explode(periods).alias("grain", "period_no"))
+        .select(F.inline(F.array(*periods)))
         .groupBy("grain", "period_no")
         .count()
     )
@@ -69,10 +63,3 @@ def count_per_period(
         .join(counts, ["grain", "period_no"], "left")
         .select("grain", "period_no", "period_start", or_zero("count").alias(name))
     )
-
-
-def _period_no(at: str, grain: str, start: datetime) -> Column:
-    whole = F.timestamp_diff(grain, utc_clock(instant(start)), utc_clock(at))
-    # From a start on the 31st, a period can begin on the 28th, before a whole month has passed.
-    next_has_begun = add_time(instant(start), whole + 1, grain) <= column(at)
-    return (whole + 1 + next_has_begun.cast("int")).cast("int")

@@ -39,6 +39,11 @@ SHORTHANDS = {
 FIELD = r"(CASE WHEN json_type(doc, '\1') NOT IN ('OBJECT', 'ARRAY') THEN doc ->> '\1' END)"
 
 
+def defined_names() -> list[str]:
+    """The names of all files."""
+    return sorted(_files())
+
+
 def plain_sql(name: str) -> str:
     """The file of that name as one self-contained statement."""
     return self_contained(_files()[name].read_text(encoding="utf-8"))

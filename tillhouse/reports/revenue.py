@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum, or_zero, safe_divide
-from tillhouse.functions.clock import utc_date, year_month
+from tillhouse.functions.clock import month_number, utc_date, year_month
 from tillhouse.model.calendar import CALENDAR, Calendar
 from tillhouse.model.sales import order_sales, product_sales
 from tillhouse.operators.joins import lookup
@@ -106,8 +106,7 @@ def year_over_year(records: Records, calendar: Calendar = CALENDAR) -> DataFrame
         .agg(money_sum("revenue").alias("revenue"))
     )
     # A city has one row per month by now, and a range frame is not misled by missing months.
-    month_number = F.year("month") * 12 + F.month("month")
-    a_year_before = Window.partitionBy("city").orderBy(month_number).rangeBetween(-12, -12)
+    a_year_before = Window.partitionBy("city").orderBy(month_number("month")).rangeBetween(-12, -12)
     prior = F.col("prior_year_revenue")
     return (
         per_store.join(records.current("stores", "city"), "store_id")

@@ -23,7 +23,8 @@ class Entity:
     """One kind of record.
 
     `id_column` names its primary key once staged, and `key_field` is the payload field in which
-    the source sends that key. `columns` make up its staging view; `extras` are read on request.
+    the source sends that key. `columns` make up its staging view. `extras`, and the id as the
+    payload states it, are read on request.
     """
 
     name: str
@@ -31,6 +32,13 @@ class Entity:
     key_field: str
     columns: tuple[Field | Derived, ...]
     extras: tuple[Field, ...] = ()
+    stated_id: Field = Field("id", "source_id")
+
+    @property
+    def fields(self) -> dict[str, Field]:
+        """The payload fields, under the names of their columns."""
+        specs = (*self.columns, self.stated_id, *self.extras)
+        return {spec.column: spec for spec in specs if isinstance(spec, Field)}
 
     @property
     def view_columns(self) -> list[str]:
@@ -40,7 +48,7 @@ class Entity:
     @property
     def all_columns(self) -> list[str]:
         """Every column that can be staged, after the id."""
-        return [*self.view_columns, *(field.column for field in (SOURCE_ID, *self.extras))]
+        return list(dict.fromkeys([*self.view_columns, *self.fields]))
 
     @property
     def key_candidates(self) -> list[str]:
@@ -58,11 +66,7 @@ class Entity:
             if isinstance(spec, Derived) and spec.column in wanted
         }
         needed = {*wanted, *(name for spec in derived.values() for name in spec.needs)}
-        fields = [
-            spec
-            for spec in (*self.columns, SOURCE_ID, *self.extras)
-            if isinstance(spec, Field) and spec.column in needed
-        ]
+        fields = [field for name, field in self.fields.items() if name in needed]
         envelope = [f"pk AS {self.id_column}", "_extracted_at AS extracted_at"]
         return read_fields(deliveries, fields, envelope).selectExpr(
             self.id_column,
@@ -70,9 +74,7 @@ class Entity:
         )
 
 
-SOURCE_ID = Field("id", "source_id")
-UPDATED_AT = Field("updatedAt", "updated_at", TIME)
-_AUDIT_TIMES = (Field("createdAt", "created_at", TIME), UPDATED_AT)
+_AUDIT_TIMES = (Field("createdAt", "created_at", TIME), Field("updatedAt", "updated_at", TIME))
 _SOFT_DELETE = Field("isDeleted", "is_deleted", BOOL, default="false")
 _LOCATION = (Field("lat", "lat", DEGREES), Field("lon", "lon", DEGREES))
 

@@ -30,6 +30,7 @@ class Records(Protocol):
     """Typed records for marts, checks and reports: a raw `Feed` or a loaded `Warehouse`."""
 
     spark: SparkSession
+    entities: Mapping[str, Entity]
 
     def ids(self, entity: str) -> DataFrame:
         """The id of each record, once."""

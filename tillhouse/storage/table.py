@@ -5,19 +5,22 @@ stopped job leaves the table as it was. An upsert writes just the changed rows,
 cost in proportion to the change and not to the table. Nothing is overwritten or deleted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import column
 from tillhouse.operators.dedupe import deduplicate
-from tillhouse.operators.union import stack
+from tillhouse.operators.union import stack, stack_named
 from tillhouse.storage.files import Folder
 
 FULL, DELTA, COMPACTED = "full", "delta", "compacted"
 MAX_DELTAS = 16
+_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ class Table:
         self, spark: SparkSession, path: str, key: Sequence[str] = (), max_deltas: int = MAX_DELTAS
     ):
         self.spark = spark
-        self.name = path.rstrip("/").rpartition("/")[2]
+        self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self.key = list(key)
         self.max_deltas = max_deltas
         self._folder = Folder(spark, path)
@@ -55,7 +59,7 @@ class Table:
         for name in names:
             if name not in self._finished and self._folder.holds(f"{name}/_SUCCESS"):
                 number, kind, label = name.split("-", 2)
-                path = f"{self._folder.path}/{name}"
+                path = f"{self.path}/{name}"
                 self._finished[name] = Commit(int(number), kind, unquote(label), path)
         return [self._finished[name] for name in names if name in self._finished]
 
@@ -72,17 +76,23 @@ class Table:
         return self.find(label) is not None
 
     def read(self, before: Commit | None = None) -> DataFrame:
-        """The table as it is now, or was `before` a commit. Later writes do not change the result."""
+        """The table as it is now, or was `before` a commit. Later writes leave the result alone."""
+        base, deltas = self.layers(before)
+        return _merged(base, deltas, self.key)
+
+    def layers(self, before: Commit | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The last whole write, and the rows written since, if any, with their `_commit` number."""
         live = self._live(before)
         if not live:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        base, *deltas = (self.rows_of(commit) for commit in live)
-        if not (self.key and deltas):
-            return stack([base, *deltas])
-        # Only the deltas are ranked; the large base just loses the keys they mention.
-        changed_keys = stack([delta.select(*self.key) for delta in deltas])
-        untouched = base.join(changed_keys, self.key, "left_anti").select(*base.columns)
-        return stack([untouched, self._newest(deltas)])
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        base, *later = live
+        if not later:
+            return self.rows_of(base), None
+        fields = {field.name: field for commit in later for field in self.rows_of(commit).schema}
+        reader = self.spark.read.schema(StructType(list(fields.values())))
+        deltas = reader.parquet(*(commit.path for commit in later))
+        number = f"int(left(substring_index(_metadata.file_path, '/', -2), {_DIGITS})) AS _commit"
+        return self.rows_of(base), deltas.selectExpr("*", number)
 
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
@@ -121,18 +131,34 @@ class Table:
         whole = [place for place, commit in enumerate(commits) if commit.kind != DELTA]
         return commits[max(whole, default=0) :]
 
-    def _newest(self, deltas: list[DataFrame]) -> DataFrame:
-        if len(deltas) == 1:
-            return deltas[0]
-        aged = stack([rows.withColumn("_age", F.lit(-place)) for place, rows in enumerate(deltas)])
-        return deduplicate(aged, self.key, ["_age"]).drop("_age")
-
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if label and self.has(label):
             return
         number = 1 + max((int(name.partition("-")[0]) for name in self._attempts()), default=0)
-        path = f"{self._folder.path}/{number:08d}-{kind}-{quote(label, safe='')}"
+        path = f"{self.path}/{number:0{_DIGITS}d}-{kind}-{quote(label, safe='')}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         if kind != DELTA:
             self._frames.clear()
         self._frames[path] = self.spark.read.schema(rows.schema).parquet(path)
+
+
+def read_together(tables: Mapping[str, Table], name_column: str) -> DataFrame:
+    """Tables that have the same key as one, with a first column for their names.
+
+    Their deltas are merged in one pass and not in one per table.
+    """
+    layers = {name: table.layers() for name, table in tables.items()}
+    bases = stack_named({name: base for name, (base, _) in layers.items()}, name_column)
+    deltas = {name: later for name, (_, later) in layers.items() if later is not None}
+    key = [name_column, *next(iter(tables.values())).key]
+    return _merged(bases, stack_named(deltas, name_column) if deltas else None, key)
+
+
+def _merged(base: DataFrame, deltas: DataFrame | None, key: list[str]) -> DataFrame:
+    if deltas is None:
+        return base
+    if key:
+        # Only the deltas are ranked; the large base just loses the keys that they mention.
+        base = base.join(deltas.select(*key), key, "left_anti").select(*map(column, base.columns))
+        deltas = deduplicate(deltas, key, [F.desc("_commit")])
+    return stack([base, deltas.drop("_commit")])

@@ -25,7 +25,7 @@ def stream_upsert_latest(
     """The latest payload of every order line."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = _replayed(warehouse, feed_dir, "raw_order_items")
-    return upserts.upsert_latest(warehouse, "order_items", deliveries)
+    return upserts.upsert_latest(warehouse, deliveries, "order_items")
 
 
 def stream_scd2_customers(

@@ -26,7 +26,7 @@ ORDER_PROGRESS = ("status", "ordered_at", "paid_at", "shipped_at", "delivered_at
 CUSTOMER_DETAILS = ("segment", "tier", "address", "city", "is_deleted")
 
 
-def upsert_latest(warehouse: Warehouse, entity: str, deliveries: DataFrame) -> DataFrame:
+def upsert_latest(warehouse: Warehouse, deliveries: DataFrame, entity: str) -> DataFrame:
     """Keep each key's last extracted payload. An earlier one never overwrites a later one."""
     table = warehouse.table(f"live/{entity}", ["pk"])
     rows = deliveries.withColumnRenamed("_extracted_at", "extracted_at")

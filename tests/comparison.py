@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and with rows written out in a test."""
 
 import math
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which every Parquet table of the folder is a view."""
@@ -18,28 +21,28 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """The rows as sorted tuples, with times in UTC and without a zone."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = zip(*(map(_plain, values.to_pylist()) for values in table.columns))
-    return sorted(rows, key=_sort_key)
+    rows = result.toArrow() if isinstance(result, DataFrame) else result
+    if isinstance(rows, pa.Table):
+        rows = zip(*(values.to_pylist() for values in rows.columns))
+    return sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key)
 
 
-def assert_rows(result: DataFrame | pa.Table, expected) -> None:
+def assert_rows(result: Rows, expected: Rows) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
-    actual = rows_of(result)
-    expected = sorted((tuple(map(_plain, row)) for row in expected), key=_sort_key)
+    actual, expected = rows_of(result), rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> None:
     """The columns and rows that `sql` gives over the folder's tables."""
     with connect(folder) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    assert result.schema.names == expected.schema.names
+    assert_rows(result, expected)
 
 
 def _plain(value):

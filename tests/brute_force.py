@@ -68,10 +68,10 @@ def records(pages: list[dict]) -> Iterator[dict]:
     """Every record of the pages, in the order of arrival."""
     for page in sorted(filter(is_usable, pages), key=lambda p: (p["run_date"], p["page_id"])):
         key_field = ENTITIES[page["entity"]].key_field if page["entity"] in ENTITIES else "id"
+        candidates = (key_field, "id", key_field.removesuffix("_id"))
         for record_no, record in enumerate(parse(page["body"])["data"], 1):
             if isinstance(record, dict):
-                keys = (record.get(name) for name in (key_field, "id", key_field.removesuffix("_id")))
-                key = next(filter(None, map(as_text, keys)), None)
+                key = next(filter(None, (as_text(record.get(name)) for name in candidates)), None)
                 text = canonical(record)
                 yield {
                     **page,

@@ -15,7 +15,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_write(table: str, after: int = 0, times: float = inf) -> Iterator[None]:
-    """Let `after` writes to the table whose path ends in `table` through, then fail `times` writes."""
+    """Of the writes to a path that ends in `table`, let `after` through and then fail `times`."""
     commit, attempts = Table._commit, count()
 
     def guarded(self: Table, *arguments):

@@ -39,7 +39,7 @@ ODD_VALUES = (
     *("2024-02-30T00:00:00Z", "2024-03-10T02:30:00", "2024-02-29", "2019-01-01T00:00:00Z"),
     *("2025-12-31T23:30:00-01:00", "2023-01-01T00:30:00.25+01:00"),
 )
-BROKEN_PAYLOADS = ("", "null", "[]", '"text"', '{"id": "cut', '{"id": "X"} junk', "{'id': 'X'}", "{}")
+BROKEN_PAYLOADS = ("", "null", "[]", '"text"', '{"id": "cut', '{"id": 1} junk', "{'id': 1}", "{}")
 ODD_URLS = (
     *(None, None, "", "shop.example", "shop.example?ref=a/b?c", "android-app://app.example/x?y"),
     *("http://a.example:80/?href=1&ref=2", "https://a.example/p?utm_source=&ref=x#top"),
@@ -161,11 +161,11 @@ def _odd_pages() -> list[dict]:
         page(9002, "stores", f'{{"data": [{keyless}, {keyless}]}}'),
         page(9003, "stores", '{"data": [{"id": "junk follows"}]} junk'),
         page(9004, "stores", '{"data": {"id": "no array"}}'),
-        page(9005, "gift cards/", [{"id": "G1", "updatedAt": "2025-12-07T00:00:00Z"}, {"order": 1}]),
+        page(9005, "gift cards/", [newer, {"order": 1}]),
         page(9006, "", [{"id": "E1"}]),
         {**page(9007, "customers", [newer], run="2025-12-16"), "fetched_at": at("2020-01-01")},
         page(9008, "customers", [newer, late], run="2025-12-24"),
-        page(9009, "orders", [{"order_id": {"a": 1}, "id": "", "order": "O-9"}], pull=9009, then="b"),
+        page(9009, "orders", [{"order_id": {}, "id": "", "order": "O-9"}], pull=9009, then="b"),
         page(9010, "orders", [], pull=9009, cursor="b", then="c"),
         page(9011, "orders", [], pull=9009, cursor="c", then="b"),
         page(9012, "employees", None, run="2025-12-24"),

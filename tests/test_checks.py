@@ -17,7 +17,8 @@ def scores(table):
 
 
 def test_row_checks_let_nulls_pass(table):
-    rows = table("id int, n int, top int, s string", (1, 0, 5, ""), (2, 5, 5, " "), (3, 6, None, "\t"), (4, None, 1, None))
+    values = [(1, 0, 5, ""), (2, 5, 5, " "), (3, 6, None, "\t"), (4, None, 1, None)]
+    rows = table("id int, n int, top int, s string", *values)
     failing = [
         (row_checks.not_null(rows, "n"), [4]),
         (row_checks.accepted_range(rows, "n", 0, 6), []),
@@ -79,7 +80,9 @@ def test_sequences_of_numbers_and_times(scores, table):
 def test_range_rules(table, gaps, zero_length_allowed, failing):
     spans = [("meets", 0, 1), ("leaves a gap", 1, 2), ("overlaps", 3, 6), ("empty", 5, 5)]
     ranges = table("name string, low int, high int", *spans)
-    found = sequence_checks.mutually_exclusive_ranges(ranges, "low", "high", (), gaps, zero_length_allowed)
+    found = sequence_checks.mutually_exclusive_ranges(
+        ranges, "low", "high", (), gaps, zero_length_allowed
+    )
     assert_rows(found.select("name"), [(name,) for name in failing])
 
 
@@ -96,7 +99,9 @@ def test_relationships_with_conditions(scores, table):
 
 
 def test_equality_compares_sets_at_a_precision(table):
-    a = table("id int, x double, note string", (1, 0.12341, "a"), (1, 0.12341, "a"), (None, None, "a"))
+    a = table(
+        "id int, x double, note string", (1, 0.12341, "a"), (1, 0.12341, "a"), (None, None, "a")
+    )
     b = table("X double, id int, note string", (0.12344, 1, "b"), (None, None, "b"))
     assert_rows(table_checks.equality(a, b, exclude=["NOTE"], precision=4), [])
     differing = table_checks.equality(a, b, compare=["id", "x"])
@@ -114,6 +119,7 @@ def test_counts_across_tables(scores, table):
     assert_rows(unequal, [("a", "a", 3), ("b", "a", 1), ("b", "c", 1)])
     assert_rows(table_checks.equal_rowcount(scores, other, ["team"]), [("a", 3, 1, 2, 2)])
     assert_rows(table_checks.equal_rowcount(scores, other.limit(0)), [(7, 0, 7, 7)])
+    assert table_checks.equal_rowcount(scores, other, ["team"], strict=True).count() == 2
     assert_rows(table_checks.fewer_rows_than(other, scores), [])
     not_fewer = table_checks.fewer_rows_than(scores, other, ["team"])
     assert_rows(not_fewer.select("team", "row_count_delta"), [("a", 2), ("b", 1), (None, 1)])

@@ -36,7 +36,8 @@ def test_delivery_percentiles_are_within_half_a_percent_of_their_rank(spark, fee
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             first = max(math.floor((share - 0.005) * count), 1)
             last = min(math.ceil((share + 0.005) * count) + 1, count)
-            assert durations[store][first - 1] - 1e-6 <= estimate <= durations[store][last - 1] + 1e-6
+            hours = durations[store]
+            assert hours[first - 1] - 1e-6 <= estimate <= hours[last - 1] + 1e-6
 
 
 def test_vip_scores_foresee_later_upgrades(spark, samples):
@@ -45,7 +46,8 @@ def test_vip_scores_foresee_later_upgrades(spark, samples):
     outcomes = truth(feed.folder, "vip_outcomes")
     assert_rows(found.scores.drop("score"), [row[:2] for row in outcomes])
     scores = dict(rows_of(found.scores.select("customer_id", "score")))
-    risen, stayed = ([scores[c] for c, _, upgraded in outcomes if upgraded == u] for u in (True, False))
+    risen = [scores[customer] for customer, _, upgraded in outcomes if upgraded]
+    stayed = [scores[customer] for customer, _, upgraded in outcomes if not upgraded]
     wins = sum((a > b) + (a == b) / 2 for a in risen for b in stayed)
     assert found.area_under_roc == pytest.approx(wins / len(risen) / len(stayed))
     assert found.area_under_roc > 0.7
@@ -70,7 +72,9 @@ def test_vip_scores_are_reproducible_and_blind_to_the_future(spark, awkward_feed
         raw_orders=before_july("raw_orders", "orderedAt"),
     )
     scores = rows_of(queries.vip_upgrade_propensity(spark, awkward_feed))
-    assert_rows([row[:2] for row in scores], [row[:2] for row in truth(awkward_feed, "vip_outcomes")])
+    assert_rows(
+        [row[:2] for row in scores], [row[:2] for row in truth(awkward_feed, "vip_outcomes")]
+    )
     assert all(0 <= score <= 1 for *_, score in scores)
     assert rows_of(queries.vip_upgrade_propensity(spark, other_future)) == scores
 

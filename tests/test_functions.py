@@ -22,7 +22,9 @@ def test_safe_arithmetic_survives_nulls_and_zero(table):
 
 
 def test_money_mean_rounds_halves_away_from_zero(table):
-    rows = table("total decimal(22,2), n bigint", (Decimal("2.01"), 2), (Decimal("-2.01"), 2), (1, 0))
+    rows = table(
+        "total decimal(22,2), n bigint", (Decimal("2.01"), 2), (Decimal("-2.01"), 2), (1, 0)
+    )
     means = [(Decimal("1.01"),), (Decimal("-1.01"),), (None,)]
     assert_rows(rows.select(arithmetic.money_mean("total", "n")), means)
 
@@ -62,7 +64,9 @@ def test_url_parts(table):
 
 
 def test_slugs_agree_between_columns_and_names(table):
-    cases = {"Home & Garden": "home__garden", "3D - Print": "_3d_print", "É!": "", "!1": "_1", "": ""}
+    cases = {
+        "Home & Garden": "home__garden", "3D - Print": "_3d_print", "É!": "", "!1": "_1", "": ""
+    }
     rows = table("text string", *((text,) for text in cases))
     assert_rows(rows.select("text", slugify("text")), cases.items())
     assert {text: slug_name(text) for text in cases} == cases

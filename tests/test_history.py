@@ -65,5 +65,7 @@ def test_stored_history_continues_between_runs_without_gaps_or_repeats(spark, tm
     second = queries.snap_products(spark, write_feed(tmp_path / "b", raw_products=log), stored)
     assert second.count() == 4
     assert set(rows_of(first.select("scd_id"))) < set(rows_of(second.select("scd_id")))
-    ranges = second.selectExpr("valid_from", "coalesce(valid_to, TIMESTAMP '2099-01-01') AS valid_to")
+    ranges = second.selectExpr(
+        "valid_from", "coalesce(valid_to, TIMESTAMP '2099-01-01') AS valid_to"
+    )
     assert mutually_exclusive_ranges(ranges, "valid_from", "valid_to", gaps="not_allowed").isEmpty()

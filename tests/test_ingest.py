@@ -10,11 +10,12 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows, connect, rows_of
 from tests.failures import Stopped, stop_before_write
-from tests.feeds import at, delivery, page, read_table, write_feed
+from tests.feeds import at, page, read_table, write_feed
 from tillhouse.ingest import csv_load, evolving, lake, load, queries
 from tillhouse.ingest.watermarks import Watermarks
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.csv import read_csv, read_lines
+from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.feed import ENVELOPE, Feed
 
 
@@ -22,7 +23,9 @@ def changed(key, day):
     return {"id": key, "updatedAt": day and f"2025-12-{day:02}T00:00:00Z"}
 
 
-def test_extract_agrees_with_brute_force_and_a_replay_changes_nothing(spark, awkward_feed, warehouse):
+def test_extract_agrees_with_brute_force_and_a_replay_changes_nothing(
+    spark, awkward_feed, warehouse
+):
     pages = read_table(awkward_feed, "api_pages")
     stored = rows_of(connect(awkward_feed).sql(plain_sql("latest_payloads")).to_arrow_table())
     expected = {(entity, pk): ("kept", text, *times) for entity, pk, text, _, *times in stored}
@@ -36,8 +39,10 @@ def test_extract_agrees_with_brute_force_and_a_replay_changes_nothing(spark, awk
         for entity, pk, action, text, *times in rows_of(result)
     ]
     assert_rows(respelled, [(*key, *row) for key, row in expected.items()])
-    set_aside = warehouse.quarantine("pages").read().select("page_id")
-    assert_rows(set_aside, [(p["page_id"],) for p in pages if not brute_force.is_usable(p)])
+    malformed = [("malformed", p["page_id"]) for p in pages if not brute_force.is_usable(p)]
+    unknown = [("unknown_entity", p["page_id"]) for p in pages if p["entity"] not in ENTITIES]
+    set_aside = warehouse.quarantine("pages").read()
+    assert_rows(set_aside.select("reason", "page_id"), malformed + unknown)
 
     before = rows_of(warehouse.lake("stores").read())
     lake.extract(warehouse, Feed(spark, awkward_feed).table("api_pages"), "again", ["stores"])
@@ -78,7 +83,9 @@ def test_watermark_extract_continues_after_a_stop(spark, warehouse, tmp_path):
         (date(2025, 12, 8), at("1970-01-01"), 1, 0, 1, at("2025-12-07")),
         (date(2025, 12, 9), at("2025-12-07"), 1, 1, 0, at("2025-12-08")),
     ]
-    assert_rows(queries.extract_watermark_advance(spark, feed, warehouse.root).drop("entity"), expected)
+    assert_rows(
+        queries.extract_watermark_advance(spark, feed, warehouse.root).drop("entity"), expected
+    )
     assert_rows(warehouse.table("lake/new_records").read().select("source_key"), ["A", "B", "C"])
 
 
@@ -91,7 +98,9 @@ def test_a_failing_table_fails_the_load_and_keeps_its_cursor(warehouse, table):
     grown = {name: source(1, 2, 3, None) for name in "ab"}
     with stop_before_write("raw/b"), pytest.raises(ExceptionGroup, match="failed for b"):
         load.load_by_cursor(warehouse, grown)
-    assert load.stored_cursors(warehouse) == {"a": (2, at("2024-01-03")), "b": (1, at("2024-01-02"))}
+    assert load.stored_cursors(warehouse) == {
+        "a": (2, at("2024-01-03")), "b": (1, at("2024-01-02"))
+    }
     load.load_by_cursor(warehouse, grown)
     for name in "ab":
         assert_rows(load.raw_copy(warehouse, name).read().select("pk"), [("2",), ("3",), ("None",)])
@@ -104,11 +113,17 @@ def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatc
         rows = [(pk, payload, None, at("2024-01-01")) for pk, payload in payloads.items()]
         evolving.load_flat(warehouse, {"things": table(ENVELOPE, *rows)}, name)
 
-    load_payloads("1", A='{"n": 1, "unitPrice": 2, "zip": "007"}', B='{"unitPrice": "2.5", "x": null}')
-    load_payloads("2", C='{"n": "many", "till": {"lane": 3, "lane": 4, "is": {"open": true}}}', D="oops")
+    load_payloads(
+        "1", A='{"n": 1, "unitPrice": 2, "zip": "007"}', B='{"unitPrice": "2.5", "x": null}'
+    )
+    load_payloads(
+        "2", C='{"n": "many", "till": {"lane": 3, "lane": 4, "is": {"open": true}}}', D="oops"
+    )
     load_payloads("3", A='{"n": 9, "oneTooMany": "2024-01-01"}')
     flat = evolving.flat_table(warehouse, "things").read()
-    shown = ("_pk", "n", "unit_price", "zip", "till__lane", "till__is__open", "_unparsed", "_rescued")
+    shown = (
+        "_pk", "n", "unit_price", "zip", "till__lane", "till__is__open", "_unparsed", "_rescued"
+    )
     expected = [
         ("A", 9, None, None, None, None, None, [("oneTooMany", "2024-01-01")]),
         ("B", None, Decimal("2.5"), None, None, None, None, []),
@@ -116,7 +131,9 @@ def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatc
         ("D", None, None, None, None, None, "oops", []),
     ]
     assert_rows(flat.select(*shown), expected)
-    described = evolving.describe_flat_tables(warehouse).where("column_name IN ('n', 'zip', 'till__lane')")
+    described = evolving.describe_flat_tables(warehouse).where(
+        "column_name IN ('n', 'zip', 'till__lane')"
+    )
     assert_rows(
         described.drop("entity", "field_path"),
         [
@@ -130,8 +147,9 @@ def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatc
 def test_inferred_columns_hold_what_staging_reads(spark, samples, warehouse):
     feed = Feed(spark, str(samples / "sf0.001"))
     described = queries.warehouse_load_evolving_schema(spark, feed.folder, warehouse.root)
-    late = described.where("entity = 'orders' AND added_in = 'load-2'").select("column_name", "kind")
-    assert_rows(late, [("channel__kind", "text"), ("channel__lane", "whole_number")])
+    late = described.where("entity = 'orders' AND added_in = 'load-2'")
+    expected = [("channel__kind", "text"), ("channel__lane", "whole_number")]
+    assert_rows(late.select("column_name", "kind"), expected)
     columns = ("customer_id", "status", "ordered_at", "paid_at")
     flat = evolving.flat_table(warehouse, "orders").read().select("_pk", *columns)
     assert_rows(flat, rows_of(feed.current("orders", *columns)))
@@ -140,27 +158,33 @@ def test_inferred_columns_hold_what_staging_reads(spark, samples, warehouse):
 def test_csv_load_agrees_with_the_csv_module(spark, awkward_feed, warehouse):
     def judged(text):
         try:
-            *ids, amount, paid, status, notes = [f or None for f in next(csv.reader([text], strict=True))]
-        except (csv.Error, ValueError):
-            ids = []
-        if len(ids) != 3:
+            fields = [field or None for field in next(csv.reader([text], strict=True))]
+        except csv.Error:
+            fields = []
+        if len(fields) != 7:
             return ("wrong_shape", *[None] * 7)
+        *ids, amount, paid, status, notes = fields
         money, time = brute_force.as_money(amount), brute_force.as_time(paid)
         is_bad = (amount and money is None) or (paid and time is None)
         return ("bad_value" if is_bad else "loaded", *ids, money, time, status, notes)
 
     lines = read_table(awkward_feed, "payment_csv_lines")
-    verdicts = [(line, judged(line["line_text"])) for line in lines if line["line_no"] > 1 and line["line_text"]]
+    data_lines = [line for line in lines if line["line_no"] > 1 and line["line_text"]]
+    verdicts = [(line, judged(line["line_text"])) for line in data_lines]
     result = queries.payment_csv_load(spark, awkward_feed, warehouse.root)
     assert_rows(result, [(line["line_id"], *row) for line, row in verdicts])
-    assert_rows(spark.table("till_payments"), [row[1:] for _, row in verdicts if row[0] == "loaded"])
+    assert_rows(
+        spark.table("till_payments"), [row[1:] for _, row in verdicts if row[0] == "loaded"]
+    )
     assert_rows(
         warehouse.quarantine("till_payment_lines").read().select("file_name", "line_no"),
         [(line["file_name"], line["line_no"]) for line, row in verdicts if row[0] != "loaded"],
     )
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, warehouse, tmp_path, configure, slicing):
+def test_lines_are_numbered_across_the_splits_of_a_file(
+    spark, warehouse, tmp_path, configure, slicing
+):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     lines = ["\ufeffheader", *(f"{n},o,m,1,,s," if n % 100 else "torn" for n in range(2, 401))]
     (tmp_path / "till.csv").write_text("\r\n".join(lines), encoding="utf-8")

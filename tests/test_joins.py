@@ -56,7 +56,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
         }
     )
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "id")
-    dimension = deduplicate(spark.range(60_000).selectExpr("id div 2 AS key", "id AS v"), ["key"], ["v"])
+    dimension = deduplicate(
+        spark.range(60_000).selectExpr("id div 2 AS key", "id AS v"), ["key"], ["v"]
+    )
 
     def is_split(joined) -> bool:
         totals = joined.groupBy("key").agg(F.sum("id"), F.max("v"))

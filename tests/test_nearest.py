@@ -47,4 +47,5 @@ def test_nearest_site_agrees_with_brute_force(table, few_sites):
 
 
 def test_without_a_located_site_there_are_no_rows(table):
-    assert nearest_site(table(POINTS, (1, 0.0, 0.0)), table(SITES, (1, None, 0.0)), "site").isEmpty()
+    points, sites = table(POINTS, (1, 0.0, 0.0)), table(SITES, (1, None, 0.0))
+    assert nearest_site(points, sites, "site").isEmpty()

@@ -21,7 +21,9 @@ def skewed(table):
     """Two hot keys, one of them null, among many small ones."""
     rng = random.Random(1)
     keys = rng.choices(["hot", None, *map(str, range(50))], [40, 30, *[1] * 50], k=3000)
-    rows = [(key, place, rng.choice([None, rng.randrange(-9, 9)])) for place, key in enumerate(keys)]
+    rows = [
+        (key, place, rng.choice([None, rng.randrange(-9, 9)])) for place, key in enumerate(keys)
+    ]
     rng.shuffle(rows)
     return table("key string, place int, value int", *rows)
 
@@ -63,7 +65,8 @@ def test_no_slice_holds_much_more_than_a_tasks_share_even_of_identical_rows(spar
 
 
 def test_groups_of_ordinary_size_are_not_cut(spark, slicing):
-    assert not in_order(spark.range(5_000).selectExpr("id % 500 AS key", "id"), ["key"], ["id"])._sliced
+    rows = spark.range(5_000).selectExpr("id % 500 AS key", "id")
+    assert not in_order(rows, ["key"], ["id"])._sliced
 
 
 def test_ties_share_a_rank_across_slices(skewed, slicing):

@@ -19,21 +19,25 @@ from tillhouse.sources.payloads import Field, read_fields
 WRITTEN_VALUES = (
     *map(json.dumps, feeds.ODD_VALUES),
     *("1.50", "1e2", "1E+999", "12345678.90", "12.34499999999999999999", "9999999999.995"),
-    *("123456789012345678901234567890", '"1.50"', '"007"', '"5\\n"', '"=a=\\"b\\\\"', '{"x": 1.50}'),
+    *("1234567890" * 3, '"1.50"', '"007"', '"5\\n"', '"=a=\\"b\\\\"', '{"x": 1.50}'),
 )
 
 
 def random_document(rng: random.Random, depth: int = 0) -> str:
     def text() -> str:
         content = "".join(rng.choices('ab =,:"\\/{[1-é😀\n\x1f', k=rng.randrange(6)))
-        return json.dumps(content + rng.choice(["", "true", "\\u001F"]), ensure_ascii=rng.random() < 0.5)
+        return json.dumps(
+            content + rng.choice(["", "true", "\\u001F"]), ensure_ascii=rng.random() < 0.5
+        )
 
-    shape = rng.choice(["object", "array", "text", "text", "bare"][2 * (depth > 2) :]) if depth else "object"
+    shapes = ["text", "text", "bare"] + (["object", "array"] if depth < 3 else [])
+    shape = rng.choice(shapes) if depth else "object"
     if shape == "object":
         keys = {json.loads(key): key for key in (text() for _ in range(rng.randrange(5)))}.values()
         return "{" + ",".join(f"{key} : {random_document(rng, depth + 1)}" for key in keys) + "}"
     if shape == "array":
-        return "[" + ", ".join(random_document(rng, depth + 1) for _ in range(rng.randrange(4))) + "]"
+        elements = [random_document(rng, depth + 1) for _ in range(rng.randrange(4))]
+        return f"[{', '.join(elements)}]"
     return text() if shape == "text" else rng.choice(["null", "true", "-0", "1.50", "2E-3", "7"])
 
 
@@ -89,7 +93,7 @@ def test_an_unknown_column_is_refused(table):
 
 
 def test_rejects_show_values_as_written_and_strict_mode_raises(spark, tmp_path):
-    payload = '{"quantity": 2.50, "unitPrice": 99999999999.90, "lineTotal": [1.0], "discountPct": 1e1}'
+    payload = '{"quantity":2.50,"unitPrice":99999999999.90,"lineTotal":[1.0],"discountPct":1e1}'
     item = {**feeds.delivery("L1", "2024-01-01"), "raw_data": payload}
     feed = feeds.write_feed(tmp_path, raw_order_items=[item])
     expected = [
@@ -101,4 +105,6 @@ def test_rejects_show_values_as_written_and_strict_mode_raises(spark, tmp_path):
     with pytest.raises(staging.UnreadableValues, match="3 unreadable values"):
         queries.staging_cast_rejects(spark, feed, strict=True)
     queries.stg_order_items(spark, feed)
-    assert_rows(spark.sql("SELECT quantity, discount_pct FROM stg_order_items"), [(None, Decimal(10))])
+    assert_rows(
+        spark.sql("SELECT quantity, discount_pct FROM stg_order_items"), [(None, Decimal(10))]
+    )

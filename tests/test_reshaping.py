@@ -45,7 +45,9 @@ def test_pivot_cells_options(shirts):
     cells = [
         *reshape.pivot_cells("colour", ["red", "Sky-Blue"], slug=True),
         *reshape.pivot_cells("n", [3], F.max, F.col("n"), None, operator.ge, prefix="from_"),
-        *reshape.pivot_cells("size", ["S"], F.count_distinct, F.col("colour"), None, suffix="_hues"),
+        *reshape.pivot_cells(
+            "size", ["S"], F.count_distinct, F.col("colour"), None, suffix="_hues"
+        ),
     ]
     wide = shirts.groupBy("size").agg(*cells)
     assert wide.columns == ["size", "red", "sky_blue", "from_3", "S_hues"]
@@ -70,7 +72,9 @@ def test_unpivot_keeps_nulls_and_casts_mixed_types(table):
 
 def test_union_takes_first_seen_names_and_types(table):
     relations = {
-        "a": table("id int, Lucky string, t timestamp", (1, "pi", at("2024-01-01")), (2, "e", None)),
+        "a": table(
+            "id int, Lucky string, t timestamp", (1, "pi", at("2024-01-01")), (2, "e", None)
+        ),
         "b": table("hue string, lucky int, ID bigint", ("red", 7, 3)),
     }
     united = union_relations(relations, column_override={"T": "date"}, where="id <> 2")
@@ -131,7 +135,9 @@ def test_series_and_spines(spark):
 
 
 def test_periods_that_start_at_month_ends(table):
-    times = ("2024-01-30", "2024-01-31", "2024-02-28T23:59", "2024-02-29", "2024-04-30", "2024-05-31")
+    times = (
+        "2024-01-30", "2024-01-31", "2024-02-28T23:59", "2024-02-29", "2024-04-30", "2024-05-31"
+    )
     rows = table("t timestamp", *((at(time),) for time in times), (None,))
     counted = spine.count_per_period(rows, "t", ["month"], at("2024-01-31"), at("2024-05-31"), "n")
     expected = {"2024-01-31": 2, "2024-02-29": 1, "2024-03-31": 0, "2024-04-30": 1}

@@ -1,5 +1,6 @@
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from tillhouse.concurrency import for_each
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plans.retry import Retry
 from tillhouse.storage.lease import RunInProgress, exclusive_run
-from tillhouse.storage.scratch import scratch_dir
+from tillhouse.storage.scratch import materialize, materialize_each, scratch_dir, temporary_scratch
 from tillhouse.storage.table import Table, read_together
 
 ROWS = "id int, v string"
@@ -52,10 +53,12 @@ def test_tables_read_together_keep_their_keys_apart(spark, table, tmp_path):
 def test_a_failed_publication_leaves_the_old_table_and_views(spark, table, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), catalog_schema="shelf")
     warehouse.publish("prices", table(ROWS, (1, "old")))
-    failing = spark.range(8).select("id", F.when(F.col("id") == 7, F.raise_error("lost")).cast("string"))
+    failing = spark.range(8).select(
+        "id", F.when(F.col("id") == 7, F.raise_error("lost")).cast("string")
+    )
     with pytest.raises(PySparkException, match="lost"):
         warehouse.publish("prices", failing.toDF("id", "v"))
-    for rows in (warehouse.mart("prices").read(), spark.table("prices"), spark.table("shelf.prices")):
+    for rows in (warehouse.mart("prices").read(), *map(spark.table, ["prices", "shelf.prices"])):
         assert_rows(rows, [(1, "old")])
     warehouse.publish("prices", table(ROWS, (2, "new")))
     assert_rows(spark.table("shelf.prices"), [(2, "new")])
@@ -76,6 +79,17 @@ def test_scratch_space_on_a_cluster_must_be_configured(spark, monkeypatch):
         scratch_dir(spark, "rows")
 
 
+def test_a_step_removes_its_own_scratch_tables_and_no_others(spark):
+    def folder(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    outside = folder(materialize(spark.range(1)))
+    with temporary_scratch():
+        inside = folder(materialize_each({"in a thread": spark.range(1)})["in a thread"])
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_lease_is_renewed_while_held_and_free_afterwards(spark, tmp_path):
     with exclusive_run(spark, str(tmp_path), lease_seconds=2):
         time.sleep(2.5)

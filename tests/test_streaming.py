@@ -1,4 +1,4 @@
-"""Streams reach the batch answer whatever the order of arrival, and through crashes and restarts."""
+"""Streams reach the batch answer in any order of arrival, and through crashes and restarts."""
 
 from functools import partial
 from pathlib import Path
@@ -18,8 +18,11 @@ from tillhouse.streaming import queries, upserts
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.pages import RECORD_COLUMNS, ingest_pages
 
+upsert_lines = partial(upserts.upsert_latest, entity="lines")
+
+# The query whose answer is expected, its source, the job and the table that a batch writes last.
 JOBS = [
-    ("stream_upsert_latest", "raw_order_items", partial(upserts.upsert_latest, entity="lines"), "lines"),
+    ("stream_upsert_latest", "raw_order_items", upsert_lines, "lines"),
     ("stream_scd2_customers", "raw_customers", upserts.customer_history, "customer_history"),
     ("stream_order_lifecycle", "raw_orders", upserts.order_lifecycle, "order_lifecycle"),
     ("stream_payment_alerts", "raw_payments", upserts.payment_alerts, "payment_days_records"),
@@ -36,7 +39,9 @@ def run(spark, tmp_path):
 
 @pytest.mark.parametrize("answer, source, job, last_write", JOBS, ids=[job[0] for job in JOBS])
 def test_late_rows_copies_and_a_crash(answer, source, job, last_write, run, awkward_feed, tmp_path):
-    rows = sorted(read_table(awkward_feed, source), key=lambda row: (row["pk"], row["_extracted_at"]))
+    rows = sorted(
+        read_table(awkward_feed, source), key=lambda row: (row["pk"], row["_extracted_at"])
+    )
     write_table(tmp_path / "landing/1.parquet", source, rows[1::2])
     write_table(tmp_path / "landing/2.parquet", source, rows[::2] + rows[:50])
     with stop_before_write(last_write, after=1), pytest.raises(StreamingQueryException):
@@ -51,7 +56,9 @@ def test_a_correction_withdraws_a_movement_from_its_old_pair(run, tmp_path):
         write_table(tmp_path / f"landing/{extracted}.parquet", "raw_inventory_movements", [row])
         return run(upserts.stock_balance)
 
-    assert_rows(arrives("2024-02-01", "wrong", "2024-01-09"), [("P", "wrong", -3, 1, at("2024-01-09"))])
+    assert_rows(
+        arrives("2024-02-01", "wrong", "2024-01-09"), [("P", "wrong", -3, 1, at("2024-01-09"))]
+    )
     corrected = [("P", "right", -3, 1, at("2024-01-02"))]
     assert_rows(arrives("2024-02-03", "right", "2024-01-02"), corrected)
     assert_rows(arrives("2024-02-02", "late", "2024-01-05"), corrected)
@@ -59,7 +66,9 @@ def test_a_correction_withdraws_a_movement_from_its_old_pair(run, tmp_path):
 
 def assert_holds_the_records(result, pages):
     respelled = [(*row[:-1], brute_force.respelled(row[-1])) for row in rows_of(result)]
-    assert_rows(respelled, [[r[name] for name in RECORD_COLUMNS] for r in brute_force.records(pages)])
+    assert_rows(
+        respelled, [[r[name] for name in RECORD_COLUMNS] for r in brute_force.records(pages)]
+    )
 
 
 def test_a_stored_table_is_replayed_in_several_batches(spark, awkward_feed, warehouse):
@@ -71,7 +80,9 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, awkward_feed, ware
 def test_pages_are_appended_once_across_runs(spark, awkward_feed, warehouse, tmp_path):
     pages, landing = read_table(awkward_feed, "api_pages"), tmp_path / "landing"
     write_table(landing / "1.parquet", "api_pages", pages[::2])
-    assert cli.main(["stream", "pages", "--warehouse", warehouse.root, "--landing", str(landing)]) == 0
+    assert cli.main(
+        ["stream", "pages", "--warehouse", warehouse.root, "--landing", str(landing)]
+    ) == 0
     write_table(landing / "2.parquet", "api_pages", pages[1::2])
     stream = Landing(str(landing), SCHEMAS["api_pages"]).stream(spark)
     assert_holds_the_records(ingest_pages(warehouse, stream), pages)

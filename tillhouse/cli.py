@@ -1,8 +1,8 @@
 """Run the warehouse's jobs from a shell or a scheduler. A failed check gives exit status 1."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -39,21 +39,22 @@ STREAMS = {
 }
 
 
-def daily(args: argparse.Namespace) -> int:
+def daily(args: Namespace) -> int:
     """take landed pages through to published, checked marts"""
-    result = daily_plan.run_daily(_feed(args), _warehouse(args), args.date, Calendar(*args.calendar))
+    calendar = Calendar(*args.calendar)
+    result = daily_plan.run_daily(_feed(args), _warehouse(args), args.date, calendar)
     marts.control_totals(result.marts).show(truncate=False)
     return _verdict(result.checks)
 
 
-def backfill(args: argparse.Namespace) -> int:
+def backfill(args: Namespace) -> int:
     """catch up on a range of run dates, one after another"""
     calendar = Calendar(*args.calendar)
     run_backfill(_feed(args), _warehouse(args), args.first, args.last, calendar).show(SHOWN_ROWS)
     return 0
 
 
-def extract(args: argparse.Namespace) -> int:
+def extract(args: Namespace) -> int:
     """upsert landed pages into the lake, for some entities or for all"""
     feed, warehouse = _feed(args), _warehouse(args)
     landed = daily_plan.pages_of(feed, args.date)
@@ -63,7 +64,7 @@ def extract(args: argparse.Namespace) -> int:
     return 0
 
 
-def load(args: argparse.Namespace) -> int:
+def load(args: Namespace) -> int:
     """move what the lake has gained into the warehouse's typed tables"""
     warehouse = _warehouse(args)
     with daily_plan.only_run(warehouse):
@@ -71,7 +72,7 @@ def load(args: argparse.Namespace) -> int:
     return 0
 
 
-def load_csv(args: argparse.Namespace) -> int:
+def load_csv(args: Namespace) -> int:
     """load the tills' payment exports, setting bad lines aside"""
     warehouse = _warehouse(args)
     judged = csv_load.load_till_payments(warehouse, read_lines(warehouse.spark, args.files))
@@ -79,7 +80,7 @@ def load_csv(args: argparse.Namespace) -> int:
     return 0
 
 
-def check(args: argparse.Namespace) -> int:
+def check(args: Namespace) -> int:
     """run the declared checks on the warehouse as it stands"""
     warehouse = _warehouse(args)
     run = f"check_{datetime.now(UTC):%Y%m%dT%H%M%S}"
@@ -87,7 +88,7 @@ def check(args: argparse.Namespace) -> int:
         return _verdict(daily_plan.check(warehouse, marts.open_marts(warehouse), run))
 
 
-def stream(args: argparse.Namespace) -> int:
+def stream(args: Namespace) -> int:
     """process the files that have landed since the job last ran"""
     job, schema = STREAMS[args.job]
     warehouse = _warehouse(args)
@@ -95,7 +96,7 @@ def stream(args: argparse.Namespace) -> int:
     return 0
 
 
-def sql(args: argparse.Namespace) -> int:
+def sql(args: Namespace) -> int:
     """run a SQL statement over the published marts and the staging views"""
     warehouse = _warehouse(args)
     marts.open_marts(warehouse)
@@ -104,7 +105,7 @@ def sql(args: argparse.Namespace) -> int:
     return 0
 
 
-def query(args: argparse.Namespace) -> int:
+def query(args: Namespace) -> int:
     """run one ready-made query on a feed folder"""
     result = all_queries()[args.name](_session(args), args.feed)
     if args.output:
@@ -114,7 +115,7 @@ def query(args: argparse.Namespace) -> int:
     return 0
 
 
-def list_queries(_args: argparse.Namespace) -> int:
+def list_queries(_args: Namespace) -> int:
     """list the ready-made queries"""
     for name, function in all_queries().items():
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
@@ -129,12 +130,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return args.command(args)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser() -> ArgumentParser:
     day = date.fromisoformat
-    feed, warehouse, one_date, calendar = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    feed, warehouse, one_date, calendar = (ArgumentParser(add_help=False) for _ in range(4))
     feed.add_argument("--feed", required=True, help="folder of landed Parquet tables")
     warehouse.add_argument("--warehouse", required=True, help="folder for all stored tables")
-    warehouse.add_argument("--layout", choices=LAYOUTS, default="camel_case", help="payload spelling")
+    warehouse.add_argument("--layout", choices=LAYOUTS, default="camel_case", help="payload style")
     warehouse.add_argument("--schema", help="catalog schema in which to register the marts")
     one_date.add_argument("--date", type=day, help="run date; by default, all landed pages")
     calendar.add_argument(
@@ -146,11 +147,11 @@ def _parser() -> argparse.ArgumentParser:
         help="the days that the marts cover",
     )
 
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command, *shared: ArgumentParser) -> ArgumentParser:
         name = command.__name__.replace("_", "-")
         added = commands.add_parser(name, help=command.__doc__, parents=shared)
         added.set_defaults(command=command)
@@ -176,15 +177,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
+def _session(args: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 
 
-def _feed(args: argparse.Namespace) -> Feed:
+def _feed(args: Namespace) -> Feed:
     return Feed(_session(args), args.feed, LAYOUTS[args.layout])
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
+def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse, LAYOUTS[args.layout], args.schema)
 
 

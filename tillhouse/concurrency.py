@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,10 @@ def for_each(
     together. The threads inherit the caller's job group, so cancelling it cancels them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), name)
+            for name in names
+        }
     errors = {name: future.exception() for name, future in futures.items() if future.exception()}
     if errors:
         raise BaseExceptionGroup(f"failed for {', '.join(errors)}", list(errors.values()))

@@ -151,7 +151,8 @@ def date_spine_gap_fill(
 ) -> DataFrame:
     """Orders per hour, day and month, with a zero for every period that had none."""
     orders = Feed(spark, feed_dir).current("orders", "ordered_at")
-    return count_per_period(orders, "ordered_at", ["hour", "day", "month"], start, end, "order_count")
+    grains = ["hour", "day", "month"]
+    return count_per_period(orders, "ordered_at", grains, start, end, "order_count")
 
 
 def width_bucket_histogram(

@@ -8,9 +8,9 @@ the column limit, are kept as text in the map column `_rescued`, so nothing is l
 
 import re
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import for_each
@@ -22,7 +22,7 @@ from tillhouse.operators.union import stack, stack_named
 from tillhouse.sources.feed import latest_deliveries
 from tillhouse.sources.inline import inline_table
 from tillhouse.sources.payloads import select_once, with_object
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_each, temporary_scratch
 from tillhouse.storage.table import Table
 
 # Narrowest first; a field that none of them fits is text.
@@ -34,11 +34,9 @@ PATH_SEPARATOR = "__"
 
 _KIND_BY_NAME = {kind.name: kind for kind in (*INFERRED_KINDS, kinds.TEXT)}
 _ENVELOPE = ("_pk", "_extracted_at")
-_COLUMN_SCHEMA = "entity string, field_path string, column_name string, kind string, added_in string"
 
 
-@dataclass(frozen=True)
-class FlatColumn:
+class FlatColumn(NamedTuple):
     """A column of a flat table, the field that fills it and the load that added it."""
 
     entity: str
@@ -53,16 +51,15 @@ def flat_table(warehouse: Warehouse, entity: str) -> Table:
     return warehouse.table(f"flat/{entity}", ["_pk"])
 
 
+@temporary_scratch()
 def load_flat(warehouse: Warehouse, deliveries: Mapping[str, DataFrame], load: str) -> None:
     """Upsert one load of raw deliveries per entity, first adding columns for new fields."""
     spark = warehouse.spark
-    fields = for_each(
-        spark, deliveries, lambda entity: materialize(_flatten(deliveries[entity]), "fields")
-    )
+    fields = materialize_each({entity: _flatten(rows) for entity, rows in deliveries.items()})
     columns = _known_columns(warehouse)
     added = _infer_columns(stack_named(fields, "entity"), columns, load)
     if added:
-        _catalog(warehouse).write(inline_table(spark, map(astuple, added), _COLUMN_SCHEMA).coalesce(1))
+        _catalog(warehouse).write(_as_table(spark, added).coalesce(1))
 
     def upsert(entity: str) -> None:
         own = [spec for spec in (*columns, *added) if spec.entity == entity]
@@ -74,7 +71,7 @@ def load_flat(warehouse: Warehouse, deliveries: Mapping[str, DataFrame], load: s
 def describe_flat_tables(warehouse: Warehouse) -> DataFrame:
     """One row per inferred column, with how many stored rows fill it and how many were rescued."""
     columns = _known_columns(warehouse)
-    declared = inline_table(warehouse.spark, map(astuple, columns), _COLUMN_SCHEMA)
+    declared = _as_table(warehouse.spark, columns)
     usage = "entity string, field_path string, filled_rows bigint, rescued_rows bigint"
     counts = [inline_table(warehouse.spark, [], usage)]
     for entity in sorted({spec.entity for spec in columns}):
@@ -94,6 +91,10 @@ def _catalog(warehouse: Warehouse) -> Table:
     return warehouse.table("state/flat_columns")
 
 
+def _as_table(spark: SparkSession, columns: list[FlatColumn]) -> DataFrame:
+    return inline_table(spark, columns, ", ".join(f"{name} string" for name in FlatColumn._fields))
+
+
 def _known_columns(warehouse: Warehouse) -> list[FlatColumn]:
     """At most `MAX_COLUMNS` per entity."""
     catalog = _catalog(warehouse)
@@ -131,7 +132,7 @@ def _open_object(entry: Column) -> Column:
 def _infer_columns(fields: DataFrame, known: list[FlatColumn], load: str) -> list[FlatColumn]:
     """Columns for the fields that have none, the most common first, from all of their values."""
     # Bounded by MAX_COLUMNS per entity.
-    settled = F.broadcast(inline_table(fields.sparkSession, map(astuple, known), _COLUMN_SCHEMA))
+    settled = F.broadcast(_as_table(fields.sparkSession, known))
     # Most values are plain text, which the first character gives away without trying every kind.
     may_be_typed = F.expr("contains('-0123456789tf', left(text, 1))")
     readable = [F.count(F.when(may_be_typed, k.read("text"))).alias(k.name) for k in INFERRED_KINDS]
@@ -177,4 +178,5 @@ def _typed(fields: DataFrame, columns: list[FlatColumn]) -> DataFrame:
     read = f"CAST(array({', '.join(paths_read)}) AS array<string>) AS _read"
     unread = "(_path, _text) -> _text IS NOT NULL AND array_contains(_read, _path) IS NOT TRUE"
     typed = select_once(fields.selectExpr(*_ENVELOPE, *values, "_fields"), ["*"], [read])
-    return typed.selectExpr("* EXCEPT (_fields, _read)", f"map_filter(_fields, {unread}) AS _rescued")
+    rescued = F.expr(f"map_filter(_fields, {unread})")
+    return typed.withColumn("_rescued", rescued).drop("_fields", "_read")

@@ -48,8 +48,9 @@ def lake_to_warehouse_load(
         for entity in feed.entities
         if entity not in started
     }
+    second_load = {entity: latest_deliveries(feed.deliveries(entity)) for entity in feed.entities}
     load.load_by_cursor(warehouse, first_load)
-    load.load_by_cursor(warehouse, {e: latest_deliveries(feed.deliveries(e)) for e in feed.entities})
+    load.load_by_cursor(warehouse, second_load)
     copies = {entity: load.raw_copy(warehouse, entity) for entity in feed.entities}
     return read_together(copies, "entity").withColumnRenamed("_extracted_at", "extracted_at")
 

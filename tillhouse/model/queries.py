@@ -161,5 +161,5 @@ def fct_order_lifecycle(
 
 def _snapshot_in_loads(feed: Feed, warehouse: Warehouse, entity: str) -> DataFrame:
     for deliveries in feed.loads(entity, LOAD_BOUNDARIES):
-        history.record_changes(warehouse, entity, feed.entities[entity].stage(deliveries))
+        history.record_deliveries(warehouse, entity, deliveries)
     return warehouse.history(entity).read()

@@ -12,6 +12,7 @@ from tillhouse.operators.union import stack_named
 from tillhouse.sources.entities import Entity
 from tillhouse.sources.feed import Records
 from tillhouse.sources.payloads import Field, select_once, text_struct, with_object
+from tillhouse.storage.scratch import materialize_each, temporary_scratch
 
 
 class UnreadableValues(ValueError):
@@ -62,11 +63,14 @@ def cast_rejects(deliveries: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+@temporary_scratch()
 def quarantine_rejects(
     warehouse: Warehouse, deliveries: dict[str, DataFrame], strict: bool = False
 ) -> DataFrame:
     """Store and return the rejects of each entity's deliveries; if `strict`, any reject raises."""
-    rejects = {name: cast_rejects(rows, warehouse.entities[name]) for name, rows in deliveries.items()}
+    rejects = materialize_each(
+        {name: cast_rejects(rows, warehouse.entities[name]) for name, rows in deliveries.items()}
+    )
     table = warehouse.quarantine("cast_rejects")
     table.replace(stack_named(rejects, "entity"))
     stored = table.read()

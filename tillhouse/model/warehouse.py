@@ -92,5 +92,6 @@ class Warehouse:
             schema, files = quoted(self.catalog_schema), quoted(table.commits()[-1].path)
             location = sql_text(f"{self.root}/catalog")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.{files}")
+            view = f"{schema}.{quoted(name)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
         return published

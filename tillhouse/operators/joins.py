@@ -45,7 +45,8 @@ def asof_join(
     """Join each fact to the version of its `key` that was valid at its timestamp `at`.
 
     A version is valid from `valid_from` up to, not including, `valid_to`; a null bound is open. As
-    long as a key's versions do not overlap, no fact is repeated.
+    long as a key's versions do not overlap, no fact is repeated. The facts gain the version's other
+    columns.
 
     Joining on the key alone compares every fact with every version of its key. The time line of a
     key with a long history is therefore divided into periods of a few versions each, and the period
@@ -73,7 +74,8 @@ def asof_join(
         & (moment >= F.coalesce("valid_from", moment))
         & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
     )
-    return placed.join(candidates, matches, how).drop("_period", "_version_period", "_version_key")
+    joined = placed.join(candidates, matches, how)
+    return joined.drop("_period", "_version_period", "_version_key", "valid_from", "valid_to")
 
 
 def _hashed(rows: DataFrame, key_types: dict[str, str]) -> DataFrame:

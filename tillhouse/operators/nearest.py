@@ -35,7 +35,7 @@ def nearest_site(
     if len(first_places) <= few_sites:
         with_candidates = points.withColumn("_sites", _as_constant(places, first_places))
     else:
-        with_candidates = _with_nearby_sites(materialize(points, "points"), places, few_sites)
+        with_candidates = _with_nearby_sites(materialize(points), places, few_sites)
 
     def measured(site: Column) -> Column:
         distance = haversine_distance("lat", "lon", site["lat"], site["lon"])
@@ -51,34 +51,35 @@ def _as_constant(places: DataFrame, rows: list[Row]) -> Column:
 
 
 def _with_nearby_sites(points: DataFrame, places: DataFrame, few_sites: int) -> DataFrame:
-    """Refine a grid over the points until few sites can be nearest to anything in a cell.
-
-    A site can only be nearest somewhere in a cell if it is no further from the centre than the
-    centre's own nearest site plus the cell's diameter. A finer cell picks among its parent's
-    candidates, and only cells that hold points are looked at.
-    """
-    site = F.struct("lat", "lon", "id").alias("_site")
-    candidates = places.select(_cell(0).alias("_cell"), site)
+    """Refine a grid over the points until few sites can be nearest to anything in a cell."""
+    candidates = places.select(_cell(0).alias("_cell"), F.struct("lat", "lon", "id").alias("_site"))
     for level in range(1, GRID_LEVELS + 1):
-        size = _cell_degrees(level)
-        diameter = math.radians(size) * math.sqrt(2) * EARTH_RADIUS_MILES
-        centre = ((F.col("_cell.row") + 0.5) * size - 90, (F.col("_cell.col") + 0.5) * size - 180)
-        cells = points.select(_cell(level - 1).alias("_parent"), _cell(level).alias("_cell"))
-        inherited = lookup(
-            candidates.withColumnRenamed("_cell", "_parent"), cells.distinct(), "_parent", "inner"
-        ).withColumn("_distance", haversine_distance(*centre, F.col("_site.lat"), F.col("_site.lon")))
-        candidates = materialize(
-            with_group_totals(inherited, ["_cell"], _least=F.min("_distance"))
-            .where(F.col("_distance") <= F.col("_least") + diameter)
-            .select("_cell", "_site"),
-            "candidates",
-        )
+        candidates = materialize(_narrowed(candidates, points, level))
         if candidates.groupBy("_cell").count().where(F.col("count") > few_sites).isEmpty():
             break
     per_cell = candidates.groupBy("_cell").agg(F.collect_list("_site").alias("_sites"))
     return lookup(points.withColumn("_cell", _cell(level)), per_cell, "_cell", "inner")
 
 
+def _narrowed(candidates: DataFrame, points: DataFrame, level: int) -> DataFrame:
+    """The candidates of the cells of a level that hold points, picked from those of their parents.
+
+    A site can only be nearest somewhere in a cell if it is no further from the centre than the
+    centre's own nearest site plus the cell's diameter.
+    """
+    size = _cell_degrees(level)
+    diameter = math.radians(size) * math.sqrt(2) * EARTH_RADIUS_MILES
+    centre = ((F.col("_cell.row") + 0.5) * size - 90, (F.col("_cell.col") + 0.5) * size - 180)
+    distance = haversine_distance(*centre, F.col("_site.lat"), F.col("_site.lon"))
+    cells = points.select(_cell(level - 1), _cell(level)).toDF("_parent", "_cell").distinct()
+    inherited = lookup(candidates.withColumnRenamed("_cell", "_parent"), cells, "_parent", "inner")
+    return (
+        with_group_totals(inherited, ["_cell"], _least=F.min(distance))
+        .where(distance <= F.col("_least") + diameter)
+        .select("_cell", "_site")
+    )
+
+
 def _cell_degrees(level: int) -> float:
     return 360 / 4**level
 

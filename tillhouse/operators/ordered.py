@@ -20,9 +20,9 @@ from tillhouse.functions.columns import ColumnOrName, column
 from tillhouse.session import parallelism
 from tillhouse.storage.scratch import estimated_bytes, materialize
 
-# An input of at most this many stored bytes is small enough for one task, however it is keyed.
+# An input no larger than what one scan task reads is small enough for a task, however it is keyed.
 TASK_BYTES_SETTING = "spark.tillhouse.ordered.taskBytes"
-DEFAULT_TASK_BYTES = 32 * 1024 * 1024
+DEFAULT_TASK_BYTES = 128 * 1024 * 1024
 SAMPLES_PER_SLICE = 64
 
 
@@ -125,7 +125,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     keys, order = tuple(keys), tuple(map(column, order))
     if not _fits_one_task(rows):
         # Stored ids stay the same when a task is retried, and let a cut fall among equal rows.
-        rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "ordered")
+        rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
         order += (F.col("_tie"),)
         place = F.struct(_as_tuple(keys).alias("group"), _as_tuple(order).alias("position"))
         if not _fits_one_task(rows) and (cuts := _sample_cuts(rows, place)):
@@ -134,7 +134,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], highest_first: str, name: str) -> DataFrame:
-    """Add column `name`: 1 plus the number of the group's rows with a greater, non-null, measure."""
+    """Add column `name`: 1 plus how many rows of the group have a greater measure, nulls last."""
     measure = column(highest_first)
     starts_tie = F.when(~measure.eqNullSafe(F.col("_measure_before")), F.col("_number"))
     ranked = (
@@ -158,12 +158,10 @@ def _neighbour(value: ColumnOrName, shift: Callable, edge: Callable) -> Step:
 
 
 def _over_earlier_rows(value: Column, aggregate: Callable, combine: Callable) -> Step:
-    return Step(
-        value,
-        lambda seen, window: aggregate(seen).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        lambda values, _position: aggregate(values),
-        combine,
-    )
+    def look_back(values: Column, window: WindowSpec) -> Column:
+        return aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return Step(value, look_back, lambda values, _position: aggregate(values), combine)
 
 
 def _as_tuple(values: Sequence[ColumnOrName]) -> Column:

@@ -50,8 +50,7 @@ def pivot_found_values(
     totals = materialize(
         rows.groupBy(*map(column, keys), slugify(on).alias("_slug"))
         .agg(F.sum(column(measure)).alias("_total"))
-        .where("_slug <> ''"),
-        "pivot",
+        .where("_slug <> ''")
     )
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     names = sorted(slug + suffix for slug in column_values(totals, "_slug", refuse_beyond=limit))

@@ -43,14 +43,10 @@ def snapshot(changes: DataFrame, key: str) -> DataFrame:
 def snapshot_updates(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows to upsert into a stored snapshot: versions that `changes` close, and new ones.
 
-    Only the open versions of the changed keys take part, so the work follows the size of the load.
-    Applying the same changes again yields nothing.
+    `history` needs to hold only the changed keys. Applying the same changes again yields nothing.
     """
-    open_versions = (
-        history.where("valid_to IS NULL")
-        .join(changes.select(key).distinct(), key, "left_semi")
-        .select(*(column(name) for name in changes.columns if name != "extracted_at"))
-    )
+    stored_columns = [column(name) for name in changes.columns if name != "extracted_at"]
+    open_versions = history.where("valid_to IS NULL").select(*stored_columns)
     # Stored versions get a null arrival time, which sorts them before the new changes.
     versions = snapshot(stack([changes, open_versions]), key)
     return versions.where("extracted_at IS NOT NULL OR valid_to IS NOT NULL")

@@ -30,7 +30,7 @@ SHORTHANDS = {
     "date": _cast_if(r"\d{4}-\d\d-\d\d", "DATE"),
     "time": f"timezone('UTC', {_cast_if(_TIME, 'TIMESTAMPTZ')})",
     "utc": "timezone('UTC', %)",
-    "date_key": "CASE WHEN year(%) BETWEEN 2023 AND 2025 THEN strftime(%, '%%Y%%m%%d')::INTEGER END",
+    "date_key": "if(year(%) BETWEEN 2023 AND 2025, replace(%::DATE::TEXT, '-', '')::INT, NULL)",
     "rounded_hours": "CAST(sign(%) * ((abs(%) + 180000000) // 360000000) * 0.1 AS DECIMAL(12,1))",
     "mean_of_total": "(sign(total) * (((abs(total) * 200)::BIGINT + %) // (2 * %)) * 0.01)",
     "holidays": str(PUBLIC_HOLIDAYS.split()),
@@ -73,4 +73,4 @@ def _collect_used(sql: str, used: dict[str, str]) -> None:
 
 def _written_out(call: re.Match) -> str:
     name, argument = call.groups()
-    return "%".join(part.replace("%", f"({argument})") for part in SHORTHANDS[name].split("%%"))
+    return SHORTHANDS[name].replace("%", f"({argument})")

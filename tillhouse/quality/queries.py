@@ -17,7 +17,7 @@ from tillhouse.quality import declared, group_checks, row_checks, sequence_check
 from tillhouse.quality.row_checks import is_outside, is_unlisted
 from tillhouse.quality.suite import run_suite
 from tillhouse.sources.feed import Feed
-from tillhouse.storage.scratch import materialize_with
+from tillhouse.storage.scratch import materialize_each, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,8 @@ EXPECTED_ORDER_FIELDS = """
 
 def dq_staging_suite(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The number of failures of every declared check on the staged entities."""
-    report = run_suite(declared.STAGING_CHECKS, declared.staged_tables(Feed(spark, feed_dir)))
+    staged = materialize_each(declared.staged_tables(Feed(spark, feed_dir)))
+    report = run_suite(declared.STAGING_CHECKS, staged)
     return report.results.withColumnsRenamed({"table_name": "entity", "column_name": "field_name"})
 
 
@@ -212,7 +213,7 @@ def dq_rowcount_compare(spark: SparkSession, feed_dir: str) -> DataFrame:
         "fewer_rows_than": or_zero(F.expr(table_checks.FEWER_ROWS_FAILURES)),
     }
     compared = table_checks.compare_row_counts(orders, payments, ["paid_date"])
-    days, failures = materialize_with(compared, totals, "row-counts")
+    days, failures = materialize_with(compared, totals)
     log.log(logging.WARNING if any(failures) else logging.INFO, "failures: %s", failures.asDict())
     return days
 
@@ -276,4 +277,5 @@ def dq_paid_without_timestamp(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Orders that are marked as paid but have no time of payment."""
     shown = ("store_id", "ordered_at", "total_amount")
     orders = Feed(spark, feed_dir).current("orders", *shown, "status", "paid_at")
-    return row_checks.not_null(orders.where("status = 'paid'"), "paid_at").select("order_id", *shown)
+    undated = row_checks.not_null(orders.where("status = 'paid'"), "paid_at")
+    return undated.select("order_id", *shown)

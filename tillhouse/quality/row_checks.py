@@ -57,7 +57,7 @@ def broken_rules(
     A rule is the condition under which it is broken and the value to report.
     """
     verdicts = [
-        F.struct(F.lit(name).alias("rule_name"), value.alias("checked_value"), broken.alias("_broken"))
-        for name, (broken, value) in rules.items()
+        F.struct(F.lit(name).alias("rule_name"), value.alias("checked_value"), fails.alias("_bad"))
+        for name, (fails, value) in rules.items()
     ]
-    return rows.select(*keep, F.inline(F.array(*verdicts))).where("_broken").drop("_broken")
+    return rows.select(*keep, F.inline(F.array(*verdicts))).where("_bad").drop("_bad")

@@ -1,5 +1,6 @@
 WITH actual AS (
-    SELECT upper(field) AS column_name, count(DISTINCT pk) AS records, min(extracted_at) AS first_seen
+    SELECT upper(field) AS column_name, count(DISTINCT pk) AS records,
+           min(extracted_at) AS first_seen
     FROM (SELECT *, unnest(json_keys(doc)) AS field FROM all_deliveries WHERE entity = 'orders')
     GROUP BY 1
 ), expected AS (

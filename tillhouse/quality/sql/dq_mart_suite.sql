@@ -20,7 +20,8 @@ WITH declared (table_name, column_name, checks, parent) AS (VALUES
     ('fct_sales', 'product_sk', ['not_null', 'relationships'], 'dim_product.product_sk'),
     ('fct_sales', 'store_sk', ['not_null', 'relationships'], 'dim_store.store_sk'),
     ('fct_sales', 'order_date_key', ['not_null', 'relationships'], 'dim_date.date_key'),
-    ('fct_payments', 'payment_method_sk', ['relationships'], 'dim_payment_method.payment_method_sk'),
+    ('fct_payments', 'payment_method_sk', ['relationships'],
+            'dim_payment_method.payment_method_sk'),
     ('fct_inventory_daily', 'product_sk', ['relationships'], 'dim_product.product_sk'),
     ('fct_inventory_daily', 'store_sk', ['relationships'], 'dim_store.store_sk'),
     ('fct_order_lifecycle', 'customer_sk', ['relationships'], 'dim_customer.customer_sk')
@@ -49,8 +50,10 @@ WITH declared (table_name, column_name, checks, parent) AS (VALUES
            unnest([payment_method_sk])
     FROM dim_payment_method
     UNION ALL
-    SELECT 'fct_sales', unnest(['sales_sk', 'revenue', 'customer_sk', 'product_sk', 'store_sk', 'order_date_key']),
-           unnest([sales_sk, revenue::VARCHAR, customer_sk, product_sk, store_sk, order_date_key::VARCHAR])
+    SELECT 'fct_sales', unnest(['sales_sk', 'revenue', 'customer_sk', 'product_sk', 'store_sk',
+           'order_date_key']),
+           unnest([sales_sk, revenue::VARCHAR, customer_sk, product_sk, store_sk,
+                   order_date_key::VARCHAR])
     FROM fct_sales
     UNION ALL
     SELECT 'fct_payments', unnest(['payment_sk', 'payment_method_sk']),

@@ -16,7 +16,9 @@ from tillhouse.sources.payloads import with_object
 # How the rows of some checks add up to a number of failures. For the rest it is their count.
 EQUAL_ROWCOUNT_FAILURES = "sum(diff_count)"
 FEWER_ROWS_FAILURES = "sum(row_count_delta)"
-EQUALITY_FAILURES = "2 * greatest(count_if(which_diff = 'a_minus_b'), count_if(which_diff = 'b_minus_a'))"
+EQUALITY_FAILURES = (
+    "2 * greatest(count_if(which_diff = 'a_minus_b'), count_if(which_diff = 'b_minus_a'))"
+)
 
 
 def relationships(
@@ -76,14 +78,17 @@ def cardinality_equality(
     )
 
 
-def compare_row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def compare_row_counts(
+    a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """Both tables' row counts per group, and the measures of the two row count checks.
 
-    A group that one table lacks has a null count there and fails neither check. `diff_count` is the
-    absolute difference; `row_count_delta` is by how much `a` exceeds `b`, 1 for a tie, and else 0.
+    `diff_count` is the absolute difference; `row_count_delta` is by how much `a` exceeds `b`, 1 for
+    a tie, and else 0. A group that one table lacks has a null count there and fails neither check,
+    unless `strict` counts it as 0 rows.
     """
     counts = _counts_per_side(a, b, group_by)
-    if group_by:
+    if group_by and not strict:
         counts = counts.replace(0, None, subset=["count_a", "count_b"])
     return counts.selectExpr(
         "*",
@@ -92,9 +97,11 @@ def compare_row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ())
     )
 
 
-def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def equal_rowcount(
+    a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """The groups whose row counts differ."""
-    return compare_row_counts(a, b, group_by).where("diff_count > 0")
+    return compare_row_counts(a, b, group_by, strict).where("diff_count > 0")
 
 
 def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,13 @@
 """How much stock the stores hold and how fast they deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import safe_divide
 from tillhouse.functions.clock import hours_between, year_month
 from tillhouse.model.calendar import CALENDAR, Calendar
 from tillhouse.model.sales import live_orders
-from tillhouse.model.stock import stock_spans
+from tillhouse.model.stock import PAIR, stock_spans
 from tillhouse.sources.feed import Records
 
 DELIVERY_PERCENTILES = (50, 90, 99)
@@ -40,6 +40,29 @@ def month_end_stock(records: Records, calendar: Calendar = CALENDAR) -> DataFram
     )
 
 
+def stockouts(records: Records, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Each unbroken run of days on which a store had sold out of a product it once had in stock.
+
+    This tells low revenue for want of supply from low revenue for want of demand.
+    """
+    # Counting the spans with stock so far gives all spans of one stockout the same number.
+    so_far = Window.partitionBy(*PAIR).orderBy("first_day")
+    return (
+        stock_spans(records, calendar)
+        .withColumn("stocked_spans", F.expr("count_if(end_of_day_stock > 0)").over(so_far))
+        .where("end_of_day_stock <= 0 AND stocked_spans > 0")
+        .groupBy(*PAIR, "stocked_spans")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .select(
+            *PAIR,
+            "first_day",
+            "last_day",
+            (F.datediff("last_day", "first_day") + 1).alias("days"),
+            (F.col("last_day") < calendar.last).alias("restocked"),
+        )
+    )
+
+
 def delivery_percentiles(records: Records) -> DataFrame:
     """Estimated hours from order to delivery per store, from sketches that merge across tasks."""
     hours = F.percentile_approx(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero, safe_divide
 from tillhouse.functions.clock import year_month
 from tillhouse.model.calendar import CALENDAR, Calendar
-from tillhouse.model.sales import open_versions, order_stores, valid_payments
+from tillhouse.model.sales import live_orders, open_versions, order_stores, valid_payments
 from tillhouse.operators.joins import lookup, with_group_totals
 from tillhouse.sources.feed import Records
 
@@ -112,3 +112,25 @@ def refunds_without_payment(records: Records) -> DataFrame:
         "payment_status",
         "payment_flag <> 'valid' AS already_flagged",
     )
+
+
+def abandoned_checkouts(records: Records) -> DataFrame:
+    """Per store, the live orders that had a zero payment and never a positive one.
+
+    A zero payment is usually a checkout that was given up, so these orders' value may be won back.
+    """
+    unpaid = (
+        records.current("payments", "order_id", "amount_paid")
+        .groupBy("order_id")
+        .agg(F.expr("count_if(amount_paid = 0) AS attempts"), F.max("amount_paid").alias("highest"))
+        .where("highest = 0")
+    )
+    return (
+        unpaid.join(live_orders(records, "store_id", "total_amount"), "order_id")
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("attempts").alias("zero_payments"),
+            or_zero(money_sum("total_amount")).alias("recoverable_amount"),
+        )
+    )

@@ -56,7 +56,10 @@ def top_sellers(records: Records, top: int = 10) -> DataFrame:
     totals = (
         product_sales(records, item=["quantity"], product=["category"])
         .groupBy("category", "product_id")
-        .agg(or_zero(F.sum("quantity")).alias("units"), or_zero(money_sum("revenue")).alias("revenue"))
+        .agg(
+            or_zero(F.sum("quantity")).alias("units"),
+            or_zero(money_sum("revenue")).alias("revenue"),
+        )
     )
     by_units = with_rank(totals, ["category"], "units", "units_rank")
     ranked = with_rank(by_units, ["category"], "revenue", "revenue_rank")
@@ -98,7 +101,8 @@ def price_audit(records: Records) -> DataFrame:
     """
     lines = sales_lines(records, item=["product_id", "unit_price"], order=["ordered_at"])
     versions = records.versions("products", "selling_price")
-    prices = stretch_first_version(versions.selectExpr("*", "valid_from AS version_from"), "product_id")
+    dated = versions.withColumn("version_from", F.col("valid_from"))
+    prices = stretch_first_version(dated, "product_id")
     return asof_join(lines, prices, "product_id", "ordered_at").selectExpr(
         "order_item_id",
         "product_id",

@@ -1,7 +1,7 @@
 """Which retail customers are closest to becoming vip.
 
 Customers are described at several dates by their orders of the year before. A logistic regression
-learns from the earlier dates, whose outcome was known by the cut-off, and scores the cut-off itself.
+learns from the earlier dates, whose outcome was known by the cut-off, and then scores that day.
 """
 
 import logging
@@ -52,8 +52,9 @@ class Propensity:
 
 def vip_propensity(records: Records, cutoff: datetime) -> Propensity:
     """Estimate each retail customer's chance of turning vip within 180 days from `cutoff`."""
-    candidates = materialize(_candidates(records, cutoff), "candidates")
-    counted = candidates.groupBy("is_scored", "upgraded", *FEATURES).agg(F.count("*").alias("weight"))
+    candidates = materialize(_candidates(records, cutoff))
+    alike = candidates.groupBy("is_scored", "upgraded", *FEATURES)
+    counted = alike.agg(F.count("*").alias("weight"))
     examples = sorted(counted.collect())
     past, present = ([row for row in examples if row.is_scored == now] for now in (False, True))
 
@@ -69,7 +70,8 @@ def vip_propensity(records: Records, cutoff: datetime) -> Propensity:
         area = evaluator.evaluate(as_table(present).withColumn("score", score))
     customers, upgrades = _totals(present)
     log.info("%d of %d scored customers turned vip; area under ROC %s", upgrades, customers, area)
-    scores = candidates.where("is_scored").select("customer_id", "recent_orders", score.alias("score"))
+    scored = candidates.where("is_scored").withColumn("score", score)
+    scores = scored.select("customer_id", "recent_orders", "score")
     return Propensity(scores, customers, upgrades, area)
 
 
@@ -81,7 +83,8 @@ def _candidates(records: Records, cutoff: datetime) -> DataFrame:
     was_retail = F.expr(
         "segment = 'retail' AND NOT is_deleted AND valid_from < at AND coalesce(valid_to, at) >= at"
     )
-    turns_vip = F.expr("segment = 'vip'") & (start >= at) & (start < add_time(at, HORIZON_DAYS, "day"))
+    in_horizon = (start >= at) & (start < add_time(at, HORIZON_DAYS, "day"))
+    turns_vip = F.expr("segment = 'vip'") & in_horizon
     standing = (
         records.versions("customers", "segment", "is_deleted")
         .withColumn("at", each_date)

@@ -119,6 +119,16 @@ def unlinked_refunds(spark: SparkSession, feed_dir: str) -> DataFrame:
     return payments.refunds_without_payment(Feed(spark, feed_dir))
 
 
+def abandoned_checkouts_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders that got no further than a zero payment, and the revenue still to be won from them."""
+    return payments.abandoned_checkouts(Feed(spark, feed_dir))
+
+
+def stockout_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The periods in which a store had sold out of a product."""
+    return operations.stockouts(Feed(spark, feed_dir))
+
+
 def month_end_stock_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Closing and average stock per store and month."""
     return operations.month_end_stock(Feed(spark, feed_dir))
@@ -141,5 +151,5 @@ def vip_upgrade_backtest(
 ) -> DataFrame:
     """How well those scores foresaw the upgrades that followed the cut-off."""
     found = propensity.vip_propensity(Feed(spark, feed_dir), cutoff)
-    quality = (found.customers, found.upgrades, found.area_under_roc)
-    return inline_table(spark, [quality], "customers bigint, upgrades bigint, area_under_roc double")
+    schema = "customers bigint, upgrades bigint, area_under_roc double"
+    return inline_table(spark, [(found.customers, found.upgrades, found.area_under_roc)], schema)

@@ -6,7 +6,8 @@ WITH last_active AS (
 ), found AS (
     SELECT d.product_id,
            (SELECT min(v.valid_from) FROM snap_products v
-            WHERE v.product_id = d.product_id AND (active_from IS NULL OR v.valid_from > active_from))
+            WHERE v.product_id = d.product_id
+              AND (active_from IS NULL OR v.valid_from > active_from))
                AS discontinued_at,
            last_active_price,
            (SELECT arg_max(v.selling_price, v.valid_from) FROM snap_products v

@@ -1,5 +1,6 @@
 SELECT segment, year_quarter, customers, order_count, total AS revenue,
-       order_count / customers AS orders_per_customer, @mean_of_total(order_count) AS avg_order_value
+       order_count / customers AS orders_per_customer,
+       @mean_of_total(order_count) AS avg_order_value
 FROM (
     SELECT latest.segment, format('Q{} {}', quarter(ordered_at), year(ordered_at)) AS year_quarter,
            count(DISTINCT s.customer_id) AS customers, count(DISTINCT order_id) AS order_count,

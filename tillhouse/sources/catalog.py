@@ -35,7 +35,7 @@ def tables_by_prefix(
 def union_by_pattern(
     spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str = ""
 ) -> DataFrame:
-    """The rows of all matching tables, columns reconciled, with `source_schema` and `source_table`."""
+    """All matching tables as one, columns reconciled, with `source_schema` and `source_table`."""
     tables = tables_by_pattern(spark, schema_pattern, table_pattern, exclude)
     if not tables:
         raise ValueError(f"no table matches {schema_pattern}.{table_pattern}")

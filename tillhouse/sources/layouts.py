@@ -28,23 +28,30 @@ _SNAKE_CASE_COLUMNS = {
     ),
     "order_items": (
         Field("discount_pct", "discount_share", PCT, default="0"),
-        Derived("discount_pct", "try_cast(100 * discount_share AS decimal(10,4))", ("discount_share",)),
+        Derived(
+            "discount_pct",
+            "try_cast(100 * discount_share AS decimal(10,4))",
+            needs=("discount_share",),
+        ),
     ),
     "payments": (Field("notes", "notes"),),
     "inventory_movements": (
         Field("movement_date", "movement_date", DATE),
-        Derived("moved_at", "timestamp_seconds(86400L * unix_date(movement_date))", ("movement_date",)),
+        Derived(
+            "moved_at",
+            "timestamp_seconds(86400L * unix_date(movement_date))",
+            needs=("movement_date",),
+        ),
     ),
 }
 
 
 def _in_snake_case(entity: Entity) -> Entity:
     names = _SNAKE_CASE_NAMES.get(entity.name, {})
-    respelled = [
-        replace(spec, source=names.get(spec.column, spec.column)) if isinstance(spec, Field) else spec
-        for spec in entity.columns
-    ]
-    columns = {spec.column: spec for spec in (*respelled, *_SNAKE_CASE_COLUMNS.get(entity.name, ()))}
+    columns = {spec.column: spec for spec in entity.columns}
+    for name in columns.keys() & entity.fields.keys():
+        columns[name] = replace(columns[name], source=names.get(name, name))
+    columns |= {spec.column: spec for spec in _SNAKE_CASE_COLUMNS.get(entity.name, ())}
     return replace(
         entity,
         key_field=entity.id_column,

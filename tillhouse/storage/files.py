@@ -1,7 +1,5 @@
 """The few file operations that jobs need, on any file system Spark can write to."""
 
-import time
-
 from pyspark.sql import SparkSession
 
 
@@ -26,14 +24,17 @@ class Folder:
         """Whether something exists at this relative path."""
         return self._files.exists(self._child(name))
 
-    def touch(self, name: str, exclusive: bool = False) -> None:
-        """Write an empty file; with `exclusive`, fail if it is already there."""
-        self._files.create(self._child(name), not exclusive).close()
+    def create(self, name: str) -> bool:
+        """Write an empty file unless one is there already, and say whether that happened."""
+        return self._files.createNewFile(self._child(name))
+
+    def touch(self, name: str) -> None:
+        """Write an empty file, or write it again."""
+        self._files.create(self._child(name), True).close()
 
-    def age_seconds(self, name: str) -> float:
-        """How long ago a file was last written."""
-        written_ms = self._files.getFileStatus(self._child(name)).getModificationTime()
-        return time.time() - written_ms / 1000
+    def written_at(self, name: str) -> float:
+        """When a file was last written, in seconds since 1970."""
+        return self._files.getFileStatus(self._child(name)).getModificationTime() / 1000
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

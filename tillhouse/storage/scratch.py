@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from tillhouse.concurrency import for_each
+
+_made_in_step: ContextVar[list["_ScratchTable"] | None] = ContextVar("made_in_step", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir` that nothing else uses.
@@ -22,25 +28,63 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them back.
 
     This cuts the lineage, and it gives later joins the true size of the rows to plan with.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = _ScratchTable(rows)
+    if (made := _made_in_step.get()) is not None:
+        made.append(table)
+    return table.rows
 
 
-def materialize_with(
-    rows: DataFrame, measures: Mapping[str, Column], purpose: str = "rows"
-) -> tuple[DataFrame, Row]:
+def materialize_each(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`materialize` several tables at once, as separate jobs.
+
+    As branches of one union they would get equal shares of the tasks, however unequal they are.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    return for_each(spark, tables, lambda name: materialize(tables[name]))
+
+
+def materialize_with(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Row]:
     """`materialize`, together with some aggregates over the stored rows."""
-    stored = materialize(rows, purpose)
+    stored = materialize(rows)
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving, remove the scratch tables that `materialize` wrote inside the block.
+
+    This is for steps that store their results. A DataFrame that reads those tables stops working.
+    """
+    made: list[_ScratchTable] = []
+    token = _made_in_step.set(made)
+    try:
+        yield
+    finally:
+        _made_in_step.reset(token)
+        for table in made:
+            table.remove()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of `rows`: file sizes for a scan, far too high after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+class _ScratchTable:
+    """Rows in a folder that this object made up and created: the write fails if it existed."""
+
+    def __init__(self, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._own_folder = scratch_dir(self._spark, "rows")
+        rows.write.mode("errorifexists").parquet(self._own_folder)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._own_folder)
+
+    def remove(self) -> None:
+        context = self._spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self._own_folder)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

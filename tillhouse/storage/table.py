@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.columns import column
 from tillhouse.operators.dedupe import deduplicate
 from tillhouse.operators.union import stack, stack_named
+from tillhouse.sources.inline import inline_table
 from tillhouse.storage.files import Folder
 
 FULL, DELTA, COMPACTED = "full", "delta", "compacted"
@@ -80,6 +81,10 @@ class Table:
         base, deltas = self.layers(before)
         return _merged(base, deltas, self.key)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The table as it is now or, if it was never written, no rows of that schema."""
+        return self.read() if self.exists() else inline_table(self.spark, [], schema)
+
     def layers(self, before: Commit | None = None) -> tuple[DataFrame, DataFrame | None]:
         """The last whole write, and the rows written since, if any, with their `_commit` number."""
         live = self._live(before)
@@ -100,26 +105,34 @@ class Table:
             self._frames[commit.path] = self.spark.read.parquet(commit.path)
         return self._frames[commit.path]
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of `keys` in all of its columns."""
+        return self.read().join(keys.distinct(), keys.columns, "left_semi")
+
     def ahead_of(self, follower: "Table") -> list[Commit]:
-        """The labelled commits that `follower` has not yet matched with a commit of its own."""
+        """The labelled commits since the last one that `follower` has under the same label."""
         matched = {commit.label for commit in follower.commits()}
-        return [commit for commit in self.commits() if commit.label and commit.label not in matched]
+        labelled = [commit for commit in self.commits() if commit.label]
+        caught_up = max((c.number for c in labelled if c.label in matched), default=0)
+        return [commit for commit in labelled if commit.number > caught_up]
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table. Readers see the old content until the new is complete."""
         self._commit(rows, FULL, label)
 
-    def write(self, rows: DataFrame, label: str = "") -> None:
+    def write(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Upsert `rows`, at most one per key, or append them if the table has no key.
 
-        The table is created if it is missing, and gains any column that it lacks.
+        The table is created if it is missing, and gains any column that it lacks. Once `max_deltas`
+        writes have piled up they are folded into one. Returns the rows as they were stored.
         """
-        self._commit(rows, DELTA, label)
+        commit = self._commit(rows, DELTA, label)
         if len(self._live()) > self.max_deltas + 1:
             self._commit(self.read(), COMPACTED, "")
+        return self.rows_of(commit)
 
     def superseded(self) -> list[str]:
-        """Folders that a new read no longer needs, for a retention policy to expire."""
+        """Folders whose Parquet files a new read no longer needs, for a retention policy."""
         live = self._live()
         return [commit.path for commit in self.commits() if commit not in live]
 
@@ -131,15 +144,16 @@ class Table:
         whole = [place for place, commit in enumerate(commits) if commit.kind != DELTA]
         return commits[max(whole, default=0) :]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label and self.has(label):
-            return
-        number = 1 + max((int(name.partition("-")[0]) for name in self._attempts()), default=0)
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
+        if label and (earlier := self.find(label)):
+            return earlier
+        number = 1 + max((int(name[:_DIGITS]) for name in self._attempts()), default=0)
         path = f"{self.path}/{number:0{_DIGITS}d}-{kind}-{quote(label, safe='')}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         if kind != DELTA:
             self._frames.clear()
         self._frames[path] = self.spark.read.schema(rows.schema).parquet(path)
+        return Commit(number, kind, label, path)
 
 
 def read_together(tables: Mapping[str, Table], name_column: str) -> DataFrame:

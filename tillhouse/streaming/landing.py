@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.session import parallelism
 from tillhouse.sources.feed import SCHEMAS, Feed
+from tillhouse.storage.scratch import estimated_bytes
 from tillhouse.storage.table import Table
 
 REPLAY_BATCHES = 3
+MIN_FILE_BYTES = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,9 @@ def replay(feed: Feed, table: str, staging: Table, batches: int = REPLAY_BATCHES
     """
     rows, path = feed.table(table), feed.path(table)
     if staging.exists() or len(rows.inputFiles()) < batches:
-        files = batches * max(rows.rdd.getNumPartitions(), 1)
-        staging.replace(rows.repartition(files), "replay")
+        batch_bytes = estimated_bytes(rows) // batches
+        files_per_batch = min(batch_bytes // MIN_FILE_BYTES + 1, parallelism(feed.spark))
+        staging.replace(rows.repartition(batches * files_per_batch), "replay")
         rows, path = staging.read(), staging.find("replay").path
     return Landing(path, SCHEMAS[table], max(math.ceil(len(rows.inputFiles()) / batches), 1))
 

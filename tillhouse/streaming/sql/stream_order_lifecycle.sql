@@ -1,6 +1,7 @@
 -- arg_max skips the rows in which its value is null.
 WITH known AS (
-    SELECT order_id, arg_max(COLUMNS('^status|^(ordered|paid|shipped|delivered|cancelled)_at'), extracted_at)
+    SELECT order_id, arg_max(COLUMNS('^status|^(ordered|paid|shipped|delivered|cancelled)_at'),
+           extracted_at)
     FROM delivered_orders
     GROUP BY order_id
 )

@@ -18,7 +18,8 @@ from tillhouse.operators import scd2
 from tillhouse.operators.dedupe import deduplicate
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.union import stack
-from tillhouse.storage.scratch import materialize
+from tillhouse.sources.inline import inline_table
+from tillhouse.storage.scratch import materialize, temporary_scratch
 from tillhouse.storage.table import Table
 from tillhouse.streaming.landing import run_available
 
@@ -29,8 +30,18 @@ CUSTOMER_DETAILS = ("segment", "tier", "address", "city", "is_deleted")
 def upsert_latest(warehouse: Warehouse, deliveries: DataFrame, entity: str) -> DataFrame:
     """Keep each key's last extracted payload. An earlier one never overwrites a later one."""
     table = warehouse.table(f"live/{entity}", ["pk"])
+
+    def merge(batch: DataFrame) -> None:
+        latest = deduplicate(batch, ["pk"], [F.desc("extracted_at")])
+        if table.exists():
+            # Of the stored rows only keys and times are read, never the payloads.
+            stored = table.rows_for(batch.select("pk")).selectExpr("pk", "extracted_at AS known_at")
+            compared = latest.join(stored, "pk", "left")
+            latest = compared.where("known_at IS NULL OR extracted_at > known_at").drop("known_at")
+        table.write(latest)
+
     rows = deliveries.withColumnRenamed("_extracted_at", "extracted_at")
-    return _maintain(warehouse, table, rows, lambda batch: table.write(_latest(table, batch)))
+    return _maintain(warehouse, table, rows, merge)
 
 
 def customer_history(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -40,7 +51,7 @@ def customer_history(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 
     def merge(batch: DataFrame) -> None:
         if table.exists():
-            table.write(scd2.timeline_updates(table.read(), batch, "customer_id"))
+            table.write(scd2.timeline_updates(table.read(), materialize(batch), "customer_id"))
         else:
             table.write(scd2.timeline(batch, "customer_id"))
 
@@ -108,17 +119,14 @@ def _maintain(
 ) -> DataFrame:
     """Merge every available batch of the stream `rows`, and return the table afterwards."""
 
-    def merge_parsed_once(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge(batch)
-        finally:
-            batch.unpersist()
+    @temporary_scratch()
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        merge(batch)
 
     checkpoint = f"{warehouse.root}/checkpoints/{table.name}"
-    run_available({checkpoint: rows.writeStream.foreachBatch(merge_parsed_once)})
+    run_available({checkpoint: rows.writeStream.foreachBatch(merge_batch)})
     if not table.exists():
-        merge(warehouse.spark.createDataFrame([], rows.schema))
+        merge(inline_table(warehouse.spark, [], rows.schema.toDDL()))
     return table.read()
 
 
@@ -140,7 +148,7 @@ def _maintain_totals(
     groups = warehouse.table(f"live/{name}", group)
 
     def merge(batch: DataFrame) -> None:
-        contenders = materialize(_with_stored(records, batch), name)
+        contenders = materialize(_with_stored(records, batch))
         winners = deduplicate(contenders, [key], [F.desc("extracted_at")])
         touched = contenders.select(*group).dropna().distinct()
         members = [winners.dropna(subset=list(group)), touched]
@@ -154,12 +162,8 @@ def _maintain_totals(
 
 
 def _with_stored(table: Table, batch: DataFrame) -> DataFrame:
-    """The batch together with the stored rows of its keys."""
+    """The batch, parsed only once, together with the stored rows of its keys."""
     if not table.exists():
         return batch
-    keys = batch.select(*table.key).distinct()
-    return stack([batch, table.read().join(keys, table.key, "left_semi")])
-
-
-def _latest(table: Table, batch: DataFrame) -> DataFrame:
-    return deduplicate(_with_stored(table, batch), table.key, [F.desc("extracted_at")])
+    parsed = materialize(batch)
+    return stack([parsed, table.rows_for(parsed.select(*table.key))])

@@ -145,6 +145,7 @@ def test_a_suite_counts_each_kind_of_check_and_outlives_broken_ones(scores, tabl
         suite.query_check("scores", "n", "equality", against_known, table_checks.EQUALITY_FAILURES),
         suite.not_null("scores", "coach"),
         suite.unique("nowhere", "n"),
+        suite.business_rule("scores", "team", "CAST(team AS int) > 0"),
     ]
     report = suite.run_suite(checks, {"scores": scores, "known": table("id int", (1,), (2,), (9,))})
     assert not report.passed
@@ -158,6 +159,7 @@ def test_a_suite_counts_each_kind_of_check_and_outlives_broken_ones(scores, tabl
         ("scores", "n", "equality", 4, True, True),
         ("scores", "coach", "not_null", None, True, True),
         ("nowhere", "n", "unique", None, True, True),
+        ("scores", "team", "business_rule", None, True, True),
     ]
 
 

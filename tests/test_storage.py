@@ -33,6 +33,17 @@ def test_upserts_replace_by_key_add_columns_and_survive_compaction(spark, table,
     assert_rows(at_first, [(1, "a"), (2, "a"), (3, "a")])
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, table, tmp_path):
+    stored = Table(spark, str(tmp_path), ["id"], max_deltas=1)
+    stored.write(spark.range(5_000).selectExpr("int(id)", "md5(string(id)) AS v"))
+    for changed in [(1, "a"), (2, "b"), (1, "c")]:
+        stored.write(table(ROWS, changed))
+    live = [commit for commit in stored.commits() if commit.path not in stored.superseded()]
+    assert [(commit.number, commit.kind) for commit in live] == [(1, "delta"), (6, "cumulative")]
+    assert stored.read().count() == 5_000
+    assert_rows(stored.read().where("length(v) = 1"), [(1, "c"), (2, "b")])
+
+
 def test_a_label_is_written_once_and_followers_see_what_they_lack(spark, table, tmp_path):
     log, follower = (Table(spark, str(tmp_path / name)) for name in ("log", "follower"))
     for label in ("run 1/a:*", "run 1/a:*", "run 2"):

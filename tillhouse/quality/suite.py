@@ -1,8 +1,8 @@
 """Running a declared list of checks and counting the failures of each.
 
-The common checks all come down to counting rows per value. However many are declared, they share
-one scan of each table and one aggregation, in which a hot value collapses before the shuffle. Any
-other check joins the same Spark job through `query_check`.
+The common checks all come down to counting rows per value. However many are declared on a table,
+they share one scan of it and one aggregation, in which a hot value collapses before the shuffle.
+Any other check joins in through `query_check`. Tables are checked side by side.
 """
 
 import logging
@@ -10,10 +10,11 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each
 from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.operators.union import stack
 from tillhouse.sources.inline import inline_table
@@ -115,41 +116,44 @@ def query_check(
 
 
 def run_suite(checks: Sequence[Check], tables: Tables) -> SuiteReport:
-    """Run all checks. One that names a missing table or column is an error with null failures."""
-    runnable = {number: check for number, check in enumerate(checks)}
-    try:
-        counts = _count_failures(runnable, tables)
-    except (AnalysisException, KeyError):
-        runnable = {n: check for n, check in runnable.items() if _can_run(check, tables)}
-        counts = _count_failures(runnable, tables)
-    found = dict(counts.collect()) if counts else {}
+    """Run all checks.
+
+    One that cannot be evaluated, say for a missing column, does not stop the others. It is reported
+    as an error with null failures.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    by_table: dict[str, dict[int, Check]] = defaultdict(dict)
+    for number, check in enumerate(checks):
+        by_table[check.table][number] = check
+    counted = for_each(spark, by_table, lambda name: _count_what_runs(by_table[name], tables))
 
     rows = []
     for number, check in enumerate(checks):
-        failures = found.get(number) or 0
-        verdict = (failures, check.warn_if(failures), check.error_if(failures))
-        outcome = verdict if number in runnable else (None, True, True)
-        rows.append((check.table, check.column, check.name, *outcome))
+        failures = counted[check.table][number]
+        judges = (check.warn_if, check.error_if)
+        verdicts = [failures is None or judge(failures) for judge in judges]
+        rows.append((check.table, check.column, check.name, failures, *verdicts))
     errors = sum(should_error for *_, should_error in rows)
     if errors:
         log.warning("suite FAILED: %d of %d checks are in error", errors, len(rows))
     else:
         log.info("suite passed all %d checks", len(rows))
-    spark = next(iter(tables.values())).sparkSession
     return SuiteReport(inline_table(spark, rows, RESULT_SCHEMA), passed=not errors)
 
 
-def _can_run(check: Check, tables: Tables) -> bool:
+def _count_what_runs(checks: Mapping[int, Check], tables: Tables) -> dict[int, int | None]:
+    """Count the checks' failures together or, if one of them is faulty, one by one."""
     try:
-        _count_failures({0: check}, tables)
-    except (AnalysisException, KeyError) as error:
-        log.error("cannot run %s on %s.%s: %r", check.name, check.table, check.column, error)
-        return False
-    return True
+        return _count_failures(checks, tables)
+    except (PySparkException, KeyError, ValueError) as error:
+        if len(checks) > 1:
+            return {n: _count_what_runs({n: check}, tables)[n] for n, check in checks.items()}
+        ((number, check),) = checks.items()
+        log.error("cannot run %s on %s.%s: %s", check.name, check.table, check.column, error)
+        return {number: None}
 
 
-def _count_failures(checks: Mapping[int, Check], tables: Tables) -> DataFrame | None:
-    """At most one row of `check_no` and `failures` per check."""
+def _count_failures(checks: Mapping[int, Check], tables: Tables) -> dict[int, int]:
     tallies = {n: check for n, check in checks.items() if isinstance(check.rule, Tally)}
     parts = [_tally(tallies, tables)] if tallies else []
     for number, check in checks.items():
@@ -157,7 +161,8 @@ def _count_failures(checks: Mapping[int, Check], tables: Tables) -> DataFrame |
             violations = check.rule.violations(tables[check.table].where(check.where), tables)
             total = f"CAST({check.rule.failures} AS bigint) AS failures"
             parts.append(violations.selectExpr(f"{number} AS check_no", total))
-    return stack(parts) if parts else None
+    one_row_per_check = dict(stack(parts).collect())
+    return {number: one_row_per_check.get(number) or 0 for number in checks}
 
 
 def _tally(checks: Mapping[int, Check], tables: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ class Folder:
         if not self._files.exists(self._root):
             return []
         entries = self._files.listStatus(self._root)
-        return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def holds(self, name: str) -> bool:
         """Whether something exists at this relative path."""

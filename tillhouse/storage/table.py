@@ -18,9 +18,13 @@ from tillhouse.operators.dedupe import deduplicate
 from tillhouse.operators.union import stack, stack_named
 from tillhouse.sources.inline import inline_table
 from tillhouse.storage.files import Folder
+from tillhouse.storage.scratch import estimated_bytes
 
-FULL, DELTA, COMPACTED = "full", "delta", "compacted"
+# A commit holds the whole table, some changed rows, or all changes since the last whole table.
+FULL, DELTA, CUMULATIVE = "full", "delta", "cumulative"
 MAX_DELTAS = 16
+# The whole table is rewritten only once its changes have grown to this share of it.
+REWRITE_SHARE = 0.2
 _DIGITS = 8
 
 
@@ -128,7 +132,7 @@ class Table:
         """
         commit = self._commit(rows, DELTA, label)
         if len(self._live()) > self.max_deltas + 1:
-            self._commit(self.read(), COMPACTED, "")
+            self._compact()
         return self.rows_of(commit)
 
     def superseded(self) -> list[str]:
@@ -141,8 +145,16 @@ class Table:
 
     def _live(self, before: Commit | None = None) -> list[Commit]:
         commits = [c for c in self.commits() if before is None or c.number < before.number]
-        whole = [place for place, commit in enumerate(commits) if commit.kind != DELTA]
-        return commits[max(whole, default=0) :]
+        since_full = _from_last(commits, FULL)
+        return since_full[:1] + _from_last(since_full[1:], CUMULATIVE)
+
+    def _compact(self) -> None:
+        base, deltas = self.layers()
+        sizes = [estimated_bytes(self.rows_of(commit)) for commit in self._live()]
+        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+            self._commit(_merged(base, deltas, self.key), FULL, "")
+        else:
+            self._commit(_newest(deltas, self.key), CUMULATIVE, "")
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
         if label and (earlier := self.find(label)):
@@ -168,11 +180,19 @@ def read_together(tables: Mapping[str, Table], name_column: str) -> DataFrame:
     return _merged(bases, stack_named(deltas, name_column) if deltas else None, key)
 
 
+def _from_last(commits: list[Commit], kind: str) -> list[Commit]:
+    places = [place for place, commit in enumerate(commits) if commit.kind == kind]
+    return commits[max(places, default=0) :]
+
+
 def _merged(base: DataFrame, deltas: DataFrame | None, key: list[str]) -> DataFrame:
+    """Only the deltas are ranked; the large base just loses the keys that they mention."""
     if deltas is None:
         return base
     if key:
-        # Only the deltas are ranked; the large base just loses the keys that they mention.
         base = base.join(deltas.select(*key), key, "left_anti").select(*map(column, base.columns))
-        deltas = deduplicate(deltas, key, [F.desc("_commit")])
-    return stack([base, deltas.drop("_commit")])
+    return stack([base, _newest(deltas, key)])
+
+
+def _newest(deltas: DataFrame, key: list[str]) -> DataFrame:
+    return (deduplicate(deltas, key, [F.desc("_commit")]) if key else deltas).drop("_commit")

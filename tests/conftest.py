@@ -8,8 +8,8 @@ import pytest
 from tests import feeds
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.ordered import TASK_BYTES_SETTING
-from tillhouse.session import build_session
-from tillhouse.sources.inline import inline_table
+from tillhouse.runtime.inline import inline_table
+from tillhouse.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")

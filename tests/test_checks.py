@@ -93,8 +93,8 @@ def test_an_unknown_gap_rule_is_refused(scores):
 
 def test_relationships_with_conditions(scores, table):
     parents = table("id bigint, live boolean", (1, True), (2, False), (None, True))
-    assert_rows(table_checks.relationships(scores, parents, {"n": "id"}), [(None, 5)] * 2)
-    narrowed = table_checks.relationships(scores, parents, {"n": "id"}, "team = 'a'", "live")
+    assert_rows(table_checks.relationships(scores, "n", parents, "id"), [(None, 5)] * 2)
+    narrowed = table_checks.relationships(scores, "n", parents, "id", "team = 'a'", "live")
     assert_rows(narrowed, [("a", 2)] * 2)
 
 

@@ -12,8 +12,10 @@ from tests.comparison import assert_rows
 from tillhouse.functions import kinds
 from tillhouse.functions.json_text import canonical_json, seal, unseal
 from tillhouse.model import queries, staging
+from tillhouse.operators.union import stack
 from tillhouse.sources.entities import ORDERS
 from tillhouse.sources.feed import Feed
+from tillhouse.sources.pages import primary_key
 from tillhouse.sources.payloads import Field, read_fields
 
 WRITTEN_VALUES = (
@@ -81,6 +83,15 @@ def test_sealing_round_trips_and_canonical_text_agrees_with_brute_force(table):
     assert_rows(rows.select(unseal(seal("doc")), canonical_json("doc")), expected)
 
 
+def test_content_digests_equal_those_that_the_raw_tables_already_use(spark, samples):
+    feed = Feed(spark, str(samples / "sf0.1"))
+    keyless = stack(map(feed.deliveries, feed.entities)).where("length(pk) = 64")
+    records = keyless.selectExpr("*", "string(NULL) AS source_key")
+    keys = records.select("pk", primary_key()).collect()
+    assert len(keys) > 100
+    assert all(stored == computed for stored, computed in keys)
+
+
 def test_filters_do_not_multiply_the_parsing(spark, awkward_feed):
     orders = Feed(spark, awkward_feed).current("orders", "paid_at", "is_deleted")
     filtered = orders.where("NOT is_deleted AND paid_at > '2024-01-01' AND paid_at < '2025-01-01'")

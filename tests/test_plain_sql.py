@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tillhouse.catalogue import all_queries
 from tillhouse.model import queries as model
 from tillhouse.plain_sql import defined_names, plain_sql
+from tillhouse.queries import all_queries
 
 QUERIES = {name: query for name, query in all_queries().items() if name in defined_names()}
 

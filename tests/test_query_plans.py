@@ -12,7 +12,7 @@ from tillhouse.model.calendar import CALENDAR
 from tillhouse.model.marts import MARTS
 from tillhouse.quality import queries as quality
 from tillhouse.reports import revenue
-from tillhouse.session import parallelism
+from tillhouse.runtime.session import parallelism
 from tillhouse.sources.feed import Feed
 
 

@@ -7,11 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tillhouse.concurrency import for_each
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plans.retry import Retry
+from tillhouse.runtime.concurrency import for_each
+from tillhouse.runtime.scratch import materialize, materialize_each, scratch_dir, temporary_scratch
 from tillhouse.storage.lease import RunInProgress, exclusive_run
-from tillhouse.storage.scratch import materialize, materialize_each, scratch_dir, temporary_scratch
 from tillhouse.storage.table import Table, read_together
 
 ROWS = "id int, v string"

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillhouse.catalogue import all_queries
 from tillhouse.ingest import csv_load, lake
 from tillhouse.ingest.load import load_typed
 from tillhouse.model import marts, staging
@@ -18,7 +17,8 @@ from tillhouse.model.warehouse import Warehouse
 from tillhouse.plans import daily as daily_plan
 from tillhouse.plans.backfill import run_backfill
 from tillhouse.quality.suite import SuiteReport
-from tillhouse.session import build_session
+from tillhouse.queries import all_queries
+from tillhouse.runtime.session import build_session
 from tillhouse.sources.csv import read_lines
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.feed import ENVELOPE, SCHEMAS, Feed

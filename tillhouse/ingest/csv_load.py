@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.kinds import MONEY, TEXT, TIME
 from tillhouse.model.warehouse import Warehouse
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.csv import LOADED, parse_lines
-from tillhouse.storage.scratch import materialize
 
 TILL_PAYMENT_COLUMNS = {
     "payment_id": TEXT,

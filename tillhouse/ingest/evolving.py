@@ -13,16 +13,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import for_each
 from tillhouse.functions import kinds
 from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.functions.text import slug_name
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.union import stack, stack_named
+from tillhouse.runtime.concurrency import for_each
+from tillhouse.runtime.inline import inline_table
+from tillhouse.runtime.scratch import materialize_each, temporary_scratch
 from tillhouse.sources.feed import latest_deliveries
-from tillhouse.sources.inline import inline_table
 from tillhouse.sources.payloads import select_once, with_object
-from tillhouse.storage.scratch import materialize_each, temporary_scratch
 from tillhouse.storage.table import Table
 
 # Narrowest first; a field that none of them fits is text.

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import for_each
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.json_text import seal, sealed_key, sealed_scalar_sql, unseal
 from tillhouse.functions.kinds import TEXT
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.union import stack_named
+from tillhouse.runtime.concurrency import for_each
+from tillhouse.runtime.scratch import materialize_each, temporary_scratch
 from tillhouse.sources.entities import Entity
 from tillhouse.sources.feed import Records
 from tillhouse.sources.payloads import Field, select_once, text_struct, with_object
-from tillhouse.storage.scratch import materialize_each, temporary_scratch
 
 
 class UnreadableValues(ValueError):

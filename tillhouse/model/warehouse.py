@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.columns import quoted, sql_text
+from tillhouse.runtime.scratch import scratch_dir
 from tillhouse.sources.entities import ENTITIES, Entity
-from tillhouse.storage.scratch import scratch_dir
+from tillhouse.storage.files import Folder
 from tillhouse.storage.table import Table
 
 
@@ -89,9 +90,11 @@ class Warehouse:
         published = table.read()
         published.createOrReplaceTempView(name)
         if self.catalog_schema:
-            schema, files = quoted(self.catalog_schema), quoted(table.commits()[-1].path)
-            location = sql_text(f"{self.root}/catalog")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-            view = f"{schema}.{quoted(name)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+            self._register(quoted(self.catalog_schema), quoted(name), table.commits()[-1].path)
         return published
+
+    def _register(self, schema: str, view: str, path: str) -> None:
+        location = sql_text(Folder(self.spark, f"{self.root}/catalog").absolute())
+        files = quoted(Folder(self.spark, path).absolute())
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS SELECT * FROM parquet.{files}")

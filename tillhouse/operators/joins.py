@@ -91,17 +91,17 @@ def _hashed(rows: DataFrame, key_types: dict[str, str]) -> DataFrame:
 def _index_long_histories(versions: DataFrame, key: str) -> DataFrame:
     """The time span and period width of the keys with the most versions.
 
-    The limit bounds the broadcast. A key beyond it has a single period and is still joined exactly.
+    The span leaves out a key's first and last version, whose times are often placeholders such as
+    1970. The limit bounds the broadcast; a key beyond it has one period and still joins exactly.
     """
-    starts = F.unix_micros("valid_from")
     periods = F.least(F.col("_versions") / VERSIONS_PER_PERIOD, F.lit(MAX_PERIODS))
-    width = F.floor((F.col("_last") - F.col("_first")) / periods) + 1
+    width = F.floor(F.abs(F.col("_last") - F.col("_first")) / periods) + 1
     return (
         versions.groupBy(key)
         .agg(
             F.count("*").alias("_versions"),
-            F.min(starts).alias("_first"),
-            F.max(starts).alias("_last"),
+            F.expr("min(unix_micros(valid_to)) AS _first"),
+            F.expr("max(unix_micros(valid_from)) FILTER (WHERE valid_to IS NOT NULL) AS _last"),
         )
         .where(F.col("_versions") > LONG_HISTORY)
         .orderBy(F.desc("_versions"), key)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import column
 from tillhouse.functions.geo import EARTH_RADIUS_MILES, haversine_distance, is_located
 from tillhouse.operators.joins import lookup, with_group_totals
-from tillhouse.sources.inline import inline_table
-from tillhouse.storage.scratch import materialize
+from tillhouse.runtime.inline import inline_table
+from tillhouse.runtime.scratch import materialize
 
 # Up to this many candidates, measuring the distance to each is cheaper than narrowing them down.
 FEW_SITES = 64

@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.arithmetic import or_zero, safe_add
 from tillhouse.functions.columns import ColumnOrName, column
-from tillhouse.session import parallelism
-from tillhouse.storage.scratch import estimated_bytes, materialize
+from tillhouse.runtime.scratch import estimated_bytes, materialize
+from tillhouse.runtime.session import parallelism
 
 # An input no larger than what one scan task reads is small enough for a task, however it is keyed.
 TASK_BYTES_SETTING = "spark.tillhouse.ordered.taskBytes"

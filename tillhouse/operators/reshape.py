@@ -11,7 +11,7 @@ from tillhouse.functions.columns import ColumnOrName, column
 from tillhouse.functions.text import slug_name, slugify
 from tillhouse.operators.star import columns_except
 from tillhouse.operators.values import column_values
-from tillhouse.storage.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def pivot_cells(

@@ -16,8 +16,8 @@ from tillhouse.operators.union import stack, stack_named
 from tillhouse.quality import declared, group_checks, row_checks, sequence_checks, table_checks
 from tillhouse.quality.row_checks import is_outside, is_unlisted
 from tillhouse.quality.suite import run_suite
+from tillhouse.runtime.scratch import materialize_with
 from tillhouse.sources.feed import Feed
-from tillhouse.storage.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -156,26 +156,18 @@ def dq_relationships(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Lines, orders and incoming payments that refer to something that does not exist."""
     feed = Feed(spark, feed_dir)
     incoming = feed.current("payments", "order_id", "amount_paid").where("amount_paid > 0")
-    referring = (
-        feed.current("order_items", "order_id", "product_id").toDF(
-            "child_id", "item_order", "item_product"
-        ),
-        feed.current("orders", "customer_id").toDF("child_id", "order_customer"),
-        incoming.drop("amount_paid").toDF("child_id", "payment_live_order"),
-    )
-    parents = {
-        "item_order": feed.ids("orders"),
-        "item_product": feed.ids("products"),
-        "order_customer": feed.ids("customers"),
-        "payment_live_order": sales.live_orders(feed),
+    item_checks = {
+        "item_order": ("order_id", feed.ids("orders")),
+        "item_product": ("product_id", feed.ids("products")),
     }
-    # With the check's name in the key, one join serves all four and each child is parsed once.
-    orphans = table_checks.relationships(
-        stack(unpivot(rows, ["child_id"], (), "check_name", "missing_id") for rows in referring),
-        stack_named({name: ids.toDF("id") for name, ids in parents.items()}, "check_name"),
-        {"check_name": "check_name", "missing_id": "id"},
-    )
-    return orphans.select("check_name", "child_id", "missing_id")
+    order_checks = {"order_customer": ("customer_id", feed.ids("customers"))}
+    payment_checks = {"payment_live_order": ("order_id", sales.live_orders(feed))}
+    children = [
+        (feed.current("order_items", "order_id", "product_id"), "order_item_id", item_checks),
+        (feed.current("orders", "customer_id"), "order_id", order_checks),
+        (incoming, "payment_id", payment_checks),
+    ]
+    return stack(table_checks.dangling_keys(*child) for child in children)
 
 
 def dq_equality(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import for_each
 from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.operators.union import stack
-from tillhouse.sources.inline import inline_table
+from tillhouse.runtime.concurrency import for_each
+from tillhouse.runtime.inline import inline_table
 
 log = logging.getLogger(__name__)
 

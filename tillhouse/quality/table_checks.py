@@ -10,7 +10,8 @@ from tillhouse.functions.columns import column
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import columns_except
 from tillhouse.operators.union import stack, stack_named
-from tillhouse.sources.inline import inline_table
+from tillhouse.quality.row_checks import broken_rules
+from tillhouse.runtime.inline import inline_table
 from tillhouse.sources.payloads import with_object
 
 # How the rows of some checks add up to a number of failures. For the rest it is their count.
@@ -23,20 +24,35 @@ EQUALITY_FAILURES = (
 
 def relationships(
     children: DataFrame,
+    name: str,
     parents: DataFrame,
-    keys: Mapping[str, str],
+    parent_key: str,
     child_condition: str = "true",
     parent_condition: str = "true",
 ) -> DataFrame:
-    """The children whose key has no parent. `keys` maps child columns to parent columns.
+    """The children whose key is not null and has no parent. Conditions narrow each side first."""
+    known = parents.where(parent_condition).select(column(parent_key).alias(name)).distinct()
+    referring = children.where(child_condition).where(column(name).isNotNull())
+    return lookup(referring, known, name, "left_anti").select(*map(column, children.columns))
 
-    A key with a null in it passes, and the conditions narrow each side first.
+
+def dangling_keys(
+    children: DataFrame, child_id: str, checks: Mapping[str, tuple[str, DataFrame]]
+) -> DataFrame:
+    """Test several foreign keys in one scan: `check_name`, `child_id` and `missing_id` per miss.
+
+    A check names a column of the children and gives its parents' ids, each once, as a table.
     """
-    known = parents.where(parent_condition).select(
-        *(column(parent).alias(child) for child, parent in keys.items())
+    rules = {}
+    for check, (name, parent_ids) in checks.items():
+        found = f"_found_{len(rules)}"
+        children = lookup(children, parent_ids.toDF(name).withColumn(found, F.lit(True)), name)
+        rules[check] = (column(name).isNotNull() & F.isnull(found), column(name))
+    return broken_rules(children, [child_id], rules).select(
+        F.col("rule_name").alias("check_name"),
+        column(child_id).alias("child_id"),
+        F.col("checked_value").alias("missing_id"),
     )
-    referring = children.where(child_condition).dropna(subset=list(keys))
-    return lookup(referring, known.distinct(), list(keys), "left_anti").select(*children.columns)
 
 
 def equality(

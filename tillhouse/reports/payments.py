@@ -8,6 +8,7 @@ from tillhouse.functions.clock import year_month
 from tillhouse.model.calendar import CALENDAR, Calendar
 from tillhouse.model.sales import live_orders, open_versions, order_stores, valid_payments
 from tillhouse.operators.joins import lookup, with_group_totals
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feed import Records
 
 _REFUND_COUNT = "count_if(amount_paid < 0)"
@@ -48,7 +49,7 @@ def anomaly_summary(records: Records) -> DataFrame:
 
 def monthly_mix(records: Records, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each method's share of a month's payments, and the share of all digital methods together."""
-    usage = (
+    usage = materialize(
         valid_payments(records, "payment_method_id", "amount_paid", "paid_at")
         .where(calendar.covers("paid_at"))
         .groupBy(year_month(calendar.day_of("paid_at")).alias("year_month"), "payment_method_id")
@@ -100,8 +101,9 @@ def net_by_store(records: Records, calendar: Calendar = CALENDAR) -> DataFrame:
 
 def refunds_without_payment(records: Records) -> DataFrame:
     """Negative payments on orders that nobody paid for, and whether their status gave them away."""
-    payments = records.current(
-        "payments", "order_id", "amount_paid", "payment_status", "payment_flag"
+    # Both sides of the join need the payments, which are parsed only once this way.
+    payments = materialize(
+        records.current("payments", "order_id", "amount_paid", "payment_status", "payment_flag")
     )
     paid_orders = payments.where("amount_paid > 0").select("order_id").distinct()
     unlinked = lookup(payments.where("amount_paid < 0"), paid_orders, "order_id", "left_anti")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import add_time, instant
 from tillhouse.model.sales import live_orders
+from tillhouse.runtime.inline import inline_table
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feed import Records
-from tillhouse.sources.inline import inline_table
-from tillhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

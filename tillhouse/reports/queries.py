@@ -5,8 +5,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import customers, operations, payments, products, propensity, revenue
+from tillhouse.runtime.inline import inline_table
 from tillhouse.sources.feed import Feed
-from tillhouse.sources.inline import inline_table
 
 REPORT_DATE = date(2025, 12, 1)
 SCORING_CUTOFF = datetime(2025, 6, 1, tzinfo=UTC)

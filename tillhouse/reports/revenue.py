@@ -12,8 +12,8 @@ from tillhouse.model.calendar import CALENDAR, Calendar
 from tillhouse.model.sales import order_sales, product_sales
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_order, row_number, running_sum, with_rank
+from tillhouse.runtime.scratch import materialize, materialize_with
 from tillhouse.sources.feed import Records
-from tillhouse.storage.scratch import materialize, materialize_with
 
 
 def recent_by_store(

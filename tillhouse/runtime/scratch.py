@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from tillhouse.concurrency import for_each
+from tillhouse.runtime.concurrency import for_each
 
 _made_in_step: ContextVar[list["_ScratchTable"] | None] = ContextVar("made_in_step", default=None)
 

@@ -1 +1 @@
-"""Where results are kept: Parquet tables that change in whole steps, and shared scratch space."""
+"""Where results are kept: Parquet tables that change in whole steps, one run at a time."""

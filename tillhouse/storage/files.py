@@ -13,6 +13,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in a form that means the same to every session."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._files.exists(self._root):

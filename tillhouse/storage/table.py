@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.columns import column
 from tillhouse.operators.dedupe import deduplicate
 from tillhouse.operators.union import stack, stack_named
-from tillhouse.sources.inline import inline_table
+from tillhouse.runtime.inline import inline_table
+from tillhouse.runtime.scratch import estimated_bytes
 from tillhouse.storage.files import Folder
-from tillhouse.storage.scratch import estimated_bytes
 
 # A commit holds the whole table, some changed rows, or all changes since the last whole table.
 FULL, DELTA, CUMULATIVE = "full", "delta", "cumulative"
@@ -90,13 +90,13 @@ class Table:
         return self.read() if self.exists() else inline_table(self.spark, [], schema)
 
     def layers(self, before: Commit | None = None) -> tuple[DataFrame, DataFrame | None]:
-        """The last whole write, and the rows written since, if any, with their `_commit` number."""
+        """The last whole write and any rows since, numbered by `_commit` if from several writes."""
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         base, *later = live
-        if not later:
-            return self.rows_of(base), None
+        if len(later) <= 1:
+            return self.rows_of(base), self.rows_of(later[0]) if later else None
         fields = {field.name: field for commit in later for field in self.rows_of(commit).schema}
         reader = self.spark.read.schema(StructType(list(fields.values())))
         deltas = reader.parquet(*(commit.path for commit in later))
@@ -195,4 +195,6 @@ def _merged(base: DataFrame, deltas: DataFrame | None, key: list[str]) -> DataFr
 
 
 def _newest(deltas: DataFrame, key: list[str]) -> DataFrame:
-    return (deduplicate(deltas, key, [F.desc("_commit")]) if key else deltas).drop("_commit")
+    if key and "_commit" in deltas.columns:
+        deltas = deduplicate(deltas, key, [F.desc("_commit")])
+    return deltas.drop("_commit")

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.session import parallelism
+from tillhouse.runtime.scratch import estimated_bytes
+from tillhouse.runtime.session import parallelism
 from tillhouse.sources.feed import SCHEMAS, Feed
-from tillhouse.storage.scratch import estimated_bytes
 from tillhouse.storage.table import Table
 
 REPLAY_BATCHES = 3

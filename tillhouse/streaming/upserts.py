@@ -18,8 +18,8 @@ from tillhouse.operators import scd2
 from tillhouse.operators.dedupe import deduplicate
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.union import stack
-from tillhouse.sources.inline import inline_table
-from tillhouse.storage.scratch import materialize, temporary_scratch
+from tillhouse.runtime.inline import inline_table
+from tillhouse.runtime.scratch import materialize, temporary_scratch
 from tillhouse.storage.table import Table
 from tillhouse.streaming.landing import run_available
 

@@ -107,28 +107,26 @@ def test_a_failing_table_fails_the_load_and_keeps_its_cursor(warehouse, table):
 
 
 def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatch):
-    monkeypatch.setattr(evolving, "MAX_COLUMNS", 6)
+    monkeypatch.setattr(evolving, "MAX_COLUMNS", 5)
 
     def load_payloads(name, **payloads):
         rows = [(pk, payload, None, at("2024-01-01")) for pk, payload in payloads.items()]
         evolving.load_flat(warehouse, {"things": table(ENVELOPE, *rows)}, name)
 
     load_payloads(
-        "1", A='{"n": 1, "unitPrice": 2, "zip": "007"}', B='{"unitPrice": "2.5", "x": null}'
+        "1", A='{"n": 1, "unitPrice": 2, "${zip}": "007"}', B='{"unitPrice": "2.5", "x": null}'
     )
     load_payloads(
         "2", C='{"n": "many", "till": {"lane": 3, "lane": 4, "is": {"open": true}}}', D="oops"
     )
     load_payloads("3", A='{"n": 9, "oneTooMany": "2024-01-01"}')
     flat = evolving.flat_table(warehouse, "things").read()
-    shown = (
-        "_pk", "n", "unit_price", "zip", "till__lane", "till__is__open", "_unparsed", "_rescued"
-    )
+    shown = ("_pk", "n", "unit_price", "zip", "till__lane", "till__is__open", "_rescued")
     expected = [
-        ("A", 9, None, None, None, None, None, [("oneTooMany", "2024-01-01")]),
-        ("B", None, Decimal("2.5"), None, None, None, None, []),
-        ("C", None, None, None, 4, True, None, [("n", "many")]),
-        ("D", None, None, None, None, None, "oops", []),
+        ("A", 9, None, None, None, None, [("oneTooMany", "2024-01-01")]),
+        ("B", None, Decimal("2.5"), None, None, None, []),
+        ("C", None, None, None, 4, True, [("n", "many")]),
+        ("D", None, None, None, None, None, [("$", "oops")]),
     ]
     assert_rows(flat.select(*shown), expected)
     described = evolving.describe_flat_tables(warehouse).where(

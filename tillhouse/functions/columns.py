@@ -17,5 +17,6 @@ def column(value: ColumnOrName) -> Column:
 
 
 def sql_text(value: object) -> str:
-    """`value` as a SQL string literal."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`value` as a SQL string literal. A `$` is escaped too, or Spark would expand `${...}`."""
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"

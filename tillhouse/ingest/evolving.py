@@ -2,8 +2,8 @@
 
 Each load profiles its payloads and gives every field that has no column yet the narrowest kind that
 nearly all its values have. Nested objects are flattened, so `{"channel": {"lane": 2}}` fills
-`channel__lane`. A column never changes its type. Values that do not fit theirs, and fields beyond
-the column limit, are kept as text in the map column `_rescued`, so nothing is lost.
+`channel__lane`. A column never changes its type. Values that do not fit theirs, fields beyond the
+column limit and payloads that are no JSON object are kept as text in the map column `_rescued`.
 """
 
 import re
@@ -31,6 +31,7 @@ MIN_READABLE_SHARE = 0.9
 MAX_DEPTH = 3
 MAX_COLUMNS = 500
 PATH_SEPARATOR = "__"
+WHOLE_PAYLOAD = "$"
 
 _KIND_BY_NAME = {kind.name: kind for kind in (*INFERRED_KINDS, kinds.TEXT)}
 _ENVELOPE = ("_pk", "_extracted_at")
@@ -113,7 +114,8 @@ def _flatten(deliveries: DataFrame) -> DataFrame:
     )
     # A path can occur twice, which a map does not allow. The last value wins, as in JSON.
     unique = "filter(_entries, (entry, i) -> array_position(_entries.key, entry.key) = i + 1)"
-    fields = f"coalesce(map_from_entries({unique}), _top, map('_unparsed', raw_data)) AS _fields"
+    unparsed = f"map('{WHOLE_PAYLOAD}', raw_data)"
+    fields = f"coalesce(map_from_entries({unique}), _top, {unparsed}) AS _fields"
     opened = parsed.withColumn("_entries", F.when(~is_flat, F.reverse(entries)))
     return opened.selectExpr("pk AS _pk", "_extracted_at", fields)
 
@@ -139,7 +141,7 @@ def _infer_columns(fields: DataFrame, known: list[FlatColumn], load: str) -> lis
     commonest = Window.partitionBy("entity").orderBy(F.desc("filled"), "field_path")
     profiles = (
         fields.select("entity", F.explode("_fields").alias("field_path", "text"))
-        .where("text IS NOT NULL")
+        .where(f"text IS NOT NULL AND field_path <> '{WHOLE_PAYLOAD}'")
         .join(settled, ["entity", "field_path"], "left_anti")
         .groupBy("entity", "field_path")
         .agg(F.count("*").alias("filled"), *readable)
@@ -159,8 +161,11 @@ def _infer_columns(fields: DataFrame, known: list[FlatColumn], load: str) -> lis
 
 
 def _column_name(field_path: str, taken: set[str]) -> str:
-    name = slug_name(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field_path)) or "unnamed"
-    while name in taken or name in (*_ENVELOPE, "_rescued", "_fields", "_read"):
+    """A new snake_case name. Names that start with an underscore are kept for the table's own."""
+    name = slug_name(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field_path))
+    if not name[:1].isalpha():
+        name = f"field{name}"
+    while name in taken:
         name += "_"
     return name
 

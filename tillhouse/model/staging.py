@@ -1,18 +1,13 @@
 """Staging views, and the quarantine for the values that they show as null."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
-from tillhouse.functions.json_text import seal, sealed_key, sealed_scalar_sql, unseal
-from tillhouse.functions.kinds import TEXT
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.union import stack_named
 from tillhouse.runtime.concurrency import for_each
 from tillhouse.runtime.scratch import materialize_each, temporary_scratch
-from tillhouse.sources.entities import Entity
 from tillhouse.sources.feed import Records
-from tillhouse.sources.payloads import Field, select_once, text_struct, with_object
+from tillhouse.sources.rejects import cast_rejects
 
 
 class UnreadableValues(ValueError):
@@ -31,38 +26,6 @@ def publish_views(records: Records) -> dict[str, DataFrame]:
     return for_each(records.spark, records.entities, lambda entity: publish_view(records, entity))
 
 
-def cast_rejects(deliveries: DataFrame, entity: Entity) -> DataFrame:
-    """One row per value that was sent for a staged column but cannot be read as its kind.
-
-    The columns are `pk`, `field_name`, `expected_type` and `raw_value`. A payload that is no JSON
-    object is rejected whole, as field `$`.
-    """
-    fields = [spec for spec in entity.columns if isinstance(spec, Field) and spec.kind != TEXT]
-    sources = [field.source for field in fields]
-    parsed = with_object(deliveries, "raw_data", text_struct(sources), "_plain")
-    failures = " OR ".join(_unreadable(f, f"_plain.{quoted(f.source)}") for f in fields)
-    suspects = select_once(
-        parsed, ["pk", "raw_data"], ["_plain IS NULL AS _no_object", f"{failures} AS _failing"]
-    ).where("_no_object OR _failing")
-
-    # Only the few suspects are parsed again, sealed, to report each value as it was written.
-    sealed = F.from_json(seal("raw_data"), text_struct([sealed_key(name) for name in sources]))
-    values = ", ".join(_sealed_value(field) for field in fields)
-    whole = "array(struct('$' AS field_name, 'object' AS expected_type, '' AS value, true AS bad))"
-    as_written = F.coalesce(F.expr(sealed_scalar_sql("value")), unseal("value"))
-    return (
-        suspects.withColumn("_sealed", sealed)
-        .selectExpr("*", f"inline(if(_no_object, {whole}, array({values})))")
-        .where("bad")
-        .select(
-            "pk",
-            "field_name",
-            "expected_type",
-            F.when(F.col("_no_object"), F.col("raw_data")).otherwise(as_written).alias("raw_value"),
-        )
-    )
-
-
 @temporary_scratch()
 def quarantine_rejects(
     warehouse: Warehouse, deliveries: dict[str, DataFrame], strict: bool = False
@@ -77,16 +40,3 @@ def quarantine_rejects(
     if strict and (count := stored.count()):
         raise UnreadableValues(f"{count} unreadable values, listed in {table.commits()[-1].path}")
     return stored
-
-
-def _unreadable(field: Field, text: str) -> str:
-    return f"({text} IS NOT NULL AND {field.kind.sql(text)} IS NULL)"
-
-
-def _sealed_value(field: Field) -> str:
-    value = f"_sealed.{quoted(sealed_key(field.source))}"
-    return (
-        f"struct('{field.source}' AS field_name, '{field.kind.name}' AS expected_type, "
-        f"{value} AS value, "
-        f"{value} IS NOT NULL AND {field.kind.sql(sealed_scalar_sql(value))} IS NULL AS bad)"
-    )

@@ -138,21 +138,24 @@ def payload_fields_match_set(deliveries: DataFrame, expected: Sequence[str]) ->
     `record_count` is the number of records that ever had the field, and `first_seen` the first
     extract that brought it.
     """
+    names = [name.upper() for name in expected]
+    is_expected = F.col("column_name").isin(names)
     carried = (
         with_object(deliveries, "raw_data", "map<string, string>", "payload")
         .selectExpr("pk", "_extracted_at", "explode(map_keys(payload)) AS field")
         .selectExpr("pk", "_extracted_at", "upper(field) AS column_name")
     )
-    declared = inline_table(deliveries.sparkSession, [(name,) for name in expected], "field string")
+    declared = inline_table(deliveries.sparkSession, zip(names), "column_name string")
+    # Records are counted for unexpected fields only, so the many expected ones shuffle no keys.
     return (
-        stack([carried, declared.selectExpr("upper(field) AS column_name", "true AS declared")])
+        stack([carried, declared])
         .groupBy("column_name")
         .agg(
-            F.expr("if(any(declared), 'missing', 'unexpected') AS problem"),
-            F.count_distinct("pk").alias("record_count"),
+            F.when(is_expected, "missing").otherwise("unexpected").alias("problem"),
+            F.count_distinct(F.when(~is_expected, F.col("pk"))).alias("record_count"),
             F.min("_extracted_at").alias("first_seen"),
         )
-        .where("problem = 'unexpected' OR record_count = 0")
+        .where("problem = 'unexpected' OR first_seen IS NULL")
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, quoted
@@ -64,6 +64,11 @@ def text_struct(names: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: string' for name in dict.fromkeys(names))}>"
 
 
+def sealed_fields(payload: str, fields: Sequence[Field]) -> Column:
+    """The fields of a valid JSON object, as a struct of sealed values under their sealed keys."""
+    return F.from_json(seal(payload), text_struct([sealed_key(field.source) for field in fields]))
+
+
 def read_fields(
     rows: DataFrame, fields: Sequence[Field], keep: Sequence[str], payload: str = "raw_data"
 ) -> DataFrame:
@@ -83,8 +88,8 @@ def read_fields(
         if field.kind in _DOUBTFUL
     ]
     if doubts:
-        sealed = F.from_json(seal(payload), text_struct([sealed_key(name) for name in sources]))
-        parsed = parsed.withColumn("_sealed", F.when(F.expr(" OR ".join(doubts)), sealed))
+        is_doubtful = F.expr(" OR ".join(doubts))
+        parsed = parsed.withColumn("_sealed", F.when(is_doubtful, sealed_fields(payload, fields)))
     texts = parsed.selectExpr("*", *(f"{_text(f)} AS _text{i}" for i, f in enumerate(fields)))
     return select_once(texts, keep, [_typed(field, f"_text{i}") for i, field in enumerate(fields)])
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
@@ -13,6 +16,11 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert listed.keys() == all_queries().keys()
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", documented, re.MULTILINE)) == all_queries().keys()
+
+
 def test_a_query_is_written_to_a_folder(spark, awkward_feed, tmp_path):
     output = str(tmp_path / "out")
     assert cli.main(["query", "dq_recency", "--feed", awkward_feed, "--output", output]) == 0
@@ -26,7 +34,7 @@ def test_an_unknown_query_is_refused():
 
 def test_a_daily_run_completes_single_stages_and_passes_on_clean_data(warehouse, tmp_path):
     pages = [page(1, "stores", [{"id": "S"}]), page(2, "employees", [{"id": "E"}])]
-    stored = ["--warehouse", warehouse.root]
+    stored = ["--warehouse", warehouse.root, "--buckets", "2"]
     folders = ["--feed", write_feed(tmp_path / "feed", api_pages=pages), *stored]
     assert cli.main(["extract", *folders, "--entity", "stores"]) == 0
     assert cli.main(["load", *stored]) == 0

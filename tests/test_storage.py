@@ -44,6 +44,22 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, table,
     assert_rows(stored.read().where("length(v) = 1"), [(1, "c"), (2, "b")])
 
 
+def test_the_bulk_of_a_bucketed_table_is_never_shuffled(spark, table, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    written = Table(spark, str(tmp_path), ["id"], buckets=8)
+    written.write(spark.range(100).selectExpr("int(id)", "'old' AS v"), "run 1/a")
+    written.write(table(ROWS, (1, "new"), (100, "new")))
+
+    reopened = Table(spark, str(tmp_path), ["id"])
+    found = reopened.rows_for(table("id int", (1,), (2,), (2,), (100,), (101,)))
+    assert_rows(found, [(1, "new"), (2, "old"), (100, "new")])
+    for rows in (found, reopened.read()):
+        steps = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+        scan = next(place for place, step in enumerate(steps) if "Bucketed: true" in step)
+        assert not any("Exchange" in step for step in steps[:scan])
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
 def test_a_label_is_written_once_and_followers_see_what_they_lack(spark, table, tmp_path):
     log, follower = (Table(spark, str(tmp_path / name)) for name in ("log", "follower"))
     for label in ("run 1/a:*", "run 1/a:*", "run 2"):

@@ -34,7 +34,8 @@ JOBS = [
 def run(spark, tmp_path):
     """Starts a job afresh, with nothing but its folders to go by."""
     landing = Landing(str(tmp_path / "landing"), ENVELOPE, files_per_batch=1)
-    return lambda job: job(Warehouse(spark, str(tmp_path / "warehouse")), landing.stream(spark))
+    root = str(tmp_path / "warehouse")
+    return lambda job: job(Warehouse(spark, root, buckets=2), landing.stream(spark))
 
 
 @pytest.mark.parametrize("answer, source, job, last_write", JOBS, ids=[job[0] for job in JOBS])

@@ -137,6 +137,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder for all stored tables")
     warehouse.add_argument("--layout", choices=LAYOUTS, default="camel_case", help="payload style")
     warehouse.add_argument("--schema", help="catalog schema in which to register the marts")
+    warehouse.add_argument("--buckets", type=int, default=0, help="buckets per keyed table")
     one_date.add_argument("--date", type=day, help="run date; by default, all landed pages")
     calendar.add_argument(
         "--calendar",
@@ -186,7 +187,8 @@ def _feed(args: Namespace) -> Feed:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.warehouse, LAYOUTS[args.layout], args.schema)
+    entities = LAYOUTS[args.layout]
+    return Warehouse(_session(args), args.warehouse, entities, args.schema, args.buckets)
 
 
 def _verdict(report: SuiteReport) -> int:

@@ -26,6 +26,7 @@ from tillhouse.operators.spine import count_per_period
 from tillhouse.quality.declared import ORDER_STATUSES
 from tillhouse.sources.feed import Feed
 
+# Matched ignoring case; a name that the table lacks does no harm.
 PERSONAL_COLUMNS = ("FIRST_NAME", "Last_Name", "EMAIL", "phone", "Address", "fax")
 SPINE_START = datetime(2023, 1, 1, tzinfo=UTC)
 SPINE_END = datetime(2026, 1, 1, tzinfo=UTC)

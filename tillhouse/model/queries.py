@@ -3,6 +3,7 @@
 Those that store a table do so under `warehouse_dir`, by default a new folder in scratch space.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators import scd2
 from tillhouse.sources.feed import Feed, latest_deliveries
 
-# The history is built up in three loads: before, between and after these times.
+# By default a history is built up in three loads: before, between and after these times.
 LOAD_BOUNDARIES = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
 
 
@@ -71,17 +72,25 @@ def staging_cast_rejects(
 
 
 def snap_customers(
-    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str | None = None,
+    boundaries: Sequence[datetime] = LOAD_BOUNDARIES,
 ) -> DataFrame:
     """Maintain the stored history of customers over successive loads, and return it."""
-    return _snapshot_in_loads(Feed(spark, feed_dir), Warehouse(spark, warehouse_dir), "customers")
+    loads = Feed(spark, feed_dir).loads("customers", boundaries)
+    return _history_after(Warehouse(spark, warehouse_dir), "customers", loads)
 
 
 def snap_products(
-    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str | None = None,
+    boundaries: Sequence[datetime] = LOAD_BOUNDARIES,
 ) -> DataFrame:
     """Maintain the stored history of products over successive loads, and return it."""
-    return _snapshot_in_loads(Feed(spark, feed_dir), Warehouse(spark, warehouse_dir), "products")
+    loads = Feed(spark, feed_dir).loads("products", boundaries)
+    return _history_after(Warehouse(spark, warehouse_dir), "products", loads)
 
 
 def scd2_from_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -159,7 +168,7 @@ def fct_order_lifecycle(
     return Warehouse(spark, warehouse_dir).publish("fct_order_lifecycle", rows)
 
 
-def _snapshot_in_loads(feed: Feed, warehouse: Warehouse, entity: str) -> DataFrame:
-    for deliveries in feed.loads(entity, LOAD_BOUNDARIES):
+def _history_after(warehouse: Warehouse, entity: str, loads: Sequence[DataFrame]) -> DataFrame:
+    for deliveries in loads:
         history.record_deliveries(warehouse, entity, deliveries)
     return warehouse.history(entity).read()

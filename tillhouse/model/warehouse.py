@@ -24,6 +24,7 @@ class Warehouse:
 
     Without `root` it is a new, empty warehouse in the cluster's scratch space. With a
     `catalog_schema`, published marts are also registered there for other sessions and tools.
+    Set `buckets` once a day's changes outgrow a broadcast; see `Table`.
     """
 
     def __init__(
@@ -32,17 +33,19 @@ class Warehouse:
         root: str | None = None,
         entities: Mapping[str, Entity] = ENTITIES,
         catalog_schema: str | None = None,
+        buckets: int = 0,
     ):
         self.spark = spark
         self.root = (root or scratch_dir(spark, "warehouse")).rstrip("/")
         self.entities = entities
         self.catalog_schema = catalog_schema
+        self.buckets = buckets
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
         """The table at a path below the root."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.root}/{name}", key)
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}", key, self.buckets)
         return self._tables[name]
 
     def lake(self, entity: str) -> Table:
@@ -90,11 +93,11 @@ class Warehouse:
         published = table.read()
         published.createOrReplaceTempView(name)
         if self.catalog_schema:
-            self._register(quoted(self.catalog_schema), quoted(name), table.commits()[-1].path)
+            files = quoted(table.commits()[-1].path)
+            self._register(quoted(self.catalog_schema), quoted(name), files)
         return published
 
-    def _register(self, schema: str, view: str, path: str) -> None:
-        location = sql_text(Folder(self.spark, f"{self.root}/catalog").absolute())
-        files = quoted(Folder(self.spark, path).absolute())
+    def _register(self, schema: str, view: str, files: str) -> None:
+        location = sql_text(Folder(self.spark, f"{self.root}/catalog").absolute)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS SELECT * FROM parquet.{files}")

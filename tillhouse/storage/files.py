@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system Spark can write to."""
 
+from contextlib import closing
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,7 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @cached_property
     def absolute(self) -> str:
         """The path in a form that means the same to every session."""
         return self._files.makeQualified(self._root).toString()
@@ -32,9 +36,15 @@ class Folder:
         """Write an empty file unless one is there already, and say whether that happened."""
         return self._files.createNewFile(self._child(name))
 
-    def touch(self, name: str) -> None:
-        """Write an empty file, or write it again."""
-        self._files.create(self._child(name), True).close()
+    def write(self, name: str, text: str = "") -> None:
+        """Write a small text file, or write it again."""
+        with closing(self._files.create(self._child(name), True)) as stream:
+            stream.write(text.encode())
+
+    def read(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
 
     def written_at(self, name: str) -> float:
         """When a file was last written, in seconds since 1970."""

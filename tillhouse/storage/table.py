@@ -5,6 +5,7 @@ stopped job leaves the table as it was. An upsert writes just the changed rows,
 cost in proportion to the change and not to the table. Nothing is overwritten or deleted.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -18,6 +19,7 @@ from tillhouse.operators.dedupe import deduplicate
 from tillhouse.operators.union import stack, stack_named
 from tillhouse.runtime.inline import inline_table
 from tillhouse.runtime.scratch import estimated_bytes
+from tillhouse.storage.buckets import read_bucketed, write_bucketed
 from tillhouse.storage.files import Folder
 
 # A commit holds the whole table, some changed rows, or all changes since the last whole table.
@@ -26,6 +28,7 @@ MAX_DELTAS = 16
 # The whole table is rewritten only once its changes have grown to this share of it.
 REWRITE_SHARE = 0.2
 _DIGITS = 8
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -34,9 +37,15 @@ class Commit:
 
     number: int
     kind: str
+    buckets: int
     label: str
     path: str
 
+    @property
+    def schema_file(self) -> str:
+        """Where in the table's folder the schema of the written rows is kept."""
+        return f"schemas/{self.number}.json"
+
 
 class Table:
     """A table in a folder, with one writer at a time.
@@ -44,15 +53,24 @@ class Table:
     With a `key`, whose columns must not be null, written rows replace stored rows of the same key;
     without one they are added. A write whose label is already committed is skipped, which is what
     makes a restarted job safe.
+
+    With `buckets`, the bulk of a keyed table is bucketed by its key, so that it meets changes of
+    any size without being shuffled. A new number applies from the next whole write on.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_deltas: int = MAX_DELTAS
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        buckets: int = 0,
+        max_deltas: int = MAX_DELTAS,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self.key = list(key)
+        self.buckets = buckets if key else 0
         self.max_deltas = max_deltas
         self._folder = Folder(spark, path)
         self._finished: dict[str, Commit] = {}
@@ -63,9 +81,7 @@ class Table:
         names = self._attempts()
         for name in names:
             if name not in self._finished and self._folder.holds(f"{name}/_SUCCESS"):
-                number, kind, label = name.split("-", 2)
-                path = f"{self.path}/{name}"
-                self._finished[name] = Commit(int(number), kind, unquote(label), path)
+                self._finished[name] = self._commit_in(name)
         return [self._finished[name] for name in names if name in self._finished]
 
     def exists(self) -> bool:
@@ -106,7 +122,7 @@ class Table:
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
         if commit.path not in self._frames:
-            self._frames[commit.path] = self.spark.read.parquet(commit.path)
+            self._frames[commit.path] = self._open(commit)
         return self._frames[commit.path]
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
@@ -160,12 +176,28 @@ class Table:
         if label and (earlier := self.find(label)):
             return earlier
         number = 1 + max((int(name[:_DIGITS]) for name in self._attempts()), default=0)
-        path = f"{self.path}/{number:0{_DIGITS}d}-{kind}-{quote(label, safe='')}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        buckets = self.buckets if kind == FULL or not self.exists() else 0
+        commit = self._commit_in(f"{number:0{_DIGITS}d}-{kind}-{buckets}-{quote(label, safe='')}")
+        # Readers need not infer the schema, which they could not from a write without any files.
+        self._folder.write(commit.schema_file, rows.schema.toNullable().json())
+        if buckets:
+            write_bucketed(rows, commit.path, self.key, buckets, **_MARK_SUCCESS)
+        else:
+            rows.write.options(**_MARK_SUCCESS).parquet(commit.path)
         if kind != DELTA:
             self._frames.clear()
-        self._frames[path] = self.spark.read.schema(rows.schema).parquet(path)
-        return Commit(number, kind, label, path)
+        return commit
+
+    def _commit_in(self, folder_name: str) -> Commit:
+        number, kind, buckets, label = folder_name.split("-", 3)
+        path = f"{self._folder.absolute}/{folder_name}"
+        return Commit(int(number), kind, int(buckets), unquote(label), path)
+
+    def _open(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self._folder.read(commit.schema_file)))
+        if commit.buckets and self.key:
+            return read_bucketed(self.spark, commit.path, schema, self.key, commit.buckets)
+        return self.spark.read.schema(schema).parquet(commit.path)
 
 
 def read_together(tables: Mapping[str, Table], name_column: str) -> DataFrame:

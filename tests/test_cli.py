@@ -45,6 +45,9 @@ def test_a_daily_run_completes_single_stages_and_passes_on_clean_data(warehouse,
     assert {name: warehouse.mart(name).read().count() for name in sizes} == sizes
     assert_rows(warehouse.table("state/runs").read().select("status"), [("succeeded",)])
 
+    assert cli.main(["publish", *stored]) == 0
+    assert warehouse.mart("dim_date").read().count() == 1096
+
 
 def test_csv_files_are_loaded(warehouse, tmp_path):
     (tmp_path / "till.csv").write_text("header\n007,o,m,1.50,,paid,\ntorn\n")

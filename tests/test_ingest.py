@@ -154,7 +154,7 @@ def test_inferred_columns_hold_what_staging_reads(spark, samples, warehouse):
 
 
 def test_csv_load_agrees_with_the_csv_module(spark, awkward_feed, warehouse):
-    def judged(text):
+    def vetted(text):
         try:
             fields = [field or None for field in next(csv.reader([text], strict=True))]
         except csv.Error:
@@ -168,7 +168,7 @@ def test_csv_load_agrees_with_the_csv_module(spark, awkward_feed, warehouse):
 
     lines = read_table(awkward_feed, "payment_csv_lines")
     data_lines = [line for line in lines if line["line_no"] > 1 and line["line_text"]]
-    verdicts = [(line, judged(line["line_text"])) for line in data_lines]
+    verdicts = [(line, vetted(line["line_text"])) for line in data_lines]
     result = queries.payment_csv_load(spark, awkward_feed, warehouse.root)
     assert_rows(result, [(line["line_id"], *row) for line, row in verdicts])
     assert_rows(

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.ingest import csv_load, lake
 from tillhouse.ingest.load import load_typed
-from tillhouse.model import marts, staging
+from tillhouse.model import history, marts, staging
 from tillhouse.model.calendar import CALENDAR, Calendar
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plans import daily as daily_plan
@@ -58,9 +58,11 @@ def extract(args: Namespace) -> int:
     """upsert landed pages into the lake, for some entities or for all"""
     feed, warehouse = _feed(args), _warehouse(args)
     landed = daily_plan.pages_of(feed, args.date)
+    run = lake.run_name(landed)
     with daily_plan.only_run(warehouse):
+        lake.refuse_if_overtaken(warehouse, run)
         daily_plan.seed(feed, warehouse)
-        lake.extract(warehouse, landed, lake.run_name(landed), args.entity)
+        lake.extract(warehouse, landed, run, args.entity)
     return 0
 
 
@@ -75,8 +77,18 @@ def load(args: Namespace) -> int:
 def load_csv(args: Namespace) -> int:
     """load the tills' payment exports, setting bad lines aside"""
     warehouse = _warehouse(args)
-    judged = csv_load.load_till_payments(warehouse, read_lines(warehouse.spark, args.files))
-    judged.groupBy("outcome").count().show()
+    vetted = csv_load.load_till_payments(warehouse, read_lines(warehouse.spark, args.files))
+    vetted.groupBy("outcome").count().show()
+    return 0
+
+
+def publish(args: Namespace) -> int:
+    """rebuild the marts from what is loaded, as after a change of calendar or of a model"""
+    warehouse = _warehouse(args)
+    with daily_plan.only_run(warehouse):
+        history.catch_up(warehouse)
+        published = marts.publish_marts(warehouse, warehouse, calendar=Calendar(*args.calendar))
+    marts.control_totals(published).show(truncate=False)
     return 0
 
 
@@ -165,6 +177,7 @@ def _parser() -> ArgumentParser:
     add(extract, feed, warehouse, one_date).add_argument("--entity", choices=ENTITIES, nargs="+")
     add(load, warehouse)
     add(load_csv, warehouse).add_argument("files", help="a CSV file, folder or glob")
+    add(publish, warehouse, calendar)
     add(check, warehouse)
     streams = add(stream, warehouse)
     streams.add_argument("job", choices=STREAMS)

@@ -25,9 +25,9 @@ def load_till_payments(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     `lines` has `file_name`, `line_no` and `line_text`, as `sources.csv.read_lines` gives them.
     Returns every data line with its outcome and typed columns.
     """
-    judged = materialize(parse_lines(lines, TILL_PAYMENT_COLUMNS))
+    vetted = materialize(parse_lines(lines, TILL_PAYMENT_COLUMNS))
     is_good = F.col("outcome") == LOADED
-    rejected = judged.where(~is_good).select("file_name", "line_no", "outcome", "line_text")
+    rejected = vetted.where(~is_good).select("file_name", "line_no", "outcome", "line_text")
     warehouse.quarantine("till_payment_lines").replace(rejected)
-    warehouse.publish("till_payments", judged.where(is_good).select(*TILL_PAYMENT_COLUMNS))
-    return judged
+    warehouse.publish("till_payments", vetted.where(is_good).select(*TILL_PAYMENT_COLUMNS))
+    return vetted

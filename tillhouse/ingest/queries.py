@@ -71,8 +71,8 @@ def payment_csv_load(
 ) -> DataFrame:
     """Load the tills' CSV exports, setting bad lines aside, and show each line's outcome."""
     lines = Feed(spark, feed_dir).table("payment_csv_lines")
-    judged = csv_load.load_till_payments(Warehouse(spark, warehouse_dir), lines)
-    return judged.select("line_id", "outcome", *csv_load.TILL_PAYMENT_COLUMNS)
+    vetted = csv_load.load_till_payments(Warehouse(spark, warehouse_dir), lines)
+    return vetted.select("line_id", "outcome", *csv_load.TILL_PAYMENT_COLUMNS)
 
 
 def page_chain_audit(spark: SparkSession, feed_dir: str) -> DataFrame:

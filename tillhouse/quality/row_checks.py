@@ -1,4 +1,4 @@
-"""Checks that judge each row by itself. As in SQL, a condition that is null does not fail."""
+"""Checks that test each row by itself. As in SQL, a condition that is null does not fail."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any

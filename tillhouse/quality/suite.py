@@ -54,7 +54,7 @@ class Query:
 class Check:
     """A rule on a column, for the rows that pass the SQL filter `where`.
 
-    `warn_if` and `error_if` judge the number of failures; by default, any failure is an error.
+    `warn_if` and `error_if` test the number of failures; by default, any failure is an error.
     """
 
     table: str
@@ -130,8 +130,8 @@ def run_suite(checks: Sequence[Check], tables: Tables) -> SuiteReport:
     rows = []
     for number, check in enumerate(checks):
         failures = counted[check.table][number]
-        judges = (check.warn_if, check.error_if)
-        verdicts = [failures is None or judge(failures) for judge in judges]
+        limits = (check.warn_if, check.error_if)
+        verdicts = [failures is None or is_met(failures) for is_met in limits]
         rows.append((check.table, check.column, check.name, failures, *verdicts))
     errors = sum(should_error for *_, should_error in rows)
     if errors:

@@ -55,6 +55,7 @@ def vip_propensity(records: Records, cutoff: datetime) -> Propensity:
     candidates = materialize(_candidates(records, cutoff))
     alike = candidates.groupBy("is_scored", "upgraded", *FEATURES)
     counted = alike.agg(F.count("*").alias("weight"))
+    # One row per combination of feature levels, not per customer.
     examples = sorted(counted.collect())
     past, present = ([row for row in examples if row.is_scored == now] for now in (False, True))
 

@@ -1,8 +1,9 @@
 """Submitting independent Spark jobs side by side, so that small tables do not idle the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,20 +14,25 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 12
 
 
-def for_each(
-    spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Run `job` for every name at once and return the results by name.
+def run_all(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run the named jobs at once and return their results by name.
 
     One failure does not cut the others short: all jobs end first, then the failures are raised
     together. The threads inherit the caller's job group, so cancelling it cancels them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), name)
-            for name in names
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     errors = {name: future.exception() for name, future in futures.items() if future.exception()}
     if errors:
         raise BaseExceptionGroup(f"failed for {', '.join(errors)}", list(errors.values()))
     return {name: future.result() for name, future in futures.items()}
+
+
+def for_each(
+    spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
+) -> dict[str, Result]:
+    """`run_all` with the same job for every name."""
+    return run_all(spark, {name: partial(job, name) for name in names})

@@ -1,4 +1,4 @@
-"""CSV files: trusted ones read whole, and untrusted ones judged line by line."""
+"""CSV files: trusted ones read whole, and untrusted ones vetted line by line."""
 
 from collections.abc import Mapping
 

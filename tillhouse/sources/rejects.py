@@ -37,12 +37,12 @@ def _payloads_with_rejects(deliveries: DataFrame, fields: Sequence[Field]) -> Da
     schema = text_struct([field.source for field in fields])
     texts = {field: f"_plain.{quoted(field.source)}" for field in fields}
     any_reject = " OR ".join(_is_unreadable(field, text, text) for field, text in texts.items())
-    judged = select_once(
+    vetted = select_once(
         with_object(deliveries, "raw_data", schema, "_plain"),
         ["pk", "raw_data"],
         ["_plain IS NOT NULL AS _is_object", f"{any_reject} AS _has_reject"],
     )
-    return judged.where("_has_reject OR NOT _is_object")
+    return vetted.where("_has_reject OR NOT _is_object")
 
 
 def _field_verdict(field: Field) -> str:

@@ -6,6 +6,7 @@ cost in proportion to the change and not to the table. Nothing is overwritten or
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -22,6 +23,8 @@ from tillhouse.runtime.scratch import estimated_bytes
 from tillhouse.storage.buckets import read_bucketed, write_bucketed
 from tillhouse.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 # A commit holds the whole table, some changed rows, or all changes since the last whole table.
 FULL, DELTA, CUMULATIVE = "full", "delta", "cumulative"
 MAX_DELTAS = 16
@@ -174,6 +177,7 @@ class Table:
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
         if label and (earlier := self.find(label)):
+            log.info("already written: %s", earlier.path)
             return earlier
         number = 1 + max((int(name[:_DIGITS]) for name in self._attempts()), default=0)
         buckets = self.buckets if kind == FULL or not self.exists() else 0
@@ -186,6 +190,7 @@ class Table:
             rows.write.options(**_MARK_SUCCESS).parquet(commit.path)
         if kind != DELTA:
             self._frames.clear()
+        log.info("written: %s", commit.path)
         return commit
 
     def _commit_in(self, folder_name: str) -> Commit:

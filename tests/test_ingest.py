@@ -108,10 +108,11 @@ def test_a_failing_table_fails_the_load_and_keeps_its_cursor(warehouse, table):
 
 def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatch):
     monkeypatch.setattr(evolving, "MAX_COLUMNS", 5)
+    things = evolving.FlatTable(warehouse, "things")
 
     def load_payloads(name, **payloads):
         rows = [(pk, payload, None, at("2024-01-01")) for pk, payload in payloads.items()]
-        evolving.load_flat(warehouse, {"things": table(ENVELOPE, *rows)}, name)
+        things.load(table(ENVELOPE, *rows), name)
 
     load_payloads(
         "1", A='{"n": 1, "unitPrice": 2, "${zip}": "007"}', B='{"unitPrice": "2.5", "x": null}'
@@ -120,7 +121,7 @@ def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatc
         "2", C='{"n": "many", "till": {"lane": 3, "lane": 4, "is": {"open": true}}}', D="oops"
     )
     load_payloads("3", A='{"n": 9, "oneTooMany": "2024-01-01"}')
-    flat = evolving.flat_table(warehouse, "things").read()
+    flat = things.table.read()
     shown = ("_pk", "n", "unit_price", "zip", "till__lane", "till__is__open", "_rescued")
     expected = [
         ("A", 9, None, None, None, None, [("oneTooMany", "2024-01-01")]),
@@ -129,9 +130,7 @@ def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatc
         ("D", None, None, None, None, None, [("$", "oops")]),
     ]
     assert_rows(flat.select(*shown), expected)
-    described = evolving.describe_flat_tables(warehouse).where(
-        "column_name IN ('n', 'zip', 'till__lane')"
-    )
+    described = things.describe().where("column_name IN ('n', 'zip', 'till__lane')")
     assert_rows(
         described.drop("entity", "field_path"),
         [
@@ -149,7 +148,7 @@ def test_inferred_columns_hold_what_staging_reads(spark, samples, warehouse):
     expected = [("channel__kind", "text"), ("channel__lane", "whole_number")]
     assert_rows(late.select("column_name", "kind"), expected)
     columns = ("customer_id", "status", "ordered_at", "paid_at")
-    flat = evolving.flat_table(warehouse, "orders").read().select("_pk", *columns)
+    flat = evolving.FlatTable(warehouse, "orders").table.read().select("_pk", *columns)
     assert_rows(flat, rows_of(feed.current("orders", *columns)))
 
 

@@ -23,7 +23,7 @@ from tillhouse.operators.histogram import histogram
 from tillhouse.operators.joins import with_group_totals
 from tillhouse.operators.nearest import nearest_site
 from tillhouse.operators.spine import count_per_period
-from tillhouse.quality.declared import ORDER_STATUSES
+from tillhouse.sources.entities import ORDER_STATUSES
 from tillhouse.sources.feed import Feed
 
 # Matched ignoring case; a name that the table lacks does no harm.

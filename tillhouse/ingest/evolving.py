@@ -7,23 +7,19 @@ column limit and payloads that are no JSON object are kept as text in the map co
 """
 
 import re
-from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions import kinds
 from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.functions.text import slug_name
 from tillhouse.model.warehouse import Warehouse
-from tillhouse.operators.union import stack, stack_named
-from tillhouse.runtime.concurrency import for_each
 from tillhouse.runtime.inline import inline_table
-from tillhouse.runtime.scratch import materialize_each, temporary_scratch
+from tillhouse.runtime.scratch import materialize, temporary_scratch
 from tillhouse.sources.feed import latest_deliveries
 from tillhouse.sources.payloads import select_once, with_object
-from tillhouse.storage.table import Table
 
 # Narrowest first; a field that none of them fits is text.
 INFERRED_KINDS = (kinds.BOOL, kinds.WHOLE_NUMBER, kinds.NUMBER, kinds.TIME, kinds.DATE)
@@ -32,74 +28,59 @@ MAX_DEPTH = 3
 MAX_COLUMNS = 500
 PATH_SEPARATOR = "__"
 WHOLE_PAYLOAD = "$"
+DESCRIPTION_SCHEMA = (
+    "field_path string, column_name string, kind string, added_in string, "
+    "filled_rows bigint, rescued_rows bigint"
+)
 
 _KIND_BY_NAME = {kind.name: kind for kind in (*INFERRED_KINDS, kinds.TEXT)}
-_ENVELOPE = ("_pk", "_extracted_at")
 
 
 class FlatColumn(NamedTuple):
     """A column of a flat table, the field that fills it and the load that added it."""
 
-    entity: str
     field_path: str
     column_name: str
     kind: str
     added_in: str
 
-
-def flat_table(warehouse: Warehouse, entity: str) -> Table:
-    """An entity's flat table, with one row per key."""
-    return warehouse.table(f"flat/{entity}", ["_pk"])
-
-
-@temporary_scratch()
-def load_flat(warehouse: Warehouse, deliveries: Mapping[str, DataFrame], load: str) -> None:
-    """Upsert one load of raw deliveries per entity, first adding columns for new fields."""
-    spark = warehouse.spark
-    fields = materialize_each({entity: _flatten(rows) for entity, rows in deliveries.items()})
-    columns = _known_columns(warehouse)
-    added = _infer_columns(stack_named(fields, "entity"), columns, load)
-    if added:
-        _catalog(warehouse).write(_as_table(spark, added).coalesce(1))
-
-    def upsert(entity: str) -> None:
-        own = [spec for spec in (*columns, *added) if spec.entity == entity]
-        flat_table(warehouse, entity).write(_typed(fields[entity], own), load)
-
-    for_each(spark, deliveries, upsert)
-
-
-def describe_flat_tables(warehouse: Warehouse) -> DataFrame:
-    """One row per inferred column, with how many stored rows fill it and how many were rescued."""
-    columns = _known_columns(warehouse)
-    declared = _as_table(warehouse.spark, columns)
-    usage = "entity string, field_path string, filled_rows bigint, rescued_rows bigint"
-    counts = [inline_table(warehouse.spark, [], usage)]
-    for entity in sorted({spec.entity for spec in columns}):
-        per_column = [
-            f"struct({sql_text(entity)} AS entity, {sql_text(spec.field_path)} AS field_path, "
-            f"count({quoted(spec.column_name)}) AS filled_rows, "
-            f"count({_entry('_rescued', spec)}) AS rescued_rows)"
+    def entry_sql(self, fields: str) -> str:
+        """SQL for this field's text in the map column `fields`."""
+        return f"try_element_at({fields}, {sql_text(self.field_path)})"
+
+
+class FlatTable:
+    """An entity's payloads as columns, with one row per key in `_pk`."""
+
+    def __init__(self, warehouse: Warehouse, entity: str):
+        self.table = warehouse.table(f"flat/{entity}", ["_pk"])
+
+    def columns(self) -> list[FlatColumn]:
+        """The inferred columns. They are kept as column metadata, so they change with the rows."""
+        loads = [commit for commit in self.table.commits() if commit.label]
+        schema = self.table.rows_of(loads[-1]).schema if loads else []
+        return [FlatColumn(*field.metadata["flat"]) for field in schema if "flat" in field.metadata]
+
+    @temporary_scratch()
+    def load(self, deliveries: DataFrame, name: str) -> None:
+        """Upsert one named load of raw deliveries, adding columns for its new fields."""
+        if not self.table.has(name):
+            fields, columns = materialize(_flatten(deliveries)), self.columns()
+            for profile in _profile_new_fields(fields, columns):
+                column_name = _column_name(profile.field_path, columns)
+                columns.append(FlatColumn(profile.field_path, column_name, _kind(profile), name))
+            self.table.write(_typed(fields, columns), name)
+
+    def describe(self) -> DataFrame:
+        """One row per column, with how many stored rows fill it and how many had to be rescued."""
+        columns = self.columns()
+        counts = [
+            f"array(count({quoted(spec.column_name)}), count({spec.entry_sql('_rescued')}))"
             for spec in columns
-            if spec.entity == entity
         ]
-        rows = flat_table(warehouse, entity).read()
-        counts.append(rows.selectExpr(f"inline(array({', '.join(per_column)}))"))
-    return declared.join(stack(counts), ["entity", "field_path"])
-
-
-def _catalog(warehouse: Warehouse) -> Table:
-    return warehouse.table("state/flat_columns")
-
-
-def _as_table(spark: SparkSession, columns: list[FlatColumn]) -> DataFrame:
-    return inline_table(spark, columns, ", ".join(f"{name} string" for name in FlatColumn._fields))
-
-
-def _known_columns(warehouse: Warehouse) -> list[FlatColumn]:
-    """At most `MAX_COLUMNS` per entity."""
-    catalog = _catalog(warehouse)
-    return [FlatColumn(*row) for row in catalog.read().collect()] if catalog.exists() else []
+        usage = self.table.read().selectExpr(*counts).first() if columns else []
+        rows = [(*spec, *used) for spec, used in zip(columns, usage)]
+        return inline_table(self.table.spark, rows, DESCRIPTION_SCHEMA)
 
 
 def _flatten(deliveries: DataFrame) -> DataFrame:
@@ -121,6 +102,7 @@ def _flatten(deliveries: DataFrame) -> DataFrame:
 
 
 def _open_object(entry: Column) -> Column:
+    """A map entry's members, under longer paths, if its value is an object; else just itself."""
     path, text = entry["key"], entry["value"]
     members = F.map_entries(F.when(text.startswith("{"), F.from_json(text, "map<string, string>")))
 
@@ -131,57 +113,46 @@ def _open_object(entry: Column) -> Column:
     return F.coalesce(F.transform(members, nested), F.array(entry))
 
 
-def _infer_columns(fields: DataFrame, known: list[FlatColumn], load: str) -> list[FlatColumn]:
-    """Columns for the fields that have none, the most common first, from all of their values."""
-    # Bounded by MAX_COLUMNS per entity.
-    settled = F.broadcast(_as_table(fields.sparkSession, known))
+def _profile_new_fields(fields: DataFrame, columns: list[FlatColumn]) -> list[Row]:
+    """How many values of each kind the commonest new fields have, for as many as there is room."""
+    settled = [WHOLE_PAYLOAD, *(spec.field_path for spec in columns)]
     # Most values are plain text, which the first character gives away without trying every kind.
     may_be_typed = F.expr("contains('-0123456789tf', left(text, 1))")
     readable = [F.count(F.when(may_be_typed, k.read("text"))).alias(k.name) for k in INFERRED_KINDS]
-    commonest = Window.partitionBy("entity").orderBy(F.desc("filled"), "field_path")
-    profiles = (
-        fields.select("entity", F.explode("_fields").alias("field_path", "text"))
-        .where(f"text IS NOT NULL AND field_path <> '{WHOLE_PAYLOAD}'")
-        .join(settled, ["entity", "field_path"], "left_anti")
-        .groupBy("entity", "field_path")
+    return (
+        fields.select(F.explode("_fields").alias("field_path", "text"))
+        .where(F.col("text").isNotNull() & ~F.col("field_path").isin(settled))
+        .groupBy("field_path")
         .agg(F.count("*").alias("filled"), *readable)
-        .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= MAX_COLUMNS)
+        .orderBy(F.desc("filled"), "field_path")
+        .take(MAX_COLUMNS - len(columns))
     )
-    added: list[FlatColumn] = []
-    for profile in sorted(profiles.collect(), key=lambda row: (row.entity, row.place)):
-        taken = {spec.column_name for spec in (*known, *added) if spec.entity == profile.entity}
-        if len(taken) < MAX_COLUMNS:
-            best = max(INFERRED_KINDS, key=lambda kind: profile[kind.name])
-            fits = profile[best.name] >= MIN_READABLE_SHARE * profile.filled
-            name = _column_name(profile.field_path, taken)
-            kind = best if fits else kinds.TEXT
-            added.append(FlatColumn(profile.entity, profile.field_path, name, kind.name, load))
-    return added
-
-
-def _column_name(field_path: str, taken: set[str]) -> str:
+
+
+def _kind(profile: Row) -> str:
+    best = max(INFERRED_KINDS, key=lambda kind: profile[kind.name])
+    fits = profile[best.name] >= MIN_READABLE_SHARE * profile.filled
+    return best.name if fits else kinds.TEXT.name
+
+
+def _column_name(field_path: str, columns: list[FlatColumn]) -> str:
     """A new snake_case name. Names that start with an underscore are kept for the table's own."""
     name = slug_name(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field_path))
     if not name[:1].isalpha():
         name = f"field{name}"
-    while name in taken:
+    while any(name == spec.column_name for spec in columns):
         name += "_"
     return name
 
 
-def _entry(fields: str, spec: FlatColumn) -> str:
-    return f"try_element_at({fields}, {sql_text(spec.field_path)})"
-
-
 def _typed(fields: DataFrame, columns: list[FlatColumn]) -> DataFrame:
     values, paths_read = [], []
     for spec in columns:
-        name = quoted(spec.column_name)
-        values.append(f"{_KIND_BY_NAME[spec.kind].sql(_entry('_fields', spec))} AS {name}")
-        paths_read.append(f"if({name} IS NULL, NULL, {sql_text(spec.field_path)})")
+        value = F.expr(_KIND_BY_NAME[spec.kind].sql(spec.entry_sql("_fields")))
+        values.append(value.alias(spec.column_name, metadata={"flat": spec}))
+        paths_read.append(f"nvl2({quoted(spec.column_name)}, {sql_text(spec.field_path)}, NULL)")
     read = f"CAST(array({', '.join(paths_read)}) AS array<string>) AS _read"
     unread = "(_path, _text) -> _text IS NOT NULL AND array_contains(_read, _path) IS NOT TRUE"
-    typed = select_once(fields.selectExpr(*_ENVELOPE, *values, "_fields"), ["*"], [read])
+    typed = select_once(fields.select("*", *values), ["*"], [read])
     rescued = F.expr(f"map_filter(_fields, {unread})")
     return typed.withColumn("_rescued", rescued).drop("_fields", "_read")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingest import csv_load, evolving, lake, load, page_audit, watermarks
 from tillhouse.model.warehouse import Warehouse
+from tillhouse.operators.union import stack_named
+from tillhouse.runtime.concurrency import for_each
 from tillhouse.sources.feed import Feed, latest_deliveries
 from tillhouse.storage.table import read_together
 
@@ -60,10 +62,14 @@ def warehouse_load_evolving_schema(
 ) -> DataFrame:
     """Load all payloads as flat tables of inferred types, and describe the columns they got."""
     feed, warehouse = Feed(spark, feed_dir), Warehouse(spark, warehouse_dir)
-    loads = {entity: feed.loads(entity, [SECOND_LOAD_FROM]) for entity in feed.entities}
-    for place, name in enumerate(("load-1", "load-2")):
-        evolving.load_flat(warehouse, {entity: loads[entity][place] for entity in loads}, name)
-    return evolving.describe_flat_tables(warehouse)
+
+    def load_twice(entity: str) -> DataFrame:
+        flat = evolving.FlatTable(warehouse, entity)
+        for number, deliveries in enumerate(feed.loads(entity, [SECOND_LOAD_FROM]), 1):
+            flat.load(deliveries, f"load-{number}")
+        return flat.describe()
+
+    return stack_named(for_each(spark, feed.entities, load_twice), "entity")
 
 
 def payment_csv_load(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
 
+# A key with more versions than this has its time line divided into periods for an as-of join.
 LONG_HISTORY = 32
 VERSIONS_PER_PERIOD = 4
 MAX_PERIODS = 2**18

@@ -10,15 +10,9 @@ from tillhouse.quality.suite import (
     relationships,
     unique,
 )
-from tillhouse.sources.entities import ENTITIES
+from tillhouse.sources.entities import ENTITIES, ORDER_STATUSES, PAYMENT_FLAGS, SEGMENTS
 from tillhouse.sources.feed import Records
 
-# The values that the source is known to send, and the flags that staging gives to payments.
-SEGMENTS = ("retail", "wholesale", "vip", "online", "corporate")
-ORDER_STATUSES = ("pending", "paid", "shipped", "delivered", "cancelled")
-PAYMENT_FLAGS = ("valid", "zero_amount", "unexplained_negative")
-MOVEMENT_TYPES = ("IN", "OUT", "ADJUSTMENT")
-
 # The conditions under which a business rule is broken.
 NO_REVENUE = "revenue <= 0"
 NEGATIVE_STOCK = "end_of_day_stock < 0"

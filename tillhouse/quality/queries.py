@@ -17,6 +17,7 @@ from tillhouse.quality import declared, group_checks, row_checks, sequence_check
 from tillhouse.quality.row_checks import is_outside, is_unlisted
 from tillhouse.quality.suite import run_suite
 from tillhouse.runtime.scratch import materialize_with
+from tillhouse.sources.entities import MOVEMENT_TYPES, ORDER_STATUSES
 from tillhouse.sources.feed import Feed
 
 log = logging.getLogger(__name__)
@@ -61,10 +62,10 @@ def dq_value_lists(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = Feed(spark, feed_dir)
     status, code, movement = F.col("status"), F.col("discount_code"), F.col("movement_type")
     order_rules = {
-        "order_status": (is_unlisted(status, declared.ORDER_STATUSES), status),
+        "order_status": (is_unlisted(status, ORDER_STATUSES), status),
         "discount_code": (code.isin(*FORBIDDEN_DISCOUNT_CODES), code),
     }
-    movement_rules = {"movement_type": (is_unlisted(movement, declared.MOVEMENT_TYPES), movement)}
+    movement_rules = {"movement_type": (is_unlisted(movement, MOVEMENT_TYPES), movement)}
     orders = feed.current("orders", "status", "discount_code")
     movements = feed.current("inventory_movements", "movement_type")
     breaches = stack(

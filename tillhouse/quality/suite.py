@@ -18,6 +18,7 @@ from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.operators.union import stack
 from tillhouse.runtime.concurrency import for_each
 from tillhouse.runtime.inline import inline_table
+from tillhouse.runtime.scratch import temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +116,7 @@ def query_check(
     return Check(table, column, name, Query(violations, failures), **options)
 
 
+@temporary_scratch()
 def run_suite(checks: Sequence[Check], tables: Tables) -> SuiteReport:
     """Run all checks.
 
@@ -166,6 +168,7 @@ def _count_failures(checks: Mapping[int, Check], tables: Tables) -> dict[int, in
 
 
 def _tally(checks: Mapping[int, Check], tables: Tables) -> DataFrame:
+    """Each row, of a parent too, reports its value to the checks that count it."""
     sightings = defaultdict(list)
     for number, check in checks.items():
         rule = check.rule

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -11,12 +12,15 @@ from tests import brute_force
 from tests.comparison import assert_rows, connect, rows_of
 from tests.failures import Stopped, stop_before_write
 from tests.feeds import at, page, read_table, write_feed
+from tillhouse.functions.kinds import INT
 from tillhouse.ingest import csv_load, evolving, lake, load, queries
 from tillhouse.ingest.watermarks import Watermarks
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.csv import read_csv, read_lines
-from tillhouse.sources.entities import ENTITIES
+from tillhouse.sources.entities import ENTITIES, STORES
 from tillhouse.sources.feed import ENVELOPE, Feed
+from tillhouse.sources.payloads import Field
 
 
 def changed(key, day):
@@ -106,6 +110,16 @@ def test_a_failing_table_fails_the_load_and_keeps_its_cursor(warehouse, table):
         assert_rows(load.raw_copy(warehouse, name).read().select("pk"), [("2",), ("3",), ("None",)])
 
 
+def test_a_refresh_fills_a_newly_declared_field(spark, warehouse, table):
+    store = ("S", '{"tills": 3}', None, at("2024-01-01"))
+    warehouse.lake("stores").write(table(ENVELOPE, store), "first")
+    load.load_typed(Warehouse(spark, warehouse.root, {"stores": STORES}))
+    with_tills = replace(STORES, extras=(Field("tills", "tills", INT),))
+    extended = Warehouse(spark, warehouse.root, {"stores": with_tills})
+    load.load_typed(extended, refresh=True)
+    assert_rows(extended.current("stores", "tills"), [("S", 3)])
+
+
 def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatch):
     monkeypatch.setattr(evolving, "MAX_COLUMNS", 5)
     things = evolving.FlatTable(warehouse, "things")

@@ -70,7 +70,7 @@ def load(args: Namespace) -> int:
     """move what the lake has gained into the warehouse's typed tables"""
     warehouse = _warehouse(args)
     with daily_plan.only_run(warehouse):
-        load_typed(warehouse)
+        load_typed(warehouse, args.refresh)
     return 0
 
 
@@ -175,7 +175,7 @@ def _parser() -> ArgumentParser:
     dates.add_argument("--first", type=day, default=date.min)
     dates.add_argument("--last", type=day, default=date.max)
     add(extract, feed, warehouse, one_date).add_argument("--entity", choices=ENTITIES, nargs="+")
-    add(load, warehouse)
+    add(load, warehouse).add_argument("--refresh", action="store_true", help="type all rows anew")
     add(load_csv, warehouse).add_argument("files", help="a CSV file, folder or glob")
     add(publish, warehouse, calendar)
     add(check, warehouse)

@@ -35,11 +35,17 @@ def test_row_checks_let_nulls_pass(table):
 
 def test_value_checks(scores):
     assert_rows(group_checks.unique(scores, "n"), [(2, 2), (5, 2)])
+    assert_rows(group_checks.unique_long_key(scores, "n"), [(2, 2), (5, 2)])
     assert_rows(group_checks.unique_combination(scores, ["team", "n"]), [("a", 2, 2), (None, 5, 2)])
     assert_rows(group_checks.accepted_values(scores, "n", [1, 2]), [(5, 2)])
     assert_rows(group_checks.not_accepted_values(scores, "team", ["b", "A"]), [("b", 1)])
 
 
+def test_keys_whose_hashes_collide_are_still_told_apart(scores, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda value: value % 2)
+    assert_rows(group_checks.unique_long_key(scores, "n"), [(2, 2), (5, 2)])
+
+
 def test_coverage_checks(scores):
     assert_rows(group_checks.at_least_one(scores, "n", ["team"]), [("b", 0)])
     assert_rows(group_checks.at_least_one(scores, "n"), [])

@@ -1,5 +1,6 @@
 """Streams reach the batch answer in any order of arrival, and through crashes and restarts."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -78,13 +79,14 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, awkward_feed, ware
     assert len(list(Path(warehouse.root, "checkpoints/records/commits").glob("[0-9]"))) == 3
 
 
-def test_pages_are_appended_once_across_runs(spark, awkward_feed, warehouse, tmp_path):
+def test_new_pages_are_appended_once_however_old(spark, awkward_feed, warehouse, tmp_path):
     pages, landing = read_table(awkward_feed, "api_pages"), tmp_path / "landing"
     write_table(landing / "1.parquet", "api_pages", pages[::2])
     assert cli.main(
         ["stream", "pages", "--warehouse", warehouse.root, "--landing", str(landing)]
     ) == 0
     write_table(landing / "2.parquet", "api_pages", pages[1::2])
+    os.utime(landing / "2.parquet", (0, at("2020-01-01").timestamp()))
     stream = Landing(str(landing), SCHEMAS["api_pages"]).stream(spark)
     assert_holds_the_records(ingest_pages(warehouse, stream), pages)
     assert Path(warehouse.root, "live/records/entity_folder=orders").is_dir()

@@ -41,8 +41,9 @@ def nearest_site(
         distance = haversine_distance("lat", "lon", site["lat"], site["lon"])
         return F.struct(distance.alias("distance_mi"), site["id"].alias(site_id))
 
-    nearest = F.array_compact(F.array(F.array_min(F.transform("_sites", measured))))
-    return with_candidates.select(*map(column, points.columns), F.inline(nearest))
+    with_best = with_candidates.withColumn("_best", F.array_min(F.transform("_sites", measured)))
+    best_if_any = F.inline(F.array_compact(F.array("_best")))
+    return with_best.select(*map(column, points.columns), best_if_any)
 
 
 def _as_constant(places: DataFrame, rows: list[Row]) -> Column:

@@ -9,6 +9,7 @@ from tillhouse.quality.suite import (
     not_null,
     relationships,
     unique,
+    unique_long_key,
 )
 from tillhouse.sources.entities import ENTITIES, ORDER_STATUSES, PAYMENT_FLAGS, SEGMENTS
 from tillhouse.sources.feed import Records
@@ -56,7 +57,8 @@ MART_CHECKS = (
     *_key("dim_store", "store_id"),
     *_key("dim_employee", "employee_sk"),
     *_key("dim_payment_method", "payment_method_sk"),
-    *_key("fct_sales", "sales_sk"),
+    not_null("fct_sales", "sales_sk"),
+    unique_long_key("fct_sales", "sales_sk"),
     *_required_reference("fct_sales", "customer_sk", "dim_customer"),
     *_required_reference("fct_sales", "product_sk", "dim_product"),
     *_required_reference("fct_sales", "store_sk", "dim_store"),
@@ -66,7 +68,8 @@ MART_CHECKS = (
     *_key("fct_payments", "payment_sk"),
     relationships("fct_payments", "payment_method_sk", "dim_payment_method"),
     *_key("flagged_payments", "payment_id"),
-    *_key("fct_inventory_daily", "inventory_daily_sk"),
+    not_null("fct_inventory_daily", "inventory_daily_sk"),
+    unique_long_key("fct_inventory_daily", "inventory_daily_sk"),
     relationships("fct_inventory_daily", "product_sk", "dim_product"),
     relationships("fct_inventory_daily", "store_sk", "dim_store"),
     business_rule("fct_inventory_daily", "end_of_day_stock", NEGATIVE_STOCK),

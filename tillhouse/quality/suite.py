@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.operators.union import stack
+from tillhouse.quality import group_checks
 from tillhouse.runtime.concurrency import for_each
 from tillhouse.runtime.inline import inline_table
 from tillhouse.runtime.scratch import temporary_scratch
@@ -86,6 +87,15 @@ def unique(table: str, column: str, **options) -> Check:
     return Check(table, column, "unique", rule, **options)
 
 
+def unique_long_key(table: str, column: str, **options) -> Check:
+    """`unique` for a long key of a very large table: a scan of its own, but a smaller shuffle."""
+
+    def violations(rows: DataFrame, _tables: Tables) -> DataFrame:
+        return group_checks.unique_long_key(rows, column)
+
+    return query_check(table, column, "unique", violations, **options)
+
+
 def accepted_values(table: str, column: str, values: Sequence[str], **options) -> Check:
     """Fails once per distinct value, other than null, that is not listed."""
     unlisted = f"{quoted(column)} NOT IN ({', '.join(map(sql_text, values))})"

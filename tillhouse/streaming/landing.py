@@ -25,15 +25,16 @@ class Landing:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of all files, a limited number of files at a time."""
-        reader = spark.readStream.schema(self.schema)
+        # By default Spark would skip a file that lands with a time stamp more than a week old.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
 
 def replay(feed: Feed, table: str, staging: Table, batches: int = REPLAY_BATCHES) -> Landing:
     """A stored feed table as a landing folder that is read in about `batches` batches.
 
-    A table of enough files is read where it lies. The rows of any other are first dealt, unchanged
-    and in no particular order, into the files of `staging`.
+    A table of enough files is read where it lies. The rows of any other are dealt once, unchanged
+    and in no particular order, into the files of `staging`; later runs resume that copy.
     """
     rows, path = feed.table(table), feed.path(table)
     if staging.exists() or len(rows.inputFiles()) < batches:

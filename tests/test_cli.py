@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.feeds import page, write_feed
+from tests.feeds import delivery, page, write_feed, write_table
 from tillhouse import cli
 from tillhouse.plain_sql import plain_sql
 from tillhouse.queries import all_queries
@@ -49,6 +49,16 @@ def test_a_daily_run_completes_single_stages_and_passes_on_clean_data(warehouse,
     assert warehouse.mart("dim_date").read().count() == 1096
 
 
+def test_a_live_table_is_updated_and_then_queried(spark, warehouse, tmp_path):
+    zeros = [delivery(pk, "2024-01-02", amountPaid=0, paidAt="2024-01-01T09:00:00Z") for pk in "AB"]
+    write_table(tmp_path / "landing/1.parquet", "raw_payments", zeros)
+    stored = ["--warehouse", warehouse.root]
+    assert cli.main(["stream", "payment_alerts", "--landing", f"{tmp_path}/landing", *stored]) == 0
+    statement = "SELECT flagged_count, alert FROM live_payment_alerts"
+    assert cli.main(["sql", statement, *stored]) == 0
+    assert_rows(spark.sql(statement), [(2, True)])
+
+
 def test_csv_files_are_loaded(warehouse, tmp_path):
     (tmp_path / "till.csv").write_text("header\n007,o,m,1.50,,paid,\ntorn\n")
     assert cli.main(["load-csv", "--warehouse", warehouse.root, str(tmp_path / "*.csv")]) == 0

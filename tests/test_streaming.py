@@ -1,7 +1,6 @@
 """Streams reach the batch answer in any order of arrival, and through crashes and restarts."""
 
 import os
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,19 +14,18 @@ from tillhouse import cli
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.feed import ENVELOPE, SCHEMAS
-from tillhouse.streaming import queries, upserts
+from tillhouse.streaming import queries
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.pages import RECORD_COLUMNS, ingest_pages
+from tillhouse.streaming.upserts import live_tables
 
-upsert_lines = partial(upserts.upsert_latest, entity="lines")
-
-# The query whose answer is expected, its source, the job and the table that a batch writes last.
+# The query whose answer is expected, its source, its live table and what a batch writes last.
 JOBS = [
-    ("stream_upsert_latest", "raw_order_items", upsert_lines, "lines"),
-    ("stream_scd2_customers", "raw_customers", upserts.customer_history, "customer_history"),
-    ("stream_order_lifecycle", "raw_orders", upserts.order_lifecycle, "order_lifecycle"),
-    ("stream_payment_alerts", "raw_payments", upserts.payment_alerts, "payment_days_records"),
-    ("stream_stock_balance", "raw_inventory_movements", upserts.stock_balance, "stock_records"),
+    ("stream_upsert_latest", "raw_order_items", "order_items", "order_items"),
+    ("stream_scd2_customers", "raw_customers", "customer_history", "customer_history"),
+    ("stream_order_lifecycle", "raw_orders", "order_lifecycle", "order_lifecycle"),
+    ("stream_payment_alerts", "raw_payments", "payment_alerts", "payment_alerts_records"),
+    ("stream_stock_balance", "raw_inventory_movements", "stock_balance", "stock_balance_records"),
 ]
 
 
@@ -36,7 +34,11 @@ def run(spark, tmp_path):
     """Starts a job afresh, with nothing but its folders to go by."""
     landing = Landing(str(tmp_path / "landing"), ENVELOPE, files_per_batch=1)
     root = str(tmp_path / "warehouse")
-    return lambda job: job(Warehouse(spark, root, buckets=2), landing.stream(spark))
+
+    def update(name: str):
+        return live_tables(Warehouse(spark, root, buckets=2))[name].update(landing.stream(spark))
+
+    return update
 
 
 @pytest.mark.parametrize("answer, source, job, last_write", JOBS, ids=[job[0] for job in JOBS])
@@ -56,7 +58,7 @@ def test_a_correction_withdraws_a_movement_from_its_old_pair(run, tmp_path):
         fields = {"productId": "P", "storeId": store, "movementType": "OUT", "quantity": 3}
         row = delivery("M", extracted, movedAt=f"{moved}T00:00:00Z", **fields)
         write_table(tmp_path / f"landing/{extracted}.parquet", "raw_inventory_movements", [row])
-        return run(upserts.stock_balance)
+        return run("stock_balance")
 
     assert_rows(
         arrives("2024-02-01", "wrong", "2024-01-09"), [("P", "wrong", -3, 1, at("2024-01-09"))]
@@ -83,7 +85,7 @@ def test_new_pages_are_appended_once_however_old(spark, awkward_feed, warehouse,
     pages, landing = read_table(awkward_feed, "api_pages"), tmp_path / "landing"
     write_table(landing / "1.parquet", "api_pages", pages[::2])
     assert cli.main(
-        ["stream", "pages", "--warehouse", warehouse.root, "--landing", str(landing)]
+        ["stream-pages", "--warehouse", warehouse.root, "--landing", str(landing)]
     ) == 0
     write_table(landing / "2.parquet", "api_pages", pages[1::2])
     os.utime(landing / "2.parquet", (0, at("2020-01-01").timestamp()))

@@ -5,7 +5,6 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -23,21 +22,12 @@ from tillhouse.sources.csv import read_lines
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.feed import ENVELOPE, SCHEMAS, Feed
 from tillhouse.sources.layouts import LAYOUTS
-from tillhouse.streaming import pages, upserts
 from tillhouse.streaming.landing import Landing
+from tillhouse.streaming.pages import ingest_pages
+from tillhouse.streaming.upserts import live_tables
 
 SHOWN_ROWS = 100
 
-# Each streaming job with the schema of the files that it reads.
-STREAMS = {
-    "pages": (pages.ingest_pages, SCHEMAS["api_pages"]),
-    "customer-history": (upserts.customer_history, ENVELOPE),
-    "order-lifecycle": (upserts.order_lifecycle, ENVELOPE),
-    "payment-alerts": (upserts.payment_alerts, ENVELOPE),
-    "stock-balance": (upserts.stock_balance, ENVELOPE),
-    **{f"latest-{e}": (partial(upserts.upsert_latest, entity=e), ENVELOPE) for e in ENTITIES},
-}
-
 
 def daily(args: Namespace) -> int:
     """take landed pages through to published, checked marts"""
@@ -101,18 +91,36 @@ def check(args: Namespace) -> int:
 
 
 def stream(args: Namespace) -> int:
-    """process the files that have landed since the job last ran"""
-    job, schema = STREAMS[args.job]
+    """update a live table from the raw deliveries that have landed since its last update"""
+    warehouse = _warehouse(args)
+    tables = live_tables(warehouse)
+    if args.table not in tables:
+        raise SystemExit(f"the live tables are {', '.join(tables)}")
+    landing = Landing(args.landing, ENVELOPE, args.files_per_batch)
+    tables[args.table].update(landing.stream(warehouse.spark))
+    return 0
+
+
+def stream_pages(args: Namespace) -> int:
+    """append the records of the API pages that have landed since the last call"""
     warehouse = _warehouse(args)
-    job(warehouse, Landing(args.landing, schema, args.files_per_batch).stream(warehouse.spark))
+    landing = Landing(args.landing, SCHEMAS["api_pages"], args.files_per_batch)
+    ingest_pages(warehouse, landing.stream(warehouse.spark))
     return 0
 
 
 def sql(args: Namespace) -> int:
-    """run a SQL statement over the published marts and the staging views"""
+    """run a SQL statement over the marts, the stg_ views and the live_ tables that exist"""
     warehouse = _warehouse(args)
-    marts.open_marts(warehouse)
-    staging.publish_views(warehouse)
+    for name in marts.MARTS:
+        if warehouse.mart(name).exists():
+            warehouse.open_mart(name)
+    for entity in warehouse.entities:
+        if warehouse.loaded(entity).exists():
+            staging.publish_view(warehouse, entity)
+    for name, live in live_tables(warehouse).items():
+        if live.table.exists():
+            live.read().createOrReplaceTempView(f"live_{name}")
     warehouse.spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
     return 0
 
@@ -144,13 +152,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     day = date.fromisoformat
-    feed, warehouse, one_date, calendar = (ArgumentParser(add_help=False) for _ in range(4))
+    feed, warehouse, one_date, calendar, landing = (
+        ArgumentParser(add_help=False) for _ in range(5)
+    )
     feed.add_argument("--feed", required=True, help="folder of landed Parquet tables")
     warehouse.add_argument("--warehouse", required=True, help="folder for all stored tables")
     warehouse.add_argument("--layout", choices=LAYOUTS, default="camel_case", help="payload style")
     warehouse.add_argument("--schema", help="catalog schema in which to register the marts")
     warehouse.add_argument("--buckets", type=int, default=0, help="buckets per keyed table")
     one_date.add_argument("--date", type=day, help="run date; by default, all landed pages")
+    landing.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    landing.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
     calendar.add_argument(
         "--calendar",
         type=day,
@@ -179,10 +191,8 @@ def _parser() -> ArgumentParser:
     add(load_csv, warehouse).add_argument("files", help="a CSV file, folder or glob")
     add(publish, warehouse, calendar)
     add(check, warehouse)
-    streams = add(stream, warehouse)
-    streams.add_argument("job", choices=STREAMS)
-    streams.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    streams.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
+    add(stream, warehouse, landing).add_argument("table", help="a live table, like stock_balance")
+    add(stream_pages, warehouse, landing)
     add(sql, warehouse).add_argument("statement")
     queries = add(query, feed)
     queries.add_argument("name", choices=all_queries(), metavar="NAME")

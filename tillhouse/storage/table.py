@@ -71,7 +71,6 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.name = self.path.rpartition("/")[2]
         self.key = list(key)
         self.buckets = buckets if key else 0
         self.max_deltas = max_deltas

@@ -25,7 +25,7 @@ def stream_upsert_latest(
     """The latest payload of every order line."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = _replayed(warehouse, feed_dir, "raw_order_items")
-    return upserts.upsert_latest(warehouse, deliveries, "order_items")
+    return upserts.LatestPayloads(warehouse, "order_items").update(deliveries)
 
 
 def stream_scd2_customers(
@@ -33,7 +33,8 @@ def stream_scd2_customers(
 ) -> DataFrame:
     """Every customer's versions in time order, late changes included."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return upserts.customer_history(warehouse, _replayed(warehouse, feed_dir, "raw_customers"))
+    deliveries = _replayed(warehouse, feed_dir, "raw_customers")
+    return upserts.CustomerHistory(warehouse).update(deliveries)
 
 
 def stream_order_lifecycle(
@@ -41,7 +42,8 @@ def stream_order_lifecycle(
 ) -> DataFrame:
     """Every order's last known status and milestones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return upserts.order_lifecycle(warehouse, _replayed(warehouse, feed_dir, "raw_orders"))
+    deliveries = _replayed(warehouse, feed_dir, "raw_orders")
+    return upserts.OrderLifecycle(warehouse).update(deliveries)
 
 
 def stream_payment_alerts(
@@ -54,7 +56,7 @@ def stream_payment_alerts(
     """Daily payment counts, with an alert where flagged payments spike."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = _replayed(warehouse, feed_dir, "raw_payments")
-    return upserts.payment_alerts(warehouse, deliveries, min_flagged, max_flagged_pct)
+    return upserts.PaymentAlerts(warehouse, min_flagged, max_flagged_pct).update(deliveries)
 
 
 def stream_stock_balance(
@@ -63,7 +65,7 @@ def stream_stock_balance(
     """The stock on hand per product and store, corrections honoured."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = _replayed(warehouse, feed_dir, "raw_inventory_movements")
-    return upserts.stock_balance(warehouse, deliveries)
+    return upserts.StockBalance(warehouse).update(deliveries)
 
 
 def _replayed(warehouse: Warehouse, feed_dir: str, table: str) -> DataFrame:

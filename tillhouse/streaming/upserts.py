@@ -1,12 +1,4 @@
-"""Tables that a stream of raw deliveries keeps current.
-
-A delivery may come any time late and must still count, so no watermark could ever release state.
-The state is therefore the stored table itself: each micro-batch reads the rows of the keys it
-touches, merges, and upserts the result. Every merge gives the same table in any order and when it
-is repeated, which makes replayed batches and restarts harmless.
-"""
-
-from collections.abc import Callable, Sequence
+"""The warehouse's live tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,154 +8,125 @@ from tillhouse.model import stock
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators import scd2
 from tillhouse.operators.dedupe import deduplicate
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.union import stack
-from tillhouse.runtime.inline import inline_table
-from tillhouse.runtime.scratch import materialize, temporary_scratch
-from tillhouse.storage.table import Table
-from tillhouse.streaming.landing import run_available
+from tillhouse.runtime.scratch import materialize
+from tillhouse.streaming.live_table import LiveTable, LiveTotals, with_stored
 
-ORDER_PROGRESS = ("status", "ordered_at", "paid_at", "shipped_at", "delivered_at", "cancelled_at")
-CUSTOMER_DETAILS = ("segment", "tier", "address", "city", "is_deleted")
 
+class LatestPayloads(LiveTable):
+    """Each key's last extracted payload. An earlier one never overwrites a later one."""
 
-def upsert_latest(warehouse: Warehouse, deliveries: DataFrame, entity: str) -> DataFrame:
-    """Keep each key's last extracted payload. An earlier one never overwrites a later one."""
-    table = warehouse.table(f"live/{entity}", ["pk"])
+    def __init__(self, warehouse: Warehouse, entity: str):
+        super().__init__(warehouse, entity, ["pk"])
 
-    def merge(batch: DataFrame) -> None:
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.withColumnRenamed("_extracted_at", "extracted_at")
+
+    def merge(self, batch: DataFrame) -> None:
         latest = deduplicate(batch, ["pk"], [F.desc("extracted_at")])
-        if table.exists():
+        if self.table.exists():
             # Of the stored rows only keys and times are read, never the payloads.
-            stored = table.rows_for(batch.select("pk")).selectExpr("pk", "extracted_at AS known_at")
-            compared = latest.join(stored, "pk", "left")
-            latest = compared.where("known_at IS NULL OR extracted_at > known_at").drop("known_at")
-        table.write(latest)
+            stored = self.table.rows_for(batch.select("pk"))
+            compared = latest.join(stored.selectExpr("pk", "extracted_at AS known"), "pk", "left")
+            latest = compared.where("known IS NULL OR extracted_at > known").drop("known")
+        self.table.write(latest)
+
 
-    rows = deliveries.withColumnRenamed("_extracted_at", "extracted_at")
-    return _maintain(warehouse, table, rows, merge)
+class CustomerHistory(LiveTable):
+    """Every customer's versions, with a late change slotted in where it belongs."""
 
+    DETAILS = ("segment", "tier", "address", "city", "is_deleted")
 
-def customer_history(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Keep every customer's versions, slotting a late change in where it belongs."""
-    table = warehouse.table("live/customer_history", ["customer_id", "valid_from"])
-    columns = [*CUSTOMER_DETAILS, "updated_at", "extracted_at"]
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "customer_history", ["customer_id", "valid_from"])
 
-    def merge(batch: DataFrame) -> None:
-        if table.exists():
-            table.write(scd2.timeline_updates(table.read(), materialize(batch), "customer_id"))
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        columns = [*self.DETAILS, "updated_at", "extracted_at"]
+        return self.warehouse.entities["customers"].stage(deliveries, columns)
+
+    def merge(self, batch: DataFrame) -> None:
+        if self.table.exists():
+            versions = scd2.timeline_updates(self.table.read(), materialize(batch), "customer_id")
         else:
-            table.write(scd2.timeline(batch, "customer_id"))
+            versions = scd2.timeline(batch, "customer_id")
+        self.table.write(versions)
 
-    changes = warehouse.entities["customers"].stage(deliveries, columns)
-    return _maintain(warehouse, table, changes, merge).selectExpr(
-        "customer_id", "valid_from", "valid_to", "valid_to IS NULL AS is_current", *CUSTOMER_DETAILS
-    )
+    def read(self) -> DataFrame:
+        validity = ("valid_from", "valid_to", "valid_to IS NULL AS is_current")
+        return self.table.read().selectExpr("customer_id", *validity, *self.DETAILS)
 
 
-def order_lifecycle(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Keep each order's last known status and milestones. A later null erases nothing.
+class OrderLifecycle(LiveTable):
+    """Each order's last known status and milestones. A later null erases nothing.
 
     Each value is stored with the time it was extracted, so that the newest wins field by field.
     """
-    table = warehouse.table("live/order_lifecycle", ["order_id"])
-    orders = warehouse.entities["orders"].stage(deliveries, [*ORDER_PROGRESS, "extracted_at"])
-    known_at = {name: f"{name}_known_at" for name in ORDER_PROGRESS}
-    stamped = orders.selectExpr(
-        "order_id",
-        *ORDER_PROGRESS,
-        *(f"if({name} IS NULL, NULL, extracted_at) AS {at}" for name, at in known_at.items()),
-    )
-    newest = [
-        *(F.max_by(name, at).alias(name) for name, at in known_at.items()),
-        *(F.max(at).alias(at) for at in known_at.values()),
-    ]
-
-    def merge(batch: DataFrame) -> None:
-        table.write(_with_stored(table, batch).groupBy("order_id").agg(*newest))
-
-    total_hours = rounded_hours_between("ordered_at", "delivered_at").alias("total_hours")
-    stored = _maintain(warehouse, table, stamped, merge)
-    return stored.select("order_id", *ORDER_PROGRESS, total_hours)
-
-
-def payment_alerts(
-    warehouse: Warehouse, deliveries: DataFrame, min_flagged: int = 2, max_flagged_pct: float = 5
-) -> DataFrame:
-    """Keep daily counts of payments, with an alert on days when too many of them are flagged."""
-    columns = ["paid_at", "payment_flag", "extracted_at"]
-    payments = warehouse.entities["payments"].stage(deliveries, columns)
-    count, flagged = F.count("payment_id"), F.expr("count_if(payment_flag <> 'valid')")
-    alert = (flagged >= min_flagged) & (flagged * 100 > count * max_flagged_pct)
-    totals = [count.alias("payment_count"), flagged.alias("flagged_count"), alert.alias("alert")]
-    dated = payments.withColumn("paid_date", utc_date("paid_at")).drop("paid_at")
-    days = _maintain_totals(warehouse, "payment_days", dated, "payment_id", ["paid_date"], totals)
-    return days.where("payment_count > 0")
-
-
-def stock_balance(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Keep the stock on hand of every product and store pair."""
-    columns = [*stock.MOVEMENT_COLUMNS, "extracted_at"]
-    movements = warehouse.entities["inventory_movements"].stage(deliveries, columns)
-    totals = [
-        F.sum(stock.signed_quantity()).alias("on_hand"),
-        F.count("movement_id").alias("movements"),
-        F.max("moved_at").alias("last_moved_at"),
-    ]
-    pairs = _maintain_totals(warehouse, "stock", movements, "movement_id", stock.PAIR, totals)
-    return pairs.where("movements > 0")
-
-
-def _maintain(
-    warehouse: Warehouse, table: Table, rows: DataFrame, merge: Callable[[DataFrame], None]
-) -> DataFrame:
-    """Merge every available batch of the stream `rows`, and return the table afterwards."""
-
-    @temporary_scratch()
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge(batch)
-
-    checkpoint = f"{warehouse.root}/checkpoints/{table.name}"
-    run_available({checkpoint: rows.writeStream.foreachBatch(merge_batch)})
-    if not table.exists():
-        merge(inline_table(warehouse.spark, [], rows.schema.toDDL()))
-    return table.read()
-
-
-def _maintain_totals(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    key: str,
-    group: Sequence[str],
-    totals: Sequence[Column],
-) -> DataFrame:
-    """Keep `totals` per `group` over each key's latest row.
-
-    A correction can move a record to another group, so both groups are totalled afresh; one that
-    has lost all its records is stored with a count of zero. The totals are written before the
-    records. A stop in between then leaves the old records, from which the batch is simply redone.
-    """
-    records = warehouse.table(f"live/{name}_records", [key])
-    groups = warehouse.table(f"live/{name}", group)
-
-    def merge(batch: DataFrame) -> None:
-        contenders = materialize(_with_stored(records, batch))
-        winners = deduplicate(contenders, [key], [F.desc("extracted_at")])
-        touched = contenders.select(*group).dropna().distinct()
-        members = [winners.dropna(subset=list(group)), touched]
-        if records.exists():
-            neighbours = lookup(records.read(), touched, group, "left_semi")
-            members.append(neighbours.join(contenders.select(key).distinct(), key, "left_anti"))
-        groups.write(stack(members).groupBy(*group).agg(*totals))
-        records.write(winners)
-
-    return _maintain(warehouse, groups, rows, merge)
-
-
-def _with_stored(table: Table, batch: DataFrame) -> DataFrame:
-    """The batch, parsed only once, together with the stored rows of its keys."""
-    if not table.exists():
-        return batch
-    parsed = materialize(batch)
-    return stack([parsed, table.rows_for(parsed.select(*table.key))])
+
+    PROGRESS = ("status", "ordered_at", "paid_at", "shipped_at", "delivered_at", "cancelled_at")
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "order_lifecycle", ["order_id"])
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        columns = [*self.PROGRESS, "extracted_at"]
+        stamps = [f"nvl2({name}, extracted_at, NULL) AS {name}_known" for name in self.PROGRESS]
+        orders = self.warehouse.entities["orders"].stage(deliveries, columns)
+        return orders.selectExpr("order_id", *self.PROGRESS, *stamps)
+
+    def merge(self, batch: DataFrame) -> None:
+        values = [F.max_by(name, f"{name}_known").alias(name) for name in self.PROGRESS]
+        stamps = [F.max(f"{name}_known").alias(f"{name}_known") for name in self.PROGRESS]
+        self.table.write(with_stored(self.table, batch).groupBy("order_id").agg(*values, *stamps))
+
+    def read(self) -> DataFrame:
+        total_hours = rounded_hours_between("ordered_at", "delivered_at").alias("total_hours")
+        return self.table.read().select("order_id", *self.PROGRESS, total_hours)
+
+
+class PaymentAlerts(LiveTotals):
+    """Daily counts of payments, with an alert on days when too many of them are flagged."""
+
+    def __init__(self, warehouse: Warehouse, min_flagged: int = 2, max_flagged_pct: float = 5):
+        super().__init__(warehouse, "payment_alerts", ["paid_date"], "payment_id")
+        self.min_flagged = min_flagged
+        self.max_flagged_pct = max_flagged_pct
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        columns = ["paid_at", "payment_flag", "extracted_at"]
+        payments = self.warehouse.entities["payments"].stage(deliveries, columns)
+        return payments.withColumn("paid_date", utc_date("paid_at")).drop("paid_at")
+
+    def totals(self) -> list[Column]:
+        count, flagged = F.count("payment_id"), F.expr("count_if(payment_flag <> 'valid')")
+        alert = (flagged >= self.min_flagged) & (flagged * 100 > count * self.max_flagged_pct)
+        return [count.alias("payment_count"), flagged.alias("flagged_count"), alert.alias("alert")]
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("payment_count > 0")
+
+
+class StockBalance(LiveTotals):
+    """The stock on hand of every product and store pair."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "stock_balance", stock.PAIR, "movement_id")
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        columns = [*stock.MOVEMENT_COLUMNS, "extracted_at"]
+        return self.warehouse.entities["inventory_movements"].stage(deliveries, columns)
+
+    def totals(self) -> list[Column]:
+        return [
+            F.sum(stock.signed_quantity()).alias("on_hand"),
+            F.count("movement_id").alias("movements"),
+            F.max("moved_at").alias("last_moved_at"),
+        ]
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("movements > 0")
+
+
+def live_tables(warehouse: Warehouse) -> dict[str, LiveTable]:
+    """Every live table by name, whether or not a stream has filled it yet."""
+    derived = (CustomerHistory, OrderLifecycle, PaymentAlerts, StockBalance)
+    payloads = [LatestPayloads(warehouse, entity) for entity in warehouse.entities]
+    return {live.name: live for live in (*(kind(warehouse) for kind in derived), *payloads)}

@@ -1,30 +1,36 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tillhouse.runtime.concurrency import for_each
 
-_made_in_step: ContextVar[list["_ScratchTable"] | None] = ContextVar("made_in_step", default=None)
+_made_in_step: ContextVar[list[DataFrame] | None] = ContextVar("made_in_step", default=None)
+# The folders that `materialize` made up and created, which are the only ones ever removed.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir` that nothing else uses.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it gets a temporary folder that
+    goes when the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        root = context.getCheckpointDir()
+        root = _folder_of_this_process()
     return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -33,10 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives later joins the true size of the rows to plan with.
     """
-    table = _ScratchTable(rows)
+    folder = scratch_dir(rows.sparkSession, "rows")
+    rows.write.mode("errorifexists").parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _own_folders[stored] = folder
     if (made := _made_in_step.get()) is not None:
-        made.append(table)
-    return table.rows
+        made.append(stored)
+    return stored
 
 
 def materialize_each(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -54,20 +63,30 @@ def materialize_with(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[D
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned. Any other DataFrame is left as it is."""
+    for table in tables:
+        if (own_folder := _own_folders.pop(table, None)) is not None:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(own_folder)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
-def temporary_scratch() -> Iterator[None]:
+def temporary_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving, remove the scratch tables that `materialize` wrote inside the block.
 
-    This is for steps that store their results. A DataFrame that reads those tables stops working.
+    A DataFrame that reads those tables stops working, so the block must store its results: in the
+    warehouse, or with the function that it is given, a `materialize` whose tables outlive it.
     """
-    made: list[_ScratchTable] = []
+    keep = partial(copy_context().run, materialize)
+    made: list[DataFrame] = []
     token = _made_in_step.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_step.reset(token)
-        for table in made:
-            table.remove()
+        discard(*made)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -75,16 +94,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-class _ScratchTable:
-    """Rows in a folder that this object made up and created: the write fails if it existed."""
-
-    def __init__(self, rows: DataFrame):
-        self._spark = rows.sparkSession
-        self._own_folder = scratch_dir(self._spark, "rows")
-        rows.write.mode("errorifexists").parquet(self._own_folder)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._own_folder)
-
-    def remove(self) -> None:
-        context = self._spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(self._own_folder)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+@cache
+def _folder_of_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"

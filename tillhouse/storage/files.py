@@ -36,10 +36,10 @@ class Folder:
         """Write an empty file unless one is there already, and say whether that happened."""
         return self._files.createNewFile(self._child(name))
 
-    def write(self, name: str, text: str = "") -> None:
-        """Write a small text file, or write it again."""
+    def write(self, name: str, content: str | bytes = "") -> None:
+        """Write a small file, or write it again."""
         with closing(self._files.create(self._child(name), True)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def read(self, name: str) -> str:
         """The content of a small text file."""

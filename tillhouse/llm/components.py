@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import stored
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import discard
+from tillhouse.runtime.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,13 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its smallest one and then points every edge at its grandparent. Edges never become more, paths
     halve with each pass, and no task gathers the edges of a node.
     """
-    while True:
-        moved = stored(_pass(edges.select("node", "parent")))
-        if "moved" in edges.columns:
-            discard(edges)
-        edges = moved
-        if edges.where("moved").count() == 0:
-            return edges.selectExpr("node", "parent AS root")
+    edges = materialize(_pass(edges))
+    while edges.where("moved").count():
+        before, edges = edges, materialize(_pass(edges))
+        discard(before)
+    return edges.selectExpr("node", "parent AS root")
 
 
 def _pass(edges: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm import linking
 from tillhouse.llm.arrays import list_array, values_of
 from tillhouse.llm.e8 import LatticeHash
-from tillhouse.llm.tasks import per_row, stored
-from tillhouse.runtime.scratch import temporary_scratch
+from tillhouse.llm.tasks import per_row, workspace
+from tillhouse.runtime.scratch import materialize
 
 # Even a small table is divided into cells, so that it is treated like a large one.
 MOST_CROWDING = 0.1
@@ -53,12 +53,12 @@ def embedding_near_duplicates(
         F.col("vec_id").cast("long").alias("id"),
         F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"),
     ).withColumn("fingerprint", F.when(F.expr(_USABLE), F.expr(_FINGERPRINT)))
-    with temporary_scratch() as keep:
+    with workspace(vectors.sparkSession) as keep:
         nodes = linking.distinct_nodes(rows, content=F.any_value("embedding"))
         crowding = min(cell_size / max(nodes.count(), 1), MOST_CROWDING)
         lattice = LatticeHash.tuned(crowding, threshold, recall, probes, seed)
         cells = per_row(partial(_cells, lattice=lattice), "array<long>", "content")
-        members = stored(nodes.select("node", F.explode(cells).alias("group")))
+        members = materialize(nodes.select("node", F.explode(cells).alias("group")))
         links = linking.link_within_groups(
             members.withColumn("load", F.lit(1 / block_vectors)),
             nodes.selectExpr("node", "copies", "content", "8 * size(content) AS bytes"),

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm import linking
 from tillhouse.llm.arrays import bytes_of, owners, portions, run_starts, string_array
 from tillhouse.llm.corpus import ROW_KEY, documents, originals
-from tillhouse.llm.tasks import Columns, map_batches, per_text, stored
+from tillhouse.llm.tasks import Columns, map_batches, per_text, workspace
 from tillhouse.llm.words import shingles
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import discard, temporary_scratch
+from tillhouse.runtime.scratch import discard, materialize
 
 MAX_DEPTH = 8
 SYMBOL_BYTES = 2
@@ -89,8 +89,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     corpus = documents(docs)
-    with temporary_scratch() as keep:
-        signed = stored(
+    with workspace(docs.sparkSession) as keep:
+        signed = materialize(
             corpus.select(
                 *ROW_KEY,
                 F.col("doc_id").alias("id"),
@@ -101,9 +101,9 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
         nodes = linking.distinct_nodes(
             signed, example=F.min(F.struct(*ROW_KEY)), signature=F.any_value("signature")
         )
-        leaves = stored(_leaves_with_neighbours(nodes, forest))
+        leaves = materialize(_leaves_with_neighbours(nodes, forest))
         wanted = nodes.join(leaves, "node", "semi").select("node", "copies", "example.*")
-        contents = stored(
+        contents = materialize(
             corpus.join(wanted, ROW_KEY)
             .dropDuplicates(ROW_KEY)
             .selectExpr("node", "copies", "text AS content", "octet_length(text) AS bytes")

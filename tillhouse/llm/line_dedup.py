@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_array, list_offsets, ranges, run_starts, struct_array
 from tillhouse.llm.corpus import ROW_KEY, documents, row_id
-from tillhouse.llm.tasks import Columns, map_batches, per_row, per_text, stored
+from tillhouse.llm.tasks import Columns, map_batches, per_row, per_text, workspace
 from tillhouse.operators.joins import with_group_totals
-from tillhouse.runtime.scratch import temporary_scratch
+from tillhouse.runtime.scratch import materialize
 
 _LINES = "n_lines long, lines array<struct<high long, low long, position int>>"
 _VERDICTS = "row_id long, text_crc long, high long, low long, position int, open boolean"
@@ -41,8 +41,8 @@ def line_keep_bitmaps(
     count as one document, and a null id is the smallest.
     """
     split = per_text(partial(_hash_lines, min_chars=min_chars), _LINES, "text")
-    with temporary_scratch() as keep:
-        hashed = stored(documents(docs).select("doc_id", *ROW_KEY, split.alias("split")))
+    with workspace(docs.sparkSession) as keep:
+        hashed = materialize(documents(docs).select("doc_id", *ROW_KEY, split.alias("split")))
         lines = hashed.select(*ROW_KEY, F.inline("split.lines"))
         dropped = (
             _dropped_lines(lines, min_documents, keep_largest_id)
@@ -126,7 +126,7 @@ def _dropped_lines(lines: DataFrame, min_documents: int, keep_largest_id: bool)
     order = ["high", "low", F.desc("row_id") if keep_largest_id else "row_id", "position"]
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     stream = partial(_stream_first_occurrences, min_documents=min_documents)
-    verdicts = stored(map_batches(in_order, stream, _VERDICTS))
+    verdicts = materialize(map_batches(in_order, stream, _VERDICTS))
     settled = with_group_totals(
         verdicts.where("open"),
         ["high", "low"],

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, portions, ranges, run_starts, values_of
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.tasks import BATCH_BYTES, Columns, map_batches, stored
+from tillhouse.llm.tasks import BATCH_BYTES, Columns, map_batches
 from tillhouse.operators.joins import lookup, with_group_totals
+from tillhouse.runtime.scratch import materialize
 
 # Given two lists of rows, the matrix of their similarities.
 Compare = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -29,7 +30,7 @@ _COLUMNS_AT_ONCE = 4096
 def distinct_nodes(rows: DataFrame, **carried: Column) -> DataFrame:
     """Store one numbered `node` per `fingerprint`, with its `copies` and their smallest `id`."""
     totals = {"copies": F.count("*"), "first_id": F.min("id"), **carried}
-    return stored(
+    return materialize(
         rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
         .agg(*(total.alias(name) for name, total in totals.items()))
@@ -75,7 +76,7 @@ def link_within_groups(
     )
     compare = partial(_compare_tiles, prepare=prepare, threshold=threshold)
     schema = "node long, parent long, n_links long, weakest double"
-    return stored(map_batches(tiles, compare, schema, together="tile"))
+    return materialize(map_batches(tiles, compare, schema, together="tile"))
 
 
 def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
     """
     roots = connected_components(links.where("parent < node"))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("degree"))
-    placed = stored(
+    placed = materialize(
         nodes.join(degrees, "node", "left")
         .join(roots, "node", "left")
         .selectExpr(

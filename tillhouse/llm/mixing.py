@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bytes_of
 from tillhouse.llm.corpus import ROW_KEY, documents, originals
-from tillhouse.llm.tasks import per_text, stored
+from tillhouse.llm.tasks import per_text, workspace
 from tillhouse.llm.words import runs
 from tillhouse.operators.ordered import in_order, row_number, running_sum
 from tillhouse.runtime.inline import inline_table
-from tillhouse.runtime.scratch import materialize_with, temporary_scratch
+from tillhouse.runtime.scratch import materialize, materialize_with
 
 RANGE_BITS = 12
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -76,7 +76,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     or weight gets nothing. Repeated rows each count. The result depends on the rows alone, not on
     their order or partitioning.
     """
-    sized = stored(_sized(docs, mix).drop("text", "original"))
+    sized = materialize(_sized(docs, mix).drop("text", "original"))
     columns = ["doc_id", "size", "source_size", "target", "taken", "source", "offset"]
     return _cut(sized, mix).select(*columns)
 
@@ -134,14 +134,14 @@ def _cut(sized: DataFrame, mix: Mix) -> DataFrame:
 
 def _ranges(sized: DataFrame, mix: Mix) -> DataFrame:
     """Each range of keys with the words before it, and its source's size and target."""
-    with temporary_scratch() as keep:
-        ranges = stored(sized.groupBy("stretch").agg(F.sum("size").alias("size")))
+    with workspace(sized.sparkSession) as keep:
+        ranges = materialize(sized.groupBy("stretch").agg(F.sum("size").alias("size")))
         sources = ranges.groupBy("stretch.source").agg(F.sum("size").alias("source_size"))
         # A source has at most 2 ** RANGE_BITS rows here.
         in_source = Window.partitionBy("stretch.source").orderBy("stretch.range")
         return keep(
             ranges.select("stretch", _size_before(in_source).alias("range_offset"))
-            .join(_targets(stored(sources), mix), F.expr("stretch.source <=> source"))
+            .join(_targets(materialize(sources), mix), F.expr("stretch.source <=> source"))
             .drop("source")
         )
 

@@ -1,14 +1,25 @@
 """The ready-made corpus queries, each a function of a session and a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.embedding_dedup import embedding_near_duplicates
 from tillhouse.llm.jaccard_join import jaccard_join
+from tillhouse.llm.language_id import fit_language_identifier, identify_languages
 from tillhouse.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from tillhouse.llm.mixing import Mix, plan_mix, weights_in_turn
+from tillhouse.llm.substring_dedup import remove_repeated_substrings
+from tillhouse.llm.token_counts import count_tokens, paragraphs
+from tillhouse.llm.token_shards import TokenShards, write_token_shards
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tillhouse.runtime.scratch import scratch_dir
 
 TRAINING_MIX = Mix(weights_in_turn((5, 2, 1)), budget=1.5, max_epochs=2)
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+# Unlike the training tokenizer, this one drops no white space, so every character is counted.
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def embedding_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -21,6 +32,24 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, corpus_dir, "documents"), TRAINING_MIX)
 
 
+def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and where."""
+    docs, items = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items)
+
+
+def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much of each document repeats for 200 bytes or more, and the digest of the rest."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return remove_repeated_substrings(docs, min_bytes=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and the digest of the text that is left."""
     docs = read_table(spark, corpus_dir, "documents")
@@ -28,11 +57,54 @@ def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth are held out for testing."""
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, folds=5)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
 def ngram_jaccard_join(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's class and links at a Jaccard similarity of 0.8 on five words in a row."""
     return jaccard_join(read_table(spark, corpus_dir, "documents"))
 
 
+def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The tokens of each document and of each of its paragraphs."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return count_tokens(docs, COUNTING_TOKENIZER, paragraphs())
+
+
+def token_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all documents as token shards, and list what the files hold."""
+    return shard_contents(write_training_shards(read_table(spark, corpus_dir, "documents")))
+
+
+def language_id(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The language of each document. A quarter of them is held out for testing."""
+    docs = read_table(spark, corpus_dir, "documents")
+    held_out = _in_fold(2, folds=4)
+    found = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One table of the corpus."""
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
+
+
+def write_training_shards(docs: DataFrame, folder: str | None = None) -> TokenShards:
+    """Encode documents for training, by default into a new folder in the shared scratch space."""
+    folder = folder or scratch_dir(docs.sparkSession, "tokens")
+    return write_token_shards(docs, folder, TRAINING_TOKENIZER, END_OF_DOCUMENT)
+
+
+def shard_contents(shards: TokenShards) -> DataFrame:
+    """Each document's place, length and checksum, as read back from the files."""
+    return shards.documents(ids_crc32=F.crc32("ids"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """A split by id that any other tool can reproduce. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

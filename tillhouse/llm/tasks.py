@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import DataType
 
 from tillhouse.functions.columns import ColumnOrName
 from tillhouse.llm.arrays import bytes_of, portions, run_starts
-from tillhouse.runtime.scratch import materialize, scratch_dir
+from tillhouse.runtime.scratch import scratch_dir, temporary_scratch
 from tillhouse.storage.files import Folder
 
 # The text that is worked on at once. Its working arrays take some 30 times as much memory.
@@ -28,18 +29,19 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 _have_library: WeakSet[SparkContext] = WeakSet()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`materialize`, and free the shuffle files behind the table as soon as it is written.
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """`temporary_scratch` in which the shuffle files of each step go as soon as it is stored.
 
     Otherwise the shuffles of all steps of an operator would lie on the executors' disks together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        with temporary_scratch() as keep:
+            yield keep
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def per_row(function: Callable[..., pa.Array], result: str, *inputs: ColumnOrName) -> Column:

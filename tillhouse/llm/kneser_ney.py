@@ -6,7 +6,9 @@ the word. Its prefixes are thus its lower orders, and all but its first characte
 """
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,13 +59,16 @@ class CharacterGrams:
         spelled = self.distinct.view(f"<U{self.distinct.shape[1]}").ravel()
         return pa.array(spelled, pa.string()), np.bincount(self.codes, uses).astype(np.int64)
 
+    @cached_property
     def lengths(self) -> np.ndarray:
-        """How many characters are predicted in each text."""
-        return sums(np.diff(self.offsets)[self.words.codes], self.words.offsets)
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its n-grams of a value per distinct n-gram."""
-        return sums(sums(values[self.codes], self.offsets)[self.words.codes], self.words.offsets)
+        """How many characters are predicted in each text, or 1 if none."""
+        return np.maximum(sums(np.diff(self.offsets)[self.words.codes], self.words.offsets), 1)
+
+    def cross_entropies(self, models: Sequence["CharacterModel"]) -> np.ndarray:
+        """The bits per character of each text under each model."""
+        per_word = (sums(model.bits(self.distinct)[self.codes], self.offsets) for model in models)
+        per_text = [sums(bits[self.words.codes], self.words.offsets) for bits in per_word]
+        return np.column_stack(per_text) / self.lengths[:, None]
 
 
 def discounted_shares(counts: DataFrame, model: list[str]) -> DataFrame:

@@ -7,17 +7,20 @@ import pytest
 
 from tests import feeds
 from tillhouse.model.warehouse import Warehouse
-from tillhouse.operators.ordered import TASK_BYTES_SETTING
+from tillhouse.operators.ordered import GROUP_ROWS_SETTING
 from tillhouse.runtime.inline import inline_table
 from tillhouse.runtime.session import build_session
 
+# The tests run thousands of tiny jobs, on which the optimising compiler's work never pays off.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A half-hour offset with summer time exposes anything that leans on the session's zone.
@@ -30,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 1)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,5 +72,5 @@ def configure(spark):
 
 @pytest.fixture
 def slicing(configure):
-    """Makes `in_order` treat even the smallest input as too large for one task."""
-    configure({TASK_BYTES_SETTING: "0"})
+    """Makes `in_order` treat even a small group as too large for one task."""
+    configure({GROUP_ROWS_SETTING: "16"})

@@ -9,11 +9,12 @@ from tests.comparison import assert_rows
 from tests.feeds import at
 from tillhouse.operators import joins
 from tillhouse.operators.dedupe import deduplicate
+from tillhouse.runtime.inline import inline_table
 
 
-@pytest.mark.parametrize("indexed_keys", [joins.MAX_INDEXED_KEYS, 1])
-def test_asof_join_agrees_with_binary_search(table, monkeypatch, indexed_keys):
-    monkeypatch.setattr(joins, "MAX_INDEXED_KEYS", indexed_keys)
+@pytest.mark.parametrize("fan_out", [joins.FAN_OUT, 5])
+def test_asof_join_agrees_with_binary_search(table, monkeypatch, fan_out):
+    monkeypatch.setattr(joins, "FAN_OUT", fan_out)
     rng = random.Random(2)
 
     def moment(seconds):
@@ -46,6 +47,26 @@ def test_asof_join_agrees_with_binary_search(table, monkeypatch, indexed_keys):
     assert_rows(joined.select("key", "at", "version"), matched)
 
 
+def test_a_burst_of_versions_leaves_each_fact_few_candidates(spark):
+    old, burst = [0, 10**6, 10**7], range(10**9, 10**9 + 5_000)
+    starts = [*old, *burst]
+    rows = [("P", start, end) for start, end in zip(starts, [*starts[1:], None])]
+    versions = inline_table(spark, rows, "key string, version long, next long").selectExpr(
+        "key", "version", "timestamp(version) AS valid_from", "timestamp(next) AS valid_to"
+    )
+    timeline = joins.Timeline(versions, "key")
+    assert len(timeline.levels) == 3
+    for level in timeline.levels:
+        candidates = level.groupBy("key", F.expr(f"_number DIV {joins.FAN_OUT}")).count()
+        assert candidates.agg(F.max("count")).first()[0] <= joins.FAN_OUT
+
+    facts = spark.range(burst.start - 2, burst.stop + 2)
+    facts = facts.selectExpr("id", "'P' AS key", "timestamp(id) AS at")
+    expected = f"if(id < {burst.start}, {old[-1]}, least(id, {burst[-1]}))"
+    right = timeline.join(facts, "at").selectExpr("count(*)", f"count_if(version = {expected})")
+    assert_rows(right, [(5_004, 5_004)])
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure):
     configure(
         {

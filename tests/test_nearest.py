@@ -26,7 +26,7 @@ def scatter(rng, count):
     return cluster + [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(count // 10)]
 
 
-@pytest.mark.parametrize("few_sites", [1000, 12], ids=["measured directly", "narrowed by grid"])
+@pytest.mark.parametrize("few_sites", [1000, 12], ids=["coarse grid", "fine grid"])
 def test_nearest_site_agrees_with_brute_force(table, few_sites):
     rng = random.Random(4)
     sites = scatter(rng, 150)
@@ -46,6 +46,13 @@ def test_nearest_site_agrees_with_brute_force(table, few_sites):
     assert_rows(found.select("point", "distance_mi", "site"), expected)
 
 
+def test_sites_on_a_ring_around_the_points_cannot_be_narrowed_and_are_all_measured(table):
+    ring = [(n, 80.0 + (n == 777) * 1e-4, n * 0.18 - 180) for n in range(2_000)]
+    points = [(n, 90 - n * 1e-9, 0.0) for n in range(3)]
+    found = nearest_site(table(POINTS, *points), table(SITES, *ring), "site")
+    assert_rows(found.select("point", "site"), [(n, 777) for n in range(3)])
+
+
 def test_without_a_located_site_there_are_no_rows(table):
     points, sites = table(POINTS, (1, 0.0, 0.0)), table(SITES, (1, None, 0.0))
     assert nearest_site(points, sites, "site").isEmpty()

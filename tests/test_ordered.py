@@ -69,6 +69,12 @@ def test_groups_of_ordinary_size_are_not_cut(spark, slicing):
     assert not in_order(rows, ["key"], ["id"])._sliced
 
 
+def test_only_oversized_groups_are_stored(spark, slicing):
+    rows = spark.range(5_000).selectExpr("if(id < 300, NULL, id) AS key", "id")
+    stored = in_order(rows, ["key"], ["id"]).rows().inputFiles()
+    assert spark.read.parquet(*stored).count() == 300
+
+
 def test_ties_share_a_rank_across_slices(skewed, slicing):
     expected = skewed.select("*", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))))
     assert_rows(with_rank(skewed, ["key"], "value", "rank"), rows_of(expected))

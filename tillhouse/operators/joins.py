@@ -1,17 +1,17 @@
 """Joins from facts to dimensions that hold up when a few keys carry most of the rows."""
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
+from tillhouse.operators.ordered import in_order, row_number
+from tillhouse.runtime.scratch import discard, materialize
 
-# A key with more versions than this has its time line divided into periods for an as-of join.
-LONG_HISTORY = 32
-VERSIONS_PER_PERIOD = 4
-MAX_PERIODS = 2**18
-MAX_INDEXED_KEYS = 50_000
+# An as-of join compares a fact with at most so many periods at a time.
+FAN_OUT = 64
 
 
 def lookup(
@@ -40,43 +40,53 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup(grouped, summary, "_group").drop("_group")
 
 
-def asof_join(
-    facts: DataFrame, versions: DataFrame, key: str, at: str, how: str = "left"
-) -> DataFrame:
-    """Join each fact to the version of its `key` that was valid at its timestamp `at`.
+class Timeline:
+    """Versions, computed once and stored, in which facts can look up what was valid at their time.
 
-    A version is valid from `valid_from` up to, not including, `valid_to`; a null bound is open. As
-    long as a key's versions do not overlap, no fact is repeated. The facts gain the version's other
-    columns.
+    A version is valid from `valid_from` up to, not including, `valid_to`; a null bound is open. A
+    key's versions must not overlap.
 
-    Joining on the key alone compares every fact with every version of its key. The time line of a
-    key with a long history is therefore divided into periods of a few versions each, and the period
-    joins too. That also spreads such a key's facts over many tasks.
+    Joining on the key alone would compare every fact with every version of its key. Each `FAN_OUT`
+    versions in a row therefore make a period, as many periods a longer one, and so on. A fact
+    descends through these `levels` with one join each, however the versions are spread over time.
+    Only long histories have rows in the upper levels, so those are small.
     """
-    index = F.broadcast(_index_long_histories(versions, key))
-    starts, ends = F.unix_micros("valid_from"), F.unix_micros("valid_to")
-    periods = F.sequence(_period(starts), _period(F.coalesce(ends, F.col("_last"))))
-    index_columns = ("_first", "_last", "_width")
-    candidates = (
-        versions.join(index, key, "left")
-        .withColumn("_version_period", F.explode(periods))
-        .withColumnRenamed(key, "_version_key")
-        .drop(*index_columns)
-    )
-    moment = column(at)
-    placed = (
-        facts.join(index, key, "left")
-        .withColumn("_period", _period(F.unix_micros(moment)))
-        .drop(*index_columns)
-    )
-    matches = (
-        (column(key) == F.col("_version_key"))
-        & (F.col("_period") == F.col("_version_period"))
-        & (moment >= F.coalesce("valid_from", moment))
-        & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
-    )
-    joined = placed.join(candidates, matches, how)
-    return joined.drop("_period", "_version_period", "_version_key", "valid_from", "valid_to")
+
+    def __init__(self, versions: DataFrame, key: str):
+        self._key = key
+        stored = materialize(versions)
+        (longest,) = stored.groupBy(column(key)).count().agg(F.max("count")).first()
+        spans = list(takewhile(lambda span: span < (longest or 0), (FAN_OUT**n for n in count(1))))
+        numbered = _numbered(stored, key) if spans else stored.withColumn("_number", F.lit(0))
+        self.levels = [*(_periods(numbered, key, span) for span in reversed(spans)), numbered]
+
+    def join(self, facts: DataFrame, at: str, how: str = "left") -> DataFrame:
+        """The facts with the other columns of the version that was valid at their time `at`."""
+        *periods, versions = self.levels
+        facts = facts.withColumn("_period", F.lit(0))
+        for level in periods:
+            facts = self._descend(facts, level, column(at), "left")
+        return self._descend(facts, versions, column(at), how).drop("_period")
+
+    def _descend(self, facts: DataFrame, level: DataFrame, moment: Column, how: str) -> DataFrame:
+        matches = (
+            (column(self._key) == F.col("_key"))
+            & F.expr(f"_period = _number DIV {FAN_OUT}")
+            & (moment >= F.coalesce("valid_from", moment))
+            & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
+        )
+        return (
+            facts.join(level.withColumnRenamed(self._key, "_key"), matches, how)
+            .withColumn("_period", F.coalesce("_number", F.lit(0)))
+            .drop("_key", "_number", "valid_from", "valid_to")
+        )
+
+
+def asof_join(
+    facts: DataFrame, versions: DataFrame, key: str, at: str, how: str = "left"
+) -> DataFrame:
+    """Join each fact to the version of its `key` that was valid at `at`; see `Timeline`."""
+    return Timeline(versions, key).join(facts, at, how)
 
 
 def _hashed(rows: DataFrame, key_types: dict[str, str]) -> DataFrame:
@@ -89,29 +99,20 @@ def _hashed(rows: DataFrame, key_types: dict[str, str]) -> DataFrame:
     return rows.withColumn("_hash", F.hash(*values))
 
 
-def _index_long_histories(versions: DataFrame, key: str) -> DataFrame:
-    """The time span and period width of the keys with the most versions.
+def _numbered(stored: DataFrame, key: str) -> DataFrame:
+    """Replace the stored versions by the same with their `_number` in time, from 0."""
+    in_time = in_order(stored, [key], ["valid_from", F.isnull("valid_to"), "valid_to"])
+    counted = in_time.add(_number=row_number()).rows()
+    numbered = materialize(counted.withColumn("_number", F.col("_number") - 1))
+    discard(stored)
+    return numbered
 
-    The span leaves out a key's first and last version, whose times are often placeholders such as
-    1970. The limit bounds the broadcast; a key beyond it has one period and still joins exactly.
-    """
-    periods = F.least(F.col("_versions") / VERSIONS_PER_PERIOD, F.lit(MAX_PERIODS))
-    width = F.floor(F.abs(F.col("_last") - F.col("_first")) / periods) + 1
+
+def _periods(versions: DataFrame, key: str, span: int) -> DataFrame:
+    """The periods of `span` versions but for the first, to which all other facts fall."""
     return (
-        versions.groupBy(key)
-        .agg(
-            F.count("*").alias("_versions"),
-            F.expr("min(unix_micros(valid_to)) AS _first"),
-            F.expr("max(unix_micros(valid_from)) FILTER (WHERE valid_to IS NOT NULL) AS _last"),
-        )
-        .where(F.col("_versions") > LONG_HISTORY)
-        .orderBy(F.desc("_versions"), key)
-        .limit(MAX_INDEXED_KEYS)
-        .select(key, "_first", "_last", width.alias("_width"))
+        versions.where(F.col("_number") >= span)
+        .groupBy(column(key), F.expr(f"_number DIV {span} AS _period"))
+        .agg(F.min_by("valid_from", "_number"), F.max_by("valid_to", "_number"))
+        .toDF(key, "_number", "valid_from", "valid_to")
     )
-
-
-def _period(micros: Column) -> Column:
-    """The period of an indexed key in which a time falls, the outer two being open; else 0."""
-    inside = F.greatest(F.least(micros, F.col("_last")), F.col("_first"))
-    return F.coalesce(F.floor((inside - F.col("_first")) / F.col("_width")), F.lit(0))

@@ -2,82 +2,76 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
 from tillhouse.functions.geo import EARTH_RADIUS_MILES, haversine_distance, is_located
 from tillhouse.operators.joins import lookup, with_group_totals
-from tillhouse.runtime.inline import inline_table
-from tillhouse.runtime.scratch import materialize
+from tillhouse.operators.union import stack
+from tillhouse.runtime.scratch import materialize, temporary_scratch
 
-# Up to this many candidates, measuring the distance to each is cheaper than narrowing them down.
-FEW_SITES = 64
-# Each level cuts a cell into 4 by 4. Cells of the last one are about 40 metres across.
-GRID_LEVELS = 10
+# A cell with so few candidate sites, or so few points, is measured out and not divided again.
+FEW = 16
+# Each level cuts a cell into 4 by 4. At this one, doubles can tell no places in a cell apart.
+_INDIVISIBLE = 27
+_PARTS = """transform(sequence(0, 15), n ->
+    struct(_cell.row * 4 + n DIV 4 AS row, _cell.col * 4 + n % 4 AS col))"""
 
 
-def nearest_site(
-    points: DataFrame, sites: DataFrame, site_id: str, few_sites: int = FEW_SITES
-) -> DataFrame:
+def nearest_site(points: DataFrame, sites: DataFrame, site_id: str, few: int = FEW) -> DataFrame:
     """Add the nearest site's id and `distance_mi` to each point, however far away it is.
 
     Both tables have `lat` and `lon` in degrees; rows that are not on the globe are left out. Of
     equally near sites the one with the smallest id wins.
+
+    A grid over the points is refined cell by cell, and each cell keeps the sites that can be
+    nearest somewhere in it. Points meet these as rows of a join once either are `few`.
     """
     points = points.where(is_located("lat", "lon"))
-    places = (
+    candidates = (
         sites.where(is_located("lat", "lon"))
         .groupBy("lat", "lon")
         .agg(F.min(column(site_id)).alias("id"))
+        .select(_cell(0).alias("_cell"), F.struct("lat", "lon", "id").alias("_site"))
     )
-    first_places = places.take(few_sites + 1)
-    if len(first_places) <= few_sites:
-        with_candidates = points.withColumn("_sites", _as_constant(places, first_places))
-    else:
-        with_candidates = _with_nearby_sites(materialize(points), places, few_sites)
-
-    def measured(site: Column) -> Column:
-        distance = haversine_distance("lat", "lon", site["lat"], site["lon"])
-        return F.struct(distance.alias("distance_mi"), site["id"].alias(site_id))
-
-    with_best = with_candidates.withColumn("_best", F.array_min(F.transform("_sites", measured)))
-    best_if_any = F.inline(F.array_compact(F.array("_best")))
-    return with_best.select(*map(column, points.columns), best_if_any)
-
-
-def _as_constant(places: DataFrame, rows: list[Row]) -> Column:
-    table = inline_table(places.sparkSession, rows, places.schema.toDDL())
-    return table.agg(F.collect_list(F.struct("lat", "lon", "id"))).scalar()
-
-
-def _with_nearby_sites(points: DataFrame, places: DataFrame, few_sites: int) -> DataFrame:
-    """Refine a grid over the points until few sites can be nearest to anything in a cell."""
-    candidates = places.select(_cell(0).alias("_cell"), F.struct("lat", "lon", "id").alias("_site"))
-    for level in range(1, GRID_LEVELS + 1):
-        candidates = materialize(_narrowed(candidates, points, level))
-        if candidates.groupBy("_cell").count().where(F.col("count") > few_sites).isEmpty():
-            break
-    per_cell = candidates.groupBy("_cell").agg(F.collect_list("_site").alias("_sites"))
-    return lookup(points.withColumn("_cell", _cell(level)), per_cell, "_cell", "inner")
-
-
-def _narrowed(candidates: DataFrame, points: DataFrame, level: int) -> DataFrame:
+    distance = haversine_distance("lat", "lon", F.col("_site.lat"), F.col("_site.lon"))
+    best = F.min(F.struct(distance.alias("distance_mi"), F.col("_site.id").alias(site_id)))
+    with temporary_scratch() as keep:
+        places = materialize(points.select("lat", "lon").distinct())
+        pairs = []
+        for level in range(1, _INDIVISIBLE + 1):
+            in_cells = places.withColumn("_cell", _cell(level))
+            narrowed = materialize(_narrowed(candidates, in_cells, level))
+            counted = with_group_totals(narrowed, ["_cell"], _sites=F.count("*"))
+            is_settled = (F.least("_sites", "_points") <= few) | F.lit(level == _INDIVISIBLE)
+            pairs.append(lookup(in_cells, counted.where(is_settled), "_cell", "inner"))
+            candidates = counted.where(~is_settled)
+            if candidates.isEmpty():
+                break
+        nearest = keep(stack(pairs).groupBy("lat", "lon").agg(best.alias("_best")))
+    found = lookup(points, nearest, ["lat", "lon"], "inner")
+    return found.select(*map(column, points.columns), "_best.*")
+
+
+def _narrowed(candidates: DataFrame, places: DataFrame, level: int) -> DataFrame:
     """The candidates of the cells of a level that hold points, picked from those of their parents.
 
     A site can only be nearest somewhere in a cell if it is no further from the centre than the
     centre's own nearest site plus the cell's diameter.
     """
     size = _cell_degrees(level)
-    diameter = math.radians(size) * math.sqrt(2) * EARTH_RADIUS_MILES
+    # The small addition outweighs any rounding error in the distances.
+    diameter = math.radians(size) * math.sqrt(2) * EARTH_RADIUS_MILES + 1e-3
     centre = ((F.col("_cell.row") + 0.5) * size - 90, (F.col("_cell.col") + 0.5) * size - 180)
     distance = haversine_distance(*centre, F.col("_site.lat"), F.col("_site.lon"))
-    cells = points.select(_cell(level - 1), _cell(level)).toDF("_parent", "_cell").distinct()
-    inherited = lookup(candidates.withColumnRenamed("_cell", "_parent"), cells, "_parent", "inner")
+    cells = places.groupBy("_cell").agg(F.count("*").alias("_points"))
+    divided = candidates.selectExpr(f"explode({_PARTS}) AS _cell", "_site")
+    inherited = lookup(divided, cells, "_cell", "inner")
     return (
         with_group_totals(inherited, ["_cell"], _least=F.min(distance))
         .where(distance <= F.col("_least") + diameter)
-        .select("_cell", "_site")
+        .select("_cell", "_site", "_points")
     )
 
 

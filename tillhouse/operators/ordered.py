@@ -17,13 +17,14 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.arithmetic import or_zero, safe_add
 from tillhouse.functions.columns import ColumnOrName, column
-from tillhouse.runtime.scratch import estimated_bytes, materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import parallelism
 
-# An input no larger than what one scan task reads is small enough for a task, however it is keyed.
-TASK_BYTES_SETTING = "spark.tillhouse.ordered.taskBytes"
-DEFAULT_TASK_BYTES = 128 * 1024 * 1024
+# A group with more rows than this is not left to one task.
+GROUP_ROWS_SETTING = "spark.tillhouse.ordered.groupRows"
+DEFAULT_GROUP_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 64
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -119,18 +120,22 @@ class OrderedGroups:
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
     """Group `rows` by `keys` (none: one group) and sort by `order`, ascending with nulls first.
 
-    An input too large for one task is written to scratch space and sampled for oversized groups,
-    so the call runs Spark jobs. Rows that tie in `order` follow each other in no defined order.
+    The call runs a Spark job that counts a sample of the keys. Only the groups that prove oversized
+    are written to scratch space and cut. Rows that tie in `order` follow in no defined order.
     """
     keys, order = tuple(keys), tuple(map(column, order))
-    if not _fits_one_task(rows):
-        # Stored ids stay the same when a task is retried, and let a cut fall among equal rows.
-        rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-        order += (F.col("_tie"),)
-        place = F.struct(_as_tuple(keys).alias("group"), _as_tuple(order).alias("position"))
-        if not _fits_one_task(rows) and (cuts := _sample_cuts(rows, place)):
-            return OrderedGroups(_with_slice(rows, place, cuts), keys, order, True)
-    return OrderedGroups(rows, keys, order, False)
+    group = _as_tuple(keys)
+    if not (oversized := _oversized_groups(rows, group)):
+        return OrderedGroups(rows, keys, order, False)
+    is_oversized = F.array_contains(_from_json(oversized, like=group, of=rows), group)
+    # Stored ids stay the same when a task is retried, and let a cut fall among equal rows.
+    large = rows.where(is_oversized).withColumn("_tie", F.monotonically_increasing_id())
+    large = materialize(large)
+    order += (F.col("_tie"),)
+    place = F.struct(group.alias("group"), _as_tuple(order).alias("position"))
+    sliced = _with_slice(large, place, _sample_cuts(large, place))
+    together = sliced.unionByName(rows.where(~is_oversized), allowMissingColumns=True)
+    return OrderedGroups(together, keys, order, True)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], highest_first: str, name: str) -> DataFrame:
@@ -169,9 +174,22 @@ def _as_tuple(values: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(column(v).alias(f"c{i}") for i, v in enumerate(values or [F.lit(0)])))
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    limit = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    return estimated_bytes(rows) <= limit
+def _from_json(texts: list[str], like: Column, of: DataFrame) -> Column:
+    """A constant array of values of the same type as an expression."""
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(of.select(like).schema[0].dataType))
+
+
+def _oversized_groups(rows: DataFrame, group: Column) -> list[str]:
+    """The keys, as JSON, of the groups that a sample shows to have too many rows.
+
+    There is at most one per task, as any further group is smaller than a task's share anyway.
+    """
+    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    fraction = min(SAMPLES_PER_SLICE / limit, 1.0)
+    sizes = rows.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
+    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    keys = largest.limit(parallelism(rows.sparkSession)).select(F.to_json("group", _EXACT_JSON))
+    return [key for (key,) in keys.collect()]
 
 
 def _sample_cuts(rows: DataFrame, place: Column) -> list[str]:
@@ -189,15 +207,14 @@ def _sample_cuts(rows: DataFrame, place: Column) -> list[str]:
         .sample(fraction=sample_size / row_count, seed=0)
         .withColumn("number", F.row_number().over(within_group))
         .where(F.col("number") % max(2, sample_size // tasks) == 0)
-        .select(F.to_json("place", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
+        .select(F.to_json("place", _EXACT_JSON))
     )
     return [cut for (cut,) in cuts.take(tasks)]
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:
     """Add `_slice`: the number of cuts at or before a row, or null if its group has no cut."""
-    cut_type = ArrayType(rows.select(place).schema[0].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
+    sorted_cuts = F.sort_array(_from_json(cuts, like=place, of=rows))
     found = F.col("_slice")
     rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):

@@ -30,6 +30,7 @@ COLUMNS = {
         "line_no": "int32",
         "line_text": "string",
     },
+    "franchise_feed": {"delivery_id": "int64", "entity": "string", **_ENVELOPE},
     "pages": {"page_id": "int64", "url": "string"},
 }
 

@@ -21,6 +21,7 @@ from tillhouse.sources.payloads import Field, read_fields
 WRITTEN_VALUES = (
     *map(json.dumps, feeds.ODD_VALUES),
     *("1.50", "1e2", "1E+999", "12345678.90", "12.34499999999999999999", "9999999999.995"),
+    *("12345678.904999999999999", "-0", "-0.0"),
     *("1234567890" * 3, '"1.50"', '"007"', '"5\\n"', '"=a=\\"b\\\\"', '{"x": 1.50}'),
 )
 
@@ -59,7 +60,7 @@ def test_text_money_and_time_agree_with_brute_force(table):
 @pytest.mark.parametrize(
     "kind, readable",
     [
-        (kinds.INT, {"0": 0, "-1": -1, '"7"': 7, '"007"': 7, "2147483647": 2**31 - 1}),
+        (kinds.INT, {"0": 0, "-0": 0, "-1": -1, '"7"': 7, '"007"': 7, "2147483647": 2**31 - 1}),
         (kinds.BOOL, {"true": True, '"true"': True}),
         (kinds.DATE, {'"2024-02-29"': date(2024, 2, 29)}),
     ],
@@ -71,6 +72,7 @@ def test_only_the_stated_forms_are_readable(table, kind, readable):
 
 def test_a_payload_that_is_not_one_complete_object_has_no_fields(table):
     broken = [*feeds.BROKEN_PAYLOADS, '[{"id": "X"}]', '{"id": "X"}}', '{"id": "X"},{"id": "Y"}']
+    broken += ['{"id": "X"}],"x":[1', '{"id": "X"},"x":{}', '{"id": "X"},"":{}', '{"id": "X"}}}']
     rows = table("raw_data string", *((text,) for text in [*broken, '{"id": "X", "n": NaN}', None]))
     assert read_fields(rows, [Field("id", "id")], []).dropna().isEmpty()
 

@@ -41,10 +41,15 @@ INT = Kind("int", "int", r"-?\d+")
 BOOL = Kind("bool", "boolean", "true|false")
 MONEY = Kind("money", "decimal(12,2)", _NUMBER)
 PCT = Kind("pct", "decimal(10,4)", _NUMBER)
+FRACTION = Kind("fraction", "decimal(5,4)", _NUMBER)
 DEGREES = Kind("degrees", "double", _NUMBER)
 TIME = Kind("time", "timestamp", _DAY + r"T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)")
 DATE = Kind("date", "date", _DAY)
 
-# Roomy kinds for fields that nobody has declared. Leading zeros mark an id, not a number.
+# Kinds for fields that nobody has declared. They take only what they can hold without rounding,
+# and leading zeros mark an id, not a number.
 WHOLE_NUMBER = Kind("whole_number", "bigint", r"-?(?:0|[1-9]\d*)")
-NUMBER = Kind("number", "decimal(38,9)", _NUMBER)
+NUMBER = Kind(
+    "number", "decimal(38,18)", r"-?(?:0|[1-9]\d*)(?:\.\d{1,18}+0*|(?:\.\d{1,9})?[eE][+-]?0?\d)?"
+)
+EXACT_TIME = Kind("time", "timestamp", TIME.pattern.replace(r"\.\d+", r"\.\d{1,6}+0*"))

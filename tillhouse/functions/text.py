@@ -25,3 +25,8 @@ def slug_name(text: str) -> str:
     for pattern, replacement in SLUG_RULES:
         slug = re.sub(pattern, replacement, slug)
     return slug
+
+
+def snake_case(name: str) -> str:
+    """A camelCase name, or any other text, as a slug with an underscore between its words."""
+    return slug_name(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name))

@@ -27,11 +27,22 @@ from tillhouse.operators.ordered import (
 from tillhouse.operators.union import stack
 
 
+def arrival(changes: DataFrame, time: str = "extracted_at") -> list[str]:
+    """The columns that order changes as they arrived. Where they have a `delivery_id`, it breaks
+    ties; elsewhere changes of a key that arrive together are copies."""
+    return [time, *{"delivery_id"} & set(changes.columns)]
+
+
+def last_arrivals(changes: DataFrame, key: str, time: str = "extracted_at") -> DataFrame:
+    """The change of each key that arrived last."""
+    return deduplicate(changes, [key], [F.desc(name) for name in arrival(changes, time)])
+
+
 def snapshot(changes: DataFrame, key: str) -> DataFrame:
     """One version per change that is newer than everything that arrived before it."""
     dated = changes.where("updated_at IS NOT NULL").withColumn("valid_from", F.col("updated_at"))
     return (
-        in_order(dated, [key], ["extracted_at"])
+        in_order(dated, [key], arrival(changes))
         .add(_newest_known=max_before("updated_at"))
         .where("_newest_known IS NULL OR updated_at > _newest_known")
         .add(valid_to=following("updated_at"))
@@ -45,7 +56,7 @@ def snapshot_updates(history: DataFrame, changes: DataFrame, key: str) -> DataFr
 
     `history` needs to hold only the changed keys. Applying the same changes again yields nothing.
     """
-    stored_columns = [column(name) for name in changes.columns if name != "extracted_at"]
+    stored_columns = [column(name) for name in changes.columns if name not in arrival(changes)]
     open_versions = history.where("valid_to IS NULL").select(*stored_columns)
     # Stored versions get a null arrival time, which sorts them before the new changes.
     versions = snapshot(stack([changes, open_versions]), key)

@@ -24,7 +24,7 @@ class Entity:
 
     `id_column` names its primary key once staged, and `key_field` is the payload field in which
     the source sends that key. `columns` make up its staging view. `extras`, and the id as the
-    payload states it, are read on request.
+    payload states it, are read on request. The marts show `mart_extras` after their usual columns.
     """
 
     name: str
@@ -33,6 +33,7 @@ class Entity:
     columns: tuple[Field | Derived, ...]
     extras: tuple[Field, ...] = ()
     stated_id: Field = Field("id", "source_id")
+    mart_extras: tuple[str, ...] = ()
 
     @property
     def fields(self) -> dict[str, Field]:
@@ -56,9 +57,13 @@ class Entity:
         return list(dict.fromkeys([self.key_field, "id", self.key_field.removesuffix("_id")]))
 
     def stage(self, deliveries: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """Type raw rows: the id and `columns`, by default those of the staging view."""
+        """Type raw rows: the id and `columns`, by default those of the staging view.
+
+        The `delivery_id` of a log that has one may be among the columns.
+        """
         wanted = list(columns or self.view_columns)
-        if unknown := set(wanted) - set(self.all_columns):
+        numbering = {"delivery_id"} & set(wanted)
+        if unknown := set(wanted) - set(self.all_columns) - numbering:
             raise ValueError(f"{self.name} have no column {', '.join(sorted(unknown))}")
         derived = {
             spec.column: spec
@@ -67,7 +72,7 @@ class Entity:
         }
         needed = {*wanted, *(name for spec in derived.values() for name in spec.needs)}
         fields = [field for name, field in self.fields.items() if name in needed]
-        envelope = [f"pk AS {self.id_column}", "_extracted_at AS extracted_at"]
+        envelope = [f"pk AS {self.id_column}", "_extracted_at AS extracted_at", *numbering]
         return read_fields(deliveries, fields, envelope).selectExpr(
             self.id_column,
             *(f"{derived[name].sql} AS {name}" if name in derived else name for name in wanted),

@@ -13,6 +13,8 @@ from tillhouse.operators.dedupe import deduplicate
 from tillhouse.sources.entities import ENTITIES, Entity
 
 ENVELOPE = "pk string, raw_data string, updated_at timestamp, _extracted_at timestamp"
+# A read of at most this share of a staging view's columns is narrow.
+NARROW_SHARE = 1 / 3
 
 SCHEMAS = {
     **{f"raw_{entity}": ENVELOPE for entity in ENTITIES},
@@ -22,6 +24,7 @@ SCHEMAS = {
     ),
     "extract_watermarks": "entity_name string, last_updated timestamp, updated_at timestamp",
     "payment_csv_lines": "line_id bigint, file_name string, line_no int, line_text string",
+    "franchise_feed": f"delivery_id bigint, entity string, {ENVELOPE}",
     "pages": "page_id bigint, url string",
 }
 
@@ -44,7 +47,12 @@ class Records(Protocol):
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The row of each `pk` that was extracted last, whatever time its payload claims."""
-    return deduplicate(deliveries, ["pk"], [F.desc("_extracted_at")])
+    return scd2.last_arrivals(deliveries, "pk", "_extracted_at")
+
+
+def typed_deliveries(deliveries: DataFrame, entity: Entity, *columns: str) -> DataFrame:
+    """The id and `columns` of every delivery, and what tells the order in which they arrived."""
+    return entity.stage(deliveries, list(dict.fromkeys([*columns, *scd2.arrival(deliveries)])))
 
 
 class Feed:
@@ -81,19 +89,35 @@ class Feed:
 
     def changes(self, entity: str, *columns: str) -> DataFrame:
         """The id, `columns`, `updated_at` and `extracted_at` of every delivery."""
-        wanted = list(dict.fromkeys([*columns, "updated_at", "extracted_at"]))
-        return self.entities[entity].stage(self.deliveries(entity), wanted)
+        spec = self.entities[entity]
+        return typed_deliveries(self.deliveries(entity), spec, *columns, "updated_at")
 
     def ids(self, entity: str) -> DataFrame:
         """See `Records`. The payloads are not read."""
         return self.deliveries(entity).select("pk").distinct().toDF(self.entities[entity].id_column)
 
     def current(self, entity: str, *columns: str) -> DataFrame:
-        """See `Records`. Superseded deliveries are dropped before any payload is parsed."""
-        return self.entities[entity].stage(latest_deliveries(self.deliveries(entity)), columns)
+        """See `Records`.
+
+        A narrow read parses first, so that only its few columns are shuffled. A wide one would
+        shuffle nearly as much either way, and drops superseded deliveries before parsing.
+        """
+        spec, deliveries = self.entities[entity], self.deliveries(entity)
+        if not columns or len(columns) > NARROW_SHARE * len(spec.view_columns):
+            return spec.stage(latest_deliveries(deliveries), columns)
+        typed = typed_deliveries(deliveries, spec, *columns)
+        return scd2.last_arrivals(typed, spec.id_column).select(spec.id_column, *columns)
 
     def versions(self, entity: str, *columns: str) -> DataFrame:
         """See `Records`."""
         key = self.entities[entity].id_column
         history = scd2.snapshot(self.changes(entity, *columns), key)
         return history.select(key, *columns, "valid_from", "valid_to")
+
+
+class FranchiseFeed(Feed):
+    """The feed of the franchise chain, which sends all entities in one numbered log."""
+
+    def deliveries(self, entity: str) -> DataFrame:
+        """An entity's part of the log."""
+        return self.table("franchise_feed").where(F.col("entity") == entity).drop("entity")

@@ -6,7 +6,8 @@ a layout does not send is null.
 
 from dataclasses import replace
 
-from tillhouse.functions.kinds import BOOL, DATE, PCT, TIME
+from tillhouse.functions.kinds import BOOL, DATE, FRACTION, TIME
+from tillhouse.functions.text import snake_case
 from tillhouse.sources.entities import ENTITIES, Derived, Entity
 from tillhouse.sources.payloads import Field
 
@@ -18,23 +19,31 @@ _SNAKE_CASE_NAMES = {
     "payments": {"paid_at": "payment_date", "payment_status": "status"},
 }
 
-# Columns that it adds or fills differently: it flags deleted orders, sends discounts as fractions
-# and dates movements by the day.
-_SNAKE_CASE_COLUMNS = {
+# The columns that it does not send.
+_SNAKE_CASE_LACKS = {
+    "customers": ("tier", "state", "registered_at"),
+    "products": ("sub_category", "brand"),
+    "stores": ("state", "phone", "manager_name", "created_at"),
+    "employees": ("created_at",),
+    "payment_methods": ("created_at",),
+    "orders": ("discount_code", "cancelled_at", "created_at"),
+    "order_items": ("created_at",),
+    "payments": ("customer_id", "currency", "payment_type", "reference", "created_at"),
+    "inventory_movements": ("reference_type", "notes", "created_at"),
+}
+
+# The columns that only it has.
+_SNAKE_CASE_ADDS = {
     "stores": (Field("region", "region"), Field("manager_id", "manager_id")),
-    "orders": (
-        Field("is_deleted", "is_deleted", BOOL, default="false"),
-        Field("pending_at", "pending_at", TIME),
-    ),
-    "order_items": (
-        Field("discount_pct", "discount_share", PCT, default="0"),
-        Derived(
-            "discount_pct",
-            "try_cast(100 * discount_share AS decimal(10,4))",
-            needs=("discount_share",),
-        ),
-    ),
+    "orders": (Field("pending_at", "pending_at", TIME),),
     "payments": (Field("notes", "notes"),),
+}
+
+# The columns that it fills differently. It flags deleted orders, and one without the flag is not
+# known to be a sale. It sends discounts as fractions, and dates movements by the day.
+_SNAKE_CASE_CHANGES = {
+    "orders": (Field("is_deleted", "is_deleted", BOOL),),
+    "order_items": (Field("discount_pct", "discount_pct", FRACTION),),
     "inventory_movements": (
         Field("movement_date", "movement_date", DATE),
         Derived(
@@ -47,16 +56,20 @@ _SNAKE_CASE_COLUMNS = {
 
 
 def _in_snake_case(entity: Entity) -> Entity:
-    names = _SNAKE_CASE_NAMES.get(entity.name, {})
+    names, added = _SNAKE_CASE_NAMES.get(entity.name, {}), _SNAKE_CASE_ADDS.get(entity.name, ())
     columns = {spec.column: spec for spec in entity.columns}
     for name in columns.keys() & entity.fields.keys():
         columns[name] = replace(columns[name], source=names.get(name, name))
-    columns |= {spec.column: spec for spec in _SNAKE_CASE_COLUMNS.get(entity.name, ())}
+    for name in _SNAKE_CASE_LACKS[entity.name]:
+        columns[name] = Derived(name, f"CAST(NULL AS {columns[name].kind.sql_type})")
+    columns |= {spec.column: spec for spec in (*_SNAKE_CASE_CHANGES.get(entity.name, ()), *added)}
     return replace(
         entity,
         key_field=entity.id_column,
         columns=tuple(columns.values()),
+        extras=tuple(replace(spec, source=snake_case(spec.source)) for spec in entity.extras),
         stated_id=replace(entity.stated_id, source=entity.id_column),
+        mart_extras=tuple(spec.column for spec in added),
     )
 
 

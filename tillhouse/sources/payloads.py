@@ -1,5 +1,6 @@
 """Reading typed columns out of JSON payloads."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,20 +9,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, quoted
 from tillhouse.functions.json_text import seal, sealed_key, sealed_scalar_sql
-from tillhouse.functions.kinds import MONEY, PCT, TEXT, Kind
+from tillhouse.functions.kinds import FRACTION, MONEY, PCT, TEXT, Kind
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# A name that no payload can know, and so cannot use to pass itself off as its own wrapper.
+_MARK = f"w{secrets.token_hex(6)}"
 
 # Parsed text that may not be what the payload says. Text may have been a container or a rewritten
-# number; a decimal that sits on a rounding boundary may have been rounded onto it.
+# number, `-0` among them; a decimal on a rounding boundary may have been rounded onto it.
 _DOUBTFUL = {
-    TEXT: r'^(?:[\[{]|-?\d+\.\d|"-?Infinity)',
-    MONEY: r"^-?\d++\.\d\d5\z",
+    TEXT: r'^(?:[\[{]|-?\d+\.\d|0\z|"-?Infinity)',
+    MONEY: r"^-?\d++\.(?:\d\d5\z|\d++E)",
     PCT: r"^-?\d++\.(?:\d{4}5\z|\d++E)",
+    FRACTION: r"^-?\d++\.(?:\d{4}5\z|\d++E)",
 }
 
 
@@ -39,14 +43,16 @@ def with_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame
     """Add column `name`: column `text` parsed as the struct or map type `schema`.
 
     It is null unless the text is one complete JSON object of that shape. Spark's parser stops at
-    the first closing brace, so the text is parsed inside a wrapper that trailing junk breaks.
+    the first closing brace, so the text is parsed as the first value of a wrapping map. Trailing
+    junk either breaks that map, cuts off its marked last entry or adds one.
     """
-    wrapped = F.concat(F.lit('{"items":['), column(text), F.lit('],"closed":true}'))
-    wrapper_schema = f"items array<{schema}>, closed boolean, broken string"
-    intact = "_wrapper.closed AND _wrapper.broken IS NULL AND size(_wrapper.items) = 1"
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"":'), column(text), F.lit(f',"{_MARK}":null}}}}'))
+    wrapper_schema = f"{_MARK} map<string, {schema}>, broken string"
+    entries = f"_wrapper.{_MARK}"
+    intact = f"_wrapper.broken IS NULL AND map_keys({entries}) = array('', '{_MARK}')"
     parsed = rows.withColumn("_wrapper", F.from_json(wrapped, wrapper_schema, _STRICT_JSON))
     return parsed.selectExpr(
-        "* EXCEPT (_wrapper)", f"CASE WHEN {intact} THEN get(_wrapper.items, 0) END AS {name}"
+        "* EXCEPT (_wrapper)", f"if({intact}, get(map_values({entries}), 0), NULL) AS {name}"
     )
 
 

@@ -4,17 +4,16 @@ import csv
 import random
 from dataclasses import replace
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
 from tests import brute_force
-from tests.comparison import assert_rows, connect, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, connect, rows_of
 from tests.failures import Stopped, stop_before_write
 from tests.feeds import at, page, read_table, write_feed
 from tillhouse.functions.kinds import INT
-from tillhouse.ingest import csv_load, evolving, lake, load, queries
-from tillhouse.ingest.watermarks import Watermarks
+from tillhouse.ingest import complete_pulls, csv_load, lake, load, queries
+from tillhouse.ingest.watermarks import Watermarks, new_records
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.csv import read_csv, read_lines
@@ -90,7 +89,63 @@ def test_watermark_extract_continues_after_a_stop(spark, warehouse, tmp_path):
     assert_rows(
         queries.extract_watermark_advance(spark, feed, warehouse.root).drop("entity"), expected
     )
-    assert_rows(warehouse.table("lake/new_records").read().select("source_key"), ["A", "B", "C"])
+    assert_rows(new_records(warehouse).read().select("source_key"), ["A", "B", "C"])
+
+
+def test_a_late_page_redoes_its_date_and_those_after_it(spark, warehouse, tmp_path):
+    pages = [
+        page(1, "orders", [changed("A", 5)]),
+        page(2, "orders", [changed("B", 6), changed("C", 8)], run="2025-12-09"),
+        page(3, "orders", [changed("late", 7), changed("later", 4)]),
+    ]
+    for landed in (2, 3):
+        feed = write_feed(tmp_path / str(landed), api_pages=pages[:landed])
+        result = queries.extract_watermark_advance(spark, feed, warehouse.root)
+    assert_matches_sql(result, feed, plain_sql("extract_watermark_advance"))
+    assert new_records(warehouse).read().count() == 5
+
+
+def test_a_watermark_is_held_until_the_lost_page_lands(spark, warehouse, tmp_path):
+    pages = [
+        page(1, "orders", [changed("A", 7), changed("A", 3)], then="lost"),
+        page(2, "orders", [changed("stray", 9)], pull=1, cursor="elsewhere"),
+        page(3, "stores", [changed("S", 2)], pull=1),
+        page(4, "orders", [changed("B", 5)], run="2025-12-09"),
+        page(5, "stores", None, run="2025-12-09"),
+    ]
+    first, second, epoch = date(2025, 12, 8), date(2025, 12, 9), at("1970-01-01")
+    two, five, seven = (at(f"2025-12-0{day}") for day in (2, 5, 7))
+    stores = [
+        ("stores", first, 1, 0, 1, two, epoch, "advanced", two),
+        ("stores", second, 1, 1, 0, None, two, "held", two),
+    ]
+    feed = write_feed(tmp_path / "broken", api_pages=pages)
+    with stop_before_write("state/watermarks", after=1), pytest.raises(Stopped):
+        queries.extract_complete_pulls(spark, feed, warehouse.root)
+    orders = [
+        ("orders", first, 1, 1, 2, seven, epoch, "held", epoch),
+        ("orders", second, 1, 0, 1, five, epoch, "advanced", five),
+    ]
+    assert_rows(queries.extract_complete_pulls(spark, feed, warehouse.root), orders + stores)
+    assert_rows(warehouse.lake("orders").read().select("pk"), ["A", "B"])
+    incomplete = [("orders", first, 1, "broken", epoch), ("stores", second, 5, "no_start", two)]
+    assert_rows(warehouse.table(complete_pulls.INCOMPLETE_TABLE).read(), incomplete)
+
+    pages.append(page(6, "orders", [], pull=1, cursor="lost"))
+    feed = write_feed(tmp_path / "mended", api_pages=pages)
+    orders = [
+        ("orders", first, 1, 0, 2, seven, epoch, "advanced", seven),
+        ("orders", second, 1, 0, 1, five, seven, "unchanged", seven),
+    ]
+    assert_rows(queries.extract_complete_pulls(spark, feed, warehouse.root), orders + stores)
+
+
+def test_the_daily_extract_can_hold_watermarks_too(spark, warehouse, tmp_path):
+    pages = [page(1, "orders", [changed("A", 7)], then="x"), page(2, "stores", [changed("S", 2)])]
+    landed = Feed(spark, write_feed(tmp_path, api_pages=pages)).table("api_pages")
+    lake.extract(warehouse, landed, "run", ["orders", "stores"], hold_incomplete=True)
+    assert_rows(Watermarks(warehouse).read().drop("updated_at"), [("stores", at("2025-12-02"))])
+    assert warehouse.lake("orders").read().count() == 1
 
 
 def test_a_failing_table_fails_the_load_and_keeps_its_cursor(warehouse, table):
@@ -120,52 +175,6 @@ def test_a_refresh_fills_a_newly_declared_field(spark, warehouse, table):
     assert_rows(extended.current("stores", "tills"), [("S", 3)])
 
 
-def test_flat_tables_gain_columns_and_lose_no_value(warehouse, table, monkeypatch):
-    monkeypatch.setattr(evolving, "MAX_COLUMNS", 5)
-    things = evolving.FlatTable(warehouse, "things")
-
-    def load_payloads(name, **payloads):
-        rows = [(pk, payload, None, at("2024-01-01")) for pk, payload in payloads.items()]
-        things.load(table(ENVELOPE, *rows), name)
-
-    load_payloads(
-        "1", A='{"n": 1, "unitPrice": 2, "${zip}": "007"}', B='{"unitPrice": "2.5", "x": null}'
-    )
-    load_payloads(
-        "2", C='{"n": "many", "till": {"lane": 3, "lane": 4, "is": {"open": true}}}', D="oops"
-    )
-    load_payloads("3", A='{"n": 9, "oneTooMany": "2024-01-01"}')
-    flat = things.table.read()
-    shown = ("_pk", "n", "unit_price", "zip", "till__lane", "till__is__open", "_rescued")
-    expected = [
-        ("A", 9, None, None, None, None, [("oneTooMany", "2024-01-01")]),
-        ("B", None, Decimal("2.5"), None, None, None, []),
-        ("C", None, None, None, 4, True, [("n", "many")]),
-        ("D", None, None, None, None, None, [("$", "oops")]),
-    ]
-    assert_rows(flat.select(*shown), expected)
-    described = things.describe().where("column_name IN ('n', 'zip', 'till__lane')")
-    assert_rows(
-        described.drop("entity", "field_path"),
-        [
-            ("n", "whole_number", "1", 1, 1),
-            ("zip", "text", "1", 0, 0),
-            ("till__lane", "whole_number", "2", 1, 0),
-        ],
-    )
-
-
-def test_inferred_columns_hold_what_staging_reads(spark, samples, warehouse):
-    feed = Feed(spark, str(samples / "sf0.001"))
-    described = queries.warehouse_load_evolving_schema(spark, feed.folder, warehouse.root)
-    late = described.where("entity = 'orders' AND added_in = 'load-2'")
-    expected = [("channel__kind", "text"), ("channel__lane", "whole_number")]
-    assert_rows(late.select("column_name", "kind"), expected)
-    columns = ("customer_id", "status", "ordered_at", "paid_at")
-    flat = evolving.FlatTable(warehouse, "orders").table.read().select("_pk", *columns)
-    assert_rows(flat, rows_of(feed.current("orders", *columns)))
-
-
 def test_csv_load_agrees_with_the_csv_module(spark, awkward_feed, warehouse):
     def vetted(text):
         try:

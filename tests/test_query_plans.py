@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.feeds import at
 from tillhouse.ingest import lake, load
@@ -15,6 +16,9 @@ from tillhouse.reports import revenue
 from tillhouse.runtime.session import parallelism
 from tillhouse.sources.feed import Feed
 
+TODAY = date(2025, 12, 1)
+BUCKETED = "Bucketed: true"
+
 
 @pytest.fixture
 def feed(spark, awkward_feed):
@@ -22,12 +26,9 @@ def feed(spark, awkward_feed):
 
 
 @pytest.fixture
-def plan(capsys):
-    def explained(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
+def plan(spark):
+    explain = spark.sparkContext._jvm.PythonSQLUtils.explainString
+    return lambda rows, mode="formatted": explain(rows._jdf.queryExecution(), mode)
 
 
 @pytest.mark.parametrize("mart", MARTS)
@@ -40,6 +41,54 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(feed, plan):
     assert re.search(r"row_number\(\), 1, Partial", plan(feed.current("orders", "status")))
 
 
+def test_a_narrow_read_shuffles_no_payloads_and_a_wide_one_parses_last(feed, plan):
+    def shuffled(rows) -> str:
+        return re.search(r"\) Exchange\nInput .*", plan(rows))[0]
+
+    assert "raw_data" not in shuffled(feed.current("order_items", "order_id", "line_total"))
+    assert "raw_data" in shuffled(feed.current("order_items"))
+
+
+def test_the_mart_checks_parse_each_raw_table_once(spark, feed, plan, monkeypatch):
+    parsed = []
+
+    def noting_scans(writer, rows):
+        with_payloads = "".join(step for step in plan(rows).split("\n\n") if "raw_data" in step)
+        parsed.extend(re.findall(r"raw_(\w+)\.parquet", with_payloads))
+        create(writer, rows)
+
+    create = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_scans)
+    quality.dq_mart_suite(spark, feed.folder)
+    assert sorted(parsed) == sorted(feed.entities)
+
+
+def test_the_sales_fact_reads_each_history_from_where_it_was_stored_once(feed, plan):
+    assert not re.search("raw_customers|raw_products", plan(facts.fct_sales(feed)))
+
+
+def test_a_default_upsert_never_shuffles_the_stored_bulk(spark, warehouse, plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = warehouse.table("things", ["id"])
+    stored.write(spark.range(100))
+    stored.write(spark.range(90, 110))
+    above_the_bulk, found, _ = plan(stored.rows_for(spark.range(5)), "simple").partition(BUCKETED)
+    assert found and "Exchange" not in above_the_bulk
+
+
+def test_a_period_of_a_fact_reads_only_its_months(feed, warehouse, plan):
+    whole = warehouse.publish("fct_payments", facts.fct_payments(feed))
+    period = warehouse.fact_between("fct_payments", date(2025, 3, 10), date(2025, 5, 20))
+    assert re.search(r"PartitionFilters: .*month_key#\d+ >= 202503.* <= 202505", plan(period))
+    assert period.count() == whole.where("payment_date_key BETWEEN 20250310 AND 20250520").count()
+
+
+def test_the_recent_report_drops_old_lines_before_it_totals_any(feed, plan):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(revenue.recent_by_store(feed, TODAY)), re.MULTILINE)
+    first_join = next(place for place, step in enumerate(steps) if step.endswith("Join"))
+    assert first_join < steps.index("HashAggregate")
+
+
 def test_payloads_are_not_read_where_the_envelope_is_enough(spark, feed, plan):
     for rows in (feed.ids("orders"), quality.dq_source_freshness(spark, feed.folder)):
         assert "raw_data" not in plan(rows)
@@ -53,7 +102,7 @@ def test_a_load_boundary_reaches_the_scan(feed, plan):
 def test_a_report_on_the_warehouse_parses_nothing_and_pushes_its_period_down(feed, warehouse, plan):
     lake.seed_lake(warehouse, feed)
     load.load_typed(warehouse)
-    explained = plan(revenue.recent_by_store(warehouse, date(2025, 12, 1)))
+    explained = plan(revenue.recent_by_store(warehouse, TODAY))
     assert "from_json" not in explained
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ordered_at", explained)
 

@@ -10,7 +10,13 @@ from tests.comparison import assert_rows
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plans.retry import Retry
 from tillhouse.runtime.concurrency import for_each
-from tillhouse.runtime.scratch import materialize, materialize_each, scratch_dir, temporary_scratch
+from tillhouse.runtime.scratch import (
+    discard,
+    materialize,
+    materialize_each,
+    scratch_dir,
+    temporary_scratch,
+)
 from tillhouse.storage.lease import RunInProgress, exclusive_run
 from tillhouse.storage.table import Table, read_together
 
@@ -111,10 +117,12 @@ def test_a_step_removes_its_own_scratch_tables_and_no_others(spark):
         return Path(urlparse(rows.inputFiles()[0]).path).parent
 
     outside = folder(materialize(spark.range(1)))
-    with temporary_scratch():
+    with temporary_scratch() as keep:
         inside = folder(materialize_each({"in a thread": spark.range(1)})["in a thread"])
+        kept = folder(keep(spark.range(1)))
         assert inside.exists()
-    assert outside.exists() and not inside.exists()
+    discard(spark.read.parquet(str(outside)))
+    assert outside.exists() and kept.exists() and not inside.exists()
 
 
 def test_a_lease_is_renewed_while_held_and_free_afterwards(spark, tmp_path):

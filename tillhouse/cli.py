@@ -15,12 +15,15 @@ from tillhouse.model.calendar import CALENDAR, Calendar
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plans import daily as daily_plan
 from tillhouse.plans.backfill import run_backfill
+from tillhouse.plans.journal import Journal
+from tillhouse.plans.refresh import SOURCES, SalesFact
+from tillhouse.quality.dashboard import failure_trends
 from tillhouse.quality.suite import SuiteReport
 from tillhouse.queries import all_queries
 from tillhouse.runtime.session import build_session
 from tillhouse.sources.csv import read_lines
 from tillhouse.sources.entities import ENTITIES
-from tillhouse.sources.feed import ENVELOPE, SCHEMAS, Feed
+from tillhouse.sources.feed import ENVELOPE, SCHEMAS, Feed, FranchiseFeed
 from tillhouse.sources.layouts import LAYOUTS
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.pages import ingest_pages
@@ -31,16 +34,39 @@ SHOWN_ROWS = 100
 
 def daily(args: Namespace) -> int:
     """take landed pages through to published, checked marts"""
-    calendar = Calendar(*args.calendar)
-    result = daily_plan.run_daily(_feed(args), _warehouse(args), args.date, calendar)
+    result = daily_plan.run_daily(_feed(args), _warehouse(args), args.date, **_run_options(args))
     marts.control_totals(result.marts).show(truncate=False)
     return _verdict(result.checks)
 
 
 def backfill(args: Namespace) -> int:
     """catch up on a range of run dates, one after another"""
-    calendar = Calendar(*args.calendar)
-    run_backfill(_feed(args), _warehouse(args), args.first, args.last, calendar).show(SHOWN_ROWS)
+    done = run_backfill(_feed(args), _warehouse(args), args.first, args.last, **_run_options(args))
+    done.runs.orderBy("run_date").show(SHOWN_ROWS, truncate=False)
+    return 1 if done.failed_dates else 0
+
+
+def franchise(args: Namespace) -> int:
+    """take the franchise chain's log through to published, checked marts of its own"""
+    feed = FranchiseFeed(_session(args), args.feed, LAYOUTS[args.layout])
+    result = daily_plan.run_from_logs(feed, _warehouse(args), Calendar(*args.calendar))
+    marts.control_totals(result.marts).show(truncate=False)
+    return _verdict(result.checks)
+
+
+def refresh_sales(args: Namespace) -> int:
+    """bring the stored sales fact up to date from the raw logs, without rebuilding it"""
+    fact = SalesFact(_warehouse(args))
+    fact.refresh({entity: _feed(args).deliveries(entity) for entity in SOURCES})
+    fact.last_changes().groupBy("action").count().show()
+    return 0
+
+
+def dashboard(args: Namespace) -> int:
+    """show the failing checks of each run date, from the stored results"""
+    journal = Journal(_warehouse(args))
+    failing = failure_trends(journal.results(), journal.runs()).where("failures > 0")
+    failing.orderBy("run_date", "failures", ascending=False).show(SHOWN_ROWS, truncate=False)
     return 0
 
 
@@ -52,7 +78,7 @@ def extract(args: Namespace) -> int:
     with daily_plan.only_run(warehouse):
         lake.refuse_if_overtaken(warehouse, run)
         daily_plan.seed(feed, warehouse)
-        lake.extract(warehouse, landed, run, args.entity)
+        lake.extract(warehouse, landed, run, args.entity, args.hold_incomplete)
     return 0
 
 
@@ -87,7 +113,9 @@ def check(args: Namespace) -> int:
     warehouse = _warehouse(args)
     run = f"check_{datetime.now(UTC):%Y%m%dT%H%M%S}"
     with daily_plan.only_run(warehouse):
-        return _verdict(daily_plan.check(warehouse, marts.open_marts(warehouse), run))
+        report = daily_plan.check(warehouse, marts.open_marts(warehouse), run)
+        Journal(warehouse).finish(run, report.passed)
+    return _verdict(report)
 
 
 def stream(args: Namespace) -> int:
@@ -152,14 +180,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     day = date.fromisoformat
-    feed, warehouse, one_date, calendar, landing = (
-        ArgumentParser(add_help=False) for _ in range(5)
-    )
+    feed, one_date, calendar, landing, hold = (ArgumentParser(add_help=False) for _ in range(5))
+    warehouse = _warehouse_options("camel_case")
     feed.add_argument("--feed", required=True, help="folder of landed Parquet tables")
-    warehouse.add_argument("--warehouse", required=True, help="folder for all stored tables")
-    warehouse.add_argument("--layout", choices=LAYOUTS, default="camel_case", help="payload style")
-    warehouse.add_argument("--schema", help="catalog schema in which to register the marts")
-    warehouse.add_argument("--buckets", type=int, default=0, help="buckets per keyed table")
+    hold.add_argument(
+        "--hold-incomplete",
+        action="store_true",
+        help="keep an entity's watermark if one of its pulls did not reach its last page",
+    )
     one_date.add_argument("--date", type=day, help="run date; by default, all landed pages")
     landing.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     landing.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
@@ -182,11 +210,15 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(daily, feed, warehouse, one_date, calendar)
-    dates = add(backfill, feed, warehouse, calendar)
+    add(daily, feed, warehouse, one_date, calendar, hold)
+    dates = add(backfill, feed, warehouse, calendar, hold)
     dates.add_argument("--first", type=day, default=date.min)
     dates.add_argument("--last", type=day, default=date.max)
-    add(extract, feed, warehouse, one_date).add_argument("--entity", choices=ENTITIES, nargs="+")
+    add(franchise, feed, _warehouse_options("snake_case"), calendar)
+    add(refresh_sales, feed, warehouse)
+    add(dashboard, warehouse)
+    some = add(extract, feed, warehouse, one_date, hold)
+    some.add_argument("--entity", choices=ENTITIES, nargs="+")
     add(load, warehouse).add_argument("--refresh", action="store_true", help="type all rows anew")
     add(load_csv, warehouse).add_argument("files", help="a CSV file, folder or glob")
     add(publish, warehouse, calendar)
@@ -201,6 +233,19 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _warehouse_options(layout: str) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="folder for all stored tables")
+    options.add_argument("--layout", choices=LAYOUTS, default=layout, help="payload style")
+    options.add_argument("--schema", help="catalog schema for the marts and staging views")
+    options.add_argument("--buckets", type=int, help="per keyed table; by default, one per core")
+    return options
+
+
+def _run_options(args: Namespace) -> dict:
+    return {"calendar": Calendar(*args.calendar), "hold_incomplete": args.hold_incomplete}
+
+
 def _session(args: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 

@@ -1,9 +1,12 @@
 """Loading payloads that nobody has declared into flat, typed tables that grow with the source.
 
 Each load profiles its payloads and gives every field that has no column yet the narrowest kind that
-nearly all its values have. Nested objects are flattened, so `{"channel": {"lane": 2}}` fills
-`channel__lane`. A column never changes its type. Values that do not fit theirs, fields beyond the
-column limit and payloads that are no JSON object are kept as text in the map column `_rescued`.
+nearly all its values have. Objects are flattened to any depth, so `{"channel": {"lane": 2}}` has
+the path `channel.lane` and fills `channel__lane`. Arrays and empty objects stay JSON text. A column
+of whole numbers widens when a decimal arrives; no other column changes its type.
+
+No value is rounded or lost. One that its column cannot hold exactly, and a payload that is no JSON
+object, is kept as written in the map column `_rescued`.
 """
 
 import re
@@ -14,26 +17,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import kinds
 from tillhouse.functions.columns import quoted, sql_text
-from tillhouse.functions.text import slug_name
+from tillhouse.functions.json_text import seal, unseal
+from tillhouse.functions.text import snake_case
+from tillhouse.ingest.intake import next_intake
 from tillhouse.model.warehouse import Warehouse
+from tillhouse.operators.union import stack
 from tillhouse.runtime.inline import inline_table
 from tillhouse.runtime.scratch import materialize, temporary_scratch
 from tillhouse.sources.feed import latest_deliveries
 from tillhouse.sources.payloads import select_once, with_object
 
 # Narrowest first; a field that none of them fits is text.
-INFERRED_KINDS = (kinds.BOOL, kinds.WHOLE_NUMBER, kinds.NUMBER, kinds.TIME, kinds.DATE)
+INFERRED_KINDS = (kinds.BOOL, kinds.WHOLE_NUMBER, kinds.NUMBER, kinds.EXACT_TIME, kinds.DATE)
 MIN_READABLE_SHARE = 0.9
-MAX_DEPTH = 3
-MAX_COLUMNS = 500
-PATH_SEPARATOR = "__"
 WHOLE_PAYLOAD = "$"
-DESCRIPTION_SCHEMA = (
-    "field_path string, column_name string, kind string, added_in string, "
-    "filled_rows bigint, rescued_rows bigint"
-)
 
 _KIND_BY_NAME = {kind.name: kind for kind in (*INFERRED_KINDS, kinds.TEXT)}
+# A name can occur twice in an object. The last value wins, as in JSON.
+_LAST_OF_EACH_PATH = """
+    if(size(array_distinct(_entries.path)) = size(_entries), _entries, filter(_entries,
+       (entry, i) -> array_position(reverse(_entries.path), entry.path) = size(_entries) - i))"""
+
+
+class TableTooWide(ValueError):
+    """The payloads have more fields than a table can sensibly have columns."""
 
 
 class FlatColumn(NamedTuple):
@@ -44,78 +51,126 @@ class FlatColumn(NamedTuple):
     kind: str
     added_in: str
 
-    def entry_sql(self, fields: str) -> str:
-        """SQL for this field's text in the map column `fields`."""
-        return f"try_element_at({fields}, {sql_text(self.field_path)})"
-
 
 class FlatTable:
-    """An entity's payloads as columns, with one row per key in `_pk`."""
+    """An entity's payloads as columns, with one row per key in `_pk`.
+
+    A load that would take it beyond `max_columns` fails and changes nothing. That many usually
+    mean that the source uses ids as field names.
+    """
 
-    def __init__(self, warehouse: Warehouse, entity: str):
+    def __init__(self, warehouse: Warehouse, entity: str, max_columns: int = 5000):
         self.table = warehouse.table(f"flat/{entity}", ["_pk"])
+        self.max_columns = max_columns
 
     def columns(self) -> list[FlatColumn]:
         """The inferred columns. They are kept as column metadata, so they change with the rows."""
         loads = [commit for commit in self.table.commits() if commit.label]
-        schema = self.table.rows_of(loads[-1]).schema if loads else []
+        schema = self.table.schema_of(loads[-1]) if loads else []
         return [FlatColumn(*field.metadata["flat"]) for field in schema if "flat" in field.metadata]
 
     @temporary_scratch()
-    def load(self, deliveries: DataFrame, name: str) -> None:
-        """Upsert one named load of raw deliveries, adding columns for its new fields."""
-        if not self.table.has(name):
-            fields, columns = materialize(_flatten(deliveries)), self.columns()
-            for profile in _profile_new_fields(fields, columns):
-                column_name = _column_name(profile.field_path, columns)
-                columns.append(FlatColumn(profile.field_path, column_name, _kind(profile), name))
-            self.table.write(_typed(fields, columns), name)
+    def load(self, log: DataFrame) -> None:
+        """Upsert what a log of raw deliveries has gained, adding columns for its new fields."""
+        if intake := next_intake(self.table, log):
+            fields = _flatten(log.where(intake.is_new))
+            columns = self._grown(fields, f"load-{intake.number}")
+            intake.store(self.table, _typed(fields, columns))
 
     def describe(self) -> DataFrame:
-        """One row per column, with how many stored rows fill it and how many had to be rescued."""
+        """One row per column, with how many stored rows fill it and how many had to be rescued.
+
+        Payloads that are no JSON object are counted in a row of their own, under the path `$`.
+        """
         columns = self.columns()
-        counts = [
-            f"array(count({quoted(spec.column_name)}), count({spec.entry_sql('_rescued')}))"
-            for spec in columns
-        ]
-        usage = self.table.read().selectExpr(*counts).first() if columns else []
-        rows = [(*spec, *used) for spec, used in zip(columns, usage)]
-        return inline_table(self.table.spark, rows, DESCRIPTION_SCHEMA)
+        seen = f"explode(map(true, {_filled_paths(columns)}, false, map_keys(_rescued)))"
+        usage = (
+            self.table.read()
+            .selectExpr(f"{seen} AS (filled, paths)")
+            .selectExpr("filled", "explode(paths) AS field_path")
+            .groupBy("field_path")
+            .agg(F.count_if("filled"), F.count_if(~F.col("filled")))
+            .toDF("field_path", "filled_rows", "rescued_rows")
+        )
+        schema = ", ".join(f"{name} string" for name in FlatColumn._fields)
+        declared = inline_table(self.table.spark, columns, schema)
+        return declared.join(usage, "field_path", "full").fillna(0)
+
+    def _grown(self, fields: DataFrame, load: str) -> list[FlatColumn]:
+        columns = {spec.field_path: spec for spec in self.columns()}
+        names = {spec.column_name for spec in columns.values()}
+        settled = [path for path, spec in columns.items() if spec.kind != kinds.WHOLE_NUMBER.name]
+        for profile in _profiles(fields, [WHOLE_PAYLOAD, *settled]).take(self.max_columns + 1):
+            path = profile.field_path
+            if path not in columns:
+                columns[path] = FlatColumn(path, _column_name(path, names), _kind(profile), load)
+                names.add(columns[path].column_name)
+            elif profile[kinds.NUMBER.name] > profile[kinds.WHOLE_NUMBER.name]:
+                columns[path] = columns[path]._replace(kind=kinds.NUMBER.name)
+        if len(columns) > self.max_columns:
+            raise TableTooWide(f"{self.table.path} would have over {self.max_columns} columns")
+        return list(columns.values())
 
 
 def _flatten(deliveries: DataFrame) -> DataFrame:
-    """Each key's latest payload as the map `_fields` from paths to the text of their values."""
-    parsed = with_object(latest_deliveries(deliveries), "raw_data", "map<string, string>", "_top")
-    entries = F.map_entries("_top")
-    for _ in range(MAX_DEPTH - 1):
-        entries = F.flatten(F.transform(entries, _open_object))
-    is_flat = F.expr(
-        """NOT contains(array_join(map_values(_top), ''), '{')
-           AND size(array_distinct(map_keys(_top))) = size(_top)"""
-    )
-    # A path can occur twice, which a map does not allow. The last value wins, as in JSON.
-    unique = "filter(_entries, (entry, i) -> array_position(_entries.key, entry.key) = i + 1)"
-    unparsed = f"map('{WHOLE_PAYLOAD}', raw_data)"
-    fields = f"coalesce(map_from_entries({unique}), _top, {unparsed}) AS _fields"
-    opened = parsed.withColumn("_entries", F.when(~is_flat, F.reverse(entries)))
-    return opened.selectExpr("pk AS _pk", "_extracted_at", fields)
+    """Each key's latest payload as the map `_fields` from paths to the text of their values.
+
+    A pass opens one level of objects, and only the payloads that have more go into the next.
+    """
+    vetted = with_object(latest_deliveries(deliveries), "raw_data", "struct<id: string>", "_object")
+    unparsed = F.array(_entry(F.lit(WHOLE_PAYLOAD), F.concat(F.lit("="), "raw_data")))
+    entries = F.when(F.isnull("_object"), unparsed).otherwise(_members(seal("raw_data"), F.lit("")))
+    rows = vetted.select(F.col("pk").alias("_pk"), "_extracted_at", entries.alias("_entries"))
+    is_nested = F.exists("_entries", _holds_object)
+    fields = F.transform_values(F.map_from_entries("_entries"), _as_written)
+    outcome = {
+        "_fields": F.when(~is_nested, fields),
+        "_entries": F.when(is_nested, F.col("_entries")),
+    }
+    flat = []
+    while True:
+        rows = select_once(rows, ["_pk", "_extracted_at"], ["_entries"])
+        rows = rows.withColumn("_entries", F.expr(_LAST_OF_EACH_PATH))
+        rows = materialize(rows.withColumns(outcome))
+        flat.append(rows.where("_entries IS NULL").drop("_entries"))
+        if (rows := rows.where("_entries IS NOT NULL")).isEmpty():
+            return stack(flat)
+        rows = rows.withColumn("_entries", F.flatten(F.transform("_entries", _opened)))
+
+
+def _entry(path: Column, sealed: Column) -> Column:
+    return F.struct(path.alias("path"), sealed.alias("sealed"))
 
 
-def _open_object(entry: Column) -> Column:
-    """A map entry's members, under longer paths, if its value is an object; else just itself."""
-    path, text = entry["key"], entry["value"]
-    members = F.map_entries(F.when(text.startswith("{"), F.from_json(text, "map<string, string>")))
+def _members(sealed_object: Column, prefix: Column) -> Column:
+    """An object's members as entries. A backslash escapes what would make a path ambiguous."""
 
-    def nested(member: Column) -> Column:
-        member_path = F.concat(path, F.lit(PATH_SEPARATOR), member["key"])
-        return F.struct(member_path.alias("key"), member["value"].alias("value"))
+    def entry(member: Column) -> Column:
+        name = F.regexp_replace(F.substr(member["key"], F.lit(2)), r"[\\.$]", r"\\$0")
+        return _entry(F.concat(prefix, name), member["value"])
 
-    return F.coalesce(F.transform(members, nested), F.array(entry))
+    return F.transform(F.map_entries(F.from_json(sealed_object, "map<string, string>")), entry)
 
 
-def _profile_new_fields(fields: DataFrame, columns: list[FlatColumn]) -> list[Row]:
-    """How many values of each kind the commonest new fields have, for as many as there is room."""
-    settled = [WHOLE_PAYLOAD, *(spec.field_path for spec in columns)]
+def _holds_object(entry: Column) -> Column:
+    return F.coalesce(entry["sealed"].startswith('{"'), F.lit(False))
+
+
+def _opened(entry: Column) -> Column:
+    members = _members(entry["sealed"], F.concat(entry["path"], F.lit(".")))
+    return F.when(_holds_object(entry), members).otherwise(F.array(entry))
+
+
+def _as_written(_path: Column, sealed: Column) -> Column:
+    return (
+        F.when(sealed.startswith("="), F.substr(sealed, F.lit(2)))
+        .when(sealed.endswith("="), F.left(sealed, F.length(sealed) - 1))
+        .otherwise(unseal(sealed))
+    )
+
+
+def _profiles(fields: DataFrame, settled: list[str]) -> DataFrame:
+    """How many values of each kind the other fields have, the commonest field first."""
     # Most values are plain text, which the first character gives away without trying every kind.
     may_be_typed = F.expr("contains('-0123456789tf', left(text, 1))")
     readable = [F.count(F.when(may_be_typed, k.read("text"))).alias(k.name) for k in INFERRED_KINDS]
@@ -125,7 +180,6 @@ def _profile_new_fields(fields: DataFrame, columns: list[FlatColumn]) -> list[Ro
         .groupBy("field_path")
         .agg(F.count("*").alias("filled"), *readable)
         .orderBy(F.desc("filled"), "field_path")
-        .take(MAX_COLUMNS - len(columns))
     )
 
 
@@ -135,24 +189,28 @@ def _kind(profile: Row) -> str:
     return best.name if fits else kinds.TEXT.name
 
 
-def _column_name(field_path: str, columns: list[FlatColumn]) -> str:
+def _column_name(field_path: str, taken: set[str]) -> str:
     """A new snake_case name. Names that start with an underscore are kept for the table's own."""
-    name = slug_name(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field_path))
+    name = snake_case(re.sub(r"\\.", "_", field_path.replace(r"\$", "")).replace(".", "__"))
     if not name[:1].isalpha():
         name = f"field{name}"
-    while any(name == spec.column_name for spec in columns):
-        name += "_"
-    return name
+    numbered = (f"{name}_{number}" for number in range(2, len(taken) + 2))
+    return name if name not in taken else next(free for free in numbered if free not in taken)
 
 
 def _typed(fields: DataFrame, columns: list[FlatColumn]) -> DataFrame:
-    values, paths_read = [], []
+    values = []
     for spec in columns:
-        value = F.expr(_KIND_BY_NAME[spec.kind].sql(spec.entry_sql("_fields")))
+        text = f"try_element_at(_fields, {sql_text(spec.field_path)})"
+        value = F.expr(_KIND_BY_NAME[spec.kind].sql(text))
         values.append(value.alias(spec.column_name, metadata={"flat": spec}))
-        paths_read.append(f"nvl2({quoted(spec.column_name)}, {sql_text(spec.field_path)}, NULL)")
-    read = f"CAST(array({', '.join(paths_read)}) AS array<string>) AS _read"
-    unread = "(_path, _text) -> _text IS NOT NULL AND array_contains(_read, _path) IS NOT TRUE"
-    typed = select_once(fields.select("*", *values), ["*"], [read])
+    typed = select_once(fields.select("*", *values), ["*"], [f"{_filled_paths(columns)} AS _read"])
+    unread = "(_path, _text) -> _text IS NOT NULL AND NOT array_contains(_read, _path)"
     rescued = F.expr(f"map_filter(_fields, {unread})")
     return typed.withColumn("_rescued", rescued).drop("_fields", "_read")
+
+
+def _filled_paths(columns: list[FlatColumn]) -> str:
+    """SQL for the paths of the columns in which a row has a value."""
+    paths = (f"nvl2({quoted(c.column_name)}, {sql_text(c.field_path)}, NULL)" for c in columns)
+    return f"array_compact(CAST(array({', '.join(paths)}) AS array<string>))"

@@ -7,11 +7,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ingest import csv_load, evolving, lake, load, page_audit, watermarks
+from tillhouse.ingest import complete_pulls, csv_load, evolving, lake, load, page_audit, watermarks
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.union import stack_named
 from tillhouse.runtime.concurrency import for_each
-from tillhouse.sources.feed import Feed, latest_deliveries
+from tillhouse.sources.feed import Feed, FranchiseFeed, latest_deliveries
 from tillhouse.storage.table import read_together
 
 # Incremental jobs take the deliveries before this time as a first load and the rest as a second.
@@ -39,6 +39,15 @@ def extract_watermark_advance(
     return watermarks.extract_new_records(warehouse, feed.table("api_pages"))
 
 
+def extract_complete_pulls(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Extract run after run, holding the watermark of an entity with an incomplete pull."""
+    feed, warehouse = Feed(spark, feed_dir), Warehouse(spark, warehouse_dir)
+    watermarks.Watermarks(warehouse).start_from(feed.table("extract_watermarks"))
+    return complete_pulls.extract_complete_pulls(warehouse, feed.table("api_pages"))
+
+
 def lake_to_warehouse_load(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -61,15 +70,15 @@ def warehouse_load_evolving_schema(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load all payloads as flat tables of inferred types, and describe the columns they got."""
-    feed, warehouse = Feed(spark, feed_dir), Warehouse(spark, warehouse_dir)
+    return _load_flat(Feed(spark, feed_dir), Warehouse(spark, warehouse_dir))
 
-    def load_twice(entity: str) -> DataFrame:
-        flat = evolving.FlatTable(warehouse, entity)
-        for number, deliveries in enumerate(feed.loads(entity, [SECOND_LOAD_FROM]), 1):
-            flat.load(deliveries, f"load-{number}")
-        return flat.describe()
 
-    return stack_named(for_each(spark, feed.entities, load_twice), "entity")
+def franchise_schema_drift(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the franchise chain's drifting payloads as flat tables, and describe their columns."""
+    warehouse = Warehouse(spark, warehouse_dir and f"{warehouse_dir}/franchise")
+    return _load_flat(FranchiseFeed(spark, feed_dir), warehouse)
 
 
 def payment_csv_load(
@@ -84,3 +93,14 @@ def payment_csv_load(
 def page_chain_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Report for each pull whether its chain of pages is complete."""
     return page_audit.audit_page_chains(Feed(spark, feed_dir).table("api_pages"))
+
+
+def _load_flat(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    def load_entity(entity: str) -> DataFrame:
+        flat = evolving.FlatTable(warehouse, entity)
+        if not flat.table.exists():
+            flat.load(feed.loads(entity, [SECOND_LOAD_FROM])[0])
+        flat.load(feed.deliveries(entity))
+        return flat.describe()
+
+    return stack_named(for_each(feed.spark, feed.entities, load_entity), "entity")

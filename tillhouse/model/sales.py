@@ -33,7 +33,7 @@ def sales_lines(records: Records, item: Sequence[str] = (), order: Sequence[str]
 
 
 def order_sales(records: Records, *columns: str) -> DataFrame:
-    """The live orders that have lines, with `revenue` and the number of `priced_lines` behind it.
+    """The live orders that have lines, with `line_count`, `revenue` and its `priced_lines`.
 
     Lines are totalled before the join. That shrinks the shuffle, reduces an order of any size to
     one row, and lets callers count orders without a distinct count.
@@ -41,7 +41,8 @@ def order_sales(records: Records, *columns: str) -> DataFrame:
     totals = (
         records.current("order_items", "order_id", "line_total")
         .groupBy("order_id")
-        .agg(F.sum("line_total").alias("revenue"), F.count("line_total").alias("priced_lines"))
+        .agg(F.count("*"), F.sum("line_total"), F.count("line_total"))
+        .toDF("order_id", "line_count", "revenue", "priced_lines")
     )
     return totals.join(live_orders(records, *columns), "order_id")
 

@@ -21,9 +21,26 @@ def publish_view(records: Records, entity: str) -> DataFrame:
     return staged
 
 
-def publish_views(records: Records) -> dict[str, DataFrame]:
-    """Publish the staging view of every entity."""
-    return for_each(records.spark, records.entities, lambda entity: publish_view(records, entity))
+def publish_views(warehouse: Warehouse) -> None:
+    """Publish the staging view of every entity, in the session and in the warehouse's catalog.
+
+    A catalog view stores no rows. It shows each later load without being defined again.
+    """
+
+    def publish(entity: str) -> None:
+        staged, view = warehouse.current(entity), f"{warehouse.view_prefix}stg_{entity}"
+        staged.createOrReplaceTempView(view)
+        if warehouse.catalog:
+            files = _files_behind_view(warehouse, entity)
+            warehouse.catalog.show_table(view, files, warehouse.loaded(entity), staged.columns)
+
+    for_each(warehouse.spark, warehouse.entities, publish)
+
+
+def show_load(warehouse: Warehouse, entity: str) -> None:
+    """Let an entity's catalog view, if it has one, see what has been loaded."""
+    if warehouse.catalog:
+        warehouse.catalog.follow(_files_behind_view(warehouse, entity), warehouse.loaded(entity))
 
 
 @temporary_scratch()
@@ -40,3 +57,7 @@ def quarantine_rejects(
     if strict and (count := stored.count()):
         raise UnreadableValues(f"{count} unreadable values, listed in {table.commits()[-1].path}")
     return stored
+
+
+def _files_behind_view(warehouse: Warehouse, entity: str) -> str:
+    return f"{warehouse.view_prefix}loaded_{entity}"

@@ -1,15 +1,31 @@
 """Where each table of a warehouse lives, and the names under which readers find them."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted, sql_text
 from tillhouse.runtime.scratch import scratch_dir
 from tillhouse.sources.entities import ENTITIES, Entity
-from tillhouse.storage.files import Folder
+from tillhouse.storage.catalog import CatalogSchema
 from tillhouse.storage.table import Table
 
+# These facts have a folder per `MONTH`, which is their date key without the day.
+DATE_KEYS = {
+    "fct_sales": "order_date_key",
+    "fct_payments": "payment_date_key",
+    "fct_inventory_daily": "snapshot_date_key",
+    "fct_order_lifecycle": "order_date_key",
+}
+MONTH = "month_key"
+
+
+def month_of(fact: str) -> Column:
+    """The `MONTH` of a fact's rows."""
+    return F.expr(f"int({DATE_KEYS[fact]} DIV 100)")
+
 
 class Warehouse:
     """All stored state under one folder.
@@ -18,13 +34,15 @@ class Warehouse:
         loaded/<entity>     the same records as typed columns, behind the staging views
         history/<entity>    versions of customers and products
         marts/<name>        dimensions and facts
+        refreshed/<name>    the sales fact that is refreshed in place, and its changes
         quarantine/<name>   pages, lines and values that could not be read
         live/<name>         tables that streams keep current, with their checkpoints/<name>
         state/<name>        watermarks, cursors, finished runs and check results
 
     Without `root` it is a new, empty warehouse in the cluster's scratch space. With a
-    `catalog_schema`, published marts are also registered there for other sessions and tools.
-    Set `buckets` once a day's changes outgrow a broadcast; see `Table`.
+    `catalog_schema`, marts and staging views are also registered there for other sessions and
+    tools. Keyed tables have `buckets`, by default one per core of the cluster; see `Table`.
+    A `view_prefix` keeps the names of its views apart from those of another warehouse.
     """
 
     def __init__(
@@ -33,19 +51,28 @@ class Warehouse:
         root: str | None = None,
         entities: Mapping[str, Entity] = ENTITIES,
         catalog_schema: str | None = None,
-        buckets: int = 0,
+        buckets: int | None = None,
+        view_prefix: str = "",
     ):
         self.spark = spark
         self.root = (root or scratch_dir(spark, "warehouse")).rstrip("/")
         self.entities = entities
         self.catalog_schema = catalog_schema
-        self.buckets = buckets
+        self.buckets = spark.sparkContext.defaultParallelism if buckets is None else buckets
+        self.view_prefix = view_prefix
         self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    @cached_property
+    def catalog(self) -> CatalogSchema | None:
+        """The schema in which other sessions find the warehouse, if it has one."""
+        name = self.catalog_schema
+        return CatalogSchema(self.spark, name, f"{self.root}/catalog") if name else None
+
+    def table(self, name: str, key: Sequence[str] = (), **layout) -> Table:
         """The table at a path below the root."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.root}/{name}", key, self.buckets)
+            path = f"{self.root}/{name}"
+            self._tables[name] = Table(self.spark, path, key, **{"buckets": self.buckets, **layout})
         return self._tables[name]
 
     def lake(self, entity: str) -> Table:
@@ -62,7 +89,7 @@ class Warehouse:
 
     def mart(self, name: str) -> Table:
         """A published dimension, fact or export."""
-        return self.table(f"marts/{name}")
+        return self.table(f"marts/{name}", partition_by=[MONTH] if name in DATE_KEYS else [])
 
     def quarantine(self, name: str, key: Sequence[str] = ()) -> Table:
         """Input that was set aside."""
@@ -84,20 +111,26 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace a mart, and point its views at the new content only once that is complete."""
+        if name in DATE_KEYS:
+            by_month = rows.withColumn(MONTH, month_of(name))
+            rows = by_month.sortWithinPartitions(MONTH, DATE_KEYS[name])
         self.mart(name).replace(rows, label)
         return self.open_mart(name)
 
     def open_mart(self, name: str) -> DataFrame:
-        """A mart as last published, which from now on is also the session's view `name`."""
+        """A mart as last published, which from now on is also the session's view `name`.
+
+        The views of a fact also show its `MONTH`, so that SQL can skip the other months' folders.
+        """
         table = self.mart(name)
         published = table.read()
-        published.createOrReplaceTempView(name)
-        if self.catalog_schema:
-            files = quoted(table.commits()[-1].path)
-            self._register(quoted(self.catalog_schema), quoted(name), files)
-        return published
-
-    def _register(self, schema: str, view: str, files: str) -> None:
-        location = sql_text(Folder(self.spark, f"{self.root}/catalog").absolute)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS SELECT * FROM parquet.{files}")
+        published.createOrReplaceTempView(self.view_prefix + name)
+        if self.catalog:
+            self.catalog.show_files(self.view_prefix + name, table.commits()[-1].path)
+        return published.drop(MONTH) if name in DATE_KEYS else published
+
+    def fact_between(self, name: str, first: date, last: date) -> DataFrame:
+        """A fact's rows from `first` to `last`, read from the folders of their months alone."""
+        start, end = (int(f"{day:%Y%m%d}") for day in (first, last))
+        months = self.mart(name).read().where(F.col(MONTH).between(start // 100, end // 100))
+        return months.where(F.col(DATE_KEYS[name]).between(start, end)).drop(MONTH)

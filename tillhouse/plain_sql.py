@@ -26,6 +26,7 @@ SHORTHANDS = {
     "bool": _cast_if("true|false", "BOOLEAN"),
     "money": _cast_if(_NUMBER, "DECIMAL(12,2)"),
     "pct": _cast_if(_NUMBER, "DECIMAL(10,4)"),
+    "fraction": _cast_if(_NUMBER, "DECIMAL(5,4)"),
     "degrees": _cast_if(_NUMBER, "DOUBLE"),
     "date": _cast_if(r"\d{4}-\d\d-\d\d", "DATE"),
     "time": f"timezone('UTC', {_cast_if(_TIME, 'TIMESTAMPTZ')})",

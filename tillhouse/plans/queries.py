@@ -1,14 +1,24 @@
 """Whole runs over a feed folder, into `warehouse_dir` or a new folder in scratch space."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.marts import control_totals
 from tillhouse.model.warehouse import Warehouse
+from tillhouse.plans import refresh
 from tillhouse.plans.backfill import run_backfill
-from tillhouse.plans.daily import run_daily
-from tillhouse.sources.feed import Feed
+from tillhouse.plans.daily import run_daily, run_from_logs
+from tillhouse.plans.journal import SIZES, Journal
+from tillhouse.plans.views import load_behind_views
+from tillhouse.quality.dashboard import failure_trends
+from tillhouse.reports.orders import across_marts
+from tillhouse.sources.feed import Feed, FranchiseFeed
+from tillhouse.sources.layouts import LAYOUTS
+
+# A new warehouse starts from the deliveries before these times, and then takes the rest.
+FIRST_SALES_FACT_UNTIL = datetime(2025, 11, 1, tzinfo=UTC)
+FIRST_VIEWS_UNTIL = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def warehouse_daily_run(
@@ -26,4 +36,55 @@ def warehouse_backfill(
     last: date = date.max,
 ) -> DataFrame:
     """Apply the landed pages date by date; return the size of the warehouse after each date."""
-    return run_backfill(Feed(spark, feed_dir), Warehouse(spark, warehouse_dir), first, last)
+    done = run_backfill(Feed(spark, feed_dir), Warehouse(spark, warehouse_dir), first, last)
+    return done.runs.select("run_date", *SIZES)
+
+
+def dq_dashboard(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Catch up on all run dates; return how each check and the quarantine fared on each."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    run_backfill(Feed(spark, feed_dir), warehouse)
+    return failure_trends(Journal(warehouse).results(), Journal(warehouse).runs())
+
+
+def franchise_warehouse_build(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build and check the franchise chain's own marts; return each order as they show it."""
+    layout, root = LAYOUTS["snake_case"], warehouse_dir and f"{warehouse_dir}/franchise"
+    warehouse = Warehouse(spark, root, layout, view_prefix="franchise_")
+    return across_marts(run_from_logs(FranchiseFeed(spark, feed_dir, layout), warehouse).marts)
+
+
+def sales_fact_refresh(
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: datetime = FIRST_SALES_FACT_UNTIL,
+) -> DataFrame:
+    """Refresh the stored sales fact from new deliveries; return the lines that this changed."""
+    feed, fact = Feed(spark, feed_dir), refresh.SalesFact(Warehouse(spark, warehouse_dir))
+    if not fact.table.exists():
+        fact.refresh({entity: feed.loads(entity, [cutoff])[0] for entity in refresh.SOURCES})
+    fact.refresh({entity: feed.deliveries(entity) for entity in refresh.SOURCES})
+    compared = [
+        f"{side}.{name} AS {side}_{name}"
+        for name in ("order_date_key", "revenue", "gross_profit")
+        for side in ("old", "new")
+    ]
+    return fact.last_changes().selectExpr("order_item_id", "action", "changed_columns", *compared)
+
+
+def staging_views_publish(
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str | None = None,
+    schema: str = "staging",
+    cutoff: datetime = FIRST_VIEWS_UNTIL,
+) -> DataFrame:
+    """Publish lasting staging views between two loads; return what they show after each."""
+    feed = Feed(spark, feed_dir)
+    at_first = {entity: feed.loads(entity, [cutoff])[0] for entity in feed.entities}
+    by_now = {entity: feed.deliveries(entity) for entity in feed.entities}
+    warehouse = Warehouse(spark, warehouse_dir, catalog_schema=schema)
+    return load_behind_views(warehouse, [at_first, by_now])

@@ -1,6 +1,5 @@
 """The warehouse's monitors: checks applied to a feed folder, each returning what it found."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,20 +7,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import MONEY_TOTAL, or_zero
 from tillhouse.functions.clock import date_number, instant, utc_date
+from tillhouse.ingest.load import load_logs
 from tillhouse.model import sales, stock
 from tillhouse.model.marts import publish_marts
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.reshape import unpivot
 from tillhouse.operators.union import stack, stack_named
 from tillhouse.quality import declared, group_checks, row_checks, sequence_checks, table_checks
+from tillhouse.quality.fields import EXPECTED_FIELDS, filled_fields
 from tillhouse.quality.row_checks import is_outside, is_unlisted
-from tillhouse.quality.suite import run_suite
+from tillhouse.quality.suite import report_of, run_suite
+from tillhouse.runtime.concurrency import for_each
 from tillhouse.runtime.scratch import materialize_with
 from tillhouse.sources.entities import MOVEMENT_TYPES, ORDER_STATUSES
 from tillhouse.sources.feed import Feed
 
-log = logging.getLogger(__name__)
-
 AS_OF = datetime(2025, 12, 1, 6, tzinfo=UTC)
 END_OF_OPEN_RANGE = datetime(2099, 1, 1, tzinfo=UTC)
 FORBIDDEN_DISCOUNT_CODES = ("TEST", "STAFFONLY")
@@ -41,8 +41,31 @@ def dq_mart_suite(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the marts and count the failures of every key, relationship and business rule."""
-    marts = publish_marts(Warehouse(spark, warehouse_dir), Feed(spark, feed_dir))
-    return run_suite(declared.MART_CHECKS, marts).results
+    feed, warehouse = Feed(spark, feed_dir), Warehouse(spark, warehouse_dir)
+    load_logs(warehouse, {entity: feed.deliveries(entity) for entity in feed.entities})
+    return run_suite(declared.MART_CHECKS, publish_marts(warehouse, warehouse)).results
+
+
+def dq_unfilled_fields(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Whether any current record fills each expected field; one that none does was likely renamed.
+
+    The verdict is kept in the table `monitors/unfilled_fields`.
+    """
+    feed = Feed(spark, feed_dir)
+    filled = for_each(
+        spark, EXPECTED_FIELDS, lambda e: filled_fields(feed.deliveries(e), EXPECTED_FIELDS[e])
+    )
+    failures = {
+        (entity, name, "at_least_one"): int(not has_value)
+        for entity, fields in filled.items()
+        for name, has_value in fields.items()
+    }
+    results = _keep_verdict(Warehouse(spark, warehouse_dir), "unfilled_fields", failures)
+    return results.selectExpr(
+        "table_name AS entity", "column_name AS field_name", "failures = 0 AS has_value"
+    )
 
 
 def dq_accepted_range(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -193,8 +216,13 @@ def dq_cardinality_equality(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def dq_rowcount_compare(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Orders paid against payments received per day. Both checks' failure totals are logged."""
+def dq_rowcount_compare(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Orders paid against payments received per day.
+
+    The failures of both checks are kept in the table `monitors/rowcount_compare`.
+    """
     feed = Feed(spark, feed_dir)
     orders, payments = (
         feed.current(entity, "paid_at").select(utc_date("paid_at").alias("paid_date")).dropna()
@@ -205,8 +233,9 @@ def dq_rowcount_compare(spark: SparkSession, feed_dir: str) -> DataFrame:
         "fewer_rows_than": or_zero(F.expr(table_checks.FEWER_ROWS_FAILURES)),
     }
     compared = table_checks.compare_row_counts(orders, payments, ["paid_date"])
-    days, failures = materialize_with(compared, totals)
-    log.log(logging.WARNING if any(failures) else logging.INFO, "failures: %s", failures.asDict())
+    days, sums = materialize_with(compared, totals)
+    failures = {("orders", "paid_at", check): sums[check] for check in totals}
+    _keep_verdict(Warehouse(spark, warehouse_dir), "rowcount_compare", failures)
     return days
 
 
@@ -271,3 +300,13 @@ def dq_paid_without_timestamp(spark: SparkSession, feed_dir: str) -> DataFrame:
     orders = Feed(spark, feed_dir).current("orders", *shown, "status", "paid_at")
     undated = row_checks.not_null(orders.where("status = 'paid'"), "paid_at")
     return undated.select("order_id", *shown)
+
+
+def _keep_verdict(
+    warehouse: Warehouse, monitor: str, failures: dict[tuple[str, str, str], int]
+) -> DataFrame:
+    """Report and store the failures per table, column and check; any failure is an error."""
+    rows = [(*check, count, count > 0, count > 0) for check, count in failures.items()]
+    results = report_of(warehouse.spark, rows).results
+    warehouse.table(f"monitors/{monitor}").replace(results.coalesce(1))
+    return results

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, sql_text
@@ -145,6 +145,11 @@ def run_suite(checks: Sequence[Check], tables: Tables) -> SuiteReport:
         limits = (check.warn_if, check.error_if)
         verdicts = [failures is None or is_met(failures) for is_met in limits]
         rows.append((check.table, check.column, check.name, failures, *verdicts))
+    return report_of(spark, rows)
+
+
+def report_of(spark: SparkSession, rows: Sequence[tuple]) -> SuiteReport:
+    """Log the overall verdict on rows of `RESULT_SCHEMA`, and return them as a report."""
     errors = sum(should_error for *_, should_error in rows)
     if errors:
         log.warning("suite FAILED: %d of %d checks are in error", errors, len(rows))

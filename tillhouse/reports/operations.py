@@ -1,13 +1,19 @@
 """How much stock the stores hold and how fast they deliver."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import safe_divide
+from tillhouse.functions.arithmetic import or_zero, safe_divide
 from tillhouse.functions.clock import hours_between, year_month
 from tillhouse.model.calendar import CALENDAR, Calendar
-from tillhouse.model.sales import live_orders
+from tillhouse.model.sales import lines_of, live_orders
 from tillhouse.model.stock import PAIR, stock_spans
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.union import stack
+from tillhouse.reports.revenue import product_pareto
 from tillhouse.sources.feed import Records
 
 DELIVERY_PERCENTILES = (50, 90, 99)
@@ -63,6 +69,41 @@ def stockouts(records: Records, calendar: Calendar = CALENDAR) -> DataFrame:
     )
 
 
+def top_product_cover(
+    records: Records, first: date, last: date, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Each store's stock of the top fifth of products against its sales from `first` to `last`.
+
+    `days_of_cover` is how long the stock on the last day would last at that rate of sales.
+    """
+    window = replace(calendar, first=first, last=last)
+    recent = live_orders(records, "store_id", "ordered_at").where(window.covers("ordered_at"))
+    sold = lines_of(records, recent, "product_id", "quantity").select(*PAIR, "quantity")
+    start, end = F.greatest("first_day", F.lit(first)), F.least("last_day", F.lit(last))
+    days_held, stock = F.greatest(F.datediff(end, start) + 1, F.lit(0)), F.col("end_of_day_stock")
+    held = stock_spans(records, calendar).select(
+        *PAIR,
+        F.when(F.lit(last).between(F.col("first_day"), F.col("last_day")), stock).alias("on_hand"),
+        F.when(stock > 0, days_held).otherwise(0).alias("days_in_stock"),
+    )
+    pairs = (
+        stack([sold, held])
+        .groupBy(*PAIR)
+        .agg(
+            or_zero(F.sum("quantity")).alias("units_sold"),
+            F.max("on_hand").alias("on_hand"),
+            F.sum("days_in_stock").cast("int").alias("days_in_stock"),
+        )
+    )
+    top = product_pareto(records).where("is_top_fifth")
+    pairs = lookup(pairs, top, "product_id", "left_semi")
+    pairs = lookup(pairs, records.ids("stores"), "store_id", "left_semi")
+    cover = safe_divide(F.greatest("on_hand", F.lit(0)) * ((last - first).days + 1), "units_sold")
+    is_known = F.expr("on_hand IS NOT NULL AND units_sold > 0")
+    measures = ("units_sold", "on_hand", "days_in_stock")
+    return pairs.select(*PAIR, *measures, F.when(is_known, cover).alias("days_of_cover"))
+
+
 def delivery_percentiles(records: Records) -> DataFrame:
     """Estimated hours from order to delivery per store, from sketches that merge across tasks."""
     hours = F.percentile_approx(

@@ -8,6 +8,7 @@ from tillhouse.model.sales import GROSS_PROFIT, product_sales, sales_lines
 from tillhouse.operators.joins import asof_join, lookup
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.scd2 import stretch_first_version
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feed import Records
 
 HEAVY_DISCOUNT_PCT = 20
@@ -61,7 +62,7 @@ def top_sellers(records: Records, top: int = 10) -> DataFrame:
             or_zero(money_sum("revenue")).alias("revenue"),
         )
     )
-    by_units = with_rank(totals, ["category"], "units", "units_rank")
+    by_units = with_rank(materialize(totals), ["category"], "units", "units_rank")
     ranked = with_rank(by_units, ["category"], "revenue", "revenue_rank")
     return ranked.where(F.least("units_rank", "revenue_rank") <= top)
 
@@ -102,7 +103,7 @@ def price_audit(records: Records) -> DataFrame:
     lines = sales_lines(records, item=["product_id", "unit_price"], order=["ordered_at"])
     versions = records.versions("products", "selling_price")
     dated = versions.withColumn("version_from", F.col("valid_from"))
-    prices = stretch_first_version(dated, "product_id")
+    prices = stretch_first_version(materialize(dated), "product_id")
     return asof_join(lines, prices, "product_id", "ordered_at").selectExpr(
         "order_item_id",
         "product_id",

@@ -9,6 +9,7 @@ from tillhouse.runtime.inline import inline_table
 from tillhouse.sources.feed import Feed
 
 REPORT_DATE = date(2025, 12, 1)
+COVER_WINDOW = (date(2025, 11, 1), date(2025, 11, 30))
 SCORING_CUTOFF = datetime(2025, 6, 1, tzinfo=UTC)
 
 
@@ -129,6 +130,18 @@ def stockout_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
     return operations.stockouts(Feed(spark, feed_dir))
 
 
+def staff_sales_drilldown(spark: SparkSession, feed_dir: str, depths: int = 4) -> DataFrame:
+    """Sales drilled down from quarter to store, role and employee."""
+    return revenue.staff_drilldown(Feed(spark, feed_dir), depths)
+
+
+def top_product_stock_cover(
+    spark: SparkSession, feed_dir: str, window: tuple[date, date] = COVER_WINDOW
+) -> DataFrame:
+    """How many days each store's stock of the best products covers, to show where to deepen it."""
+    return operations.top_product_cover(Feed(spark, feed_dir), *window)
+
+
 def month_end_stock_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Closing and average stock per store and month."""
     return operations.month_end_stock(Feed(spark, feed_dir))

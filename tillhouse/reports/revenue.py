@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum, or_zero, safe_divide
-from tillhouse.functions.clock import month_number, utc_date, year_month
+from tillhouse.functions.clock import month_number, utc_date, year_month, year_quarter
 from tillhouse.model.calendar import CALENDAR, Calendar
-from tillhouse.model.sales import order_sales, product_sales
+from tillhouse.model.sales import lines_of, live_orders, order_sales, product_sales
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_order, row_number, running_sum, with_rank
+from tillhouse.operators.star import group_by_first
+from tillhouse.operators.union import stack
 from tillhouse.runtime.scratch import materialize, materialize_with
 from tillhouse.sources.feed import Records
 
@@ -21,11 +23,12 @@ def recent_by_store(
 ) -> DataFrame:
     """Revenue and orders per store name and city since `days` before `as_of`, highest first."""
     period = replace(calendar, first=max(calendar.first, as_of - timedelta(days)))
+    recent = live_orders(records, "store_id", "ordered_at").where(period.covers("ordered_at"))
+    # The few recent orders drop nearly all lines before any are totalled.
     per_store = (
-        order_sales(records, "store_id", "ordered_at")
-        .where(period.covers("ordered_at"))
+        lines_of(records, recent)
         .groupBy("store_id")
-        .agg(money_sum("revenue").alias("revenue"), F.count("*").alias("orders"))
+        .agg(money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
     )
     return (
         per_store.join(records.current("stores", "store_name", "city"), "store_id")
@@ -122,6 +125,35 @@ def year_over_year(records: Records, calendar: Calendar = CALENDAR) -> DataFrame
     )
 
 
+def staff_drilldown(records: Records, depths: int = 4, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Sales by quarter, and at each further `depth` also by store, role and employee.
+
+    An order lies in one group at every depth, so the coarser totals come from the finest.
+    """
+    levels = ("year_quarter", "store_id", "role", "employee_id")
+    measures = [
+        F.sum("line_count").alias("line_count"),
+        F.sum("order_count").alias("order_count"),
+        or_zero(money_sum("revenue")).alias("revenue"),
+    ]
+    quarter = year_quarter(calendar.day_of("ordered_at")).alias("year_quarter")
+    as_sent = (
+        order_sales(records, "store_id", "employee_id", "ordered_at")
+        .withColumn("order_count", F.lit(1))
+        .groupBy(quarter, F.col("store_id").alias("store"), F.col("employee_id").alias("employee"))
+        .agg(*measures)
+    )
+    stores = records.ids("stores").withColumn("store", F.col("store_id"))
+    staff = records.current("employees", "role").withColumn("employee", F.col("employee_id"))
+    known = lookup(lookup(as_sent, stores, "store"), staff, "employee")
+    finest = materialize(known.select(*levels, "line_count", "order_count", "revenue"))
+    totals = stack(
+        group_by_first(finest, depth).agg(*measures).withColumn("depth", F.lit(depth))
+        for depth in range(depths, 0, -1)
+    )
+    return totals.select("depth", *totals.columns[:-1])
+
+
 def _trading_days(records: Records, calendar: Calendar) -> DataFrame:
     return (
         order_sales(records, "ordered_at")

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 # A commit holds the whole table, some changed rows, or all changes since the last whole table.
 FULL, DELTA, CUMULATIVE = "full", "delta", "cumulative"
+# An upserted row that is true in this column removes its key.
+DELETED = "_deleted"
 MAX_DELTAS = 16
 # The whole table is rewritten only once its changes have grown to this share of it.
 REWRITE_SHARE = 0.2
@@ -58,7 +60,8 @@ class Table:
     makes a restarted job safe.
 
     With `buckets`, the bulk of a keyed table is bucketed by its key, so that it meets changes of
-    any size without being shuffled. A new number applies from the next whole write on.
+    any size without being shuffled. A new number applies from the next whole write on. A table
+    that is only ever replaced may instead have a folder per value of the columns `partition_by`.
     """
 
     def __init__(
@@ -68,12 +71,14 @@ class Table:
         key: Sequence[str] = (),
         buckets: int = 0,
         max_deltas: int = MAX_DELTAS,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.buckets = buckets if key else 0
         self.max_deltas = max_deltas
+        self.partition_by = list(partition_by)
         self._folder = Folder(spark, path)
         self._finished: dict[str, Commit] = {}
         self._frames: dict[str, DataFrame] = {}
@@ -98,6 +103,12 @@ class Table:
         """Whether a write with this label has finished."""
         return self.find(label) is not None
 
+    def live(self, before: Commit | None = None) -> list[Commit]:
+        """The last whole write and those since that a read needs, now or `before` a commit."""
+        commits = [c for c in self.commits() if before is None or c.number < before.number]
+        since_full = _from_last(commits, FULL)
+        return since_full[:1] + _from_last(since_full[1:], CUMULATIVE)
+
     def read(self, before: Commit | None = None) -> DataFrame:
         """The table as it is now, or was `before` a commit. Later writes leave the result alone."""
         base, deltas = self.layers(before)
@@ -109,18 +120,22 @@ class Table:
 
     def layers(self, before: Commit | None = None) -> tuple[DataFrame, DataFrame | None]:
         """The last whole write and any rows since, numbered by `_commit` if from several writes."""
-        live = self._live(before)
+        live = self.live(before)
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         base, *later = live
         if len(later) <= 1:
             return self.rows_of(base), self.rows_of(later[0]) if later else None
-        fields = {field.name: field for commit in later for field in self.rows_of(commit).schema}
+        fields = {field.name: field for commit in later for field in self.schema_of(commit)}
         reader = self.spark.read.schema(StructType(list(fields.values())))
         deltas = reader.parquet(*(commit.path for commit in later))
         number = f"int(left(substring_index(_metadata.file_path, '/', -2), {_DIGITS})) AS _commit"
         return self.rows_of(base), deltas.selectExpr("*", number)
 
+    def schema_of(self, commit: Commit) -> StructType:
+        """The schema of the rows that one commit wrote."""
+        return StructType.fromJson(json.loads(self._folder.read(commit.schema_file)))
+
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
         if commit.path not in self._frames:
@@ -149,26 +164,21 @@ class Table:
         writes have piled up they are folded into one. Returns the rows as they were stored.
         """
         commit = self._commit(rows, DELTA, label)
-        if len(self._live()) > self.max_deltas + 1:
+        if len(self.live()) > self.max_deltas + 1:
             self._compact()
         return self.rows_of(commit)
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files a new read no longer needs, for a retention policy."""
-        live = self._live()
+        live = self.live()
         return [commit.path for commit in self.commits() if commit not in live]
 
     def _attempts(self) -> list[str]:
         return [name for name in self._folder.names() if name[0].isdigit()]
 
-    def _live(self, before: Commit | None = None) -> list[Commit]:
-        commits = [c for c in self.commits() if before is None or c.number < before.number]
-        since_full = _from_last(commits, FULL)
-        return since_full[:1] + _from_last(since_full[1:], CUMULATIVE)
-
     def _compact(self) -> None:
         base, deltas = self.layers()
-        sizes = [estimated_bytes(self.rows_of(commit)) for commit in self._live()]
+        sizes = [estimated_bytes(self.rows_of(commit)) for commit in self.live()]
         if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
             self._commit(_merged(base, deltas, self.key), FULL, "")
         else:
@@ -186,7 +196,7 @@ class Table:
         if buckets:
             write_bucketed(rows, commit.path, self.key, buckets, **_MARK_SUCCESS)
         else:
-            rows.write.options(**_MARK_SUCCESS).parquet(commit.path)
+            rows.write.options(**_MARK_SUCCESS).parquet(commit.path, partitionBy=self.partition_by)
         if kind != DELTA:
             self._frames.clear()
         log.info("written: %s", commit.path)
@@ -198,7 +208,7 @@ class Table:
         return Commit(int(number), kind, int(buckets), unquote(label), path)
 
     def _open(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read(commit.schema_file)))
+        schema = self.schema_of(commit)
         if commit.buckets and self.key:
             return read_bucketed(self.spark, commit.path, schema, self.key, commit.buckets)
         return self.spark.read.schema(schema).parquet(commit.path)
@@ -227,7 +237,10 @@ def _merged(base: DataFrame, deltas: DataFrame | None, key: list[str]) -> DataFr
         return base
     if key:
         base = base.join(deltas.select(*key), key, "left_anti").select(*map(column, base.columns))
-    return stack([base, _newest(deltas, key)])
+    changed = _newest(deltas, key)
+    if DELETED in changed.columns:
+        changed = changed.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+    return stack([base, changed])
 
 
 def _newest(deltas: DataFrame, key: list[str]) -> DataFrame:

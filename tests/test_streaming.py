@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.failures import stop_before_write
-from tests.feeds import at, delivery, read_table, write_table
+from tests.feeds import at, delivery, page, read_table, write_feed, write_table
 from tillhouse import cli
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.plain_sql import plain_sql
@@ -27,6 +27,7 @@ JOBS = [
     ("stream_payment_alerts", "raw_payments", "payment_alerts", "payment_alerts_records"),
     ("stream_stock_balance", "raw_inventory_movements", "stock_balance", "stock_balance_records"),
 ]
+SOURCES = {"stream_landing_ingest": "api_pages", **{job[0]: job[1] for job in JOBS}}
 
 
 @pytest.fixture
@@ -75,10 +76,29 @@ def assert_holds_the_records(result, pages):
     )
 
 
-def test_a_stored_table_is_replayed_in_several_batches(spark, awkward_feed, warehouse):
-    result = queries.stream_landing_ingest(spark, awkward_feed, warehouse.root)
-    assert_holds_the_records(result, read_table(awkward_feed, "api_pages"))
-    assert len(list(Path(warehouse.root, "checkpoints/records/commits").glob("[0-9]"))) == 3
+def assert_resumes(query, spark, feed, tmp_path):
+    """Run a query on one file with half of its table, add the other half, and run it again."""
+    source, warehouse = SOURCES[query.__name__], str(tmp_path / "warehouse")
+    rows = read_table(feed, source)
+    for half in (0, 1):
+        write_table(tmp_path / f"feed/{source}.parquet/{half}.parquet", source, rows[half::2])
+        result = query(spark, str(tmp_path / "feed"), warehouse)
+    if source == "api_pages":
+        assert_holds_the_records(result, rows)
+    else:
+        assert_matches_sql(result, feed, plain_sql(query.__name__))
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_a_stream_that_starts_from_one_file_takes_later_ones(name, spark, awkward_feed, tmp_path):
+    assert_resumes(getattr(queries, name), spark, awkward_feed, tmp_path)
+
+
+def test_long_entity_names_that_begin_alike_get_folders_of_their_own(spark, warehouse, tmp_path):
+    pages = [page(n, "é" * 300 + str(n), [{"id": "A"}]) for n in (1, 2)]
+    feed = write_feed(tmp_path / "feed", api_pages=pages)
+    assert_holds_the_records(queries.stream_landing_ingest(spark, feed, warehouse.root), pages)
+    assert len(list(Path(warehouse.root, "live/records").glob("entity_folder=*"))) == 2
 
 
 def test_new_pages_are_appended_once_however_old(spark, awkward_feed, warehouse, tmp_path):

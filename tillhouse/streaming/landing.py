@@ -1,18 +1,13 @@
 """Reading a landing folder as a stream, and running streams over what has landed so far."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.runtime.scratch import estimated_bytes
-from tillhouse.runtime.session import parallelism
 from tillhouse.sources.feed import SCHEMAS, Feed
-from tillhouse.storage.table import Table
 
-REPLAY_BATCHES = 3
-MIN_FILE_BYTES = 512 * 1024
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -21,7 +16,13 @@ class Landing:
 
     path: str
     schema: str
-    files_per_batch: int = 1000
+    files_per_batch: int = FILES_PER_BATCH
+
+    @classmethod
+    def of(cls, feed: Feed, table: str, files_per_batch: int = FILES_PER_BATCH) -> "Landing":
+        """A feed's table, where it lies."""
+        # A stream takes a single file only if a pattern names it.
+        return cls(f"{feed.folder}/{{{table}}}.parquet", SCHEMAS[table], files_per_batch)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of all files, a limited number of files at a time."""
@@ -30,21 +31,6 @@ class Landing:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
 
-def replay(feed: Feed, table: str, staging: Table, batches: int = REPLAY_BATCHES) -> Landing:
-    """A stored feed table as a landing folder that is read in about `batches` batches.
-
-    A table of enough files is read where it lies. The rows of any other are dealt once, unchanged
-    and in no particular order, into the files of `staging`; later runs resume that copy.
-    """
-    rows, path = feed.table(table), feed.path(table)
-    if staging.exists() or len(rows.inputFiles()) < batches:
-        batch_bytes = estimated_bytes(rows) // batches
-        files_per_batch = min(batch_bytes // MIN_FILE_BYTES + 1, parallelism(feed.spark))
-        staging.replace(rows.repartition(batches * files_per_batch), "replay")
-        rows, path = staging.read(), staging.find("replay").path
-    return Landing(path, SCHEMAS[table], max(math.ceil(len(rows.inputFiles()) / batches), 1))
-
-
 def run_available(writers: dict[str, DataStreamWriter]) -> None:
     """Run streams side by side until they have taken every file that is there now, then stop.
 

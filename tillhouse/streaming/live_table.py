@@ -64,27 +64,57 @@ class LiveTotals(LiveTable):
         self.records = warehouse.table(f"live/{name}_records", [record_id])
 
     @abstractmethod
-    def totals(self) -> list[Column]:
-        """The aggregates. They must ignore a row of nulls, which stands for an emptied group."""
+    def sums(self) -> dict[str, Column]:
+        """What one record adds to each total."""
+
+    def maxima(self) -> dict[str, str]:
+        """The totals that are the greatest value of a column."""
+        return {}
 
     def merge(self, batch: DataFrame) -> None:
-        """Total afresh both the group that a record leaves and the one that it joins.
+        """Take what the replaced records added off their groups, and add what the new ones do.
 
-        The totals are written before the records. A stop in between then leaves the old records,
-        from which the batch is simply redone.
+        The totals are written first, labelled by the state of the records that they start from. If
+        the batch is redone after a stop, they are therefore not changed twice.
         """
         group, record_id = self.table.key, self.records.key
-        contenders = materialize(with_stored(self.records, batch))
-        winners = deduplicate(contenders, record_id, [F.desc("extracted_at")])
-        touched = contenders.select(*group).dropna().distinct()
-        members = [winners.dropna(subset=group), touched]
-        if self.records.exists():
-            neighbours = lookup(self.records.read(), touched, group, "left_semi")
-            replaced = contenders.select(*record_id).distinct()
-            members.append(neighbours.join(replaced, record_id, "left_anti"))
-        self.table.write(stack(members).groupBy(*group).agg(*self.totals()))
+        contenders = with_stored(self.records, batch.withColumn("_is_new", F.lit(True)))
+        contenders = materialize(contenders)
+        winners = deduplicate(contenders, record_id, [F.desc("extracted_at")]).drop("_is_new")
+        replaced = contenders.where("_is_new IS NULL")
+        parts = [self._effect(winners, 1, ""), self._effect(replaced, -1, "_lost")]
+        if self.table.exists():
+            parts.append(self.table.rows_for(contenders.select(*group)))
+        highest = [f"{name}{role}" for name in self.maxima() for role in ("", "_lost")]
+        totals = (
+            stack(parts)
+            .dropna(subset=group)
+            .groupBy(*group)
+            .agg(*(F.sum(n).alias(n) for n in self.sums()), *(F.max(n).alias(n) for n in highest))
+        )
+        if self.maxima() and self.records.exists():
+            totals = self._with_true_maxima(materialize(totals), winners)
+        step = f"after-{len(self.records.commits())}-writes"
+        self.table.write(totals.select(*group, *self.sums(), *self.maxima()), step)
         self.records.write(winners)
 
+    def _effect(self, records: DataFrame, sign: int, role: str) -> DataFrame:
+        added = [(value.cast("long") * sign).alias(name) for name, value in self.sums().items()]
+        values = [F.col(source).alias(name + role) for name, source in self.maxima().items()]
+        return records.select(*self.table.key, *added, *values)
+
+    def _with_true_maxima(self, totals: DataFrame, winners: DataFrame) -> DataFrame:
+        """Look at all records of just those groups that lost the record holding a maximum."""
+        group, maxima = self.table.key, self.maxima()
+        in_doubt = F.expr(" OR ".join(f"({name}_lost >= {name}) IS TRUE" for name in maxima))
+        doubtful = totals.where(in_doubt)
+        if doubtful.isEmpty():
+            return totals
+        others = self.records.read().join(winners, self.records.key, "left_anti")
+        members = lookup(stack([others, winners]), doubtful, group, "left_semi")
+        found = members.groupBy(*group).agg(*(F.max(c).alias(name) for name, c in maxima.items()))
+        return stack([totals.where(~in_doubt), doubtful.drop(*maxima).join(found, group, "left")])
+
 
 def with_stored(table: Table, batch: DataFrame) -> DataFrame:
     """The batch, parsed only once, together with the stored rows of its keys."""

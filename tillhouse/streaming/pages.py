@@ -15,6 +15,9 @@ RECORD_COLUMNS = (
     "updated_at",
     "raw_data",
 )
+# A folder name cannot hold every text, so a long one ends in a hash; the files have the entity.
+_FOLDER_NAME = """if(length(url_encode(entity)) <= 50, url_encode(entity),
+                     concat(left(url_encode(entity), 50), '-', sha2(entity, 256)))"""
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -25,8 +28,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """
     root = warehouse.root
     records = page_records(pages, warehouse.entities).select(*RECORD_COLUMNS)
-    # The entity stays in the files, as a folder name cannot hold every text.
-    filed = records.selectExpr("*", "left(url_encode(entity), 80) AS entity_folder")
+    filed = records.selectExpr("*", f"{_FOLDER_NAME} AS entity_folder")
     to_records = filed.writeStream.format("parquet").partitionBy("entity_folder")
     to_quarantine = malformed_pages(pages).writeStream.format("parquet")
     run_available(

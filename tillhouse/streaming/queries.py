@@ -1,4 +1,4 @@
-"""Each streaming job, run to completion over a stored table of a feed folder.
+"""Each streaming job, run over the files that a feed's table has gained since the last call.
 
 Tables and checkpoints go under `warehouse_dir`, by default a new folder in scratch space.
 """
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.sources.feed import Feed
 from tillhouse.streaming import pages, upserts
-from tillhouse.streaming.landing import replay
+from tillhouse.streaming.landing import Landing
 
 
 def stream_landing_ingest(
@@ -16,7 +16,7 @@ def stream_landing_ingest(
 ) -> DataFrame:
     """The records of all API pages, each appended exactly once."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return pages.ingest_pages(warehouse, _replayed(warehouse, feed_dir, "api_pages"))
+    return pages.ingest_pages(warehouse, _landed(warehouse, feed_dir, "api_pages"))
 
 
 def stream_upsert_latest(
@@ -24,7 +24,7 @@ def stream_upsert_latest(
 ) -> DataFrame:
     """The latest payload of every order line."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = _replayed(warehouse, feed_dir, "raw_order_items")
+    deliveries = _landed(warehouse, feed_dir, "raw_order_items")
     return upserts.LatestPayloads(warehouse, "order_items").update(deliveries)
 
 
@@ -33,7 +33,7 @@ def stream_scd2_customers(
 ) -> DataFrame:
     """Every customer's versions in time order, late changes included."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = _replayed(warehouse, feed_dir, "raw_customers")
+    deliveries = _landed(warehouse, feed_dir, "raw_customers")
     return upserts.CustomerHistory(warehouse).update(deliveries)
 
 
@@ -42,7 +42,7 @@ def stream_order_lifecycle(
 ) -> DataFrame:
     """Every order's last known status and milestones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = _replayed(warehouse, feed_dir, "raw_orders")
+    deliveries = _landed(warehouse, feed_dir, "raw_orders")
     return upserts.OrderLifecycle(warehouse).update(deliveries)
 
 
@@ -55,7 +55,7 @@ def stream_payment_alerts(
 ) -> DataFrame:
     """Daily payment counts, with an alert where flagged payments spike."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = _replayed(warehouse, feed_dir, "raw_payments")
+    deliveries = _landed(warehouse, feed_dir, "raw_payments")
     return upserts.PaymentAlerts(warehouse, min_flagged, max_flagged_pct).update(deliveries)
 
 
@@ -64,10 +64,9 @@ def stream_stock_balance(
 ) -> DataFrame:
     """The stock on hand per product and store, corrections honoured."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = _replayed(warehouse, feed_dir, "raw_inventory_movements")
+    deliveries = _landed(warehouse, feed_dir, "raw_inventory_movements")
     return upserts.StockBalance(warehouse).update(deliveries)
 
 
-def _replayed(warehouse: Warehouse, feed_dir: str, table: str) -> DataFrame:
-    feed = Feed(warehouse.spark, feed_dir)
-    return replay(feed, table, warehouse.table(f"landing/{table}")).stream(warehouse.spark)
+def _landed(warehouse: Warehouse, feed_dir: str, table: str) -> DataFrame:
+    return Landing.of(Feed(warehouse.spark, feed_dir), table).stream(warehouse.spark)

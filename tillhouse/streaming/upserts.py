@@ -95,13 +95,13 @@ class PaymentAlerts(LiveTotals):
         payments = self.warehouse.entities["payments"].stage(deliveries, columns)
         return payments.withColumn("paid_date", utc_date("paid_at")).drop("paid_at")
 
-    def totals(self) -> list[Column]:
-        count, flagged = F.count("payment_id"), F.expr("count_if(payment_flag <> 'valid')")
-        alert = (flagged >= self.min_flagged) & (flagged * 100 > count * self.max_flagged_pct)
-        return [count.alias("payment_count"), flagged.alias("flagged_count"), alert.alias("alert")]
+    def sums(self) -> dict[str, Column]:
+        return {"payment_count": F.lit(1), "flagged_count": F.col("payment_flag") != "valid"}
 
     def read(self) -> DataFrame:
-        return self.table.read().where("payment_count > 0")
+        count, flagged = F.col("payment_count"), F.col("flagged_count")
+        alert = (flagged >= self.min_flagged) & (flagged * 100 > count * self.max_flagged_pct)
+        return self.table.read().where(count > 0).withColumn("alert", alert)
 
 
 class StockBalance(LiveTotals):
@@ -114,12 +114,11 @@ class StockBalance(LiveTotals):
         columns = [*stock.MOVEMENT_COLUMNS, "extracted_at"]
         return self.warehouse.entities["inventory_movements"].stage(deliveries, columns)
 
-    def totals(self) -> list[Column]:
-        return [
-            F.sum(stock.signed_quantity()).alias("on_hand"),
-            F.count("movement_id").alias("movements"),
-            F.max("moved_at").alias("last_moved_at"),
-        ]
+    def sums(self) -> dict[str, Column]:
+        return {"on_hand": stock.signed_quantity(), "movements": F.lit(1)}
+
+    def maxima(self) -> dict[str, str]:
+        return {"last_moved_at": "moved_at"}
 
     def read(self) -> DataFrame:
         return self.table.read().where("movements > 0")

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and with rows written out in a test."""
 
 import math
+import tomllib
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
@@ -45,6 +47,12 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: st
     assert_rows(result, expected)
 
 
+def assert_declared_schema(query: str, schema: StructType) -> None:
+    """The names and types that `schemas.toml` declares for the query."""
+    declared = tomllib.loads(Path(__file__).with_name("schemas.toml").read_text(encoding="utf-8"))
+    assert schema.simpleString() == StructType.fromDDL(declared[query]).simpleString()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

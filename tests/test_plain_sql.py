@@ -3,8 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_declared_schema, assert_matches_sql
 from tillhouse.model import queries as model
 from tillhouse.plain_sql import defined_names, plain_sql
 from tillhouse.queries import all_queries
@@ -29,6 +30,7 @@ def results(request, spark, awkward_feed):
 def test_query_matches_its_sql(query, results, awkward_feed):
     result = results[query].result()
     assert result.num_rows > 0
+    assert_declared_schema(query, from_arrow_schema(result.schema))
     assert_matches_sql(result, awkward_feed, plain_sql(query))
 
 

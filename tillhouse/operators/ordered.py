@@ -117,15 +117,21 @@ class OrderedGroups:
         return joined.drop("_slice_id")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
+def in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    same_keys: DataFrame | None = None,
+) -> OrderedGroups:
     """Group `rows` by `keys` (none: one group) and sort by `order`, ascending with nulls first.
 
-    The call runs a Spark job that counts a sample of the keys. Only the groups that prove oversized
-    are written to scratch space and cut. Rows that tie in `order` follow in no defined order.
+    The call runs a Spark job that counts a sample of the keys, taken from the table `same_keys` if
+    that has them at less cost. Only the groups that prove oversized are written to scratch space
+    and cut. Rows that tie in `order` follow each other in no defined order.
     """
     keys, order = tuple(keys), tuple(map(column, order))
     group = _as_tuple(keys)
-    if not (oversized := _oversized_groups(rows, group)):
+    if not (oversized := _oversized_groups(same_keys or rows, group)):
         return OrderedGroups(rows, keys, order, False)
     is_oversized = F.array_contains(_from_json(oversized, like=group, of=rows), group)
     # Stored ids stay the same when a task is retried, and let a cut fall among equal rows.

@@ -38,11 +38,14 @@ def last_arrivals(changes: DataFrame, key: str, time: str = "extracted_at") -> D
     return deduplicate(changes, [key], [F.desc(name) for name in arrival(changes, time)])
 
 
-def snapshot(changes: DataFrame, key: str) -> DataFrame:
-    """One version per change that is newer than everything that arrived before it."""
+def snapshot(changes: DataFrame, key: str, same_keys: DataFrame | None = None) -> DataFrame:
+    """One version per change that is newer than everything that arrived before it.
+
+    For `same_keys`, see `in_order`.
+    """
     dated = changes.where("updated_at IS NOT NULL").withColumn("valid_from", F.col("updated_at"))
     return (
-        in_order(dated, [key], arrival(changes))
+        in_order(dated, [key], arrival(changes), same_keys)
         .add(_newest_known=max_before("updated_at"))
         .where("_newest_known IS NULL OR updated_at > _newest_known")
         .add(valid_to=following("updated_at"))
@@ -51,7 +54,9 @@ def snapshot(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def snapshot_updates(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def snapshot_updates(
+    history: DataFrame, changes: DataFrame, key: str, same_keys: DataFrame | None = None
+) -> DataFrame:
     """The rows to upsert into a stored snapshot: versions that `changes` close, and new ones.
 
     `history` needs to hold only the changed keys. Applying the same changes again yields nothing.
@@ -59,7 +64,7 @@ def snapshot_updates(history: DataFrame, changes: DataFrame, key: str) -> DataFr
     stored_columns = [column(name) for name in changes.columns if name not in arrival(changes)]
     open_versions = history.where("valid_to IS NULL").select(*stored_columns)
     # Stored versions get a null arrival time, which sorts them before the new changes.
-    versions = snapshot(stack([changes, open_versions]), key)
+    versions = snapshot(stack([changes, open_versions]), key, same_keys)
     return versions.where("extracted_at IS NOT NULL OR valid_to IS NOT NULL")
 
 

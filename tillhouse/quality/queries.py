@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import MONEY_TOTAL, or_zero
 from tillhouse.functions.clock import date_number, instant, utc_date
-from tillhouse.ingest.load import load_logs
 from tillhouse.model import sales, stock
-from tillhouse.model.marts import publish_marts
+from tillhouse.model.marts import publish_from_feed
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.reshape import unpivot
 from tillhouse.operators.union import stack, stack_named
@@ -41,9 +40,8 @@ def dq_mart_suite(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the marts and count the failures of every key, relationship and business rule."""
-    feed, warehouse = Feed(spark, feed_dir), Warehouse(spark, warehouse_dir)
-    load_logs(warehouse, {entity: feed.deliveries(entity) for entity in feed.entities})
-    return run_suite(declared.MART_CHECKS, publish_marts(warehouse, warehouse)).results
+    marts = publish_from_feed(Warehouse(spark, warehouse_dir), Feed(spark, feed_dir))
+    return run_suite(declared.MART_CHECKS, marts).results
 
 
 def dq_unfilled_fields(

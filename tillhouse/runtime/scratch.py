@@ -37,12 +37,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them back.
 
-    This cuts the lineage, and it gives later joins the true size of the rows to plan with.
+    This cuts the lineage, and it gives later joins the true size of the rows to plan with. The
+    table is removed by `discard` or `temporary_scratch`, or else when the application ends.
     """
     folder = scratch_dir(rows.sparkSession, "rows")
     rows.write.mode("errorifexists").parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _own_folders[stored] = folder
+    files, path = _in_file_system(rows.sparkSession, folder)
+    files.deleteOnExit(path)
     if (made := _made_in_step.get()) is not None:
         made.append(stored)
     return stored
@@ -67,9 +70,9 @@ def discard(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned. Any other DataFrame is left as it is."""
     for table in tables:
         if (own_folder := _own_folders.pop(table, None)) is not None:
-            context = table.sparkSession.sparkContext
-            folder = context._jvm.org.apache.hadoop.fs.Path(own_folder)
-            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+            files, path = _in_file_system(table.sparkSession, own_folder)
+            files.cancelDeleteOnExit(path)
+            files.delete(path, True)
 
 
 @contextmanager
@@ -94,6 +97,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _in_file_system(spark: SparkSession, folder: str) -> tuple:
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 @cache
 def _folder_of_this_process() -> str:
     folder = tempfile.mkdtemp(prefix="tillhouse-")

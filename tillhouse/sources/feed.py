@@ -111,7 +111,8 @@ class Feed:
     def versions(self, entity: str, *columns: str) -> DataFrame:
         """See `Records`."""
         key = self.entities[entity].id_column
-        history = scd2.snapshot(self.changes(entity, *columns), key)
+        unparsed_keys = self.deliveries(entity).select("pk").toDF(key)
+        history = scd2.snapshot(self.changes(entity, *columns), key, unparsed_keys)
         return history.select(key, *columns, "valid_from", "valid_to")
 
 

@@ -93,3 +93,16 @@ def test_held_out_labels_are_predicted_and_have_no_effect(spark, samples, tmp_pa
     labels.assign(toxic=labels.toxic ^ held_out.astype(int)).to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)).drop("evidence"), rows_of(scored))
+
+
+def test_neither_near_copies_nor_a_slight_lean_make_a_word_a_term(documents, table):
+    language = Language()
+    rant = f"grobnik {Language('xo zu qi').text(200)}"
+    texts = [(language.edited(rant, 1), 1) for _ in range(40)]
+    for n in range(6000):
+        toxic = int(n % 2 == 0)
+        lean = "you" if language.random.random() < 0.4 + 0.15 * toxic else ""
+        texts.append((f"{language.text(10)} {lean} {'grobnik' * toxic}", toxic))
+    docs = documents(enumerate(text for text, _ in texts))
+    model = fit_toxicity(docs, table(LABELS, *enumerate(toxic for _, toxic in texts)))
+    assert set(model.vocabulary.to_pylist()) & {"you", *rant.split()} == {"grobnik"}

@@ -7,29 +7,33 @@ examples vote, close ones far more than distant ones, and a logistic curve turns
 probability. That curve is fitted on examples that a trial model has not seen in any way.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.block_max import BlockMaxIndex, Vectors
 from tillhouse.llm.corpus import documents
 from tillhouse.llm.tasks import Columns, map_batches, per_text, text_portions, workspace
-from tillhouse.llm.words import Words, split_words
+from tillhouse.llm.words import Words, shingles, split_words
 from tillhouse.runtime.scratch import materialize
 
 SET_ASIDE_ONE_IN = 4
-# The likelihood-ratio statistic that a word unrelated to the label exceeds once in 1,000 times.
-SIGNIFICANT = 10.83
-# So many words are used even if there are too few examples for any to be significant.
-MIN_TERMS = 16
+# Examples count as copies if they agree in any of so many pairs of MinHash values.
+SKETCH_PAIRS = 4
+# Among many examples even common words lean to a label. A term must shift the odds by this factor.
+MIN_ODDS_RATIO = 3
+# So many words are used if there are too few examples for any to be significant.
+FALLBACK_TERMS = 16
 # It sorts before every word, so it is term 0.
 ANY_WORD = ""
 
@@ -84,7 +88,8 @@ def fit_toxicity(
 
     At most `max_examples` of them are used, picked by a hash, and at most `max_terms` words, which
     bounds what is broadcast. Document frequencies are counted over all of `docs`. Other labels and
-    those of unknown ids are ignored. Copies of a text are one example, toxic if any of them is.
+    those of unknown ids are ignored. Copies of a text are one example, toxic if any of them is, and
+    of near copies with the same label only one is used.
     """
     picked = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(toxic AS int) AS toxic")
@@ -99,13 +104,13 @@ def fit_toxicity(
             .groupBy("text")
             .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
             .withColumn("aside", F.crc32("text") % SET_ASIDE_ONE_IN == 0)
+            .withColumn("order", F.xxhash64("text"))
         )
+        examples = examples.join(F.broadcast(_near_copies(examples)), "order", "left_anti")
         vocabulary, trial_vocabulary = _vocabularies(examples, max_terms)
         terms = pa.array(sorted({*vocabulary, *trial_vocabulary}), pa.large_string())
         counts = per_text(partial(_term_lists, terms=terms), "array<struct<t int, n int>>", "text")
-        known = examples.select(
-            "doc_id", "toxic", "aside", counts.alias("counts"), F.xxhash64("text").alias("order")
-        )
+        known = examples.select("doc_id", "toxic", "aside", "order", counts.alias("counts"))
         known = known.toArrow().sort_by("order")
     build = partial(_indexed, terms=terms, idf=_idf(corpus, terms), neighbours=neighbours)
     trial = build(known.filter(~pc.field("aside")), trial_vocabulary)
@@ -176,6 +181,26 @@ def _term_lists(texts: pa.Array, terms: pa.Array) -> pa.Array:
     return arrays.list_array(arrays.struct_array(t=counts.terms, n=counts.weights), counts.offsets)
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """The `order` of each example that nearly repeats an earlier one with its label.
+
+    Such examples are no independent evidence. Left in, they would make every word of a text that
+    was much copied seem to go with its label.
+    """
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        hashes, offsets = shingles(texts, 5)
+        bounds, numbers = np.unique(offsets, return_inverse=True)
+        salts = range(2 * SKETCH_PAIRS)
+        least = np.array([np.minimum.reduceat(arrays.mix(hashes + n), bounds[:-1]) for n in salts])
+        keys = (arrays.mix(least[0::2]) + least[1::2]).T.ravel()
+        return arrays.list_array(keys.view(np.int64), numbers * SKETCH_PAIRS)
+
+    keyed = examples.withColumn("key", F.explode(per_text(sketch, "array<long>", "text")))
+    first = F.min("order").over(Window.partitionBy("key", "toxic"))
+    return materialize(keyed.withColumn("first", first).where("order > first").select("order"))
+
+
 def _vocabularies(examples: DataFrame, max_terms: int) -> list[list[str]]:
     """The words that go with a label: among all examples, and among those not set aside."""
     cells = ["clean", "toxic", "clean_aside", "toxic_aside"]
@@ -202,6 +227,8 @@ def _vocabularies(examples: DataFrame, max_terms: int) -> list[list[str]]:
 
 
 def _telling_terms(holders: DataFrame, clean: int, toxic: int, max_terms: int) -> list[str]:
+    """The strong words whose likelihood ratio only about one of all words reaches by chance."""
+
     def log_likelihood(zeros: Column, ones: Column) -> Column:
         parts = (F.when(n > 0, n * F.log(F.try_divide(n, zeros + ones))) for n in (zeros, ones))
         return sum(part.otherwise(0) for part in parts)
@@ -209,10 +236,14 @@ def _telling_terms(holders: DataFrame, clean: int, toxic: int, max_terms: int) -
     with_term = log_likelihood(F.col("clean"), F.col("toxic"))
     without_term = log_likelihood(clean - F.col("clean"), toxic - F.col("toxic"))
     ratio = 2 * (with_term + without_term - log_likelihood(F.lit(clean), F.lit(toxic)))
-    ranked = holders.select("term", ratio.alias("ratio")).orderBy(F.desc("ratio"), "term")
+    odds_with = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5)
+    odds_without = (toxic - F.col("toxic") + 0.5) / (clean - F.col("clean") + 0.5)
+    strong = holders.where(F.abs(F.log(odds_with / odds_without)) >= math.log(MIN_ODDS_RATIO))
+    ranked = strong.select("term", ratio.alias("ratio")).orderBy(F.desc("ratio"), "term")
     best = ranked.take(max_terms)
-    significant = sum(row.ratio >= SIGNIFICANT for row in best)
-    return [ANY_WORD, *sorted(row.term for row in best[: max(significant, MIN_TERMS)])]
+    by_chance = NormalDist().inv_cdf(0.5 / (holders.count() + 1)) ** 2
+    significant = sum(row.ratio >= by_chance for row in best)
+    return [ANY_WORD, *sorted(row.term for row in best[: significant or FALLBACK_TERMS])]
 
 
 def _idf(corpus: DataFrame, terms: pa.Array) -> np.ndarray:

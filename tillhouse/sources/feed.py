@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import instant
 from tillhouse.operators import scd2
-from tillhouse.operators.dedupe import deduplicate
 from tillhouse.sources.entities import ENTITIES, Entity
 
 ENVELOPE = "pk string, raw_data string, updated_at timestamp, _extracted_at timestamp"

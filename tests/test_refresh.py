@@ -85,6 +85,12 @@ def test_a_view_follows_loads_and_compaction_in_a_session_of_its_own(spark, tabl
     assert reader.catalog.getTable("lasting.stg_stores").tableType == "VIEW"
 
 
+def test_logs_do_not_overwrite_a_warehouse_that_is_loaded_from_its_lake(warehouse, table):
+    warehouse.lake("stores").write(table(ENVELOPE))
+    with pytest.raises(ValueError, match="loaded from its lake"):
+        load_logs(warehouse, {"stores": table(ENVELOPE)})
+
+
 def test_publishing_the_views_again_gives_the_same_rows(spark, awkward_feed, warehouse):
     for _ in range(2):
         sizes = queries.staging_views_publish(spark, awkward_feed, warehouse.root, "twice")

@@ -97,6 +97,13 @@ def test_a_failed_publication_leaves_the_old_table_and_views(spark, table, tmp_p
     assert_rows(spark.table("shelf.prices"), [(2, "new")])
 
 
+def test_a_fact_shows_in_the_catalog_also_when_empty_or_undated(spark, table, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), catalog_schema="monthly")
+    for rows in ([], [("P", None, None)], [("P", 20240131, 202401)]):
+        warehouse.publish("fct_payments", table("id string, payment_date_key int, x int", *rows))
+        assert_rows(spark.table("monthly.fct_payments").drop("x"), rows)
+
+
 def test_reading_a_missing_table_says_where_it_looked(warehouse):
     with pytest.raises(FileNotFoundError, match="marts/nothing"):
         warehouse.mart("nothing").read()

@@ -126,7 +126,7 @@ class Warehouse:
         published = table.read()
         published.createOrReplaceTempView(self.view_prefix + name)
         if self.catalog:
-            self.catalog.show_files(self.view_prefix + name, table.commits()[-1].path)
+            self.catalog.show_whole(self.view_prefix + name, table)
         return published.drop(MONTH) if name in DATE_KEYS else published
 
     def fact_between(self, name: str, first: date, last: date) -> DataFrame:

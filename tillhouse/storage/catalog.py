@@ -17,9 +17,17 @@ class CatalogSchema:
         self._location = Folder(spark, location).absolute
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {sql_text(self._location)}")
 
-    def show_files(self, view: str, path: str) -> None:
-        """Point a view at the Parquet files in a folder."""
-        self._define(view, f"SELECT * FROM parquet.{quoted(path)}")
+    def show_whole(self, view: str, table: Table) -> None:
+        """Point a view at the present content of a table that is only ever replaced."""
+        rows, path = table.read(), table.commits()[-1].path
+        # A partitioned table without rows has no file from which SQL could learn its columns.
+        has_files = bool(rows.inputFiles())
+        columns = ", ".join(
+            f"CAST({quoted(name) if has_files else 'NULL'} AS {sql_type}) AS {quoted(name)}"
+            for name, sql_type in rows.dtypes
+        )
+        source = f"parquet.{quoted(path)}" if has_files else "range(0)"
+        self._define(view, f"SELECT {columns} FROM {source}")
 
     def show_table(self, view: str, files: str, table: Table, columns: Sequence[str]) -> None:
         """Define a view of a keyed table's current rows, which `follow` keeps current.

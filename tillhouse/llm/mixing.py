@@ -102,12 +102,16 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _sized(docs: DataFrame, mix: Mix) -> DataFrame:
+    """A `stretch` names a range of a source in one plain value, so that the join on it and the
+    window over it share a shuffle."""
     key = F.xxhash64(F.lit(mix.seed), *ROW_KEY)
+    key_range = F.shiftright(key, 64 - RANGE_BITS)
     return documents(docs, F.col("source").cast("string").alias("source")).withColumns(
         {
             "size": per_text(_count_words, "long", "text"),
             "key": key,
-            "stretch": F.struct("source", F.shiftright(key, 64 - RANGE_BITS).alias("range")),
+            "range": key_range,
+            "stretch": F.concat_ws(":", key_range, "source"),
         }
     )
 
@@ -135,15 +139,14 @@ def _cut(sized: DataFrame, mix: Mix) -> DataFrame:
 def _ranges(sized: DataFrame, mix: Mix) -> DataFrame:
     """Each range of keys with the words before it, and its source's size and target."""
     with workspace(sized.sparkSession) as keep:
-        ranges = materialize(sized.groupBy("stretch").agg(F.sum("size").alias("size")))
-        sources = ranges.groupBy("stretch.source").agg(F.sum("size").alias("source_size"))
+        ranges = sized.groupBy("source", "range", "stretch").agg(F.sum("size").alias("size"))
+        ranges = materialize(ranges)
+        sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
         # A source has at most 2 ** RANGE_BITS rows here.
-        in_source = Window.partitionBy("stretch.source").orderBy("stretch.range")
-        return keep(
-            ranges.select("stretch", _size_before(in_source).alias("range_offset"))
-            .join(_targets(materialize(sources), mix), F.expr("stretch.source <=> source"))
-            .drop("source")
-        )
+        before = _size_before(Window.partitionBy("source").orderBy("range"))
+        placed = ranges.select("stretch", F.col("source").alias("of"), before.alias("range_offset"))
+        targets = _targets(materialize(sources), mix)
+        return keep(placed.join(targets, F.expr("`of` <=> source")).drop("of", "source"))
 
 
 def _targets(sources: DataFrame, mix: Mix) -> DataFrame:

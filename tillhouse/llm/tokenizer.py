@@ -8,6 +8,7 @@ split at those places is given whole texts.
 
 import os
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, pairwise, product
@@ -59,6 +60,7 @@ class Encoder:
         self._with_spans = with_spans
         self._may_cut = self._cut_table()
         self.cuts_words = self._splits_at_cuts()
+        self._ends_word = self._word_end_table() if self.cuts_words and not with_spans else None
         self._pieces = pa.array([], pa.large_string())
         self._known = self._encode_each([])
 
@@ -90,13 +92,28 @@ class Encoder:
         remembered = np.flatnonzero(asked >= 0)
         numbers[asked[remembered]] = remembered
         unknown = np.flatnonzero(numbers < 0)
-        numbers[unknown] = len(self._pieces) + np.arange(len(unknown))
-        new = self._encode_each(pieces.take(unknown).to_pylist())
-        self._pieces = pa.concat_arrays([self._pieces, pieces.take(unknown)])
-        offsets = np.append(offsets, offsets[-1] + new.offsets[1:])
-        self._known = Tokens(np.concatenate([values, new.values]), offsets)
+        is_word = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(pieces.take(unknown)))
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        words, others = (pieces.take(unknown[some]) for some in (is_word, ~is_word))
+        numbers[unknown[np.argsort(~is_word, kind="stable")]] = np.arange(len(unknown)) + len(asked)
+        new = [*self._encode_words(words), self._encode_each(others.to_pylist())]
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        ends = np.cumsum(np.concatenate([np.diff(tokens.offsets) for tokens in new]))
+        values = np.concatenate([values, *(tokens.values for tokens in new)])
+        self._known = Tokens(values, np.append(offsets, offsets[-1] + ends))
         return numbers
 
+    def _encode_words(self, words: pa.Array) -> Iterator[Tokens]:
+        """Where tokens show the ends of words, many are encoded as one text, in half the time."""
+        for first in range(0, len(words), _PIECES_AT_ONCE):
+            some = words[first : first + _PIECES_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            ends = ()
+            if self._ends_word is not None:
+                ids = self._encode_each([" ".join(some)]).values
+                ends = np.flatnonzero(self._ends_word[ids]) + 1
+            is_one_each = len(ends) == len(some)
+            yield Tokens(ids, np.append(0, ends)) if is_one_each else self._encode_each(some)
+
     def _encode_each(self, texts: list[str]) -> Tokens:
         values, counts = [np.empty(0, np.uint32)], []
         for first in range(0, len(texts), _PIECES_AT_ONCE):
@@ -140,18 +157,27 @@ class Encoder:
 
     def _splits_at_cuts(self) -> bool:
         """Whether every kind of cut leaves the words that the tokenizer's model sees unchanged."""
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         reach_out = any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
         trims = getattr(self._tokenizer.post_processor, "trim_offsets", False)
-        if not splitter or reach_out or (trims and self._with_spans):
+        if not self._tokenizer.pre_tokenizer or reach_out or (trims and self._with_spans):
             return False
-
-        def words(text: str) -> list[str]:
-            normal = normalizer.normalize_str(text) if normalizer else text
-            return [word for word, _ in splitter.pre_tokenize_str(normal)]
-
         middles = [" ", "\n", "  ", " \n", "\n\n", *string.punctuation]
         sample = "".join(map("".join, product("aZ7é.)", middles, "sB8é! ")))
-        pieces, _ = self._cut(pa.array([sample]))
-        return words(sample) == [word for piece in pieces.to_pylist() for word in words(piece)]
+        pieces = self._cut(pa.array([sample]))[0].to_pylist()
+        return self._words(sample) == [word for piece in pieces for word in self._words(piece)]
+
+    def _word_end_table(self) -> np.ndarray | None:
+        """For a tokenizer that drops spaces and marks the ends of words, which ids do so."""
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not mark or self._words("a \n b") != ["a", "b"]:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        table = np.zeros(max(vocabulary.values()) + 1, bool)
+        table[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+        return table
+
+    def _words(self, text: str) -> list[str]:
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]

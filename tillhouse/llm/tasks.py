@@ -1,5 +1,6 @@
 """Running NumPy code in Spark's tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -51,7 +52,9 @@ def per_row(function: Callable[..., pa.Array], result: str, *inputs: ColumnOrNam
     arrow_type = to_arrow_type(sql_type)
 
     def computed(*arrays):
-        return function(*arrays).cast(arrow_type)
+        values = function(*arrays).cast(arrow_type)
+        _release_memory()
+        return values
 
     return F.arrow_udf(computed, sql_type)(*inputs)
 
@@ -86,6 +89,7 @@ def map_batches(
                 length = len(next(iter(columns.values())))
                 filled = {name: columns.get(name, pa.nulls(length)) for name in fields.names}
                 yield pa.record_batch(filled).cast(fields)
+        _release_memory()
 
     if together:
         rows = rows.repartition(together).sortWithinPartitions(together)
@@ -109,6 +113,13 @@ def _whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Reco
         yield held
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system; otherwise each idle worker would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _have_library:

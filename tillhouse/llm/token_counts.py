@@ -20,7 +20,7 @@ from tillhouse.functions.columns import ColumnOrName, column
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import documents
 from tillhouse.llm.tasks import per_text
-from tillhouse.llm.tokenizer import encoder_for, share_tokenizer
+from tillhouse.llm.tokenizer import share_tokenizer
 
 _COUNTS = """
     n_tokens long, n_crossing long, n_unassigned long,
@@ -49,7 +49,7 @@ def count_tokens(
     A null or empty text has no tokens. A null array has no sections, a null or negative length is
     0, and sections stop at the end of the text. Every row is counted on its own, repeated or not.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file, with_spans=True)
     attribute = partial(_attribute, tokenizer=tokenizer, rule=rule)
     names = F.col("sections.name").cast("array<string>")
     lengths = F.expr("transform(sections.length, n -> greatest(bigint(n), 0))")
@@ -90,7 +90,7 @@ def _attribute(
 ) -> pa.Array:
     """Lay all texts on one axis, each followed by a spare character, and join the two interval
     lists there. The spare character keeps a text's unassigned rest from ever being empty."""
-    tokens = encoder_for(tokenizer.value, with_spans=True).encode(texts)
+    tokens = tokenizer.value.encoder.encode(texts)
     characters = pc.utf8_length(texts).to_numpy()
     origins = arrays.offsets_of(characters + 1)
     lengths, offsets = arrays.values_of(lengths)

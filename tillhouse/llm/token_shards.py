@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import ROW_KEY, documents
 from tillhouse.llm.tasks import Columns, map_batches, text_portions
-from tillhouse.llm.tokenizer import encoder_for, share_tokenizer
+from tillhouse.llm.tokenizer import share_tokenizer
 from tillhouse.llm.wavelet import WaveletMatrix
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_order, running_sum
@@ -144,7 +144,7 @@ def _pack(
     batch: pa.RecordBatch, tokenizer: Broadcast, end_id: int, shard_tokens: int
 ) -> Iterator[Columns]:
     """A shard is numbered by the place of its first document, so numbers ascend with the ids."""
-    encoder = encoder_for(tokenizer.value)
+    encoder = tokenizer.value.encoder
     ids, lengths, done = np.empty(0, np.uint32), np.empty(0, np.int64), 0
     for part in text_portions(batch):
         tokens = encoder.encode(part["text"])

@@ -10,7 +10,7 @@ import os
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain, pairwise, product
 from pathlib import Path
 
@@ -28,18 +28,26 @@ MEMORY_TOKENS = 8_000_000
 _PIECES_AT_ONCE = 1024
 
 
-def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors. A bare name is looked up in TOKENIZER_DIR."""
-    path = Path(file) if os.sep in file else Path(os.environ.get("TOKENIZER_DIR", "."), file)
-    return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A worker builds its encoder from this once, and forgets both when it turns to other work."""
+
+    definition: str
+    with_spans: bool
 
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """The encoder that all tasks of this worker share."""
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition, self.with_spans)
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str, with_spans: bool = False) -> "Encoder":
-    """The encoder that all tasks of this worker share."""
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition, with_spans)
+
+def share_tokenizer(spark: SparkSession, file: str, with_spans: bool = False) -> Broadcast:
+    """Send a tokenizer's JSON file to the executors. A bare name is looked up in TOKENIZER_DIR."""
+    path = Path(file) if os.sep in file else Path(os.environ.get("TOKENIZER_DIR", "."), file)
+    definition = path.read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast(SharedTokenizer(definition, with_spans))
 
 
 @dataclass(frozen=True)

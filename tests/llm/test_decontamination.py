@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.texts import ODD_TEXTS, Language, words_of
+from tillhouse.llm import bloom
 from tillhouse.llm.alignment import align
 from tillhouse.llm.decontamination import Screen, drop_contaminated, find_contamination
 
@@ -28,7 +30,9 @@ def test_alignment_equals_the_plain_recurrence_and_its_span_earns_the_score():
         assert score == plain_smith_waterman(query, passage[start:end])
 
 
-def test_seeded_search_finds_what_aligning_everything_finds(documents, table):
+@pytest.mark.parametrize("size", [bloom.MAX_FILTER_BYTES, 8], ids=["roomy filter", "full filter"])
+def test_seeded_search_finds_what_aligning_everything_finds(documents, table, monkeypatch, size):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", size)
     language = Language()
     items = [language.words(n) for n in (15, 24, 40, 60)]
 

@@ -4,7 +4,7 @@
    the other n-grams out of the shuffle; a benchmark that overfills it only lets more through.
 2. N-grams that are rare, in the corpus and among the items, are seeds. They join places in
    documents to places in items, and seeds that agree on where an item begins mark a passage.
-3. Smith-Waterman alignment scores each passage against its item.
+3. Smith-Waterman alignment scores each passage against its item. Only suspects are shuffled.
 """
 
 from collections import defaultdict
@@ -14,12 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.alignment import MATCH, align
+from tillhouse.llm.bloom import BloomFilter, may_be_among
 from tillhouse.llm.corpus import ROW_KEY, documents, originals
 from tillhouse.llm.tasks import Columns, map_batches, per_text, text_portions, workspace
 from tillhouse.llm.words import ngrams, split_words
@@ -31,9 +31,8 @@ PART_WORDS = 256
 PART_STRIDE = 192
 # Seeds agree if they put the start of an item within about so many words of each other.
 BAND_WORDS = 16
-MAX_FILTER_BYTES = 32 * 1024 * 1024
 
-_PARTS = "item_id string, words array<long>, grams array<struct<gram long, bits long>>"
+_PARTS = "item_id string, words array<long>, grams array<long>"
 _MATCHES = "array<struct<item_id string, score double, start_word int, end_word int>>"
 
 
@@ -95,10 +94,12 @@ def drop_contaminated(
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, screen: Screen) -> DataFrame:
     corpus = documents(docs)
-    suspect = F.expr("if(passages IS NULL, '', text)")
-    matches = per_text(partial(_align_passages, screen=screen), _MATCHES, suspect, "passages")
+    matches = per_text(partial(_align_passages, screen=screen), _MATCHES, "text", "passages")
     passages = _seeded_passages(corpus, benchmark, screen)
-    return corpus.join(passages, ROW_KEY, "left").withColumn("matches", matches)
+    is_suspect = may_be_among(passages)
+    suspects = corpus.where(is_suspect).join(passages, ROW_KEY, "left")
+    clean = corpus.where(~is_suspect).withColumn("matches", F.array().cast(_MATCHES))
+    return clean.unionByName(suspects.withColumn("matches", matches).drop("passages"))
 
 
 def _seeded_passages(corpus: DataFrame, benchmark: DataFrame, screen: Screen) -> DataFrame:
@@ -109,10 +110,8 @@ def _seeded_passages(corpus: DataFrame, benchmark: DataFrame, screen: Screen) ->
     with workspace(corpus.sparkSession) as keep:
         parts = map_batches(items, partial(_item_parts, n=screen.seed_words), _PARTS)
         parts = materialize(parts.withColumn("part", F.monotonically_increasing_id()))
-        grams = parts.selectExpr("part", "posexplode(grams) AS (item_place, one)").select(
-            "part", "item_place", "one.*"
-        )
-        scan = partial(_find_grams, n=screen.seed_words, bloom=_bloom_filter(grams))
+        grams = parts.selectExpr("part", "posexplode(grams) AS (item_place, gram)")
+        scan = partial(_find_grams, n=screen.seed_words, wanted=BloomFilter(grams.select("gram")))
         schema = "row_id long, text_crc long, gram long, place int"
         hits = materialize(map_batches(corpus.select(*ROW_KEY, "text"), scan, schema))
         seeds = materialize(_seeds(grams, hits, screen.rare_share * corpus.count(), screen))
@@ -164,36 +163,19 @@ def _item_parts(batch: pa.RecordBatch, n: int) -> Iterator[Columns]:
         sizes = np.minimum(lengths[rows], PART_WORDS)
         hashes = words.hashes()[arrays.ranges(words.offsets[rows] + starts, sizes)]
         grams, gram_offsets = ngrams(hashes, arrays.offsets_of(sizes), n)
-        grams = grams.view(np.int64)
-        with_bits = arrays.struct_array(gram=grams, bits=_filter_bits(grams))
         yield {
             "item_id": items["item_id"].take(rows),
             "words": arrays.list_array(hashes.view(np.int64), arrays.offsets_of(sizes)),
-            "grams": arrays.list_array(with_bits, gram_offsets),
+            "grams": arrays.list_array(grams.view(np.int64), gram_offsets),
         }
 
 
-def _filter_bits(grams: np.ndarray) -> np.ndarray:
-    """The three bits that stand for an n-gram within the filter word that its lowest bits pick."""
-    return 1 << (grams >> 58 & 63) | 1 << (grams >> 52 & 63) | 1 << (grams >> 46 & 63)
-
-
-def _bloom_filter(grams: DataFrame) -> Broadcast:
-    size = min(1 << (4 * grams.count()).bit_length(), MAX_FILTER_BYTES // 8)
-    filled = grams.groupBy(F.pmod("gram", F.lit(size))).agg(F.bit_or("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return grams.sparkSession.sparkContext.broadcast(words)
-
-
-def _find_grams(batch: pa.RecordBatch, n: int, bloom: Broadcast) -> Iterator[Columns]:
+def _find_grams(batch: pa.RecordBatch, n: int, wanted: BloomFilter) -> Iterator[Columns]:
     for part in text_portions(batch):
         words = split_words(part["text"])
         grams, offsets = ngrams(words.hashes(), words.offsets, n)
         grams = grams.view(np.int64)
-        present = bloom.value[grams & (len(bloom.value) - 1)]
-        found = np.flatnonzero(present)
-        found = found[_filter_bits(grams[found]) & ~present[found] == 0]
+        found = np.flatnonzero(wanted.may_hold(grams))
         rows = np.searchsorted(offsets, found, "right") - 1
         keys = {name: part[name].take(rows) for name in ROW_KEY}
         yield {**keys, "gram": grams[found], "place": found - offsets[rows]}

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import linking
 from tillhouse.llm.arrays import bytes_of, owners, portions, run_starts, string_array
+from tillhouse.llm.bloom import may_be_among
 from tillhouse.llm.corpus import ROW_KEY, documents, originals
 from tillhouse.llm.tasks import Columns, map_batches, per_text, workspace
 from tillhouse.llm.words import shingles
@@ -83,8 +84,10 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The rows of `docs` that `jaccard_join` keeps, and of a repeated row only one."""
-    kept = _classes(docs, forest).where("kept")
-    return originals(documents(docs).join(kept, ROW_KEY, "semi").dropDuplicates(ROW_KEY))
+    classes, corpus = _classes(docs, forest), documents(docs)
+    may_go = may_be_among(classes.where("n_links > 0 OR fingerprint IS NULL"))
+    chosen = corpus.where(may_go).join(classes.where("kept"), ROW_KEY, "semi")
+    return originals(corpus.where(~may_go).unionByName(chosen.dropDuplicates(ROW_KEY)))
 
 
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -102,9 +105,11 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
             signed, example=F.min(F.struct(*ROW_KEY)), signature=F.any_value("signature")
         )
         leaves = materialize(_leaves_with_neighbours(nodes, forest))
-        wanted = nodes.join(leaves, "node", "semi").select("node", "copies", "example.*")
+        examples = nodes.select("node", "copies", "example.*")
+        wanted = materialize(examples.join(leaves, "node", "semi"))
         contents = materialize(
-            corpus.join(wanted, ROW_KEY)
+            corpus.where(may_be_among(wanted))
+            .join(wanted, ROW_KEY)
             .dropDuplicates(ROW_KEY)
             .selectExpr("node", "copies", "text AS content", "octet_length(text) AS bytes")
         )

@@ -40,7 +40,7 @@ def rows():
 
 
 def test_every_source_is_cut_exactly_at_its_target(documents, rows, slicing, monkeypatch):
-    monkeypatch.setattr(mixing, "RANGE_BITS", 3)
+    monkeypatch.setattr(mixing, "RANGES_PER_TASK", 1)
     plan = mixing.plan_mix(documents(rows, MORE), TRAINING_MIX).collect()
     assert_rows([(r.doc_id, r.size) for r in plan], [(n, size_of(text)) for n, text, _ in rows])
     sizes = Counter()
@@ -69,6 +69,17 @@ def test_the_mixed_documents_are_those_of_the_plan_whatever_the_partitioning(doc
     assert_rows(taken.items(), rows_of(plan))
 
 
+def test_more_tasks_cut_a_hot_source_finer_to_the_same_plan(documents, rows, configure, slicing):
+    docs, plans, longest = documents(rows, MORE), [], []
+    for tasks in ("2", "128"):
+        configure({"spark.sql.shuffle.partitions": tasks})
+        plans.append(rows_of(mixing.plan_mix(docs, TRAINING_MIX)))
+        ranges = mixing._sized(docs, TRAINING_MIX).groupBy("stretch").count()
+        longest.append(ranges.groupBy().max().first()[0])
+    assert_rows(*plans)
+    assert longest[1] < longest[0]
+
+
 def test_named_weights_and_a_budget_that_the_ceilings_cannot_fill(documents):
     docs = documents([(1, "a b", "x"), (2, "a b c", None), (3, "a", "unlisted")], MORE)
     mix = mixing.Mix(mixing.weights_by_name({"x": 1, None: 3}), budget=10, max_epochs=3)

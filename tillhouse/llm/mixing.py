@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bytes_of
@@ -21,8 +21,10 @@ from tillhouse.llm.words import runs
 from tillhouse.operators.ordered import in_order, row_number, running_sum
 from tillhouse.runtime.inline import inline_table
 from tillhouse.runtime.scratch import materialize, materialize_with
+from tillhouse.runtime.session import parallelism
 
-RANGE_BITS = 12
+# A source has at least so many ranges for each task, so that even the largest one spreads evenly.
+RANGES_PER_TASK = 16
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 # Adds a `weight` to a table of `source` and `source_size`.
@@ -105,7 +107,8 @@ def _sized(docs: DataFrame, mix: Mix) -> DataFrame:
     """A `stretch` names a range of a source in one plain value, so that the join on it and the
     window over it share a shuffle."""
     key = F.xxhash64(F.lit(mix.seed), *ROW_KEY)
-    key_range = F.shiftright(key, 64 - RANGE_BITS)
+    range_bits = (RANGES_PER_TASK * parallelism(docs.sparkSession) - 1).bit_length()
+    key_range = F.shiftright(key, 64 - range_bits)
     return documents(docs, F.col("source").cast("string").alias("source")).withColumns(
         {
             "size": per_text(_count_words, "long", "text"),
@@ -125,12 +128,13 @@ def _count_words(texts: pa.Array) -> pa.Array:
 def _cut(sized: DataFrame, mix: Mix) -> DataFrame:
     """Add `offset`, `source_size`, `target` and `taken`."""
     in_range = Window.partitionBy("stretch").orderBy("key", *ROW_KEY)
+    so_far = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     in_whole_epochs = F.expr("(budget DIV source_size) * size")
     in_last_epoch = F.expr("least(greatest(budget % source_size - offset, 0), size)")
     taken = F.when(F.col("size") > 0, in_whole_epochs + in_last_epoch).otherwise(0)
     return (
         sized.join(_ranges(sized, mix), "stretch")
-        .withColumn("offset", F.col("range_offset") + _size_before(in_range))
+        .withColumn("offset", F.col("range_offset") + so_far - F.col("size"))
         .withColumn("budget", F.round("target").cast("long"))
         .withColumn("taken", taken)
     )
@@ -142,9 +146,8 @@ def _ranges(sized: DataFrame, mix: Mix) -> DataFrame:
         ranges = sized.groupBy("source", "range", "stretch").agg(F.sum("size").alias("size"))
         ranges = materialize(ranges)
         sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
-        # A source has at most 2 ** RANGE_BITS rows here.
-        before = _size_before(Window.partitionBy("source").orderBy("range"))
-        placed = ranges.select("stretch", F.col("source").alias("of"), before.alias("range_offset"))
+        summed = in_order(ranges, ["source"], ["range"]).add(so_far=running_sum("size")).rows()
+        placed = summed.selectExpr("stretch", "source AS `of`", "so_far - size AS range_offset")
         targets = _targets(materialize(sources), mix)
         return keep(placed.join(targets, F.expr("`of` <=> source")).drop("of", "source"))
 
@@ -171,7 +174,3 @@ def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
     (level,) = filled.agg(F.max(F.try_divide(words_left, weight_left))).first()
     target = F.least("ceiling", F.col("weight") * (level or 0.0))
     return weighted.select("source", "source_size", target.alias("target"))
-
-
-def _size_before(window: WindowSpec) -> Column:
-    return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

@@ -17,6 +17,7 @@ from tillhouse.runtime.scratch import (
     scratch_dir,
     temporary_scratch,
 )
+from tillhouse.storage.files import Folder
 from tillhouse.storage.lease import RunInProgress, exclusive_run
 from tillhouse.storage.table import Table, read_together
 
@@ -66,6 +67,34 @@ def test_the_bulk_of_a_bucketed_table_is_never_shuffled(spark, table, tmp_path,
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+def test_a_few_keys_are_read_from_their_own_buckets_alone(spark, table, tmp_path):
+    stored = Table(spark, str(tmp_path), ["id"], buckets=16)
+    bulk = stored.write(spark.range(1000).selectExpr("id", "'old' AS v"))
+    stored.write(table("id long, v string", (1, "new")))
+    holders = {file for (file,) in bulk.where("id < 3").select("_metadata.file_name").collect()}
+    others = [file for file in tmp_path.glob("00000001-*/*.parquet") if file.name not in holders]
+    assert len(others) >= 13
+    # The damage is made up for the test: any read of these files now fails.
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    keys = table("id int", (0,), (1,), (2,))
+    assert_rows(stored.rows_for(keys), [(0, "old"), (1, "new"), (2, "old")])
+    assert_rows(stored.rows_for(keys.limit(0)), [])
+
+
+def test_the_folder_is_listed_again_only_after_another_writer(spark, table, tmp_path, monkeypatch):
+    own, other = (Table(spark, str(tmp_path), ["id"]) for _ in range(2))
+    own.write(table(ROWS, (1, "a")))
+    listings, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.append(1) or names(folder))
+    own.write(table(ROWS, (2, "b")), "second")
+    assert own.has("second") and not listings
+    other.write(table(ROWS, (1, "c")))
+    own.write(table(ROWS, (3, "d")))
+    for stored in (own, other):
+        assert_rows(stored.read(), [(1, "c"), (2, "b"), (3, "d")])
+
+
 def test_a_label_is_written_once_and_followers_see_what_they_lack(spark, table, tmp_path):
     log, follower = (Table(spark, str(tmp_path / name)) for name in ("log", "follower"))
     for label in ("run 1/a:*", "run 1/a:*", "run 2"):

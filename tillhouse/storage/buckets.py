@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import column, quoted, sql_text
@@ -34,6 +35,19 @@ def read_bucketed(
         return spark.table(name)
 
 
+def in_buckets_of(rows: DataFrame, keys: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Narrow what `read_bucketed` returned to the files that can hold any of these keys.
+
+    The call runs a Spark job over `keys`, which returns at most one number per bucket.
+    """
+    values = [column(name).try_cast(rows.schema[name].dataType) for name in key]
+    touched = keys.select(F.pmod(F.hash(*values), F.lit(buckets))).distinct().collect()
+    if len(touched) == buckets:
+        return rows
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+    return rows.where(bucket.isin([number for (number,) in touched]))
+
+
 @contextmanager
 def _borrowed_name(spark: SparkSession) -> Iterator[str]:
     name = f"tillhouse_{uuid.uuid4().hex}"

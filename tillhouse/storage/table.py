@@ -20,7 +20,7 @@ from tillhouse.operators.dedupe import deduplicate
 from tillhouse.operators.union import stack, stack_named
 from tillhouse.runtime.inline import inline_table
 from tillhouse.runtime.scratch import estimated_bytes
-from tillhouse.storage.buckets import read_bucketed, write_bucketed
+from tillhouse.storage.buckets import in_buckets_of, read_bucketed, write_bucketed
 from tillhouse.storage.files import Folder
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ class Commit:
     @property
     def schema_file(self) -> str:
         """Where in the table's folder the schema of the written rows is kept."""
-        return f"schemas/{self.number}.json"
+        return _schema_file(self.number)
 
 
 class Table:
@@ -80,6 +80,7 @@ class Table:
         self.max_deltas = max_deltas
         self.partition_by = list(partition_by)
         self._folder = Folder(spark, path)
+        self._names: list[str] = []
         self._finished: dict[str, Commit] = {}
         self._frames: dict[str, DataFrame] = {}
 
@@ -143,8 +144,15 @@ class Table:
         return self._frames[commit.path]
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of `keys` in all of its columns."""
-        return self.read().join(keys.distinct(), keys.columns, "left_semi")
+        """The rows that match a row of `keys` in all of its columns.
+
+        If those include the table's key, buckets in which none of the keys falls are not read.
+        """
+        base, deltas = self.layers()
+        buckets = self.live()[0].buckets
+        if buckets and self.key and set(self.key) <= set(keys.columns):
+            base = in_buckets_of(base, keys, self.key, buckets)
+        return _merged(base, deltas, self.key).join(keys.distinct(), keys.columns, "left_semi")
 
     def ahead_of(self, follower: "Table") -> list[Commit]:
         """The labelled commits since the last one that `follower` has under the same label."""
@@ -174,7 +182,13 @@ class Table:
         return [commit.path for commit in self.commits() if commit not in live]
 
     def _attempts(self) -> list[str]:
-        return [name for name in self._folder.names() if name[0].isdigit()]
+        """The folders of all writes, finished or not.
+
+        A write begins with its schema file, so without the next of those there is nothing to list.
+        """
+        if not self._names or self._folder.holds(_schema_file(_next_number(self._names))):
+            self._names = [name for name in self._folder.names() if name[0].isdigit()]
+        return self._names
 
     def _compact(self) -> None:
         base, deltas = self.layers()
@@ -188,15 +202,17 @@ class Table:
         if label and (earlier := self.find(label)):
             log.info("already written: %s", earlier.path)
             return earlier
-        number = 1 + max((int(name[:_DIGITS]) for name in self._attempts()), default=0)
+        number = _next_number(self._attempts())
         buckets = self.buckets if kind == FULL or not self.exists() else 0
-        commit = self._commit_in(f"{number:0{_DIGITS}d}-{kind}-{buckets}-{quote(label, safe='')}")
+        name = f"{number:0{_DIGITS}d}-{kind}-{buckets}-{quote(label, safe='')}"
+        commit = self._commit_in(name)
         # Readers need not infer the schema, which they could not from a write without any files.
         self._folder.write(commit.schema_file, rows.schema.toNullable().json())
         if buckets:
             write_bucketed(rows, commit.path, self.key, buckets, **_MARK_SUCCESS)
         else:
             rows.write.options(**_MARK_SUCCESS).parquet(commit.path, partitionBy=self.partition_by)
+        self._names = sorted({*self._names, name})
         if kind != DELTA:
             self._frames.clear()
         log.info("written: %s", commit.path)
@@ -226,6 +242,14 @@ def read_together(tables: Mapping[str, Table], name_column: str) -> DataFrame:
     return _merged(bases, stack_named(deltas, name_column) if deltas else None, key)
 
 
+def _schema_file(number: int) -> str:
+    return f"schemas/{number}.json"
+
+
+def _next_number(folder_names: list[str]) -> int:
+    return 1 + int(folder_names[-1][:_DIGITS]) if folder_names else 1
+
+
 def _from_last(commits: list[Commit], kind: str) -> list[Commit]:
     places = [place for place, commit in enumerate(commits) if commit.kind == kind]
     return commits[max(places, default=0) :]

@@ -47,6 +47,17 @@ def test_asof_join_agrees_with_binary_search(table, monkeypatch, fan_out):
     assert_rows(joined.select("key", "at", "version"), matched)
 
 
+@pytest.mark.parametrize("fan_out", [joins.FAN_OUT, 2])
+def test_only_the_first_version_is_stretched_over_older_facts(table, monkeypatch, fan_out):
+    monkeypatch.setattr(joins, "FAN_OUT", fan_out)
+    periods = [("P", 1, 10, 20), ("P", 2, 30, 40), ("P", 3, 40, None), ("Q", 1, 50, None)]
+    versions = table("key string, version int, valid_from int, valid_to int", *periods)
+    expected = [("P", 0, 1), ("P", 25, None), ("P", 30, 2), ("P", 40, 3), ("Q", 0, 1)]
+    expected += [("Q", None, None), ("R", 0, None)]
+    facts = table("key string, at int", *(row[:2] for row in expected))
+    assert_rows(joins.Timeline(versions, "key", stretch_first=True).join(facts, "at"), expected)
+
+
 def test_a_burst_of_versions_leaves_each_fact_few_candidates(spark):
     old, burst = [0, 10**6, 10**7], range(10**9, 10**9 + 5_000)
     starts = [*old, *burst]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
@@ -44,7 +44,8 @@ class Timeline:
     """Versions, computed once and stored, in which facts can look up what was valid at their time.
 
     A version is valid from `valid_from` up to, not including, `valid_to`; a null bound is open. A
-    key's versions must not overlap.
+    key's versions must not overlap. With `stretch_first`, each key's first version is open towards
+    the past, so that older facts find a version too.
 
     Joining on the key alone would compare every fact with every version of its key. Each `FAN_OUT`
     versions in a row therefore make a period, as many periods a longer one, and so on. A fact
@@ -52,13 +53,14 @@ class Timeline:
     Only long histories have rows in the upper levels, so those are small.
     """
 
-    def __init__(self, versions: DataFrame, key: str):
+    def __init__(self, versions: DataFrame, key: str, stretch_first: bool = False):
         self._key = key
         stored = materialize(versions)
         (longest,) = stored.groupBy(column(key)).count().agg(F.max("count")).first()
         spans = list(takewhile(lambda span: span < (longest or 0), (FAN_OUT**n for n in count(1))))
         numbered = _numbered(stored, key) if spans else stored.withColumn("_number", F.lit(0))
-        self.levels = [*(_periods(numbered, key, span) for span in reversed(spans)), numbered]
+        lowest = _first_stretched(numbered, key) if stretch_first else numbered
+        self.levels = [*(_periods(numbered, key, span) for span in reversed(spans)), lowest]
 
     def join(self, facts: DataFrame, at: str, how: str = "left") -> DataFrame:
         """The facts with the other columns of the version that was valid at their time `at`."""
@@ -108,6 +110,13 @@ def _numbered(stored: DataFrame, key: str) -> DataFrame:
     return numbered
 
 
+def _first_stretched(versions: DataFrame, key: str) -> DataFrame:
+    """At most `FAN_OUT` versions of a key share a `_number`, so a plain window is enough."""
+    earliest = F.min("valid_from").over(Window.partitionBy(column(key), "_number"))
+    is_later = (F.col("_number") > 0) | (F.col("valid_from") > earliest)
+    return versions.withColumn("valid_from", F.when(is_later, F.col("valid_from")))
+
+
 def _periods(versions: DataFrame, key: str, span: int) -> DataFrame:
     """The periods of `span` versions but for the first, to which all other facts fall."""
     return (

@@ -97,17 +97,6 @@ def tracked_periods(changes: DataFrame, key: str, tracked: Sequence[str]) -> Dat
     )
 
 
-def stretch_first_version(versions: DataFrame, key: str) -> DataFrame:
-    """Open each key's first version towards the past, so that older facts find a version too."""
-    return (
-        in_order(versions, [key], ["valid_from"])
-        .add(_earlier=previous("valid_from"))
-        .rows()
-        .withColumn("valid_from", F.when(F.col("_earlier").isNotNull(), F.col("valid_from")))
-        .drop("_earlier")
-    )
-
-
 def _in_time_order(changes: DataFrame, key: str) -> OrderedGroups:
     dated = changes.where("updated_at IS NOT NULL")
     distinct = deduplicate(dated, [key, "updated_at"], [F.desc("extracted_at")])

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum, or_zero, safe_divide
 from tillhouse.model.sales import GROSS_PROFIT, product_sales, sales_lines
-from tillhouse.operators.joins import asof_join, lookup
+from tillhouse.operators.joins import Timeline, lookup
 from tillhouse.operators.ordered import with_rank
-from tillhouse.operators.scd2 import stretch_first_version
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feed import Records
 
@@ -103,8 +102,8 @@ def price_audit(records: Records) -> DataFrame:
     lines = sales_lines(records, item=["product_id", "unit_price"], order=["ordered_at"])
     versions = records.versions("products", "selling_price")
     dated = versions.withColumn("version_from", F.col("valid_from"))
-    prices = stretch_first_version(materialize(dated), "product_id")
-    return asof_join(lines, prices, "product_id", "ordered_at").selectExpr(
+    prices = Timeline(dated, "product_id", stretch_first=True)
+    return prices.join(lines, "ordered_at").selectExpr(
         "order_item_id",
         "product_id",
         "version_from",

@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import Metaspace
 
 from tests.comparison import assert_rows
 from tests.llm.texts import ODD_TEXTS, Language
-from tillhouse.llm import queries, token_counts
+from tillhouse.llm import queries, tasks, token_counts
 from tillhouse.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from tillhouse.llm.token_counts import Crossing, count_tokens
 from tillhouse.llm.token_shards import Shard, write_token_shards
@@ -128,6 +128,21 @@ def test_shards_round_trip_and_can_be_searched(documents, tokenizer, tmp_path, s
         assert shard.tokens.decode().tolist() == stream[entry.start :][: entry.n_tokens]
 
 
+def test_shards_are_filled_across_batches(documents, tmp_path, small_batches, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    docs = documents((n, "one two three") for n in range(260))
+    shards = write_token_shards(docs, str(tmp_path), TRAINING_TOKENIZER, 1, shard_tokens=400)
+    assert_rows(shards.manifest().select("start", "n_tokens"), [(0, 400), (400, 400), (800, 240)])
+
+
+def test_batches_hold_one_portion_of_text_only_inside_the_block(spark):
+    texts = spark.range(1000, numPartitions=1).selectExpr("rpad(id, 10000, 'x') AS text")
+    sizes = tasks.map_batches(texts, lambda batch: [{"n": np.array([batch.nbytes])}], "n long")
+    with tasks.portion_sized_batches(spark):
+        assert sizes.groupBy().max().first()[0] <= tasks.BATCH_BYTES
+    assert sizes.groupBy().max().first()[0] > tasks.BATCH_BYTES
+
+
 def test_no_documents_make_no_shards(documents):
     shards = queries.write_training_shards(documents([]))
     assert shards.manifest().isEmpty() and shards.documents().isEmpty()

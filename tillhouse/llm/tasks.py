@@ -4,7 +4,8 @@ import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
 
@@ -24,6 +25,7 @@ from tillhouse.storage.files import Folder
 # The text that is worked on at once. Its working arrays take some 30 times as much memory.
 BATCH_BYTES = 3 * 1024 * 1024
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -36,13 +38,17 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
     Otherwise the shuffles of all steps of an operator would lie on the executors' disks together.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with temporary_scratch() as keep:
-            yield keep
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"), temporary_scratch() as keep:
+        yield keep
+
+
+def portion_sized_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs in this block send Python no more text than it works on at once.
+
+    Spark's usual batches are up to 20 times as large, and each lies several times over outside the
+    heap. A batch ends with the row that passes the limit, so the limit leaves room for that row.
+    """
+    return _setting(spark, BATCH_BYTES_SETTING, str(BATCH_BYTES * 15 // 16))
 
 
 def per_row(function: Callable[..., pa.Array], result: str, *inputs: ColumnOrName) -> Column:
@@ -80,19 +86,30 @@ def map_batches(
     With `together`, rows that are equal in this whole number column come in the same batch, next
     to each other. The caller sees to it that there are not too many of them.
     """
+
+    def each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        whole = _whole_runs(batches, together) if together else batches
+        return chain.from_iterable(map(function, whole))
+
+    if together:
+        rows = rows.repartition(together).sortWithinPartitions(together)
+    return map_partitions(rows, each_batch, schema)
+
+
+def map_partitions(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """`map_batches` for a `function` that takes all batches of a task, one after another."""
     _ship_library(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def mapped(batches):
-        for batch in _whole_runs(batches, together) if together else batches:
-            for columns in function(batch):
-                length = len(next(iter(columns.values())))
-                filled = {name: columns.get(name, pa.nulls(length)) for name in fields.names}
-                yield pa.record_batch(filled).cast(fields)
+        for columns in function(batches):
+            length = len(next(iter(columns.values())))
+            filled = {name: columns.get(name, pa.nulls(length)) for name in fields.names}
+            yield pa.record_batch(filled).cast(fields)
         _release_memory()
 
-    if together:
-        rows = rows.repartition(together).sortWithinPartitions(together)
     return rows.mapInArrow(mapped, schema)
 
 
@@ -101,6 +118,16 @@ def text_portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[part] for part in portions(bytes_of(batch["text"])[1], BATCH_BYTES))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     held = None
     for batch in batches:

@@ -9,9 +9,10 @@ Parquet is only the envelope. It brings compression, and Spark's commit protocol
 so a lost executor leaves no half-written shard. The manifest is written last.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import ROW_KEY, documents
-from tillhouse.llm.tasks import Columns, map_batches, text_portions
+from tillhouse.llm.tasks import (
+    Columns,
+    map_batches,
+    map_partitions,
+    portion_sized_batches,
+    text_portions,
+)
 from tillhouse.llm.tokenizer import share_tokenizer
 from tillhouse.llm.wavelet import WaveletMatrix
 from tillhouse.operators.joins import lookup
@@ -121,8 +128,9 @@ def write_token_shards(
         .select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
     )
     pack = partial(_pack, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
-    writer = map_batches(in_id_order, pack, _SHARD).write.option("maxRecordsPerFile", 1)
-    writer.parquet(f"{folder}/shards", mode="errorifexists", compression="zstd")
+    writer = map_partitions(in_id_order, pack, _SHARD).write.option("maxRecordsPerFile", 1)
+    with portion_sized_batches(spark):
+        writer.parquet(f"{folder}/shards", mode="errorifexists", compression="zstd")
 
     sizes = _shards(spark, folder).selectExpr(
         "shard",
@@ -141,27 +149,34 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pack(
-    batch: pa.RecordBatch, tokenizer: Broadcast, end_id: int, shard_tokens: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int, shard_tokens: int
 ) -> Iterator[Columns]:
-    """A shard is numbered by the place of its first document, so numbers ascend with the ids."""
-    encoder = tokenizer.value.encoder
-    ids, lengths, done = np.empty(0, np.uint32), np.empty(0, np.int64), 0
-    for part in text_portions(batch):
-        tokens = encoder.encode(part["text"])
+    """Fill one shard after another, so that only the last of a task is left part empty.
+
+    A shard is numbered by the place of its first document, so numbers ascend with the ids.
+    """
+    ids, lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+    doc_ids = places = pa.array([], pa.int64())
+    parts = chain.from_iterable(map(text_portions, batches))
+    for part, following in pairwise(chain(parts, [None])):
+        tokens = tokenizer.value.encoder.encode(part["text"])
         ids = np.append(ids, np.insert(tokens.values, tokens.offsets[1:], end_id))
         lengths = np.append(lengths, np.diff(tokens.offsets) + 1)
-        while len(ids) >= shard_tokens or 0 < len(lengths) == len(batch) - done:
+        doc_ids = pa.concat_arrays([doc_ids, part["doc_id"]])
+        places = pa.concat_arrays([places, part["place"]])
+        while len(ids) >= (1 if following is None else shard_tokens):
             offsets = arrays.offsets_of(lengths)
             count = next(arrays.portions(offsets, shard_tokens)).stop
             matrix = WaveletMatrix.of(ids[: offsets[count]])
             yield {
-                "shard": batch["place"][done : done + 1],
-                "doc_ids": arrays.list_array(batch["doc_id"][done : done + count], [0, count]),
+                "shard": places[:1],
+                "doc_ids": arrays.list_array(doc_ids[:count], [0, count]),
                 "doc_tokens": arrays.list_array(lengths[:count], [0, count]),
                 "planes": pa.array([matrix.planes]),
                 "ranks": pa.array([matrix.ranks]),
             }
-            ids, lengths, done = ids[offsets[count] :], lengths[count:], done + count
+            ids = ids[offsets[count] :]
+            lengths, doc_ids, places = lengths[count:], doc_ids[count:], places[count:]
 
 
 def _decode(shard: Shard) -> Columns:

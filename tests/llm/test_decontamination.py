@@ -88,3 +88,21 @@ def test_odd_and_very_long_rows_on_both_sides(documents, table):
 def test_empty_tables(documents, table):
     assert find_contamination(documents([]), table(ITEMS, (1, "a b c"))).isEmpty()
     assert_rows(find_contamination(documents([(1, "a b c")]), table(ITEMS)), [(1, False, 0.0, [])])
+
+
+def test_edited_copies_are_found_beside_many_verbatim_ones(documents, table):
+    # Made-up items, each with one copy in which every fifth word is changed from another place on.
+    items = [[f"item{offset}word{n}" for n in range(40)] for offset in range(5)]
+    copies = [
+        (offset, ["changed" if n % 5 == offset else word for n, word in enumerate(item)])
+        for offset, item in enumerate(items)
+    ]
+    copies += [*enumerate(items)] * 100
+    docs = documents(enumerate(" ".join(words) for _, words in copies))
+    found = find_contamination(docs, table(ITEMS, *enumerate(map(" ".join, items))))
+    expected = [
+        (doc_id, item_id, plain_smith_waterman(items[item_id], words) / 80)
+        for doc_id, (item_id, words) in enumerate(copies)
+    ]
+    matches = found.selectExpr("doc_id", "inline(matches)")
+    assert_rows(matches.select("doc_id", "item_id", "score"), expected)

@@ -2,7 +2,7 @@
 
 1. The corpus is scanned for the word n-grams of the items. A Bloom filter of bounded size keeps
    the other n-grams out of the shuffle; a benchmark that overfills it only lets more through.
-2. N-grams that are rare, in the corpus and among the items, are seeds. They join places in
+2. N-grams that are rare among the items are seeds, however often they leaked. They join places in
    documents to places in items, and seeds that agree on where an item begins mark a passage.
 3. Smith-Waterman alignment scores each passage against its item. Only suspects are shuffled.
 """
@@ -40,9 +40,8 @@ _MATCHES = "array<struct<item_id string, score double, start_word int, end_word
 class Screen:
     """What counts as a rare n-gram, and what as a copy.
 
-    An n-gram of `seed_words` words is rare if at most `rare_items` items hold it and it occurs at
-    most `rare_share` times per document of the corpus. So that an item that has leaked everywhere
-    is still found, the rarest of any three n-grams in a row is a seed as well.
+    An n-gram of `seed_words` words is rare if at most `rare_items` items hold it. How often the
+    corpus has it plays no part, since an item that has leaked makes its own n-grams frequent.
 
     An alignment earns 2 for an equal word and loses 1 for any other. It is a copy if it is worth
     `coverage` of the item's words, but `enough_words` always do, and it takes at least `min_words`
@@ -51,7 +50,6 @@ class Screen:
 
     seed_words: int = 3
     rare_items: int = 20
-    rare_share: float = 0.001
     coverage: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -114,7 +112,7 @@ def _seeded_passages(corpus: DataFrame, benchmark: DataFrame, screen: Screen) ->
         scan = partial(_find_grams, n=screen.seed_words, wanted=BloomFilter(grams.select("gram")))
         schema = "row_id long, text_crc long, gram long, place int"
         hits = materialize(map_batches(corpus.select(*ROW_KEY, "text"), scan, schema))
-        seeds = materialize(_seeds(grams, hits, screen.rare_share * corpus.count(), screen))
+        seeds = materialize(_seeds(grams, hits, screen))
         band = F.floor(F.col("begin") / BAND_WORDS)
         passages = (
             lookup(hits, seeds, "gram", "inner")
@@ -131,22 +129,18 @@ def _seeded_passages(corpus: DataFrame, benchmark: DataFrame, screen: Screen) ->
         )
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, rare_count: float, screen: Screen) -> DataFrame:
+def _seeds(grams: DataFrame, hits: DataFrame, screen: Screen) -> DataFrame:
     """The rare n-grams of each part, and how many of them a passage has `needed`.
 
     Wording that many items share says nothing about any one, unless an item has no other.
     """
     part = Window.partitionBy("part")
-    along = part.orderBy("item_place")
     occurrences = hits.groupBy("gram").agg(F.count("*").alias("occurrences"))
     return (
         lookup(with_group_totals(grams, ["gram"], holders=F.count("*")), occurrences, "gram")
         .withColumn("fewest_holders", F.min("holders").over(part))
         .where(F.col("holders") <= F.greatest("fewest_holders", F.lit(screen.rare_items)))
         .where("occurrences > 0")
-        .withColumn("rarest_of_three", F.min("occurrences").over(along.rangeBetween(-1, 1)))
-        .withColumn("allowed", F.max("rarest_of_three").over(along.rangeBetween(-1, 1)))
-        .where(F.col("occurrences") <= F.greatest("allowed", F.lit(rare_count)))
         .withColumn("needed", F.least(F.count("*").over(part), F.lit(2)))
         .select("gram", "part", "item_place", "needed")
     )

@@ -106,3 +106,19 @@ def test_edited_copies_are_found_beside_many_verbatim_ones(documents, table):
     ]
     matches = found.selectExpr("doc_id", "inline(matches)")
     assert_rows(matches.select("doc_id", "item_id", "score"), expected)
+
+
+def test_wording_that_many_items_share_finds_them_all_unless_it_is_a_template(documents, table):
+    # Made-up items: one problem with other numbers, and questions that begin with one template.
+    problem, template = [f"problem{n}" for n in range(39)], [f"template{n}" for n in range(16)]
+    many = range(Screen().rare_items + 1)
+    items = [[*problem[:20], str(number), *problem[20:]] for number in many]
+    items += [[*template, *(f"question{number}word{n}" for n in range(24))] for number in many]
+    reworded = ["changed" if n > 15 and n % 3 == 1 else word for n, word in enumerate(items[-1])]
+    texts = [[*problem[:20], "999", *problem[20:]], problem, reworded, template]
+    pairs = [(doc_id, item_id) for doc_id in (0, 1) for item_id in many] + [(2, len(items) - 1)]
+    docs = documents(enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, table(ITEMS, *enumerate(map(" ".join, items))))
+    matches = found.selectExpr("doc_id", "inline(matches)")
+    expected = [(d, i, plain_smith_waterman(items[i], texts[d]) / 80) for d, i in pairs]
+    assert_rows(matches.select("doc_id", "item_id", "score"), expected)

@@ -2,7 +2,7 @@
 
 1. The corpus is scanned for the word n-grams of the items. A Bloom filter of bounded size keeps
    the other n-grams out of the shuffle; a benchmark that overfills it only lets more through.
-2. N-grams that are rare among the items are seeds, however often they leaked. They join places in
+2. Every n-gram of an item is a seed, however many documents or items have it. Seeds join places in
    documents to places in items, and seeds that agree on where an item begins mark a passage.
 3. Smith-Waterman alignment scores each passage against its item. Only suspects are shuffled.
 """
@@ -46,6 +46,9 @@ class Screen:
     An alignment earns 2 for an equal word and loses 1 for any other. It is a copy if it is worth
     `coverage` of the item's words, but `enough_words` always do, and it takes at least `min_words`
     or the whole item.
+
+    Wording that is not rare is a template if it makes up less than `coverage` of an item. Where
+    only a template points to a passage, `enough_words` do not do: it takes the full `coverage`.
     """
 
     seed_words: int = 3
@@ -54,10 +57,10 @@ class Screen:
     min_words: int = 8
     enough_words: int = 13
 
-    def points_needed(self, item_words: int) -> float:
+    def points_needed(self, item_words: int, by_template: bool = False) -> float:
         """The alignment score that makes a copy of an item of this length."""
-        wanted = min(max(self.coverage * item_words, self.min_words), self.enough_words)
-        return MATCH * min(wanted, item_words)
+        wanted = max(self.coverage * item_words, self.min_words)
+        return MATCH * min(wanted if by_template else min(wanted, self.enough_words), item_words)
 
 
 def find_contamination(
@@ -101,7 +104,9 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, screen: Screen) -> Data
 
 
 def _seeded_passages(corpus: DataFrame, benchmark: DataFrame, screen: Screen) -> DataFrame:
-    """Per suspect document its `passages`: an item's id and words, and about where it begins."""
+    """Per suspect document its `passages`: `item_id`, `words`, about where they `begin`, and
+    whether they were found `by_template` alone.
+    """
     items = benchmark.selectExpr(
         "string(item_id) AS item_id", "make_valid_utf8(coalesce(string(text), '')) AS text"
     ).distinct()
@@ -119,30 +124,40 @@ def _seeded_passages(corpus: DataFrame, benchmark: DataFrame, screen: Screen) ->
             .withColumn("begin", F.expr("place - item_place"))
             .withColumn("band", F.explode(F.array(band, band + 1)))
             .groupBy(*ROW_KEY, "part", "band", "needed")
-            .agg(F.count("*").alias("agreeing"), F.min("begin").alias("begin"))
+            .agg(
+                F.count("*").alias("agreeing"),
+                F.min("begin").alias("begin"),
+                F.expr("count_if(NOT template) < needed AS by_template"),
+            )
             .where("agreeing >= needed")
         )
         return keep(
             lookup(passages, parts.drop("grams"), "part")
             .groupBy(*ROW_KEY)
-            .agg(F.expr("collect_set(struct(item_id, words, begin)) AS passages"))
+            .agg(F.expr("collect_set(struct(item_id, words, begin, by_template)) AS passages"))
         )
 
 
 def _seeds(grams: DataFrame, hits: DataFrame, screen: Screen) -> DataFrame:
-    """The rare n-grams of each part, and how many of them a passage has `needed`.
+    """All n-grams of each part that the corpus has, and how many of them a passage has `needed`.
 
-    Wording that many items share says nothing about any one, unless an item has no other.
+    Wording that many items share is marked as a `template`, unless it is the bulk of the part.
     """
-    part = Window.partitionBy("part")
+    part, n = Window.partitionBy("part"), screen.seed_words
+    shared = F.col("holders") > screen.rare_items
+    earlier = part.orderBy("item_place").rowsBetween(Window.unboundedPreceding, -1)
+    since_shared = F.col("item_place") - F.max(F.when(shared, F.col("item_place"))).over(earlier)
+    shared_share = F.sum("shared_words").over(part) / (F.max("item_place").over(part) + n)
+    own_seeds = F.count_if(~F.col("template")).over(part)
+    held = with_group_totals(grams, ["gram"], holders=F.count("*"))
     occurrences = hits.groupBy("gram").agg(F.count("*").alias("occurrences"))
     return (
-        lookup(with_group_totals(grams, ["gram"], holders=F.count("*")), occurrences, "gram")
-        .withColumn("fewest_holders", F.min("holders").over(part))
-        .where(F.col("holders") <= F.greatest("fewest_holders", F.lit(screen.rare_items)))
+        lookup(held, occurrences, "gram")
+        .withColumn("shared_words", F.when(shared, F.least(since_shared, F.lit(n))).otherwise(0))
+        .withColumn("template", shared & (shared_share < screen.coverage))
         .where("occurrences > 0")
-        .withColumn("needed", F.least(F.count("*").over(part), F.lit(2)))
-        .select("gram", "part", "item_place", "needed")
+        .withColumn("needed", F.when(own_seeds == 1, 1).otherwise(2))
+        .select("gram", "part", "item_place", "template", "needed")
     )
 
 
@@ -179,7 +194,7 @@ def _align_passages(texts: pa.Array, passages: pa.Array, screen: Screen) -> pa.A
     words = split_words(texts)
     documents_words = np.split(words.hashes().view(np.int64), words.offsets[1:-1])
     rows = arrays.owners(arrays.list_offsets(passages))
-    item_ids, item_words, begins = passages.flatten().flatten()
+    item_ids, item_words, begins, by_template = passages.flatten().flatten()
     values, offsets = arrays.values_of(item_words)
     items = np.split(values, offsets[1:])[:-1]
     # Words that were added to a copy can move its ends by as much as the item is long.
@@ -189,7 +204,7 @@ def _align_passages(texts: pa.Array, passages: pa.Array, screen: Screen) -> pa.A
     stretches = [documents_words[row][first:last] for row, first, last in zip(rows, firsts, lasts)]
     copies = defaultdict(list)
     for pair, (points, start, end) in enumerate(align(items, stretches).tolist()):
-        if points >= screen.points_needed(len(items[pair])):
+        if points >= screen.points_needed(len(items[pair]), by_template[pair].as_py()):
             score = points / (MATCH * len(items[pair]))
             span = (firsts[pair] + start, firsts[pair] + end)
             copies[rows[pair]].append((item_ids[pair].as_py(), score, *span))

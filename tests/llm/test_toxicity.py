@@ -95,7 +95,7 @@ def test_held_out_labels_are_predicted_and_have_no_effect(spark, samples, tmp_pa
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)).drop("evidence"), rows_of(scored))
 
 
-def test_neither_near_copies_nor_a_slight_lean_make_a_word_a_term(documents, table):
+def test_neither_near_copies_nor_a_slight_lean_give_a_word_full_weight(documents, table):
     language = Language()
     rant = f"grobnik {Language('xo zu qi').text(200)}"
     texts = [(language.edited(rant, 1), 1) for _ in range(40)]
@@ -105,4 +105,20 @@ def test_neither_near_copies_nor_a_slight_lean_make_a_word_a_term(documents, tab
         texts.append((f"{language.text(10)} {lean} {'grobnik' * toxic}", toxic))
     docs = documents(enumerate(text for text, _ in texts))
     model = fit_toxicity(docs, table(LABELS, *enumerate(toxic for _, toxic in texts)))
-    assert set(model.vocabulary.to_pylist()) & {"you", *rant.split()} == {"grobnik"}
+    emphasis = dict(zip(model.vocabulary.to_pylist(), model.emphasis))
+    assert {word for word in ("you", *rant.split()) if emphasis.get(word) == 1} == {"grobnik"}
+    assert {word for word in rant.split() if emphasis.get(word, 0) > 0.1} == {"grobnik"}
+
+
+def test_every_word_is_a_term_and_a_rare_insult_leads_to_its_examples(documents, table):
+    language = Language()
+    texts = [f"{language.text(40)} {'grobnik' * (n % 10 == 0)}" for n in range(600)]
+    rare = [f"{language.text(40)} {insult}" for insult in ("zorch", "quaxx", "quaxx")]
+    labels = [(n, int(n % 10 == 0 or n >= 600)) for n in range(603)]
+    model = fit_toxicity(documents(enumerate(texts + rare)), table(LABELS, *labels))
+    new = documents(enumerate([*rare, f"{language.text(40)} quaxx", language.text(40)]))
+    *copies, insult, clean = score_toxicity(new, model).orderBy("doc_id").collect()
+    assert [row.evidence[0].example_id for row in copies] == [600, 601, 602]
+    assert [row.predicted for row in (*copies, clean)] == [1, 1, 1, 0]
+    assert insult.evidence[0].example_id in (601, 602) and insult.score > clean.score
+    assert set(model.vocabulary.to_pylist()) > set(" ".join(texts + rare).split())

@@ -2,20 +2,23 @@
 
 Examples are numbered so that similar ones lie together, and cut into blocks. For each term and
 block the index keeps the largest weight beside the postings. These bound what any example of the
-block can score. A query visits blocks from the highest bound down, and stops at the first that
-cannot beat the neighbours it already has. All queries of a batch take these steps together.
+block can score. A batch of queries visits the blocks from the highest bounds down, and each query
+skips those that cannot beat the neighbours it already has.
+
+A term with fewer postings than there are blocks has no maxima, since reading all of its postings is
+cheaper. The index thus grows with the postings, and not with terms times blocks.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from tillhouse.llm.arrays import offsets_of, owners, portions, ranges, run_starts, sums
+from tillhouse.llm.arrays import offsets_of, owners, portions, ranges, sums
 
 BLOCK_EXAMPLES = 32
 # Similarities are compared in such steps, so that the order of additions cannot break a tie.
 _STEPS = 2**36
-_CELLS_AT_ONCE = 2**20
+_CELLS_AT_ONCE = 2**23
 
 
 @dataclass(frozen=True)
@@ -46,23 +49,40 @@ class BlockMaxIndex:
 
     def __init__(self, examples: Vectors, term_count: int):
         self._count = max(len(examples), 1)
-        holders = owners(examples.offsets)
-        by_weight = np.lexsort((-examples.weights, holders))
-        heaviest = by_weight[run_starts(holders)]
-        by_heaviest = np.lexsort((-examples.weights[heaviest], examples.terms[heaviest]))
-        rows = holders[heaviest[by_heaviest]]
+        rows = np.flatnonzero(np.diff(examples.offsets))
+        spans = zip(examples.offsets[rows], examples.offsets[rows + 1])
+        heaviest = np.fromiter((a + examples.weights[a:b].argmax() for a, b in spans), np.int64)
+        rows = rows[np.lexsort((-examples.weights[heaviest], examples.terms[heaviest]))]
         self._blocks = max(-(-len(rows) // BLOCK_EXAMPLES), 1)
         self._rows = np.full((self._blocks, BLOCK_EXAMPLES), self._count - 1)
         self._rows.ravel()[: len(rows)] = rows
 
-        placed = examples.take(rows)
-        by_term = np.argsort(placed.terms, kind="stable")
-        block, self._slots = np.divmod(owners(placed.offsets)[by_term], BLOCK_EXAMPLES)
-        self._weights = placed.weights[by_term]
-        cells = placed.terms[by_term].astype(np.int64) * self._blocks + block
-        self._starts = offsets_of(np.bincount(cells, minlength=term_count * self._blocks))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima.ravel(), cells, self._weights)
+        holders = np.zeros(term_count, np.int64)
+        np.add.at(holders, examples.terms, 1)
+        is_common = holders >= self._blocks
+        self._common = np.where(is_common, np.cumsum(is_common) - 1, -1).astype(np.int32)
+        self._maxima = np.zeros((is_common.sum(), self._blocks))
+        # The postings of common terms lie by block, and those of rare ones by term.
+        self._by_block = []
+        cell_type = np.min_scalar_type(len(self._maxima) * BLOCK_EXAMPLES)
+        for block in range(self._blocks):
+            some = examples.take(rows[block * BLOCK_EXAMPLES : (block + 1) * BLOCK_EXAMPLES])
+            weights = self._common_weights(some)
+            self._maxima[:, block] = weights.max(axis=0, initial=0)
+            cells = np.flatnonzero(weights)
+            self._by_block.append((cells.astype(cell_type), weights.ravel()[cells]))
+
+        self._starts = offsets_of(holders * ~is_common)
+        self._places = np.empty(self._starts[-1], np.min_scalar_type(self._rows.size))
+        self._weights = np.empty(self._starts[-1])
+        free = self._starts[:-1].copy()
+        for place, row in enumerate(rows):
+            entries = np.arange(*examples.offsets[row : row + 2])
+            entries = entries[~is_common[examples.terms[entries]]]
+            postings = free[examples.terms[entries]]
+            self._places[postings] = place % BLOCK_EXAMPLES * self._blocks + place // BLOCK_EXAMPLES
+            self._weights[postings] = examples.weights[entries]
+            free[examples.terms[entries]] += 1
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows and cosines of the `k` nearest examples of each unit vector, nearest first.
@@ -72,38 +92,51 @@ class BlockMaxIndex:
         """
         best = np.zeros((len(queries), k), np.int64)
         asked = np.flatnonzero(np.diff(queries.offsets))
-        terms_at_once = _CELLS_AT_ONCE // max(self._blocks, BLOCK_EXAMPLES)
-        for part in portions(np.append(queries.offsets[asked], queries.offsets[-1]), terms_at_once):
-            best[asked[part]] = self._search(queries.take(asked[part]), k)
+        at_once = max(_CELLS_AT_ONCE // (self._rows.size + len(self._maxima)), 1)
+        for first in range(0, len(asked), at_once):
+            some = asked[first : first + at_once]
+            best[some] = self._search(queries.take(some), k)
         steps, precedence = np.divmod(best, self._count)
         return self._count - 1 - precedence, np.minimum(steps / _STEPS, 1)
 
     def _search(self, queries: Vectors, k: int) -> np.ndarray:
-        reach = self._maxima[queries.terms] * queries.weights[:, None]
-        bounds = np.add.reduceat(reach, queries.offsets[:-1]) * (1 + 1e-13)
-        bounds = self._merit(bounds, self._rows.min(axis=1))
-        route = np.argsort(-bounds, axis=1)
+        common, by_rare = self._common_weights(queries), self._rare_cosines(queries)
+        reach = (common @ self._maxima + by_rare.max(axis=1)) * (1 + 1e-13)
+        bounds = self._merit(reach, self._rows.min(axis=1))
         best = np.zeros((len(queries), k), np.int64)
-        active = np.arange(len(queries))
-        for blocks in route.T:
-            active = active[bounds[active, blocks[active]] > best[active, -1]]
-            if not len(active):
-                break
-            cosines = self._cosines(queries.take(active), blocks[active])
-            found = np.hstack([best[active], self._merit(cosines, self._rows[blocks[active]])])
-            best[active] = np.sort(found, axis=1)[:, : -k - 1 : -1]
+        for block in np.argsort(-reach.sum(axis=0)):
+            active = np.flatnonzero(bounds[:, block] > best[:, -1])
+            if len(active):
+                cosines = self._cosines(block, common[active]) + by_rare[active, :, block]
+                found = np.hstack([best[active], self._merit(cosines, self._rows[block])])
+                best[active] = np.sort(found, axis=1)[:, : -k - 1 : -1]
         return best
 
-    def _cosines(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query against the examples of its block, from the postings of its terms there."""
-        asking = owners(queries.offsets)
-        cells = queries.terms.astype(np.int64) * self._blocks + blocks[asking]
-        counts = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], counts)
-        targets = np.repeat(asking * BLOCK_EXAMPLES, counts) + self._slots[postings]
-        products = np.repeat(queries.weights, counts) * self._weights[postings]
-        totals = np.bincount(targets, products, len(queries) * BLOCK_EXAMPLES)
-        return totals.reshape(-1, BLOCK_EXAMPLES)
+    def _common_weights(self, vectors: Vectors) -> np.ndarray:
+        """The vectors as rows of a matrix with a column per common term."""
+        columns = self._common[vectors.terms]
+        used = columns >= 0
+        matrix = np.zeros((len(vectors), len(self._maxima)))
+        matrix[owners(vectors.offsets)[used], columns[used]] = vectors.weights[used]
+        return matrix
+
+    def _rare_cosines(self, queries: Vectors) -> np.ndarray:
+        """What rare terms add to each query's cosines, by place in the block and by block."""
+        totals = np.empty((len(queries), self._rows.size))
+        firsts = self._starts[queries.terms]
+        counts = self._starts[queries.terms + 1] - firsts
+        for row, own in enumerate(map(slice, queries.offsets, queries.offsets[1:])):
+            postings = ranges(firsts[own], counts[own])
+            products = np.repeat(queries.weights[own], counts[own]) * self._weights.take(postings)
+            totals[row] = np.bincount(self._places.take(postings), products, self._rows.size)
+        return totals.reshape(len(queries), BLOCK_EXAMPLES, -1)
+
+    def _cosines(self, block: int, common: np.ndarray) -> np.ndarray:
+        """Rows of `_common_weights` against the examples of one block."""
+        cells, weights = self._by_block[block]
+        examples = np.zeros((BLOCK_EXAMPLES, len(self._maxima)))
+        examples.ravel()[cells.astype(np.intp)] = weights
+        return common @ examples.T
 
     def _merit(self, cosines: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """One number that is higher for a higher cosine and then for an earlier row."""

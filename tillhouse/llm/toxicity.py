@@ -1,7 +1,7 @@
 """Scoring toxicity by the labelled examples that a document resembles most.
 
-Documents are TF-IDF vectors over the words that go with either label, as a likelihood-ratio test
-finds them; over all words, the nearest examples would be those on the same subject. One more term
+Documents are TF-IDF vectors over all words of the examples. A word is weighted by the evidence that
+it goes with a label; otherwise the nearest examples would be those on the same subject. One term
 stands for any word at all, so that a stray word in a long text is not like an outburst. The nearest
 examples vote, close ones far more than distant ones, and a logistic curve turns the votes into a
 probability. That curve is fitted on examples that a trial model has not seen in any way.
@@ -16,8 +16,9 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
@@ -30,13 +31,14 @@ from tillhouse.runtime.scratch import materialize
 SET_ASIDE_ONE_IN = 4
 # Examples count as copies if they agree in any of so many pairs of MinHash values.
 SKETCH_PAIRS = 4
-# Among many examples even common words lean to a label. A term must shift the odds by this factor.
+# Among many examples even common words lean to a label. Full weight takes this shift of the odds.
 MIN_ODDS_RATIO = 3
-# So many words are used if there are too few examples for any to be significant.
-FALLBACK_TERMS = 16
+# The share of its weight that a word keeps without any evidence.
+MIN_EMPHASIS = 0.01
 # It sorts before every word, so it is term 0.
 ANY_WORD = ""
 
+_ENTRIES_AT_ONCE = 2**18
 _VOTER = "example_id long, examples long, toxic_share double, similarity double"
 _SCORE = f"score double, evidence array<struct<{_VOTER}>>"
 
@@ -45,11 +47,13 @@ _SCORE = f"score double, evidence array<struct<{_VOTER}>>"
 class ToxicityModel:
     """The indexed vectors, and the logistic `curve` that calibrates their votes.
 
-    Each vector stands for all `examples` that have it, and is named by one of their ids.
+    Each vector stands for all `examples` that have it, and is named by one of their ids. Each term
+    of the `vocabulary` has an `emphasis` of up to 1, by which its `idf` is multiplied.
     """
 
     vocabulary: pa.Array
     idf: np.ndarray
+    emphasis: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     examples: np.ndarray
@@ -62,11 +66,13 @@ class ToxicityModel:
 
         Examples with the same vector share the votes that are left for them. A vote weighs its
         cosine divided by its distance. One abstention that weighs as much as a fairly close example
-        keeps a few distant ones from deciding.
+        keeps a few distant ones from deciding. Examples with the very vector asked for vote alone.
         """
-        rows, cosines = self.index.nearest(tf_idf(counts, self.idf), self.neighbours)
+        vectors = tf_idf(counts, self.idf * self.emphasis)
+        rows, cosines = self.index.nearest(vectors, self.neighbours)
         examples, toxic = (np.append(one, 0)[rows] for one in (self.examples, self.toxic_shares))
         votes = np.diff(np.minimum(np.cumsum(examples, axis=1), self.neighbours), prepend=0)
+        votes[(cosines[:, :1] == 1) & (cosines < 1)] = 0
         weights = votes * cosines / (np.sqrt(2 - 2 * cosines) + 0.5)
         shares = (weights * toxic).sum(axis=1) / (weights.sum(axis=1) + 1)
         return shares, rows, np.where(votes > 0, cosines, 0)
@@ -82,14 +88,13 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 10,
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Index the documents that `labels`, of `doc_id` and `toxic`, marks with 0 or 1.
 
-    At most `max_examples` of them are used, picked by a hash, and at most `max_terms` words, which
-    bounds what is broadcast. Document frequencies are counted over all of `docs`. Other labels and
-    those of unknown ids are ignored. Copies of a text are one example, toxic if any of them is, and
-    of near copies with the same label only one is used.
+    At most `max_examples` of them are used, picked by a hash, and all their words are broadcast.
+    Document frequencies are counted over all of `docs`. Other labels and those of unknown ids are
+    ignored. Copies of a text are one example, toxic if any of them is, and of near copies with the
+    same label only one is used.
     """
     picked = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(toxic AS int) AS toxic")
@@ -107,18 +112,16 @@ def fit_toxicity(
             .withColumn("order", F.xxhash64("text"))
         )
         examples = examples.join(F.broadcast(_near_copies(examples)), "order", "left_anti")
-        vocabulary, trial_vocabulary = _vocabularies(examples, max_terms)
-        terms = pa.array(sorted({*vocabulary, *trial_vocabulary}), pa.large_string())
+        terms = _vocabulary(examples)
         counts = per_text(partial(_term_lists, terms=terms), "array<struct<t int, n int>>", "text")
         known = examples.select("doc_id", "toxic", "aside", "order", counts.alias("counts"))
         known = known.toArrow().sort_by("order")
     build = partial(_indexed, terms=terms, idf=_idf(corpus, terms), neighbours=neighbours)
-    trial = build(known.filter(~pc.field("aside")), trial_vocabulary)
     aside = known.filter(pc.field("aside"))
-    shares, _, _ = trial.vote(_counts_in(aside, terms, trial.vocabulary))
+    shares, _, _ = build(known.filter(~pc.field("aside"))).vote(_counts_in(aside))
     base_rate = (pc.sum(known["toxic"], min_count=0).as_py() + 0.5) / (len(known) + 2)
     curve = _logistic_curve(shares, aside["toxic"].to_numpy(), base_rate)
-    return replace(build(known, vocabulary), curve=curve)
+    return replace(build(known), curve=curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -201,49 +204,49 @@ def _near_copies(examples: DataFrame) -> DataFrame:
     return materialize(keyed.withColumn("first", first).where("order > first").select("order"))
 
 
-def _vocabularies(examples: DataFrame, max_terms: int) -> list[list[str]]:
-    """The words that go with a label: among all examples, and among those not set aside."""
-    cells = ["clean", "toxic", "clean_aside", "toxic_aside"]
+def _vocabulary(examples: DataFrame) -> pa.Array:
+    """`ANY_WORD` and every word of the examples, sorted."""
 
-    def count_holders(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in text_portions(batch):
-            words = split_words(part["text"])
-            held = _count_words(words, words.vocabulary)
-            cell = part["cell"].to_numpy()[arrays.owners(held.offsets)]
-            holders = np.bincount(4 * held.terms + cell, minlength=4 * len(words.vocabulary))
-            yield {"term": words.vocabulary, **dict(zip(cells, holders.reshape(-1, 4).T))}
-
-    celled = examples.selectExpr("text", "toxic + 2 * int(aside) AS cell")
-    sizes = dict(celled.groupBy("cell").count().collect())
-    clean, toxic, clean_aside, toxic_aside = (sizes.get(cell, 0) for cell in range(4))
-    schema = ", ".join(["term string", *(f"{cell} long" for cell in cells)])
-    holders = map_batches(celled, count_holders, schema).groupBy("term")
-    holders = materialize(holders.agg(*(F.sum(cell).alias(cell) for cell in cells)))
-    in_all = holders.select("term", *(F.expr(f"{c} + {c}_aside AS {c}") for c in cells[:2]))
-    return [
-        _telling_terms(in_all, clean + clean_aside, toxic + toxic_aside, max_terms),
-        _telling_terms(holders, clean, toxic, max_terms),
-    ]
-
-
-def _telling_terms(holders: DataFrame, clean: int, toxic: int, max_terms: int) -> list[str]:
-    """The strong words whose likelihood ratio only about one of all words reaches by chance."""
-
-    def log_likelihood(zeros: Column, ones: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(F.try_divide(n, zeros + ones))) for n in (zeros, ones))
-        return sum(part.otherwise(0) for part in parts)
-
-    with_term = log_likelihood(F.col("clean"), F.col("toxic"))
-    without_term = log_likelihood(clean - F.col("clean"), toxic - F.col("toxic"))
-    ratio = 2 * (with_term + without_term - log_likelihood(F.lit(clean), F.lit(toxic)))
-    odds_with = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5)
-    odds_without = (toxic - F.col("toxic") + 0.5) / (clean - F.col("clean") + 0.5)
-    strong = holders.where(F.abs(F.log(odds_with / odds_without)) >= math.log(MIN_ODDS_RATIO))
-    ranked = strong.select("term", ratio.alias("ratio")).orderBy(F.desc("ratio"), "term")
-    best = ranked.take(max_terms)
-    by_chance = NormalDist().inv_cdf(0.5 / (holders.count() + 1)) ** 2
-    significant = sum(row.ratio >= by_chance for row in best)
-    return [ANY_WORD, *sorted(row.term for row in best[: significant or FALLBACK_TERMS])]
+    def words(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return ({"term": split_words(part["text"]).vocabulary} for part in text_portions(batch))
+
+    found = map_batches(examples.select("text"), words, "term string").distinct().toArrow()
+    terms = found["term"].cast(pa.large_string())
+    return pa.concat_arrays([pa.array([ANY_WORD], terms.type), *terms.chunks]).sort()
+
+
+def _emphasis(counts: Vectors, is_toxic: np.ndarray, term_count: int) -> np.ndarray:
+    """How well each term is tied to a label, from `MIN_EMPHASIS` to 1; 0 if no example has it.
+
+    It is 1 for a strong word whose likelihood ratio only about one of all words reaches by chance.
+    A toxic example without such a word must owe its label to rarer ones, so it is also 1 for those
+    of its words that no clean example has.
+    """
+
+    def log_likelihood(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        total = np.maximum(zeros + ones, 1)
+        return sum(n * np.log(np.maximum(n, 1) / total) for n in (zeros, ones))
+
+    def holders(among: np.ndarray) -> np.ndarray:
+        held = counts.terms[np.repeat(among, np.diff(counts.offsets))]
+        totals = np.zeros(term_count, np.int64)
+        np.add.at(totals, held, 1)
+        return totals
+
+    clean, toxic = holders(~is_toxic), holders(is_toxic)
+    all_clean, all_toxic, seen = (~is_toxic).sum(), is_toxic.sum(), clean + toxic > 0
+    apart = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
+    ratio = 2 * (apart - log_likelihood(all_clean, all_toxic))
+    by_chance = NormalDist().inv_cdf(0.5 / max(seen.sum(), 2)) ** 2
+    odds_without = (all_toxic - toxic + 0.5) / (all_clean - clean + 0.5)
+    lean = np.log((toxic + 0.5) / (clean + 0.5) / odds_without) / math.log(MIN_ODDS_RATIO)
+    evidence = np.minimum(ratio / by_chance, 1) * np.minimum(np.abs(lean), 1)
+    insults = (evidence == 1) & (lean > 0)
+    insults[0] = False
+    insults_before = np.searchsorted(np.flatnonzero(insults[counts.terms]), counts.offsets)
+    unexplained = is_toxic & (np.diff(insults_before) == 0)
+    evidence[(holders(unexplained) > 0) & (clean == 0)] = 1
+    return np.append(1, (np.maximum(evidence**2, MIN_EMPHASIS) * seen)[1:])
 
 
 def _idf(corpus: DataFrame, terms: pa.Array) -> np.ndarray:
@@ -253,38 +256,51 @@ def _idf(corpus: DataFrame, terms: pa.Array) -> np.ndarray:
         holders = np.append(np.zeros(len(terms), np.int64), len(batch))
         for part in text_portions(batch):
             np.add.at(holders, _term_counts(part["text"], terms).terms, 1)
-        yield {"term": np.arange(len(holders)), "holders": holders}
+        yield {"term": np.flatnonzero(holders), "holders": holders[holders > 0]}
 
     counted = map_batches(corpus.select("text"), count_holders, "term int, holders long")
-    totals = dict(counted.groupBy("term").sum("holders").collect())
-    holders = np.array([totals.get(term, 0) for term in range(len(terms) + 1)])
+    numbers, totals = counted.groupBy("term").sum("holders").toArrow().columns
+    holders = np.bincount(numbers.to_numpy(), totals.to_numpy(), len(terms) + 1)
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _counts_in(examples: pa.Table, terms: pa.Array, vocabulary: pa.Array) -> Vectors:
-    """The examples' counts of `terms`, narrowed to those in `vocabulary`."""
-    lists = examples["counts"].combine_chunks()
+def _counts_in(examples: pa.Table) -> Vectors:
+    lists = examples["counts"]
+    lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
     numbers, counts = (field.to_numpy() for field in lists.flatten().flatten())
-    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[numbers]
-    used = np.flatnonzero(numbers >= 0)
-    return Vectors(numbers[used], counts[used], np.searchsorted(used, arrays.list_offsets(lists)))
+    return Vectors(numbers, counts, arrays.list_offsets(lists))
 
 
 def _indexed(
-    examples: pa.Table, words: list[str], terms: pa.Array, idf: np.ndarray, neighbours: int
+    examples: pa.Table, terms: pa.Array, idf: np.ndarray, neighbours: int
 ) -> ToxicityModel:
-    vocabulary = pa.array(words, pa.large_string())
-    idf = idf[pc.index_in(vocabulary, terms).to_numpy()]
-    vectors = tf_idf(_counts_in(examples, terms, vocabulary), idf)
-    entries = np.column_stack([vectors.terms, vectors.weights]).tobytes()
-    kinds, rows = arrays.codes_of(
-        arrays.string_array(entries, 16 * vectors.offsets, pa.large_binary())
-    )
-    index = BlockMaxIndex(vectors.take(rows), len(vocabulary))
+    counts, toxic = _counts_in(examples), examples["toxic"].to_numpy()
+    pa.default_memory_pool().release_unused()
+    emphasis = _emphasis(counts, toxic == 1, len(terms))
+    kinds, rows = _kinds(counts)
+    index = BlockMaxIndex(_tf_idf_of(counts, rows, idf * emphasis), len(terms))
     alike = np.bincount(kinds)
-    toxic_shares = np.bincount(kinds, examples["toxic"].to_numpy()) / alike
+    toxic_shares = np.bincount(kinds, toxic) / alike
     ids = examples["doc_id"].to_numpy()[rows]
-    return ToxicityModel(vocabulary, idf, index, ids, alike, toxic_shares, neighbours)
+    return ToxicityModel(terms, idf, emphasis, index, ids, alike, toxic_shares, neighbours)
+
+
+def _kinds(counts: Vectors) -> tuple[np.ndarray, np.ndarray]:
+    """`codes_of` whole vectors, told apart by 128-bit hashes."""
+    spans = map(slice, counts.offsets, counts.offsets[1:])
+    entries = (counts.terms[span].tobytes() + counts.weights[span].tobytes() for span in spans)
+    return arrays.codes_of(pa.array(map(xxhash.xxh3_128_digest, entries), pa.binary()))
+
+
+def _tf_idf_of(counts: Vectors, rows: np.ndarray, idf: np.ndarray) -> Vectors:
+    """`tf_idf` of these rows, a few at a time so that the working arrays stay small."""
+    offsets = arrays.offsets_of(np.diff(counts.offsets)[rows])
+    terms, weights = np.empty(offsets[-1], counts.terms.dtype), np.empty(offsets[-1])
+    for part in arrays.portions(offsets, _ENTRIES_AT_ONCE):
+        some = tf_idf(counts.take(rows[part]), idf)
+        span = slice(offsets[part.start], offsets[part.stop])
+        terms[span], weights[span] = some.terms, some.weights
+    return Vectors(terms, weights, offsets)
 
 
 def _logistic_curve(shares: np.ndarray, labels: np.ndarray, base_rate: float) -> tuple:

@@ -92,3 +92,13 @@ def test_held_out_accuracy_on_the_sample(spark, samples):
     shares = (F.avg(F.expr(f"int({test})")) for test in ("lang = lang_pred", "rejected"))
     right, rejected = held_out.agg(*shares).first()
     assert right > 0.98 and rejected < 0.02
+
+
+def test_no_verdict_depends_on_how_many_ngrams_are_broadcast(documents):
+    languages = {name: Language(syllables) for name, syllables in SYLLABLES.items()}
+    rows = [(one.text(20 + n), name) for name, one in languages.items() for n in range(30)]
+    rows += [("中文 文字", "small"), *((text, None) for text in (*ODD_TEXTS, UNKNOWN, UNKNOWN))]
+    docs = documents([(n, *row) for n, row in enumerate(rows)], MORE)
+    whole, split = fit_language_identifier(docs), fit_language_identifier(docs, max_ngrams=20)
+    expected, found = (sorted(identify_languages(docs, one).collect()) for one in (whole, split))
+    assert [*map(tuple, found)] == [pytest.approx(tuple(row)) for row in expected]

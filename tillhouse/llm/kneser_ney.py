@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bytes_of, codes_of, mix, offsets_of, sums
+from tillhouse.llm.arrays import bytes_of, codes_of, list_array, mix, offsets_of, ranges, sums
 from tillhouse.llm.words import LETTERS, Words, split_words
 
 DISCOUNT = 0.75
@@ -56,8 +56,18 @@ class CharacterGrams:
     def counts(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct n-grams as text, and how often each occurs."""
         uses = np.repeat(np.bincount(self.words.codes), np.diff(self.offsets))
-        spelled = self.distinct.view(f"<U{self.distinct.shape[1]}").ravel()
-        return pa.array(spelled, pa.string()), np.bincount(self.codes, uses).astype(np.int64)
+        return self._spelled(), np.bincount(self.codes, uses).astype(np.int64)
+
+    def per_text(self) -> pa.Array:
+        """The distinct n-grams of each text, as text."""
+        codes, sizes = [], np.diff(self.offsets)
+        for words in map(np.unique, np.split(self.words.codes, self.words.offsets[1:-1])):
+            codes.append(np.unique(self.codes[ranges(self.offsets[words], sizes[words])]))
+        offsets = offsets_of([*map(len, codes)])
+        return list_array(self._spelled().take(np.concatenate(codes)), offsets)
+
+    def _spelled(self) -> pa.Array:
+        return pa.array(self.distinct.view(f"<U{self.distinct.shape[1]}").ravel(), pa.string())
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -103,8 +113,13 @@ class HashArray:
         distinct, numbers = np.unique(keys, return_inverse=True)
         return cls(distinct, np.bincount(numbers, values))
 
+    def __add__(self, other: "HashArray") -> "HashArray":
+        return self.summing(np.append(self.keys, other.keys), np.append(self.values, other.values))
+
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         """0 for a key that is missing."""
+        if not len(self.keys):
+            return np.zeros(len(keys))
         places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[places] == keys, self.values[places], 0)
 
@@ -122,6 +137,9 @@ class CharacterModel:
     @classmethod
     def of(cls, grams: list[str], shares: np.ndarray) -> "CharacterModel":
         """The model with these rows of `discounted_shares`."""
+        if not grams:
+            nothing = HashArray(np.zeros(0, np.uint64), np.zeros(0))
+            return cls(nothing, nothing)
         points = np.array(grams).view(np.uint32).reshape(len(grams), -1)
         last = (np.count_nonzero(points, axis=1) - 1, np.arange(len(grams)))
         keys, contexts = (np.stack(hashes)[last] for hashes in zip(*_hashes_by_order(points)))

@@ -1,6 +1,8 @@
 import math
 import sys
+import zlib
 from collections import Counter
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -102,3 +104,25 @@ def test_no_verdict_depends_on_how_many_ngrams_are_broadcast(documents):
     whole, split = fit_language_identifier(docs), fit_language_identifier(docs, max_ngrams=20)
     expected, found = (sorted(identify_languages(docs, one).collect()) for one in (whole, split))
     assert [*map(tuple, found)] == [pytest.approx(tuple(row)) for row in expected]
+
+
+def test_thresholds_come_from_every_labelled_text(documents):
+    north, east = Language(SYLLABLES["north"]), Language(SYLLABLES["east"])
+    rare, common = {east.text(9) for _ in range(10)}, {north.text(6) for _ in range(30_000)}
+    common |= {f"{north.text(6)} {chr(0x4E00 + n) * 4}" for n in range(500)}
+    rows = [*((0, text, "east") for text in rare), *((1, text, "north") for text in common)]
+    identifier = fit_language_identifier(documents(rows, MORE))
+
+    label, texts, _ = map(np.array, zip(*rows))
+    grams = CharacterGrams.of(pa.array(texts.tolist()), identifier.order)
+    half = pa.array([zlib.crc32(text.encode()) % 2 for text in texts])
+    own = identifier.as_new(grams, half)[np.arange(len(rows)), label]
+    usual = np.array([np.median(own[label == language]) for language in (0, 1)])
+    assert identifier.usual == pytest.approx(usual, rel=1e-9)
+    per_character = np.mean(usual[label]) ** 2
+    between_texts = (np.median(abs(own - usual[label])) / NormalDist().inv_cdf(0.75)) ** 2
+    spread = (max(between_texts, per_character / 100), per_character)
+    assert identifier.spread == pytest.approx(spread, rel=1e-9)
+    above = math.ceil(len(rows) * 0.01) + 1
+    known = np.sort(identifier.surprise(own, label, grams.lengths))[-above]
+    assert identifier.tolerance == pytest.approx(known * math.log(0.001, above / (len(rows) + 1)))

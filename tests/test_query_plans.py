@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.feeds import at
 from tillhouse.ingest import lake, load
-from tillhouse.model import facts
+from tillhouse.model import facts, stock
 from tillhouse.model.calendar import CALENDAR
 from tillhouse.model.marts import MARTS
 from tillhouse.quality import queries as quality
@@ -109,3 +109,15 @@ def test_a_report_on_the_warehouse_parses_nothing_and_pushes_its_period_down(fee
 
 def test_few_stock_spans_are_expanded_to_days_by_many_tasks(spark, feed):
     assert facts.fct_inventory_daily(feed).rdd.getNumPartitions() == parallelism(spark)
+
+
+def test_more_stock_days_make_more_tasks(spark, feed, monkeypatch):
+    tasks = 3 * parallelism(spark)
+    monkeypatch.setattr(stock, "DAYS_PER_TASK", facts.fct_inventory_daily(feed).count() // tasks)
+    assert facts.fct_inventory_daily(feed).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("fact", ["fct_sales", "fct_payments", "fct_order_lifecycle"])
+def test_a_fact_shuffles_no_surrogate_keys(feed, plan, fact):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan(MARTS[fact](feed, CALENDAR)))
+    assert shuffled and "_sk#" not in "".join(shuffled)

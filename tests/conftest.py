@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import feeds
 from tillhouse.model.warehouse import Warehouse
@@ -74,3 +75,17 @@ def configure(spark):
 def slicing(configure):
     """Makes `in_order` treat even a small group as too large for one task."""
     configure({GROUP_ROWS_SETTING: "16"})
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the physical plan of each DataFrame that is written during a test."""
+    explain, create = spark.sparkContext._jvm.PythonSQLUtils.explainString, DataFrameWriter.__init__
+    plans = []
+
+    def noting(writer, rows):
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans

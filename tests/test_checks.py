@@ -1,5 +1,6 @@
 """Every check passes clean rows and names exactly the dirty ones."""
 
+import re
 from datetime import date
 
 import pytest
@@ -46,6 +47,14 @@ def test_keys_whose_hashes_collide_are_still_told_apart(scores, monkeypatch):
     assert_rows(group_checks.unique_long_key(scores, "n"), [(2, 2), (5, 2)])
 
 
+def test_long_keys_are_shuffled_one_by_one_only_in_groups_with_a_repeat(spark, written_plans):
+    numbers = spark.range(100_000).union(spark.range(7, 9)).union(spark.range(8, 9))
+    keys = numbers.selectExpr("'key ' || id AS key").union(spark.sql("VALUES (NULL), (NULL)"))
+    assert_rows(group_checks.unique_long_key(keys, "key"), [("key 7", 2), ("key 8", 3)])
+    by_key = [plan for plan in written_plans if re.search(r"hashpartitioning\(_digest", plan)]
+    assert by_key and all("BroadcastHashJoin LeftSemi" in plan for plan in by_key)
+
+
 def test_coverage_checks(scores):
     assert_rows(group_checks.at_least_one(scores, "n", ["team"]), [("b", 0)])
     assert_rows(group_checks.at_least_one(scores, "n"), [])

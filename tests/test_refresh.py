@@ -1,5 +1,6 @@
 """Jobs that follow the raw logs: the sales refresh, lasting views and the franchise build."""
 
+import re
 from datetime import timedelta
 from decimal import Decimal
 
@@ -71,6 +72,15 @@ def test_later_refreshes_take_what_is_new_and_what_landed_late(spark, warehouse,
     assert_rows(refresh_with(raw_products=[forgotten]), [("L2", ["gross_profit", "product_sk"])])
 
 
+def test_the_first_fact_goes_straight_to_its_buckets(spark, warehouse, tmp_path, written_plans):
+    feed = write_feed(tmp_path / "feed", **shop.TABLES)
+    queries.sales_fact_refresh(spark, feed, warehouse.root, at("2026-01-01"))
+    (plan,) = (plan for plan in written_plans if "sales_sk" in plan)
+    shuffles = "".join(re.findall(r"\) Exchange\nInput .*\n.*", plan))
+    assert shuffles.count("hashpartitioning(order_item_id") == 1
+    assert not re.search("_sk#|month_key", shuffles)
+
+
 def test_a_view_follows_loads_and_compaction_in_a_session_of_its_own(spark, table, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), {"stores": STORES}, catalog_schema="lasting")
     warehouse.loaded("stores").max_deltas = 2

@@ -18,6 +18,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.union import stack
 from tillhouse.plans.daily import only_run
 from tillhouse.runtime.scratch import materialize, temporary_scratch
+from tillhouse.sources.feed import Records
 from tillhouse.storage.table import DELETED
 
 SOURCES = ("order_items", "orders", "customers", "products", "stores", "employees")
@@ -45,7 +46,8 @@ class SalesFact:
                     self.changes.write(self._differences(lines), intake.label)
                     self._apply_listed_changes()
                 else:
-                    self.table.replace(facts.fct_sales(warehouse), intake.label)
+                    self.table.buckets = warehouse.buckets_for(logs["order_items"])
+                    self.table.replace(_fact_by_line(warehouse, self.table.buckets), intake.label)
         self.table.read().createOrReplaceTempView("fct_sales")
 
     def last_changes(self) -> DataFrame:
@@ -56,10 +58,11 @@ class SalesFact:
 
     def _differences(self, lines: DataFrame | None) -> DataFrame:
         """How these lines, or all, differ between the stored fact and the loaded records."""
+        buckets = self.table.live()[0].buckets
         if lines is None:
-            return _compared(self.table.read(), facts.fct_sales(self._warehouse))
+            return _compared(self.table.read(), _fact_by_line(self._warehouse, buckets))
         ids = {"order_items": lines.select(LINE), "orders": lines.select("order_id")}
-        rebuilt = facts.fct_sales(_SomeRecords(self._warehouse, ids))
+        rebuilt = _fact_by_line(_SomeRecords(self._warehouse, ids), buckets)
         return _compared(self.table.rows_for(ids["order_items"]), rebuilt)
 
     def _apply_listed_changes(self) -> None:
@@ -83,6 +86,15 @@ class _SomeRecords:
         return rows.select(self.entities[entity].id_column, *columns)
 
 
+def _fact_by_line(records: Records, buckets: int) -> DataFrame:
+    """The sales fact, partitioned like its buckets so that storing it takes no further shuffle."""
+
+    def by_line(lines: DataFrame) -> DataFrame:
+        return lines.repartition(buckets, LINE) if buckets else lines
+
+    return facts.fct_sales(records, arrange=by_line)
+
+
 def _lines_in_doubt(
     warehouse: Warehouse, logs: Mapping[str, DataFrame], intake: Intake
 ) -> DataFrame:

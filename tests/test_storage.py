@@ -12,6 +12,7 @@ from tillhouse.plans.retry import Retry
 from tillhouse.runtime.concurrency import for_each
 from tillhouse.runtime.scratch import (
     discard,
+    estimated_bytes,
     materialize,
     materialize_each,
     scratch_dir,
@@ -195,3 +196,15 @@ def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ExceptionGroup, match="failed for 0"):
         for_each(spark, "0124", lambda name: finished.append(1 / int(name)))
     assert sorted(finished) == [0.25, 0.5, 1]
+
+
+def test_a_day_of_stock_takes_little_more_room_than_the_16_bytes_of_its_key(spark, warehouse):
+    days = spark.range(0, 120_000, numPartitions=1).selectExpr(
+        "md5(string(id)) AS inventory_daily_sk",
+        "md5(string(id DIV 30)) AS product_sk",
+        "int(20240601 + id % 30) AS snapshot_date_key",
+        "id DIV 30 AS end_of_day_stock",
+    )
+    published = warehouse.publish("fct_inventory_daily", days)
+    assert published.count() == 120_000
+    assert estimated_bytes(warehouse.mart("fct_inventory_daily").read()) < 21 * 120_000

@@ -89,3 +89,21 @@ def written_plans(spark, monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "__init__", noting)
     return plans
+
+
+@pytest.fixture
+def scans(spark, monkeypatch, configure) -> list[str]:
+    """Gathers the Parquet scans in the plans of all that is written or collected during a test."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    explain, found = spark.sparkContext._jvm.PythonSQLUtils.explainString, []
+    frame = type(spark.range(0))
+    collect, create = frame.collect, DataFrameWriter.__init__
+
+    def noted(rows):
+        steps = explain(rows._jdf.queryExecution(), "formatted").split("\n\n")
+        found.extend(step for step in steps if "\nLocation: " in step)
+        return rows
+
+    monkeypatch.setattr(frame, "collect", lambda rows: collect(noted(rows)))
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: create(self, noted(rows)))
+    return found

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tests.feeds import at
 from tillhouse.quality import group_checks, row_checks, sequence_checks, suite, table_checks
+from tillhouse.runtime.scratch import stored_bytes
 
 
 @pytest.fixture
@@ -55,6 +56,35 @@ def test_long_keys_are_shuffled_one_by_one_only_in_groups_with_a_repeat(spark, w
     assert by_key and all("BroadcastHashJoin LeftSemi" in plan for plan in by_key)
 
 
+def test_one_scan_clears_a_stored_long_key_without_repeats(spark, warehouse, scans):
+    keys = warehouse.publish("keys", spark.range(100_000).selectExpr("md5(string(id)) AS key"))
+    assert suite.run_suite([suite.unique_long_key("keys", "key")], {"keys": keys}).passed
+    assert sum("marts/keys" in scan for scan in scans) == 1
+
+
+@pytest.mark.parametrize(
+    "keys, repeated",
+    [
+        ([], []),
+        ([None, None], []),
+        (["", "", " ", "a", "A", None, None], [("", 2)]),
+        (["hot"] * 5_000 + [str(number) for number in range(20_000)], [("hot", 5_000)]),
+    ],
+)
+def test_a_stored_long_key_may_be_missing_empty_or_hot(warehouse, table, keys, repeated):
+    stored = warehouse.publish("keys", table("key string", *zip(keys)))
+    found = group_checks.unique_long_key(stored, "key")
+    assert found.dtypes == [("key", "string"), ("row_count", "bigint")]
+    assert_rows(found, repeated)
+
+
+def test_file_sizes_stand_only_for_rows_that_are_selected_from_files(spark, warehouse):
+    stored = warehouse.publish("keys", spark.range(100))
+    assert stored_bytes(stored.where("id > 0").selectExpr("id AS key")) > 0
+    assert stored_bytes(stored.selectExpr("explode(sequence(0, id))")) is None
+    assert stored_bytes(spark.range(100)) is None
+
+
 def test_coverage_checks(scores):
     assert_rows(group_checks.at_least_one(scores, "n", ["team"]), [("b", 0)])
     assert_rows(group_checks.at_least_one(scores, "n"), [])

dq_mart_suite: prove a long key unique in one scan

Symptom: The suite read the daily stock and the sales fact four times each, three of them to prove one key unique.
Evidence: On 0.10 GB those three passes were 22.1 M of 36.3 M rows read: a count to size the groups, the hash sets, and a second look at groups whose 4-byte hashes had collided by chance.
Fix: Groups are sized from the file sizes and hold 8-byte hashes, half as many per group, so a table is read again only if a hash really repeats. Repeats are still confirmed on the keys themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2244 -> 2084 s, shuffle 5.62 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.91 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8324 -> 7850 s, shuffle 35.72 -> 37.44 GB, spill 0.00 -> 0.00 GB, read 45.85 -> 29.32 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2248 -> 2054 s, shuffle 5.62 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.91 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -97,6 +97,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that `rows` merely select from; None for other rows, or if unknown."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation":
+        return None
+    size = plan.relation().sizeInBytes()
+    return None if size == plan.conf().defaultSizeInBytes() else size
+
+
 def _in_file_system(spark: SparkSession, folder: str) -> tuple:
     context = spark.sparkContext
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)

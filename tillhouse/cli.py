@@ -35,7 +35,7 @@ SHOWN_ROWS = 100
 def daily(args: Namespace) -> int:
     """take landed pages through to published, checked marts"""
     result = daily_plan.run_daily(_feed(args), _warehouse(args), args.date, **_run_options(args))
-    marts.control_totals(result.marts).show(truncate=False)
+    marts.control_totals(result.marts, result.totals).show(truncate=False)
     return _verdict(result.checks)
 
 

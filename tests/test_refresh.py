@@ -18,7 +18,7 @@ from tillhouse.plans import queries
 from tillhouse.plans.journal import Journal
 from tillhouse.plans.refresh import SOURCES, SalesFact
 from tillhouse.sources.entities import STORES
-from tillhouse.sources.feed import ENVELOPE
+from tillhouse.sources.feed import ENVELOPE, Feed
 
 COMPARED = ("order_date_key", "revenue", "gross_profit")
 
@@ -72,6 +72,63 @@ def test_later_refreshes_take_what_is_new_and_what_landed_late(spark, warehouse,
     assert_rows(refresh_with(raw_products=[forgotten]), [("L2", ["gross_profit", "product_sk"])])
 
 
+def test_a_refresh_counts_each_log_once_and_searches_the_lines_once(
+    spark, warehouse, tmp_path, scans
+):
+    feed = Feed(spark, write_feed(tmp_path / "early", **shop.TABLES))
+    SalesFact(warehouse).refresh({entity: feed.deliveries(entity) for entity in SOURCES})
+    more = [*shop.TABLES["raw_orders"], shop.sent("O1", "2026-01-02")]
+    feed = Feed(spark, write_feed(tmp_path / "late", **dict(shop.TABLES, raw_orders=more)))
+    scans.clear()
+    SalesFact(warehouse).refresh({entity: feed.deliveries(entity) for entity in SOURCES})
+    assert sum("raw_order_items.parquet" in scan for scan in scans) == 1
+    # The second read fetches the lines that the search has found.
+    assert sum("loaded/order_items/" in scan for scan in scans) == 2
+
+
+def test_a_refresh_copes_with_missing_keys_copies_and_empty_logs(spark, warehouse, tmp_path):
+    def later(row: dict) -> dict:
+        return {**row, "_extracted_at": at("2026-01-02")}
+
+    # Made-up records that lack keys or times, point nowhere, or are broken on purpose.
+    odd = {
+        "raw_stores": [shop.sent("S1", "2026-01-02"), shop.sent("S3", "2026-01-02")],
+        "raw_products": [later(shop.changed("tea", "2025-12-01", costPrice=1))],
+        "raw_customers": [shop.sent("ann", "2026-01-02")],
+        "raw_orders": [
+            shop.order("bare", None, None, None),
+            shop.order("unplaced", None, "S3", None),
+            shop.order("recent", None, None, "2025-12-02T00:00:00Z"),
+            later(shop.order("late", None, None, None)),
+            later(shop.order(None, "ann", "S1", None)),
+        ],
+        "raw_order_items": [
+            shop.line("undated", "bare", "tea", 1, 1, 1),
+            shop.line("placed", "unplaced", None, 1, 1, 1),
+            shop.line("repriced", "recent", "tea", 1, 1, 1),
+            shop.line("early", "late", None, 1, 1, 1),
+            later(shop.line("new", "bare", None, 1, 1, 1)),
+            later(shop.line("orphan", "nowhere", "tea", 1, 1, 1)),
+            later(shop.line(None, "O1", "tea", 1, 1, 1)),
+            later(shop.line("L1", None, "tea", 2, 10, 20)),
+            later(shop.line("L2", "O1", "mug", 1, 5, 5)),
+            later({**shop.sent("L3"), "raw_data": None}),
+        ],
+    }
+    tables = {name: (rows + odd.get(name, [])) * 2 for name, rows in shop.TABLES.items()}
+    feed = write_feed(tmp_path / "feed", **dict(tables, raw_employees=[]))
+    changes = queries.sales_fact_refresh(spark, feed, warehouse.root, at("2026-01-01"))
+    expected = [
+        ("L1", "deleted", []),
+        ("L3", "deleted", []),
+        ("early", "inserted", []),
+        ("new", "inserted", []),
+        ("placed", "updated", ["store_sk"]),
+        ("repriced", "updated", ["gross_profit", "product_sk"]),
+    ]
+    assert_rows(changes.select("order_item_id", "action", "changed_columns"), expected)
+
+
 def test_the_first_fact_goes_straight_to_its_buckets(spark, warehouse, tmp_path, written_plans):
     feed = write_feed(tmp_path / "feed", **shop.TABLES)
     queries.sales_fact_refresh(spark, feed, warehouse.root, at("2026-01-01"))

@@ -5,11 +5,14 @@ table's own commits thus remember what is applied, and a load with nothing new i
 """
 
 import re
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.union import stack_named
 from tillhouse.storage.table import Table
 
 _LABEL = re.compile(r"\d+_(\d+)-deliveries-to-(-?\d+)")
@@ -33,15 +36,64 @@ class Intake:
         (table.replace if self.whole else table.write)(rows, self.label)
 
 
-def next_intake(table: Table, deliveries: DataFrame) -> Intake | None:
-    """What `table` has yet to take from the log, if anything."""
-    taken = [found for commit in table.commits() if (found := _LABEL.fullmatch(commit.label))]
-    known, cursor = map(int, taken[-1].groups()) if taken else (None, 0)
-    is_new = F.col("_extracted_at") > F.timestamp_micros(F.lit(cursor))
-    newest = F.coalesce(F.unix_micros(F.max("_extracted_at")), F.lit(0))
-    count, new, last = deliveries.agg(F.count("*"), F.count_if(is_new), newest).first()
-    whole = count - new != known
+@dataclass(frozen=True)
+class LogSize:
+    """A log's `count` of deliveries, the time of its `last`, and how many came `after` each cursor.
+
+    Times are microseconds since 1970.
+    """
+
+    count: int
+    last: int | None
+    after: Counter[int]
+
+
+def measure_logs(logs: Mapping[str, DataFrame], followers: Iterable[Table]) -> dict[str, LogSize]:
+    """The size of each log, taken in one scan for the `next_intake` of all these tables."""
+    cursors = sorted({_position(table)[-1] for table in followers})
+    arrivals = stack_named({name: log.select("_extracted_at") for name, log in logs.items()}, "log")
+    measured = arrivals.groupBy("log").agg(*_measures(cursors)).collect()
+    sizes = {name: _size(cursors, *values) for name, *values in measured}
+    return {name: sizes.get(name, LogSize(0, None, Counter())) for name in logs}
+
+
+def total_size(sizes: Sequence[LogSize]) -> LogSize:
+    """The size of several logs taken as one."""
+    return LogSize(
+        sum(size.count for size in sizes),
+        max((size.last for size in sizes if size.last is not None), default=None),
+        sum((size.after for size in sizes), Counter()),
+    )
+
+
+def next_intake(table: Table, log: DataFrame | LogSize) -> Intake | None:
+    """What `table` has yet to take from a log, given as its deliveries or its size, if anything."""
+    loads, known, cursor = _position(table)
+    if isinstance(log, DataFrame):
+        log = _size([cursor], *log.agg(*_measures([cursor])).first())
+    new = log.after[cursor]
+    whole = log.count - new != known
     if not whole and not new:
         return None
-    number = len(taken) + 1
-    return Intake(number, f"{number}_{count}-deliveries-to-{last}", is_new | F.lit(whole), whole)
+    label = f"{loads + 1}_{log.count}-deliveries-to-{log.last or 0}"
+    return Intake(loads + 1, label, _is_after(cursor) | F.lit(whole), whole)
+
+
+def _position(table: Table) -> tuple[int, int | None, int]:
+    """A table's number of loads, how many deliveries the last one saw, and up to what time."""
+    taken = [found for commit in table.commits() if (found := _LABEL.fullmatch(commit.label))]
+    known, cursor = map(int, taken[-1].groups()) if taken else (None, 0)
+    return len(taken), known, cursor
+
+
+def _is_after(cursor: int) -> Column:
+    return F.col("_extracted_at") > F.timestamp_micros(F.lit(cursor))
+
+
+def _measures(cursors: Sequence[int]) -> list[Column]:
+    later = (F.count_if(_is_after(cursor)) for cursor in cursors)
+    return [F.count("*"), F.unix_micros(F.max("_extracted_at")), *later]
+
+
+def _size(cursors: Sequence[int], count: int, last: int | None, *later: int) -> LogSize:
+    return LogSize(count, last, Counter(dict(zip(cursors, later, strict=True))))

@@ -10,12 +10,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.intake import Intake, next_intake
+from tillhouse.ingest.intake import Intake, measure_logs, next_intake, total_size
 from tillhouse.ingest.load import load_logs
 from tillhouse.model import facts
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.union import stack
 from tillhouse.plans.daily import only_run
 from tillhouse.runtime.scratch import materialize, temporary_scratch
 from tillhouse.sources.feed import Records
@@ -38,9 +37,9 @@ class SalesFact:
         warehouse = self._warehouse
         with only_run(warehouse), temporary_scratch():
             self._apply_listed_changes()
-            arrivals = stack(logs[entity].select("_extracted_at") for entity in SOURCES)
-            if intake := next_intake(self.table, arrivals):
-                load_logs(warehouse, logs)
+            sizes = measure_logs(logs, [self.table, *map(warehouse.loaded, logs)])
+            if intake := next_intake(self.table, total_size([sizes[name] for name in SOURCES])):
+                load_logs(warehouse, logs, sizes)
                 if self.table.exists():
                     lines = None if intake.whole else _lines_in_doubt(warehouse, logs, intake)
                     self.changes.write(self._differences(lines), intake.label)
@@ -98,39 +97,45 @@ def _fact_by_line(records: Records, buckets: int) -> DataFrame:
 def _lines_in_doubt(
     warehouse: Warehouse, logs: Mapping[str, DataFrame], intake: Intake
 ) -> DataFrame:
-    """The lines, with their orders, whose fact row the new deliveries may have changed."""
+    """The lines, with their orders, whose fact row the new deliveries may have changed.
 
-    def sent(entity: str, *columns: str) -> DataFrame:
-        spec = warehouse.entities[entity]
-        typed = spec.stage(logs[entity].where(intake.is_new), ["extracted_at", *columns])
-        return typed.drop("extracted_at")
+    Orders and lines each gather all their reasons for doubt in one pass.
+    """
+
+    def current(entity: str, *columns: str) -> DataFrame:
+        """A record was `sent` among the new deliveries if its latest one is new."""
+        rows = warehouse.current(entity, *columns, "extracted_at")
+        rows = rows.withColumnRenamed("extracted_at", "_extracted_at")
+        return rows.withColumn("sent", intake.is_new).drop("_extracted_at")
 
     def restated(rows: DataFrame, entity: str, key: str) -> DataFrame:
-        """A new version matters only to orders from its start on."""
-        starts = sent(entity, "updated_at").groupBy(key).agg(F.min("updated_at").alias("since"))
-        return lookup(rows, starts, key, "inner")
+        """A new version matters only to orders `since` its start."""
+        sent = warehouse.entities[entity].stage(logs[entity].where(intake.is_new), ["updated_at"])
+        starts = sent.groupBy(key).agg(F.min("updated_at").alias("since"))
+        # Once the starts are stored, Spark can broadcast a few of them, or else split a hot key.
+        return rows.join(materialize(starts), key, "left")
 
-    def newly_known(entity: str, key: str) -> DataFrame:
+    def newly_known(rows: DataFrame, entity: str, key: str) -> DataFrame:
         """Of stores and employees the fact shows only whether they exist."""
-        known = logs[entity].where(~intake.is_new).select("pk").toDF(key)
-        return lookup(orders, sent(entity).subtract(known), key, "left_semi")
-
-    orders = warehouse.current("orders", "customer_id", "store_id", "employee_id", "ordered_at")
-    items = warehouse.current("order_items", "order_id", "product_id")
-    changed_orders = [
-        sent("orders"),
-        restated(orders, "customers", "customer_id").where("ordered_at >= since"),
-        newly_known("stores", "store_id"),
-        newly_known("employees", "employee_id"),
-    ]
-    order_ids = stack(rows.select("order_id") for rows in changed_orders).distinct()
-    repriced = lookup(restated(items, "products", "product_id"), orders, "order_id", "inner")
-    changed_lines = [
-        warehouse.loaded("order_items").rows_for(sent("order_items")),
-        lookup(items, order_ids, "order_id", "left_semi"),
-        repriced.where("ordered_at >= since"),
-    ]
-    return materialize(stack(rows.select(LINE, "order_id") for rows in changed_lines).distinct())
+        ids = logs[entity].groupBy("pk").agg(F.every(intake.is_new)).toDF(key, f"new_{key}")
+        return lookup(rows, ids.where(f"new_{key}"), key)
+
+    orders = current("orders", "customer_id", "store_id", "employee_id", "ordered_at")
+    marked = newly_known(newly_known(orders, "stores", "store_id"), "employees", "employee_id")
+    marked = marked.withColumn("changed", F.expr("sent OR new_store_id OR new_employee_id"))
+    changed_orders = (
+        restated(marked, "customers", "customer_id")
+        .where("changed OR ordered_at >= since")
+        .selectExpr("order_id", "true AS order_changed")
+    )
+    lines = restated(current("order_items", "order_id", "product_id"), "products", "product_id")
+    candidates = (
+        lookup(lines, changed_orders, "order_id")
+        .withColumn("changed", F.expr("sent OR order_changed"))
+        .where("changed OR since IS NOT NULL")
+    )
+    dated = lookup(candidates, orders.select("order_id", "ordered_at"), "order_id")
+    return materialize(dated.where("changed OR ordered_at >= since").select(LINE, "order_id"))
 
 
 def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
